@@ -1,12 +1,12 @@
-WITH objects AS (SELECT datehour, object FROM ({{landed_lines}}) WHERE in_event_file),
+WITH objects AS (SELECT * FROM ({{landed_lines}}) WHERE in_event_file),
 levels AS (
-  SELECT datehour, '' AS prefix, object FROM objects
+  SELECT path, line_no, datehour, '' AS prefix, object FROM objects
   UNION ALL
-  SELECT datehour, 'user.', object ->> '$.user' FROM objects
+  SELECT path, line_no, datehour, 'user.', object ->> '$.user' FROM objects
   WHERE json_type(object, '$.user') = 'OBJECT'
 ),
 members AS (
-  SELECT datehour, prefix || key AS field,
+  SELECT path, line_no, datehour, prefix || key AS field,
     json_type(object, '/' || replace(replace(key, '~', '~0'), '/', '~1')) AS kind
   FROM (SELECT *, unnest(json_keys(object)) AS key FROM levels)
 ),
@@ -14,7 +14,7 @@ counted AS (
   SELECT datehour, field,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
       WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
-    count(*) AS lines
+    count(DISTINCT (path, line_no)) AS lines
   FROM members GROUP BY ALL
 )
 SELECT *, field = 'user' AND json_type IN ('object', 'null')

@@ -104,6 +104,8 @@ def approx_heavy_users(raw: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # A constant key, because Spark cannot merge an empty set of sketches.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("user_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
