@@ -1,59 +1,72 @@
 """The consent token: JSON text listing the vendors and purposes a visitor enabled or disabled.
 
 Nearly all tokens have the exact compact layout that the consent notice writes. One pattern match
-recognises them, at about half the cost of parsing; only the others take the careful route.
+recognises them, and their lists are then cut out of the text, which is cheaper than parsing it.
+Every other token goes through the JSON parser.
 """
 
-from collections.abc import Sequence
+import re
+import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from assentry.functions.json_text import kind_at, parse_object
 from assentry.schemas import TOKEN
 
-_IDS = r'\[(?:"[\w-]*+"(?:,"[\w-]*+")*+)?+\]'
+# The token's lists, as (section, side), in the order in which the usual layout has them.
+_LISTS = {
+    f"{section.name}_{side}": (section.name, side)
+    for section in TOKEN
+    for side in section.dataType.names
+}
+LIST_NAMES = tuple(_LISTS)
+
+# Java tests spelt-out characters with a single table lookup, but ranges one after the other.
+_ID = f"[{re.escape(string.ascii_letters + string.digits + '_-.:')}]+"
+_IDS = rf'\[(?:"{_ID}(?:","{_ID})*+")?+\]'
 _CHOICES = rf'\{{"enabled":{_IDS},"disabled":{_IDS}\}}'
 _USUAL_LAYOUT = rf'\A\{{"vendors":{_CHOICES},"purposes":{_CHOICES}\}}\z'
-_NO_PURPOSE_ENABLED = '"purposes":{"enabled":[]'
+_NO_PURPOSE_ENABLED = 'purposes":{"enabled":[]'
 
 
 def has_consent(token: Column) -> Column:
     """Whether the token enables at least one purpose; false if it is null or unreadable."""
-    any_enabled = F.size(_checked_list(token, "purposes", "enabled")) > 0
+    parsed = F.size(_typed_list(token, "purposes_enabled")) > 0
     usual = F.when(token.rlike(_USUAL_LAYOUT), ~token.contains(_NO_PURPOSE_ENABLED))
-    return F.coalesce(usual, any_enabled, F.lit(False))
+    return usual.when(parsed, _is_array(token, "purposes_enabled")).otherwise(False)
 
 
-def parse_token(token: Column, sections: Sequence[str] = ("vendors", "purposes")) -> Column:
-    """The token's ``sections`` as a struct. A list that is absent or no array is null."""
+def parse_token(token: Column, *names: str) -> Column:
+    """A struct of the named lists of ``LIST_NAMES``. A list that is absent or no array is null."""
 
-    def checked(section: str) -> Column:
-        sides = TOKEN[section].dataType.names
-        lists = [_checked_list(token, section, side).alias(side) for side in sides]
-        return F.struct(*lists).alias(section)
+    def lists(read: Callable[[Column, str], Column]) -> Column:
+        return F.struct(*(read(token, name).alias(name) for name in names))
 
-    schema = StructType([TOKEN[section] for section in sections])
-    usual = F.when(token.rlike(_USUAL_LAYOUT), parse_object(token, schema))
-    return usual.otherwise(F.struct(*map(checked, sections)))
+    return F.when(token.rlike(_USUAL_LAYOUT), lists(_cut_list)).otherwise(lists(_parsed_list))
 
 
-def enabled_ids(token: Column, section: str) -> Column:
-    """The set of vendors or purposes that the token enables."""
-    usual = F.when(token.rlike(_USUAL_LAYOUT), _typed_list(token, section, "enabled"))
-    return id_set(usual.otherwise(_checked_list(token, section, "enabled")))
-
-
-def id_set(ids: Column) -> Column:
+def id_set(ids: Column | str) -> Column:
     """A list as a sorted set: nulls and repeats are left out, and a missing list is empty."""
     present = F.array_except(ids, F.array(F.lit(None).cast("string")))
     return F.sort_array(F.coalesce(present, F.array().cast("array<string>")))
 
 
-def _typed_list(token: Column, section: str, side: str) -> Column:
+def _cut_list(token: Column, name: str) -> Column:
+    up_to_end = F.substring_index(token, "]", LIST_NAMES.index(name) + 1)
+    ids = F.replace(F.substring_index(up_to_end, "[", -1), F.lit('"'))
+    return F.array_remove(F.split(ids, ","), "")
+
+
+def _parsed_list(token: Column, name: str) -> Column:
+    return F.when(_is_array(token, name), _typed_list(token, name))
+
+
+def _typed_list(token: Column, name: str) -> Column:
+    section, side = _LISTS[name]
     return parse_object(token, f"{section} struct<{side}: array<string>>")[section][side]
 
 
-def _checked_list(token: Column, section: str, side: str) -> Column:
-    return F.when(kind_at(token, section, side) == "array", _typed_list(token, section, side))
+def _is_array(token: Column, name: str) -> Column:
+    return kind_at(token, *_LISTS[name]) == "array"

@@ -11,10 +11,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assentry.functions.columns import is_type
+from assentry.functions.columns import computed_once, is_type
 from assentry.functions.times import HOURS_PER_DAY, hour_number, second_number
-from assentry.functions.tokens import has_consent, parse_token
-from assentry.schemas import EVENT, RAW_EVENT, TOKEN
+from assentry.functions.tokens import LIST_NAMES, has_consent, parse_token
+from assentry.schemas import EVENT, RAW_EVENT
 
 # The fields that copies of an event are compared by, in order, each with its flat name.
 CONTENT_FIELDS = {
@@ -63,13 +63,8 @@ def with_consent(raw: DataFrame) -> DataFrame:
 
 def token_lists(raw: DataFrame) -> DataFrame:
     """Each raw event's id and hour with the four lists of its token."""
-    lists = [
-        F.col(f"choices.{section.name}.{side}").alias(f"{section.name}_{side}")
-        for section in TOKEN
-        for side in section.dataType.names
-    ]
-    parsed = raw.withColumn("choices", parse_token(F.col("user.token")))
-    return parsed.select("id", "datehour", *lists)
+    lists = parse_token(F.col("user.token"), *LIST_NAMES)
+    return raw.withColumn("lists", lists).select("id", "datehour", "lists.*")
 
 
 def flatten(raw: DataFrame) -> DataFrame:
@@ -108,13 +103,13 @@ def clean_events(
 
 def timed_visitor_events(events: DataFrame) -> DataFrame:
     """The events with a user id and a real datetime, with that time as the number ``second``."""
-    timed = events.withColumn("second", second_number())
+    timed = events.withColumn("second", computed_once(second_number()))
     return timed.where(F.col("user_id").isNotNull() & F.col("second").isNotNull())
 
 
 def dated_visitor_events(events: DataFrame) -> DataFrame:
     """The events with a user id and a real arrival hour, with its date as the number ``date``."""
-    dated = events.withColumn("date", F.floor(hour_number() / HOURS_PER_DAY))
+    dated = events.withColumn("date", computed_once(F.floor(hour_number() / HOURS_PER_DAY)))
     return dated.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
 
 

@@ -3,12 +3,13 @@
 import itertools
 import math
 from contextlib import AbstractContextManager
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assentry.workspace import checkpoint, full_width, session_settings
+from assentry.workspace import cached, checkpoint, full_width, session_settings
 
 _EDGES_PER_TASK = 100_000
 _STEPS_PER_CYCLE = 16
@@ -61,21 +62,19 @@ def page_rank(
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    # A link without a share leads from each node to itself and carries the node's own values.
-    own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    # An empty link from each node to itself keeps the nodes that nothing leads to.
     links = checkpoint(
         edges.join(outgoing, "source")
-        .select("source", "target", share)
-        .unionByName(own, allowMissingColumns=True)
+        .select(F.col("source").alias("node"), "target", share)
+        .union(nodes.select("node", "node", F.lit(0.0)))
     )
     link_count = links.count()
-    estimate, total, residual = nodes.select("node", F.lit(1.0).alias("y0")), 1.0, math.inf
+    estimate, total, residual = nodes.select("node", F.lit(1.0).alias("y")), 1.0, math.inf
     with _iteration_settings(nodes.sparkSession, link_count):
-        while link_count and 2 * residual / (1 - damping) > tolerance:
-            for step in range(_STEPS_PER_CYCLE):
-                estimate = _spread(estimate, links, step)
-            estimate, total, residual = _extrapolate(checkpoint(estimate))
-    return estimate.select("node", (F.col("y0") / total).alias("score"))
+        with cached(links.repartition("node")) as links:
+            while link_count and 2 * residual / (1 - damping) > tolerance:
+                estimate, total, residual = _extrapolate(_cycle(estimate, links))
+    return estimate.select("node", (F.col("y") / total).alias("score"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -84,14 +83,17 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _spread(iterates: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the next iterate to the columns y0, y1, ... of each node."""
-    kept = [F.expr(f"max(y{i}) FILTER (WHERE share IS NULL) AS y{i}") for i in range(step + 1)]
-    return (
-        links.join(iterates.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(*kept, F.expr(f"1 + coalesce(sum(share * y{step}), 0) AS y{step + 1}"))
-    )
+def _cycle(estimate: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node with its estimate, y0, and the iterates y1, y2, ... that follow from it."""
+    new_value = (1 + F.sum(F.col("share") * F.col("y"))).alias("y")
+    iterates = [estimate]
+    for _ in range(_STEPS_PER_CYCLE):
+        sent = links.join(iterates[-1].hint("shuffle_hash"), "node")
+        received = sent.groupBy(F.col("target").alias("node")).agg(new_value)
+        iterates.append(checkpoint(received, eager=False))
+    numbered = [iterate.withColumn("step", F.lit(i)) for i, iterate in enumerate(iterates)]
+    columns = [F.expr(f"max(y) FILTER (WHERE step = {i}) AS y{i}") for i in range(len(iterates))]
+    return checkpoint(reduce(DataFrame.union, numbered).groupBy("node").agg(*columns))
 
 
 def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float, float]:
@@ -110,7 +112,7 @@ def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float, float]:
     outcomes = list(iterates.agg(*measures).first())
     residual, total = best = min(outcomes)
     estimate = mixed(mixes[outcomes.index(best)], 1)
-    return iterates.select("node", estimate.alias("y0")), total, residual / abs(total)
+    return iterates.select("node", estimate.alias("y")), total, residual / abs(total)
 
 
 def _least_residual_mix(iterates: DataFrame) -> np.ndarray:
@@ -130,8 +132,13 @@ def _least_residual_mix(iterates: DataFrame) -> np.ndarray:
 
 
 def _iteration_settings(spark: SparkSession, edges: int) -> AbstractContextManager[None]:
-    """Every step has the same size, so it is set once instead of being re-planned per shuffle."""
+    """All steps are alike, so they are sized once, never re-planned, and share their code."""
     tasks = min(edges // _EDGES_PER_TASK + 1, full_width(spark))
     return session_settings(
-        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+        spark,
+        {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+        },
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from assentry.functions.columns import computed_once, ratio, sums
 from assentry.functions.times import arrival_day
-from assentry.functions.tokens import enabled_ids, id_set, parse_token
+from assentry.functions.tokens import id_set, parse_token
 from assentry.operators.clean import (
     EVENT_ORDER,
     VISITOR,
@@ -20,6 +20,7 @@ from assentry.operators.sequence import in_time_order
 from assentry.schemas import GIVEN, PAGEVIEW
 from assentry.workspace import full_width, materialize
 
+_ENABLED_LISTS = ("vendors_enabled", "purposes_enabled")
 _MASK_BITS = 64
 
 
@@ -53,14 +54,14 @@ def vendor_purpose_reach(raw: DataFrame) -> DataFrame:
         clean_events(raw, [PAGEVIEW])
         .groupBy("user_id", "domain", "token")
         .agg(F.count("*").alias("pageviews"))
-        .withColumn("choices", computed_once(parse_token(F.col("token"))))
-        .where((F.size("choices.vendors.enabled") > 0) & (F.size("choices.purposes.enabled") > 0))
+        .select("*", F.inline(F.array(parse_token(F.col("token"), *_ENABLED_LISTS))))
+        .where((F.size("vendors_enabled") > 0) & (F.size("purposes_enabled") > 0))
         .select(
             "user_id",
             "domain",
             "pageviews",
-            id_set(F.col("choices.vendors.enabled")).alias("vendors"),
-            id_set(F.col("choices.purposes.enabled")).alias("purposes"),
+            id_set("vendors_enabled").alias("vendors"),
+            id_set("purposes_enabled").alias("purposes"),
         )
     )
     purpose_sets = choices.select("purposes").distinct()
@@ -157,11 +158,12 @@ def choice_changes(raw: DataFrame) -> DataFrame:
         in_time_order(*VISITOR)
         .with_previous(answers, "token")
         .where(F.col("previous").isNotNull() & ~now.eqNullSafe(before))
-        .withColumns({"new": parse_token(now), "old": parse_token(before)})
+        .withColumn("new", parse_token(now, *_ENABLED_LISTS))
+        .withColumn("old", parse_token(before, *_ENABLED_LISTS))
     )
 
     def only_in(side: str, other: str, kind: str, change: str) -> Column:
-        ids, other_ids = (id_set(F.col(f"{name}.{kind}s.enabled")) for name in (side, other))
+        ids, other_ids = (id_set(f"{name}.{kind}s_enabled") for name in (side, other))
         return F.struct(
             F.lit(kind).alias("kind"),
             F.array_except(ids, other_ids).alias("elements"),
@@ -185,9 +187,10 @@ def choice_changes(raw: DataFrame) -> DataFrame:
 
 def _decisions(answers: DataFrame, section: str, name: str) -> DataFrame:
     """One row per answer and id that it names. An id in both lists counts as enabled."""
-    enabled, disabled = (id_set(F.col(f"lists.{side}")) for side in ("enabled", "disabled"))
+    lists = (f"{section}_enabled", f"{section}_disabled")
+    enabled, disabled = (id_set(f"lists.{side}") for side in lists)
     return (
-        answers.withColumn("lists", parse_token(F.col("token"), [section])[section])
+        answers.withColumn("lists", parse_token(F.col("token"), *lists))
         .withColumns({"allowed": F.size(enabled), "named": F.array_union(enabled, disabled)})
         .select("*", F.posexplode_outer("named").alias("index", name))
         .where(F.col(name).isNotNull())
@@ -206,9 +209,10 @@ def _with_opt_in_rate(counts: DataFrame) -> DataFrame:
 
 def _enabled_sets(raw: DataFrame, section: str) -> tuple[DataFrame, int]:
     """The distinct non-empty sets that answers enable, as (ids, answers, set_id), and the total."""
+    name = f"{section}_enabled"
     sets = materialize(
         clean_events(raw, [GIVEN])
-        .select(computed_once(enabled_ids(F.col("token"), section)).alias("ids"))
+        .select(computed_once(id_set(parse_token(F.col("token"), name)[name])).alias("ids"))
         .where(F.size("ids") > 0)
         .groupBy("ids")
         .agg(F.count("*").alias("answers"))

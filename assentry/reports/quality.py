@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assentry.functions.columns import is_type, ratio, sum_where
 from assentry.functions.json_text import is_object, mark_strings, marked_member, member_kinds
 from assentry.functions.times import HOUR, datehour_text, hour_number, second_number
-from assentry.functions.tokens import parse_token
+from assentry.functions.tokens import LIST_NAMES, parse_token
 from assentry.operators.clean import CONTENT_FIELDS, clean_events, complete_rows, is_complete
 from assentry.operators.deliveries import latest_contents
 from assentry.operators.metrics import GROUP, all_counts, with_country
@@ -146,10 +146,10 @@ def token_health(raw: DataFrame) -> DataFrame:
 
     Broken tokens silently count as no consent, so a site with many of them under-reports.
     """
-    token, choices = F.col("token"), F.col("choices")
+    token = F.col("token")
 
     def contradicts(section: str) -> Column:
-        return F.arrays_overlap(choices[section]["enabled"], choices[section]["disabled"])
+        return F.arrays_overlap(f"lists.{section}_enabled", f"lists.{section}_disabled")
 
     without_purposes = (
         F.when(token.isNull(), "missing")
@@ -157,13 +157,13 @@ def token_health(raw: DataFrame) -> DataFrame:
         .otherwise("no_purposes")
     )
     status = (
-        F.when(choices["purposes"]["enabled"].isNull(), without_purposes)
+        F.when(F.isnull("lists.purposes_enabled"), without_purposes)
         .when(contradicts("purposes") | contradicts("vendors"), "contradictory")
         .otherwise("ok")
     )
     return (
         clean_events(raw)
-        .withColumn("choices", parse_token(token))
+        .withColumn("lists", parse_token(token, *LIST_NAMES))
         .groupBy("domain", status.alias("status"))
         .agg(F.count("*").alias("events"))
         .withColumn("share", ratio("events", F.sum("events").over(Window.partitionBy("domain"))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from assentry.functions.columns import computed_once
 from assentry.functions.times import HOUR, hour_number, second_number
 from assentry.operators.clean import flat_copies
 from assentry.schemas import RAW_EVENT
@@ -37,7 +38,7 @@ _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 def timely_copies(raw: DataFrame) -> DataFrame:
     """The flat, complete rows whose clock can be believed, with their time as ``second``."""
-    rows = flat_copies(raw).withColumn("second", second_number())
+    rows = flat_copies(raw).withColumn("second", computed_once(second_number()))
     return rows.where(F.abs(F.col("second") - hour_number() * HOUR) <= CLOCK_TOLERANCE)
 
 
