@@ -20,6 +20,9 @@ from assentry.jobs.events import MODES
 
 logger = logging.getLogger(__name__)
 
+# A run on this machine opens no web page, unless the configuration asks for one.
+_LOCAL_SETTINGS = {"spark.master": "local[*]", "spark.ui.enabled": "false"}
+
 
 class UsageError(ValueError):
     """The command line does not describe a job that can run."""
@@ -61,10 +64,9 @@ def parse(argv: Sequence[str]) -> Command:
 
 
 def start_session(command: Command) -> SparkSession:
+    defaults = _LOCAL_SETTINGS if command.mode == "local" else {}
     builder = SparkSession.builder.appName(f"assentry-{command.app}")
-    if command.mode == "local":
-        builder = builder.master("local[*]")
-    return builder.config(map=dict(command.spark_settings)).getOrCreate()
+    return builder.config(map={**defaults, **command.spark_settings}).getOrCreate()
 
 
 def main(

@@ -31,11 +31,11 @@ _USUAL_LAYOUT = rf'\A\{{"vendors":{_CHOICES},"purposes":{_CHOICES}\}}\z'
 _NO_PURPOSE_ENABLED = 'purposes":{"enabled":[]'
 
 
-def has_consent(token: Column) -> Column:
-    """Whether the token enables at least one purpose; false if it is null or unreadable."""
+def consent_flag(token: Column) -> Column:
+    """1 if the token enables at least one purpose, else 0, also if it is null or unreadable."""
     parsed = F.size(_typed_list(token, "purposes_enabled")) > 0
     usual = F.when(token.rlike(_USUAL_LAYOUT), ~token.contains(_NO_PURPOSE_ENABLED))
-    return usual.when(parsed, _is_array(token, "purposes_enabled")).otherwise(False)
+    return F.when(usual.when(parsed, _is_array(token, "purposes_enabled")), 1).otherwise(0)
 
 
 def parse_token(token: Column, *names: str) -> Column:

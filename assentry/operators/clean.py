@@ -5,15 +5,13 @@ least by its fields, so the choice does not depend on file order or partitioning
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import computed_once, is_type
 from assentry.functions.times import HOURS_PER_DAY, hour_number, second_number
-from assentry.functions.tokens import LIST_NAMES, has_consent, parse_token
+from assentry.functions.tokens import LIST_NAMES, consent_flag, parse_token
 from assentry.schemas import EVENT, RAW_EVENT
 
 # The fields that copies of an event are compared by, in order, each with its flat name.
@@ -32,7 +30,7 @@ EVENT_ORDER = ("second", "event_id", "datehour")
 
 def is_complete() -> Column:
     """Whether no top-level column of a raw event is null. Nulls inside ``user`` are allowed."""
-    return reduce(and_, (F.col(name).isNotNull() for name in RAW_EVENT.names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in RAW_EVENT.names))
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def deduplicate(raw: DataFrame) -> DataFrame:
 
 def with_consent(raw: DataFrame) -> DataFrame:
     """Add ``user_consent``: 1 if the user's token enables a purpose, else 0."""
-    return raw.withColumn("user_consent", has_consent(F.col("user.token")).cast("int"))
+    return raw.withColumn("user_consent", consent_flag(F.col("user.token")))
 
 
 def token_lists(raw: DataFrame) -> DataFrame:
@@ -114,9 +112,9 @@ def dated_visitor_events(events: DataFrame) -> DataFrame:
 
 
 def _flat_columns(raw: DataFrame) -> DataFrame:
-    content = [F.col(field).alias(name) for field, name in CONTENT_FIELDS.items()]
-    return complete_rows(raw).select(F.col("id").alias("event_id"), "datehour", *content)
+    flat = complete_rows(raw).select("id", "datehour", *CONTENT_FIELDS)
+    return flat.toDF("event_id", "datehour", *CONTENT_FIELDS.values())
 
 
 def _with_flat_consent(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("user_consent", has_consent(F.col("token")).cast("int"))
+    return rows.withColumn("user_consent", consent_flag(F.col("token")))

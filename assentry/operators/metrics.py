@@ -19,6 +19,7 @@ from assentry.schemas import (
     METRICS,
     PAGEVIEW,
     RAW_EVENT,
+    require_exact,
     require_schema,
 )
 
@@ -28,7 +29,7 @@ GROUP = ("datehour", "domain", "country")
 def hourly_metrics(raw: DataFrame) -> DataFrame:
     """All metrics per hour, domain and country, from raw events, in one scan and without a join."""
     events = clean_events(require_schema(raw, RAW_EVENT, "the raw events"))
-    return require_schema(event_metrics(events), METRICS, "the metrics")
+    return require_exact(event_metrics(events), METRICS, "the metrics")
 
 
 def event_metrics(events: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:

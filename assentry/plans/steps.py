@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assentry.operators import clean, metrics
-from assentry.schemas import EVENT, PAGEVIEW, require_schema
+from assentry.schemas import EVENT, PAGEVIEW, require_exact
 from assentry.sources.dataset import raw_events
 
 
@@ -29,7 +29,7 @@ def consent_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows in the flat event schema, with a consent flag in place of the token."""
-    return require_schema(clean.flatten(raw_events(spark, data_dir)), EVENT, "the flat events")
+    return require_exact(clean.flatten(raw_events(spark, data_dir)), EVENT, "the flat events")
 
 
 def counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

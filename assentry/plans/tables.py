@@ -52,7 +52,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_hour_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each hour's JSON files to Parquet and return the manifest."""
     folder = new_folder(spark, "compaction")
-    lines = read_lines(spark, landed_files(spark, data_dir))
+    lines = read_lines(spark, landed_files(spark, data_dir, whole=True))
     return intake.compact_hour_files(lines, f"{folder}/raw", f"{folder}/manifest")
 
 

@@ -13,7 +13,7 @@ VISITOR_SUMMARY = StructType(
     [*fields(StringType(), "day", "domain"), *fields(BinaryType(), "visitors")]
 )
 
-# 2^14 HyperLogLog buckets: a standard error of 0.8% in at most about 8 kB.
+# 2^14 HyperLogLog buckets: a standard error of 0.8%, in at most a byte for each.
 _LOG_BUCKETS = 14
 _SKETCH_MERGERS = 256
 
@@ -59,7 +59,7 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
         .groupingSets([("week_start", "domain"), ("week_start",)], "week_start", "domain")
         .agg(
             F.size(F.collect_set("day")).cast("bigint").alias("active_days"),
-            F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("users"),
+            _repeatable_estimate(F.hll_union_agg("visitors")).alias("users"),
         )
     )
 
@@ -112,6 +112,11 @@ def approx_heavy_users(raw: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
+def _repeatable_estimate(sketch: Column) -> Column:
+    """Until a sketch has been merged, its estimate depends on the order in which it was filled."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _visitor_sketch(condition: Column) -> Column:
     """Ids are hashed first because the sketch would skip empty text, which is an ordinary id."""
     return F.hll_sketch_agg(F.when(condition, F.xxhash64("user_id")), _LOG_BUCKETS)

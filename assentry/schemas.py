@@ -68,7 +68,7 @@ class SchemaMismatch(ValueError):
 def schema_differences(actual: StructType, declared: StructType) -> list[str]:
     """Describe each way in which column names, types and order depart from the declaration.
 
-    Nullability is not compared, because Spark reads every stored column back as nullable.
+    Spark reads every stored column back as nullable, so nullability is left to ``require_exact``.
     """
     found = {field.name: field.dataType.simpleString() for field in actual}
     wanted = {field.name: field.dataType.simpleString() for field in declared}
@@ -92,3 +92,12 @@ def require_schema(table: DataFrame, declared: StructType, name: str) -> DataFra
     if differences:
         raise SchemaMismatch(f"Unexpected schema of {name}: {'; '.join(differences)}")
     return table
+
+
+def require_exact(result: DataFrame, declared: StructType, name: str) -> DataFrame:
+    """Check a computed table like ``require_schema``, and that its required columns are so."""
+    actual = require_schema(result, declared, name).schema
+    loose = [field.name for field in declared if actual[field.name].nullable > field.nullable]
+    if loose:
+        raise SchemaMismatch(f"Unexpected schema of {name}: {', '.join(loose)} may be null")
+    return result

@@ -25,10 +25,12 @@ class Unpacked(NamedTuple):
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """(archive_name, content) from a zip file, a folder of them, or a ``.parquet`` table."""
+    """(archive_name, content) from a zip file, all those below a folder, or a Parquet table."""
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location).select("archive_name", "content")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(location)
+    files = spark.read.load(
+        location, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True
+    )
     return files.select(F.col("path").alias("archive_name"), "content")
 
 

@@ -13,8 +13,8 @@ from assentry.workspace import session_settings
 def create_raw_table(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the table if it is missing, and check its shape if it is not.
 
-    Hours already stored at ``location`` become part of a newly created table. Without a location
-    the table goes to the catalog's warehouse.
+    Hours already stored at ``location``, by default the table's place in the warehouse, become
+    part of a newly created table. A catalog that lasts only one run therefore finds them again.
     """
     if spark.catalog.tableExists(name):
         require_schema(spark.table(name), RAW_EVENT, f"table {name}")
@@ -22,17 +22,15 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
         if partitioning != ["datehour"]:
             raise ValueError(f"Table {name} is partitioned by {partitioning}, not by datehour")
         return
-    create = (
+    folder = Location(spark, location or _warehouse_folder(spark, name))
+    folder.make_folder()
+    spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({RAW_EVENT.toDDL()}) "
-        "USING parquet PARTITIONED BY (datehour)"
+        "USING parquet PARTITIONED BY (datehour) LOCATION :location",
+        {"name": name, "location": str(folder)},
     )
-    if location is None:
-        spark.sql(create, {"name": name})
-        return
-    folder = Location(spark, location)
-    folder.make_folder()
-    spark.sql(f"{create} LOCATION :location", {"name": name, "location": str(folder)})
-    spark.catalog.recoverPartitions(name)
+    if folder.names():
+        spark.catalog.recoverPartitions(name)
 
 
 def load_lines(lines: DataFrame, name: str) -> None:
@@ -61,3 +59,9 @@ def load_lines(lines: DataFrame, name: str) -> None:
             {"name": name, "hour": hour},
             none=no_rows(spark, EVENT_LINE),
         )
+
+
+def _warehouse_folder(spark: SparkSession, name: str) -> str:
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home}/{table.lower()}"

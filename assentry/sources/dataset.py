@@ -6,6 +6,7 @@ from assentry.sources.replay import restore_files
 from assentry.workspace import new_folder, session_settings
 
 _PARTITION_VALUES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+_LINES_PER_FILE = 250_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +23,14 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_events")
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the landed files, which a dataset keeps as a table of lines; return their folder."""
+def landed_files(spark: SparkSession, data_dir: str, *, whole: bool = False) -> str:
+    """Restore the landed files, which a dataset keeps as a table of lines; return their folder.
+
+    A very long file comes back as several, unless the files are wanted ``whole``.
+    """
     root = new_folder(spark, "landing")
-    restore_files(read_table(spark, data_dir, "event_lines"), root)
+    lines = read_table(spark, data_dir, "event_lines")
+    restore_files(lines, root, None if whole else _LINES_PER_FILE)
     return root
 
 

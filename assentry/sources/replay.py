@@ -1,12 +1,14 @@
 """Laying stored data out again as it arrived, to run the history through file and stream jobs."""
 
 import itertools
+import math
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +17,23 @@ from assentry.schemas import RAW_EVENT
 from assentry.sources.location import Location
 from assentry.workspace import full_width
 
+_ROWS_PER_TASK = 2_000_000
 
-def restore_files(lines: DataFrame, root: str) -> None:
+
+def restore_files(lines: DataFrame, root: str, lines_per_file: int | None = None) -> None:
     """Write a table of (path, line_no, line) rows back out as text files below ``root``.
 
     Spark's own writers cannot choose file names, so each task streams its files out itself. A file
     gets its name only when it is whole, which makes a retried task harmless. Characters that are
     unsafe in a name are percent-encoded, and ``read_lines`` decodes them.
+
+    Only one task can write a file. Where it does not matter which file of its folder a line is in,
+    ``lines_per_file`` shares a long file out by restoring it as several numbered ones.
     """
+    if lines_per_file:
+        piece = F.floor((F.col("line_no") - 1) / lines_per_file)
+        numbered = F.regexp_replace("path", r"\A.*/", F.concat(F.lit("$0"), piece, F.lit("-")))
+        lines = lines.withColumn("path", F.when(piece > 0, numbered).otherwise(F.col("path")))
     folder = Location(lines.sparkSession, root)
     folder.make_folder()
     uri = folder.uri
@@ -32,17 +43,24 @@ def restore_files(lines: DataFrame, root: str) -> None:
         encoded = quote(name, safe="=") or "%"
         return re.sub(r"^[._]|_$", lambda match: f"%{ord(match[0]):02X}", encoded)
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        """The text of each run of consecutive lines of one file."""
+        for batch in batches:
+            paths = pc.run_end_encode(batch["path"])
+            bounds = pa.array([0, *paths.run_ends.to_pylist()], pa.int32())
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "\n")
+            yield from zip(paths.values.to_pylist(), (text.as_buffer() for text in texts))
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, contents in itertools.groupby(rows, key=lambda row: row[0]):
+        for path, contents in itertools.groupby(runs(batches), key=lambda run: run[0]):
             target = "/".join([top, *map(safe_name, path.split("/"))])
             parent = target.rpartition("/")[0]
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             files.create_dir(parent)
             with files.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-                for _, line in contents:
-                    stream.write(f"{line}\n".encode())
+                for _, text in contents:
+                    stream.writelines([text, b"\n"])
             files.move(unfinished, target)
         yield from ()
 
@@ -58,19 +76,21 @@ def restore_files(lines: DataFrame, root: str) -> None:
 
 
 class Replay:
-    """A stored table of raw events as a stream, released in ``parts`` ranges of arrival hours.
+    """A stored table of raw events as a stream, released in ranges of arrival hours.
 
-    A stream job's state then holds one part at most, instead of the whole history. Iterating
-    releases the next part and yields the stream.
+    A stream job's state then holds one part at most, instead of the whole history. There are at
+    least ``min_parts``, and more if a task would otherwise get over two million rows at a time.
+    Iterating releases the next part and yields the stream.
     """
 
-    def __init__(self, raw: DataFrame, folder: str, parts: int = 3):
+    def __init__(self, raw: DataFrame, folder: str, min_parts: int = 2):
         self._spark = raw.sparkSession
         self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
         if not Location(self._spark, self._waiting).holds("_SUCCESS"):
-            hours = sorted(row.datehour for row in raw.select("datehour").distinct().collect())
-            starts = sorted({hours[len(hours) * i // parts] for i in range(parts) if hours})
-            passed = F.filter(F.lit(starts), lambda start: start <= F.col("datehour"))
+            sizes = dict(raw.groupBy("datehour").count().collect())
+            needed = math.ceil(sum(sizes.values()) / (_ROWS_PER_TASK * full_width(self._spark)))
+            starts = F.lit(_first_hours(sizes, max(min_parts, needed)))
+            passed = F.filter(starts, lambda start: start <= F.col("datehour"))
             numbered = raw.withColumn("part", F.format_string("%06d", F.size(passed)))
             numbered.write.mode("overwrite").partitionBy("part").parquet(self._waiting)
 
@@ -95,3 +115,12 @@ def stream_raw_events(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def _first_hours(rows_per_hour: Mapping[str, int], parts: int) -> list[str]:
+    """The first hour of each of at most ``parts`` ranges with about the same number of rows."""
+    total, rows_before, starts = sum(rows_per_hour.values()), 0, {}
+    for hour, rows in sorted(rows_per_hour.items()):
+        starts.setdefault(parts * rows_before // total, hour)
+        rows_before += rows
+    return list(starts.values())

@@ -6,14 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "raw_events",
-    "event_lines",
-    "event_archives",
-    "hour_reloads",
-    "late_events",
-    "erasure_requests",
-)
+from assentry.plans.sql import statement
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -27,13 +21,17 @@ SPARK_TYPES = {
 def connect(data_dir: str):
     """An in-memory DuckDB with the dataset's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def exact(name: str, data_dir: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements on the dataset."""
+    return connect(data_dir).sql(statement(name)).fetchall()
+
+
 def plain(value):
     """Rows, structs and lists as tuples."""
     if isinstance(value, dict):
