@@ -1,5 +1,7 @@
 """Small expressions shared by many reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,8 @@ def computed_once(costly: Column) -> Column:
     output of a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(costly))
+
+
+def using(costly: Column, expression: Callable[[Column], Column]) -> Column:
+    """Build an expression that mentions a costly value many times but evaluates it once."""
+    return F.transform(F.array(costly), expression)[0]

@@ -1,95 +1,123 @@
-"""Questions about JSON text that ``from_json`` alone cannot answer.
+"""Reading JSON text strictly, where the last of a repeated key counts.
 
-Asked for a text field, Spark returns any JSON value as text, so ``"5"`` and ``5`` look alike.
-Asked for a typed field, it skips a value of another type, so an earlier value of a repeated key
-shows through. Putting a mark at the start of every JSON string before parsing settles both: the
-first character of a value then tells its kind.
+Nearly all text fits its schema, and one ``from_json`` then gives the right answer. The rest needs
+a second look. Asked for a text field, Spark returns any JSON value as text, so ``"5"`` and ``5``
+look alike. Asked for a typed field, it skips a value of another type, so an earlier value of a
+repeated key shows through. Putting a mark at the start of every JSON string before parsing settles
+both: the first character of a value then tells its kind.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-# A text field of this name, if the schema has one, receives text that could not be parsed in full.
-UNPARSED = "_corrupt_record"
+from assentry.functions.columns import using
 
+_UNPARSED = "_corrupt_record"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
+    "columnNameOfCorruptRecord": _UNPARSED,
 }
 _MARK = "s"
 # The closing quote is optional, so that cut-off text is still scanned only once.
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_KIND_BY_FIRST_CHARACTER = {
-    _MARK: "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-}
 
+# The kinds of JSON value other than numbers: by the first character of a marked value, and by the
+# first letters of Spark's name for the type of a variant.
+_MARKED_KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_VARIANT_KINDS = {"ST": "string", "OB": "object", "AR": "array", "BO": "boolean", "VO": "null"}
 
-def parse_object(text: Column, schema: StructType | str) -> Column:
-    """Parse a strict JSON object. Text after its end is ignored and nothing ever raises."""
-    return F.from_json(text, schema, _STRICT)
 
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse the ``fields``, given as DDL, of a JSON object. Text after its end is ignored.
 
-def is_object(text: Column) -> Column:
-    """Whether the text begins with a whole JSON object, whatever that holds."""
-    return parsed_cleanly(parse_object(text, f"_unused string, {UNPARSED} string"))
+    Nothing ever raises; ``parsed_cleanly`` tells whether the result can be taken as it is.
+    """
+    return F.from_json(text, f"{fields}, {_UNPARSED} string", _STRICT)
 
 
 def parsed_cleanly(parsed: Column) -> Column:
-    """Whether text parsed with an ``UNPARSED`` field was an object that fits the schema."""
-    return parsed.isNotNull() & parsed[UNPARSED].isNull()
-
-
-def mark_strings(text: Column) -> Column:
-    """The same JSON text with a mark at the start of every key and every string value."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    """Whether the text given to ``parse_object`` was an object whose values fit their fields."""
+    return parsed.isNotNull() & parsed[_UNPARSED].isNull()
 
 
-def marked_member(marked_text: Column, key: str) -> Column:
-    """The last value of ``key`` in a marked object, itself as marked text."""
-    return parse_object(marked_text, f"`{_MARK}{key}` string")[_MARK + key]
+def is_object(text: Column) -> Column:
+    """Whether the text begins with a whole JSON object, whatever that holds."""
+    return using(parse_object(text, "_unused string"), parsed_cleanly)
 
 
 def kind_at(text: Column, *path: str) -> Column:
-    """The kind of the value at ``path``, where the last of a repeated key counts.
+    """The kind of the value at ``path``.
 
     One of string, number, boolean, array, object and null; an absent value is null as well.
     """
-    value = mark_strings(text)
+    value = _mark_strings(text)
     for key in path:
-        value = marked_member(value, key)
-    return _kind(value)
+        value = _marked_member(value, key)
+    return _marked_kind(value)
+
+
+def member_kinds(text: Column, nested: str) -> Column:
+    """The distinct (key, kind) of an object's members, and of those of its member ``nested``.
+
+    The latter are named ``nested.key``. Text that is no object has no members.
+    """
+
+    def both_levels(outer: Column, inner: Column) -> Column:
+        return F.array_distinct(F.flatten(F.array_compact(F.array(outer, inner))))
+
+    def from_marks(marked: Column) -> Column:
+        inner = _marked_members(_marked_member(marked, nested), f"{nested}.")
+        return both_levels(_marked_members(marked, ""), inner)
+
+    def from_variant(value: Column) -> Column:
+        inner = _variant_members(value, f"$.{nested}", f"{nested}.")
+        members = both_levels(_variant_members(value, "$", ""), inner)
+        # A variant is the quicker way, but text with a repeated key gives none.
+        return F.when(value.isNotNull(), members).otherwise(using(_mark_strings(text), from_marks))
+
+    return using(F.try_parse_json(text), from_variant)
+
+
+def _variant_members(value: Column, path: str, prefix: str) -> Column:
+    def describe(member: Column) -> Column:
+        type_name = F.substring(F.schema_of_variant(member["value"]), 1, 2)
+        key = F.concat(F.lit(prefix), member["key"])
+        return F.struct(key.alias("key"), _kind(type_name, _VARIANT_KINDS).alias("kind"))
+
+    members = F.try_variant_get(value, path, "map<string,variant>")
+    return F.transform(F.map_entries(members), describe)
+
+
+def _mark_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+
 
+def _marked_member(marked: Column, key: str) -> Column:
+    return parse_object(marked, f"`{_MARK}{key}` string")[_MARK + key]
 
-def member_kinds(marked_text: Column, prefix: str = "") -> Column:
-    """An array of (key, kind) for the members of a marked object; null for any other text."""
-    members = F.map_entries(parse_object(marked_text, "map<string,string>"))
 
+def _marked_members(marked: Column, prefix: str) -> Column:
     def describe(member: Column) -> Column:
         key = F.concat(F.lit(prefix), F.substr(member["key"], F.lit(len(_MARK) + 1)))
-        return F.struct(key.alias("key"), _kind(member["value"]).alias("kind"))
+        return F.struct(key.alias("key"), _marked_kind(member["value"]).alias("kind"))
 
-    # Passing the members through a one-element array parses them once for all their uses.
-    return F.transform(F.transform(F.array(members), _last_of_each_key)[0], describe)
+    def last_of_each_key(members: Column) -> Column:
+        def is_last(member: Column, index: Column) -> Column:
+            later = F.slice(members["key"], index + 2, F.size(members))
+            return ~F.array_contains(later, member["key"])
 
+        return F.filter(members, is_last)
 
-def _last_of_each_key(members: Column) -> Column:
-    keys = members["key"]
+    members = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
+    return F.transform(using(members, last_of_each_key), describe)
 
-    def is_last(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member["key"])
 
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.filter(members, is_last)).otherwise(members)
+def _marked_kind(value: Column) -> Column:
+    return _kind(F.substring(value, 1, 1), _MARKED_KINDS)
 
 
-def _kind(marked_value: Column) -> Column:
-    kinds = {**_KIND_BY_FIRST_CHARACTER, "": "null"}
-    lookup = F.create_map(*(F.lit(text) for entry in kinds.items() for text in entry))
-    first_character = F.coalesce(F.substring(marked_value, 1, 1), F.lit(""))
-    return F.coalesce(F.try_element_at(lookup, first_character), F.lit("number"))
+def _kind(start: Column, kinds: dict[str, str]) -> Column:
+    entries = ", ".join(f"'{text}', '{kind}'" for text, kind in {"": "null", **kinds}.items())
+    found = F.try_element_at(F.expr(f"map({entries})"), F.coalesce(start, F.lit("")))
+    return F.coalesce(found, F.lit("number"))

@@ -1,21 +1,16 @@
-"""The consent token: JSON text listing the vendors and purposes a visitor enabled or disabled.
-
-Nearly all tokens have the exact compact layout that the consent notice writes. One pattern match
-recognises them, and their lists are then cut out of the text, which is cheaper than parsing it.
-Every other token goes through the JSON parser.
-"""
+"""The consent token: JSON text listing the vendors and purposes a visitor enabled or disabled."""
 
 import re
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assentry.functions.json_text import kind_at, parse_object
+from assentry.functions.columns import using
+from assentry.functions.json_text import is_object, kind_at, parse_object, parsed_cleanly
 from assentry.schemas import TOKEN
 
-# The token's lists, as (section, side), in the order in which the usual layout has them.
+# The token's lists, each with its section and side.
 _LISTS = {
     f"{section.name}_{side}": (section.name, side)
     for section in TOKEN
@@ -23,7 +18,8 @@ _LISTS = {
 }
 LIST_NAMES = tuple(_LISTS)
 
-# Java tests spelt-out characters with a single table lookup, but ranges one after the other.
+# The exact compact layout that the consent notice writes. The characters of an id are spelt out
+# because Java then tests them with a single table lookup, but ranges one after the other.
 _ID = f"[{re.escape(string.ascii_letters + string.digits + '_-.:')}]+"
 _IDS = rf'\[(?:"{_ID}(?:","{_ID})*+")?+\]'
 _CHOICES = rf'\{{"enabled":{_IDS},"disabled":{_IDS}\}}'
@@ -32,19 +28,24 @@ _NO_PURPOSE_ENABLED = 'purposes":{"enabled":[]'
 
 
 def consent_flag(token: Column) -> Column:
-    """1 if the token enables at least one purpose, else 0, also if it is null or unreadable."""
-    parsed = F.size(_typed_list(token, "purposes_enabled")) > 0
+    """1 if the token enables at least one purpose, else 0, also if it is null or unreadable.
+
+    Nearly all tokens have the usual layout, and matching that takes half as long as parsing.
+    """
+    parsed = F.size(parse_token(token, "purposes_enabled")["purposes_enabled"]) > 0
     usual = F.when(token.rlike(_USUAL_LAYOUT), ~token.contains(_NO_PURPOSE_ENABLED))
-    return F.when(usual.when(parsed, _is_array(token, "purposes_enabled")), 1).otherwise(0)
+    return F.when(usual.otherwise(parsed), 1).otherwise(0)
 
 
 def parse_token(token: Column, *names: str) -> Column:
     """A struct of the named lists of ``LIST_NAMES``. A list that is absent or no array is null."""
 
-    def lists(read: Callable[[Column, str], Column]) -> Column:
-        return F.struct(*(read(token, name).alias(name) for name in names))
+    def lists(parsed: Column) -> Column:
+        fitting = F.struct(*(_list_of(parsed, name).alias(name) for name in names))
+        one_by_one = F.struct(*(_checked_list(token, name).alias(name) for name in names))
+        return F.when(parsed_cleanly(parsed), fitting).when(is_object(token), one_by_one)
 
-    return F.when(token.rlike(_USUAL_LAYOUT), lists(_cut_list)).otherwise(lists(_parsed_list))
+    return using(parse_object(token, _fields(*names)), lists)
 
 
 def id_set(ids: Column | str) -> Column:
@@ -53,20 +54,20 @@ def id_set(ids: Column | str) -> Column:
     return F.sort_array(F.coalesce(present, F.array().cast("array<string>")))
 
 
-def _cut_list(token: Column, name: str) -> Column:
-    up_to_end = F.substring_index(token, "]", LIST_NAMES.index(name) + 1)
-    ids = F.replace(F.substring_index(up_to_end, "[", -1), F.lit('"'))
-    return F.array_remove(F.split(ids, ","), "")
-
-
-def _parsed_list(token: Column, name: str) -> Column:
-    return F.when(_is_array(token, name), _typed_list(token, name))
+def _checked_list(token: Column, name: str) -> Column:
+    """One list of a token in which some value has the wrong type."""
+    is_array = kind_at(token, *_LISTS[name]) == "array"
+    return F.when(is_array, _list_of(parse_object(token, _fields(name)), name))
 
 
-def _typed_list(token: Column, name: str) -> Column:
+def _list_of(parsed: Column, name: str) -> Column:
     section, side = _LISTS[name]
-    return parse_object(token, f"{section} struct<{side}: array<string>>")[section][side]
+    return parsed[section][side]
 
 
-def _is_array(token: Column, name: str) -> Column:
-    return kind_at(token, *_LISTS[name]) == "array"
+def _fields(*names: str) -> str:
+    """The part of the token's schema that holds the named lists."""
+    sections = {}
+    for section, side in map(_LISTS.get, names):
+        sections.setdefault(section, []).append(f"{side}: array<string>")
+    return ", ".join(f"{section} struct<{', '.join(sides)}>" for section, sides in sections.items())

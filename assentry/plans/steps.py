@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assentry.operators import clean, metrics
 from assentry.schemas import EVENT, PAGEVIEW, require_exact
 from assentry.sources.dataset import raw_events
+from assentry.workspace import materialize
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,9 @@ def avg_views_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three partial tables joined side by side. They share one scan and one shuffle of it."""
+    """The three partial tables joined side by side, from events that are cleaned only once."""
     events = clean.clean_events(raw_events(spark, data_dir))
+    events = materialize(events.select(*EVENT.names).drop("event_id"))
     tables = [
         metrics.counts_by_type(events),
         metrics.counts_by_type(events, with_consent=True),

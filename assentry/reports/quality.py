@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import is_type, ratio, sum_where
-from assentry.functions.json_text import is_object, mark_strings, marked_member, member_kinds
+from assentry.functions.json_text import is_object, member_kinds
 from assentry.functions.times import HOUR, datehour_text, hour_number, second_number
 from assentry.functions.tokens import LIST_NAMES, parse_token
 from assentry.operators.clean import CONTENT_FIELDS, clean_events, complete_rows, is_complete
@@ -125,16 +125,12 @@ def arrival_lateness(raw: DataFrame) -> DataFrame:
 
 def json_field_profile(lines: DataFrame) -> DataFrame:
     """Schema drift in landed files: the fields and JSON types of each hour, declared or not."""
-    marked = in_event_files(lines).select("datehour", mark_strings(F.col("line")).alias("text"))
-    levels = F.array(
-        member_kinds(F.col("text")),
-        member_kinds(marked_member(F.col("text"), "user"), prefix="user."),
-    )
-    members = F.array_distinct(F.flatten(F.array_compact(levels)))
+    members = F.inline(member_kinds(F.col("line"), nested="user")).alias("field", "json_type")
     field, kind = F.col("field"), F.col("json_type")
     declared_kind = F.when(field == "user", "object").otherwise("string")
     return (
-        marked.select("datehour", F.inline(members).alias("field", "json_type"))
+        in_event_files(lines)
+        .select("datehour", members)
         .groupBy("datehour", "field", "json_type")
         .agg(F.count("*").alias("lines"))
         .withColumn("declared", field.isin(*_DECLARED_FIELDS) & kind.isin("null", declared_kind))

@@ -7,10 +7,9 @@ holds an array into several events, and could not say which line was at fault.
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from assentry.functions.columns import computed_once
-from assentry.functions.json_text import UNPARSED, is_object, kind_at, parse_object, parsed_cleanly
+from assentry.functions.columns import using
+from assentry.functions.json_text import is_object, kind_at, parse_object, parsed_cleanly
 from assentry.schemas import EVENT_LINE, RAW_EVENT
 from assentry.sources.location import Location
 from assentry.sources.partitioned import batched_listing
@@ -26,6 +25,7 @@ OBJECT = "object"
 
 # A file that lands with an older modification time than this, next to the newest, is not taken up.
 _MAX_FILE_AGE = "36500d"
+_LINE_FIELDS = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in EVENT_LINE)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -77,22 +77,26 @@ def in_event_files(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the event's fields and the line's ``form``. Only an object has non-null fields."""
-    line, parsed = F.col("line"), F.col("parsed")
-    schema = StructType([*EVENT_LINE, StructField(UNPARSED, StringType())])
-    form = (
-        F.when(parsed_cleanly(parsed), OBJECT)
-        .when(line.rlike(r"\A\s*\z"), BLANK)
-        .when(is_object(line), OBJECT)
-        .otherwise(MALFORMED)
-    )
-    user = F.when(~_user_is_overridden(line), parsed["user"])
-    event = F.when(F.col("form") == OBJECT, parsed.withField("user", user).dropFields(UNPARSED))
-    return (
-        lines.withColumn("parsed", computed_once(parse_object(line, schema)))
-        .withColumn("form", form)
-        .withColumn("event", computed_once(event))
-        .select(*lines.columns, "form", "event.*")
-    )
+    line = F.col("line")
+
+    def row(parsed: Column) -> Column:
+        def as_object(user: Column) -> Column:
+            texts = [parsed[name].alias(name) for name in EVENT_LINE.names if name != "user"]
+            return F.struct(F.lit(OBJECT).alias("form"), *texts, user.alias("user"))
+
+        def without_event(form: str) -> Column:
+            nulls = [F.lit(None).alias(name) for name in EVENT_LINE.names]
+            return F.struct(F.lit(form).alias("form"), *nulls)
+
+        return (
+            F.when(parsed_cleanly(parsed), as_object(parsed["user"]))
+            .when(line.rlike(r"\A\s*\z"), without_event(BLANK))
+            .when(~is_object(line), without_event(MALFORMED))
+            .otherwise(as_object(F.when(kind_at(line, "user") == "object", parsed["user"])))
+        )
+
+    # As the output of a generator, the row is not computed again for each filter that follows.
+    return lines.select("*", F.inline(F.array(using(parse_object(line, _LINE_FIELDS), row))))
 
 
 def raw_events_of(lines: DataFrame) -> DataFrame:
@@ -101,16 +105,6 @@ def raw_events_of(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("form") != BLANK).select(*RAW_EVENT.names)
 
 
-def _user_is_overridden(line: Column) -> Column:
-    """Whether a later ``user`` key holds something other than an object.
-
-    Only lines that spell the key twice, or spell letters as escapes, need a second look.
-    """
-    twice = F.substring_index(line, '"user"', 2) != line
-    escapes = line.contains("\\u006") | line.contains("\\u007")
-    return (twice | escapes) & (kind_at(line, "user") != "object")
-
-
 def _text_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
 ) -> DataFrame:

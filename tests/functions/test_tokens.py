@@ -6,8 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from assentry.functions.tokens import LIST_NAMES, consent_flag, id_set, parse_token
+from assentry.operators.clean import token_lists
 from tests.awkward import ODD_TOKENS
-from tests.builders import NO, YES, table, token
+from tests.builders import NO, YES, event, raw_table, table, token
 
 WITH_CONSENT = [
     YES,
@@ -80,11 +81,12 @@ def test_consent_by_token_shape(spark):
 
 def test_lists_and_flag_agree_with_a_strict_json_parser(spark):
     tokens = WITH_CONSENT + WITHOUT_CONSENT + ODD_TOKENS + damaged_tokens(4000)
-    lists = evaluate(spark, tokens, lambda text: parse_token(text, *LIST_NAMES))
+    rows = raw_table(spark, [event(id=text, token=text) for text in tokens])
+    lists = {text: found for text, _, *found in token_lists(rows).collect()}
     flags = evaluate(spark, tokens, consent_flag)
     for text in tokens:
         expected = dict(zip(LIST_NAMES, lists_by_json_module(text)))
-        assert lists[text].asDict() == expected, text
+        assert dict(zip(LIST_NAMES, lists[text])) == expected, text
         assert flags[text] == bool(expected["purposes_enabled"]), text
 
 
