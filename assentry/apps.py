@@ -4,7 +4,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from assentry.jobs import erasure, events, intake, late, reloads, summaries
+from assentry.jobs import erasure, events, expiry, intake, late, reloads, summaries
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
 from assentry.plans import consent, feed, steps, traffic, visitors
@@ -104,6 +104,11 @@ def erase(spark: SparkSession, requests: str, raw: str, receipts: str) -> None:
     erasure.erase_users(read_parquet(spark, requests), raw, receipts)
 
 
+def expire(spark: SparkSession, raw: str, before: str, since: str = "") -> None:
+    """Take the user ids out of a range of old hours of the raw table, for good."""
+    expiry.expire_user_ids(spark, raw, before, since)
+
+
 def summarise(spark: SparkSession, input: str, output: str) -> None:
     """Store the daily visitor summaries of the raw Parquet table at ``input``."""
     summaries.store_visitor_summaries(read_parquet(spark, input), output)
@@ -156,6 +161,7 @@ APPS = {
     "update_metrics": update_metrics,
     "register": register,
     "erase": erase,
+    "expire": expire,
     "summarise": summarise,
     "stream": stream,
     "flush": flush,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from assentry.operators.lookup import BROADCAST_BYTES, count_rows_of_users
 from assentry.schemas import RAW_EVENT, fields
 from assentry.sources.partitioned import PartitionedTable
 from assentry.workspace import cached
@@ -15,12 +16,9 @@ RECEIPT = StructType(
     [*fields(LongType(), "request_id", "matching_rows"), *fields(StringType(), "run")]
 )
 
-_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 64
-
 
 def erase_users(
-    requests: DataFrame, path: str, receipts: str, broadcast_bytes: int = _BROADCAST_BYTES
+    requests: DataFrame, path: str, receipts: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Remove the requested users' rows from the files of the raw table at ``path``; return it.
 
@@ -31,8 +29,8 @@ def erase_users(
     spark = requests.sparkSession
     table = PartitionedTable(spark, path, RAW_EVENT)
     table.recover()
-    users = requests.select("user_id").dropna().distinct()
-    with cached(_rows_per_user_and_hour(table.read(), users, broadcast_bytes)) as found:
+    found = count_rows_of_users(table.read(), requests, "datehour", broadcast_bytes=broadcast_bytes)
+    with cached(found):
         hours = [row.datehour for row in found.select("datehour").distinct().collect()]
         _issue_receipts(requests, found, PartitionedTable(spark, receipts, RECEIPT, "run"))
         stored = table.read(hours).withColumn("user_id", F.col("user.id"))
@@ -41,15 +39,6 @@ def erase_users(
     return table.read()
 
 
-def _rows_per_user_and_hour(raw: DataFrame, users: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Few users are looked up during the scan; many are joined after counting, which evens skew."""
-    rows = raw.select(F.col("user.id").alias("user_id"), "datehour")
-    size = users.agg(F.sum(F.octet_length("user_id") + _BYTES_PER_ENTRY)).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(users), "user_id", "semi").groupBy(*rows.columns).count()
-    return rows.groupBy(*rows.columns).count().join(users, "user_id", "semi")
-
-
 def _issue_receipts(requests: DataFrame, found: DataFrame, receipts: PartitionedTable) -> None:
     totals = found.groupBy("user_id").agg(F.sum("count").alias("matching_rows"))
     receipts.replace(

@@ -15,9 +15,9 @@ from assentry.schemas import METRICS, RAW_EVENT
 from assentry.sources.partitioned import PartitionedTable
 
 
-def store_raw_events(raw: DataFrame, path: str) -> None:
-    """Store raw events, unchanged, as a table partitioned by hour."""
-    PartitionedTable(raw.sparkSession, path, RAW_EVENT).overwrite(raw)
+def store_raw_events(raw: DataFrame, path: str) -> set[str]:
+    """Store raw events, unchanged, as a table partitioned by hour, and return its hours."""
+    return PartitionedTable(raw.sparkSession, path, RAW_EVENT).overwrite(raw)
 
 
 def replace_hours(reloads: DataFrame, path: str) -> DataFrame:

@@ -44,7 +44,12 @@ def counts_per_user(events: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame
 
 def metrics_of_users(user_counts: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Add up a table with one row of counts per group and user."""
-    return user_counts.groupBy(*keys).agg(*sums(*COUNT_COLUMNS), _average_views())
+    return user_counts.groupBy(*keys).agg(*user_totals())
+
+
+def user_totals() -> list[Column]:
+    """The aggregates that make all metrics from one row of counts per user."""
+    return [*sums(*COUNT_COLUMNS), _average_views()]
 
 
 def counts_by_type(
@@ -96,6 +101,12 @@ def all_counts() -> list[Column]:
     ]
 
 
+def view_counts() -> list[Column]:
+    """The two aggregates that count page views: overall and with consent."""
+    with_consent = F.count_if(is_type(PAGEVIEW) & consented())
+    return [*type_counts([PAGEVIEW]), with_consent.alias("pageviews_with_consent")]
+
+
 def with_country(events: DataFrame) -> DataFrame:
     """Call the user's country by the name that it has in reports."""
     return events.withColumnRenamed("user_country", "country")

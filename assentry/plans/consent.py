@@ -52,6 +52,11 @@ def pageview_consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing.pageview_consent_audit(raw_events(spark, data_dir))
 
 
+def repeated_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts by whether the visitor had already accepted or refused."""
+    return standing.repeated_prompts(raw_events(spark, data_dir))
+
+
 def consent_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's visitors from the prompt to a page view with consent."""
     return journeys.consent_funnel(raw_events(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assentry.reports import quality
+from assentry.reports import copies, quality
 from assentry.sources.dataset import raw_events, read_table
 
 
@@ -13,12 +13,17 @@ def schema_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each hour's raw rows."""
-    return quality.row_reconciliation(raw_events(spark, data_dir))
+    return copies.row_reconciliation(raw_events(spark, data_dir))
 
 
 def cross_hour_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that were delivered in more than one hour."""
-    return quality.cross_hour_duplicates(raw_events(spark, data_dir))
+    return copies.cross_hour_duplicates(raw_events(spark, data_dir))
+
+
+def copy_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which the copies of an event differ, per day."""
+    return copies.copy_disagreements(raw_events(spark, data_dir))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +41,11 @@ def unlisted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unlisted_event_types(raw_events(spark, data_dir))
 
 
+def domain_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that report under several spellings of their domain."""
+    return quality.domain_spellings(raw_events(spark, data_dir))
+
+
 def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long stretches in which a domain sent nothing."""
     return quality.silent_periods(raw_events(spark, data_dir))

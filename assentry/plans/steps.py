@@ -1,13 +1,19 @@
-"""Each step of the main job by itself, from cleaning to the parts of the metrics."""
+"""Each step of the main job by itself, from reading to the parts of the metrics."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assentry.operators import clean, metrics
 from assentry.schemas import EVENT, PAGEVIEW, require_exact
-from assentry.sources.dataset import raw_events
+from assentry.sources.dataset import landed_files, raw_events
+from assentry.sources.landing import raw_events_of, read_lines
 from assentry.workspace import materialize
 
 
+def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events in the hour folders, read in place; a malformed line is a row of nulls."""
+    return raw_events_of(read_lines(spark, landed_files(spark, data_dir)))
+
+
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw event per hour and id, always the same one."""
     return clean.deduplicate(raw_events(spark, data_dir))

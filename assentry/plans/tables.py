@@ -4,13 +4,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assentry.jobs import erasure, events, intake, late, reloads
+from assentry.jobs import erasure, events, expiry, intake, late, reloads
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
 from assentry.sources.dataset import landed_files, raw_events, read_table, table_path
 from assentry.sources.landing import read_lines
 from assentry.workspace import new_folder
 
+_DAYS_WITH_USER_IDS = 14
+
 
 def events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job in cluster mode: from hour folders of JSON lines to the stored metrics."""
@@ -107,5 +109,13 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(requests, f"{folder}/raw", f"{folder}/receipts")
 
 
+def expire_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table, then take the user ids out of all but its last fourteen days."""
+    path = new_folder(spark, "raw")
+    hours = reloads.store_raw_events(raw_events(spark, data_dir), path)
+    recent_days = sorted({hour[:10] for hour in hours})[-_DAYS_WITH_USER_IDS:]
+    return expiry.expire_user_ids(spark, path, before=min(recent_days, default=""))
+
+
 def _new_table_name() -> str:
     return f"raw_events_{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assentry.models import forecast
-from assentry.reports import rollups, trends
+from assentry.reports import benchmarks, privacy, rollups, trends
 from assentry.sources.dataset import raw_events
 
 
@@ -12,6 +12,11 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.daily_metrics(raw_events(spark, data_dir))
 
 
+def pooled_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics with groups of fewer than five users pooled, for sharing."""
+    return privacy.pooled_daily_metrics(raw_events(spark, data_dir))
+
+
 def monthly_metrics_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consent metrics per month, with totals by domain, by country and overall."""
     return rollups.monthly_metrics_with_totals(raw_events(spark, data_dir))
@@ -34,7 +39,12 @@ def consent_rates_week_over_week(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_domains_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ten domains with the most consented page views."""
-    return trends.top_domains_by_country(raw_events(spark, data_dir))
+    return benchmarks.top_domains_by_country(raw_events(spark, data_dir))
+
+
+def country_adjusted_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each domain's acceptances against those of other domains in the same countries."""
+    return benchmarks.country_adjusted_acceptance(raw_events(spark, data_dir))
 
 
 def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:

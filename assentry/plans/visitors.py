@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assentry.jobs.summaries import store_visitor_summaries
 from assentry.models import automation, segments
-from assentry.reports import audiences, estimates, journeys, retention
-from assentry.sources.dataset import raw_events
+from assentry.reports import audiences, estimates, journeys, privacy, retention
+from assentry.sources.dataset import raw_events, read_table
 from assentry.workspace import new_folder
 
 
@@ -73,3 +73,9 @@ def domain_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user id behaves like a machine."""
     return automation.automated_user_scores(raw_events(spark, data_dir))
+
+
+def data_held_on_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored, per domain, on each visitor who has asked for erasure."""
+    requests = read_table(spark, data_dir, "erasure_requests")
+    return privacy.data_held_on_requesters(raw_events(spark, data_dir), requests)

@@ -1,4 +1,6 @@
-"""Reports on the feed itself: what is lost, repeated, late or misspelt, and where."""
+"""Reports on the feed itself: what is lost, late, unreadable or misspelt, and where."""
+
+import string
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,17 +9,11 @@ from assentry.functions.columns import is_type, ratio, sum_where
 from assentry.functions.json_text import is_object, member_kinds
 from assentry.functions.times import HOUR, datehour_text, hour_number, second_number
 from assentry.functions.tokens import LIST_NAMES, parse_token
-from assentry.operators.clean import CONTENT_FIELDS, clean_events, complete_rows, is_complete
+from assentry.operators.clean import clean_events
 from assentry.operators.deliveries import latest_contents
 from assentry.operators.metrics import GROUP, all_counts, with_country
 from assentry.operators.quantiles import quantile, ranked_histogram
-from assentry.schemas import (
-    COUNT_COLUMNS,
-    EVENT_LINE,
-    LISTED_TYPES,
-    RAW_EVENT,
-    require_schema,
-)
+from assentry.schemas import COUNT_COLUMNS, EVENT_LINE, LISTED_TYPES, RAW_EVENT, require_schema
 from assentry.sources.landing import in_event_files
 from assentry.workspace import materialize
 
@@ -46,59 +42,6 @@ def schema_null_report(raw: DataFrame) -> DataFrame:
     return hours.select("datehour", F.inline("fields"))
 
 
-def row_reconciliation(raw: DataFrame) -> DataFrame:
-    """Account for each hour's raw rows: incomplete, repeated, of an unlisted type, or counted.
-
-    ``conflicting_ids`` counts the events whose complete copies disagree.
-    """
-    content = F.when(is_complete(), F.struct("datetime", "type", "domain", "user"))
-    # The incomplete rows of an hour fall into a single group, which has no content.
-    ids = raw.groupBy(F.when(is_complete(), F.col("id")).alias("id"), "datehour").agg(
-        F.count("*").alias("rows"), F.min(content).alias("kept"), F.max(content).alias("greatest")
-    )
-    listed = F.col("kept.type").isin(*LISTED_TYPES)
-    return ids.groupBy("datehour").agg(
-        F.sum("rows").alias("raw_rows"),
-        sum_where(F.isnull("id"), "rows").alias("incomplete_rows"),
-        (sum_where(F.isnotnull("id"), "rows") - F.count("id")).alias("repeated_rows"),
-        F.count_if(F.col("kept") != F.col("greatest")).alias("conflicting_ids"),
-        F.count_if(listed).alias("counted_events"),
-        F.count_if(~listed).alias("unlisted_events"),
-    )
-
-
-def cross_hour_duplicates(raw: DataFrame) -> DataFrame:
-    """Event ids delivered in several hours, which the hourly metrics count once in each.
-
-    ``versions`` is the number of different contents; 1 means that the event was only sent again.
-    Even for a placeholder id, no more is gathered in one place than its set of hours.
-    """
-    content = [F.col(field).alias(name) for field, name in CONTENT_FIELDS.items()]
-    versions = (
-        complete_rows(raw)
-        .groupBy("id", *content)
-        .agg(F.count("*").alias("copies"), F.collect_set("datehour").alias("hours"))
-    )
-    once_per_version = F.col("index") == 0
-    ids = (
-        versions.select("id", "copies", F.posexplode("hours").alias("index", "datehour"))
-        .groupBy("id")
-        .agg(
-            F.collect_set("datehour").alias("hours"),
-            sum_where(once_per_version, "copies").alias("copies"),
-            F.count_if(once_per_version).alias("versions"),
-        )
-    )
-    return ids.where(F.size("hours") > 1).select(
-        "id",
-        F.size("hours").cast("bigint").alias("hours"),
-        F.array_min("hours").alias("first_datehour"),
-        F.array_max("hours").alias("last_datehour"),
-        "copies",
-        "versions",
-    )
-
-
 def arrival_lateness(raw: DataFrame) -> DataFrame:
     """Per domain, how many hours after their own time events arrive, with exact percentiles."""
     lag = F.col("lag")
@@ -168,8 +111,7 @@ def token_health(raw: DataFrame) -> DataFrame:
 
 def unlisted_event_types(raw: DataFrame) -> DataFrame:
     """The event types that the metrics ignore, and the listed type that each may have meant."""
-    tidied = F.lower(F.trim("event_type"))
-    is_ascii = F.octet_length("event_type") == F.length("event_type")
+    tidied = _ascii_lower(F.trim("event_type"))
     return (
         clean_events(raw, consent=False)
         .where(~is_type(*LISTED_TYPES))
@@ -180,7 +122,33 @@ def unlisted_event_types(raw: DataFrame) -> DataFrame:
             F.min("datehour").alias("first_datehour"),
             F.max("datehour").alias("last_datehour"),
         )
-        .withColumn("resembles", F.when(is_ascii & tidied.isin(*LISTED_TYPES), tidied))
+        .withColumn("resembles", F.when(tidied.isin(*LISTED_TYPES), tidied))
+    )
+
+
+def domain_spellings(raw: DataFrame) -> DataFrame:
+    """The sites whose metrics are split over several spellings of their domain.
+
+    Spellings are of one ``site`` if they differ only in ASCII letter case, surrounding white
+    space, a leading ``www.`` or a final dot. ``usual_spelling`` is the one with the most events.
+    """
+    site = F.regexp_replace(_ascii_lower(F.col("domain")), r"\A\s*(www\.)?|\.?\s*\z", "")
+    spellings = materialize(
+        clean_events(raw, consent=False)
+        .groupBy("domain")
+        .agg(F.count("*").alias("events"))
+        .withColumn("site", site)
+    )
+    most_events_first = F.struct(-F.col("events"), "domain")
+    sites = spellings.groupBy("site").agg(
+        F.min_by("domain", most_events_first).alias("usual_spelling"),
+        F.sum("events").alias("site_events"),
+    )
+    return (
+        spellings.join(sites, "site")
+        .where(F.col("events") < F.col("site_events"))
+        .withColumn("share", ratio("events", "site_events"))
+        .select("site", "domain", "usual_spelling", "events", "share")
     )
 
 
@@ -237,3 +205,7 @@ def silent_periods(raw: DataFrame, min_hours: int = 6) -> DataFrame:
         "silent_hours",
         (F.col("silent_hours") - F.col("feed_up_hours")).alias("feed_down_hours"),
     )
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

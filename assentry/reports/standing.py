@@ -1,13 +1,19 @@
-"""What each visitor's consent was at any time, and whether the page views agree with it."""
+"""What each visitor's consent was at any time, and whether views and prompts agree with it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import consented, is_type, sum_where, sums
 from assentry.functions.times import HOUR, arrival_day, datetime_text, slot
-from assentry.operators.clean import VISITOR, clean_events, first_per_key, timed_visitor_events
+from assentry.operators.clean import (
+    EVENT_ORDER,
+    VISITOR,
+    clean_events,
+    first_per_key,
+    timed_visitor_events,
+)
 from assentry.operators.sequence import in_time_order
-from assentry.schemas import GIVEN, PAGEVIEW
+from assentry.schemas import ASKED, GIVEN, PAGEVIEW
 
 
 def consent_history(raw: DataFrame) -> DataFrame:
@@ -75,34 +81,16 @@ def pageview_consent_audit(raw: DataFrame) -> DataFrame:
 
     Views with consent are ``backed`` by that answer, ``contradicted`` by it, or ``unproven`` for
     lack of one. Views without are ``forgone`` if the visitor had accepted, else ``no_consent``.
-
-    The latest answer is carried forward through the seconds of an hour, and then through the
-    visitor's hours, so no window grows with the visitor's traffic and nothing is joined.
     """
     is_view = is_type(PAGEVIEW)
-    answer = F.when(~is_view, F.struct("second", "event_id", "datehour", "user_consent"))
-    seconds = (
-        timed_visitor_events(clean_events(raw, [PAGEVIEW, GIVEN]))
-        .groupBy(*VISITOR, "second", arrival_day())
-        .agg(
-            F.max(answer).alias("answer"),
-            F.count_if(is_view & consented()).alias("claiming"),
-            F.count_if(is_view & ~consented()).alias("not_claiming"),
-        )
-        .withColumn("hour", slot("second", HOUR))
-    )
-    within_hour = Window.partitionBy(*VISITOR, "hour").orderBy("second")
-    hours = (
-        seconds.withColumn("latest", F.max("answer").over(within_hour)["user_consent"])
-        .groupBy(*VISITOR, "hour", "day", "latest")
-        .agg(F.max("answer").alias("answer"), *sums("claiming", "not_claiming"))
+    counts = _counts_by_latest_answer(
+        timed_visitor_events(clean_events(raw, [PAGEVIEW, GIVEN])),
+        claiming=is_view & consented(),
+        not_claiming=is_view & ~consented(),
     )
-    by_hour = Window.partitionBy(*VISITOR).orderBy("hour")
-    carried = F.max("answer").over(by_hour.rangeBetween(Window.unboundedPreceding, -1))
     latest = F.col("latest")
     return (
-        hours.withColumn("latest", F.coalesce(latest, carried["user_consent"]))
-        .groupBy("day", "domain")
+        counts.groupBy("day", "domain")
         .agg(
             F.sum(F.col("claiming") + F.col("not_claiming")).alias("pageviews"),
             sum_where(latest == 1, "claiming").alias("backed"),
@@ -113,3 +101,53 @@ def pageview_consent_audit(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("pageviews") > 0)
     )
+
+
+def repeated_prompts(raw: DataFrame) -> DataFrame:
+    """Per day and domain, the prompts shown to visitors who had already answered there.
+
+    Asking again after a refusal wears visitors down; after an acceptance, it means that the site
+    has lost the answer. An answer in the prompt's own second is taken to be the answer to it.
+    """
+    events = timed_visitor_events(clean_events(raw, [ASKED, GIVEN]))
+    in_force_from = F.col("second") + is_type(GIVEN).cast("int")
+    counts = _counts_by_latest_answer(
+        events.withColumn("second", in_force_from), prompts=is_type(ASKED)
+    )
+    latest = F.col("latest")
+    return (
+        counts.groupBy("day", "domain")
+        .agg(
+            *sums("prompts"),
+            sum_where(latest.isNull(), "prompts").alias("before_any_answer"),
+            sum_where(latest == 1, "prompts").alias("after_acceptance"),
+            sum_where(latest == 0, "prompts").alias("after_refusal"),
+        )
+        .where(F.col("prompts") > 0)
+    )
+
+
+def _counts_by_latest_answer(events: DataFrame, **conditions: Column) -> DataFrame:
+    """Count the timed events that meet each condition, by domain, arrival day and ``latest``.
+
+    That is the consent of the visitor's last answer up to the event's second, null without one.
+    It is carried forward through the seconds of an hour, and then through the visitor's hours, so
+    no window grows with the visitor's traffic and nothing is joined. Keys may repeat.
+    """
+    answer = F.when(is_type(GIVEN), F.struct(*EVENT_ORDER, "user_consent"))
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    seconds = (
+        events.groupBy(*VISITOR, "second", arrival_day())
+        .agg(F.max(answer).alias("answer"), *counts)
+        .withColumn("hour", slot("second", HOUR))
+    )
+    within_hour = Window.partitionBy(*VISITOR, "hour").orderBy("second")
+    hours = (
+        seconds.withColumn("latest", F.max("answer").over(within_hour)["user_consent"])
+        .groupBy(*VISITOR, "hour", "day", "latest")
+        .agg(F.max("answer").alias("answer"), *sums(*conditions))
+    )
+    by_hour = Window.partitionBy(*VISITOR).orderBy("hour")
+    carried = F.max("answer").over(by_hour.rangeBetween(Window.unboundedPreceding, -1))
+    latest = F.coalesce("latest", carried["user_consent"])
+    return hours.select("domain", "day", latest.alias("latest"), *conditions)

@@ -17,9 +17,8 @@ from assentry.functions.times import (
     hour_number,
 )
 from assentry.operators.clean import clean_events
-from assentry.operators.metrics import all_counts, with_country
+from assentry.operators.metrics import all_counts, view_counts
 from assentry.schemas import GIVEN, PAGEVIEW
-from assentry.workspace import materialize
 
 _SCORE_TIE = 1e-6
 
@@ -44,40 +43,13 @@ def consent_rates_week_over_week(raw: DataFrame) -> DataFrame:
     return rates.withColumn("accept_rate_change", change)
 
 
-def top_domains_by_country(raw: DataFrame, top: int = 10) -> DataFrame:
-    """Each country's ``top`` domains by consented page views, with their share of the country's."""
-    views = materialize(
-        with_country(clean_events(raw, [PAGEVIEW]))
-        .groupBy("country", "domain")
-        .agg(*_view_counts())
-        .where(F.col("pageviews_with_consent") > 0)
-    )
-    ranking = Window.partitionBy("country").orderBy(F.desc("pageviews_with_consent"), "domain")
-    ranked = views.withColumn("position", F.row_number().over(ranking))
-    totals = views.groupBy(F.col("country").alias("of_country")).agg(
-        F.sum("pageviews_with_consent").alias("total")
-    )
-    return (
-        ranked.where(F.col("position") <= top)
-        .join(totals, F.col("country").eqNullSafe(F.col("of_country")))
-        .select(
-            "country",
-            "position",
-            "domain",
-            "pageviews",
-            "pageviews_with_consent",
-            ratio("pageviews_with_consent", "total").alias("share"),
-        )
-    )
-
-
 def hourly_series_filled(raw: DataFrame) -> DataFrame:
     """A gapless hourly series per domain, with zeros for silent hours and trailing 24-hour sums."""
     by_hour = Window.partitionBy("domain").orderBy("hour")
     hour = F.col("hour")
     silent_after = F.coalesce(F.lead("hour").over(by_hour) - hour - 1, F.lit(0))
     series = (
-        _per_domain_and_hour(clean_events(raw), *_view_counts())
+        _per_domain_and_hour(clean_events(raw), *view_counts())
         .withColumn("silent_after", silent_after)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("silent_after"))))
         .select(
@@ -177,13 +149,6 @@ def consent_rate_shift(raw: DataFrame) -> DataFrame:
     )
 
 
-def _view_counts() -> list[Column]:
-    return [
-        F.count_if(is_type(PAGEVIEW)).alias("pageviews"),
-        F.count_if(is_type(PAGEVIEW) & consented()).alias("pageviews_with_consent"),
-    ]
-
-
 def _per_domain_and_hour(events: DataFrame, *counts: Column) -> DataFrame:
     hours = events.groupBy("domain", "datehour").agg(*counts)
     hours = hours.withColumn("hour", computed_once(hour_number())).drop("datehour")

@@ -85,9 +85,9 @@ class PartitionedTable:
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.schema.names).fillna("", subset=[self.column])
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. The success marker appears only after the last file."""
-        self._write(rows, "overwrite", "static")
+    def overwrite(self, rows: DataFrame) -> set[str]:
+        """Replace the whole table and return its partitions. The success marker comes last."""
+        return self._write(rows, "overwrite", "static")
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows and return the partitions that got any."""

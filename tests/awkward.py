@@ -89,8 +89,11 @@ def write_awkward_dataset(folder: Path, events: int = 2500, seed: int = 1) -> st
     archives = [(f"{no}.zip", content) for no, content in enumerate(whole + whole[:1])]
     archives += [("cut-off.zip", content[:-30]) for content in whole[:1]]
     _write(folder / "event_archives.parquet", archives, archive_name="string", content="binary")
-    requests = list(enumerate(["hot", "hot", None, "", "U1", " u2", "unknown"][:events]))
-    _write(folder / "erasure_requests.parquet", requests, request_id="int64", user_id="string")
+    users = ["hot", "hot", None, "", "U1", " u2", "unknown", "u3"][:events]
+    times = [REAL_HOURS[20], REAL_HOURS[9] + timedelta(seconds=0.5), *REAL_HOURS[:5], None]
+    requests = list(zip(range(len(users)), users, times))
+    columns = {"request_id": "int64", "user_id": "string", "requested_at": "timestamp[us]"}
+    _write(folder / "erasure_requests.parquet", requests, **columns)
     return str(folder)
 
 
