@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from assentry.operators.lookup import BROADCAST_BYTES, count_rows_of_users
+from assentry.operators.lookup import BROADCAST_BYTES, count_rows_of_users, lookup_join
 from assentry.schemas import RAW_EVENT, fields
 from assentry.sources.partitioned import PartitionedTable
 from assentry.workspace import cached
@@ -34,16 +34,16 @@ def erase_users(
         hours = [row.datehour for row in found.select("datehour").distinct().collect()]
         _issue_receipts(requests, found, PartitionedTable(spark, receipts, RECEIPT, "run"))
         stored = table.read(hours).withColumn("user_id", F.col("user.id"))
-        kept = stored.join(found, ["user_id", "datehour"], "anti")
+        kept = lookup_join(stored, found, ["user_id", "datehour"], "anti")
         table.rewrite(kept.select(*RAW_EVENT.names), hours)
     return table.read()
 
 
 def _issue_receipts(requests: DataFrame, found: DataFrame, receipts: PartitionedTable) -> None:
     totals = found.groupBy("user_id").agg(F.sum("count").alias("matching_rows"))
+    unanswered = requests.join(receipts.read(), "request_id", "anti")
     receipts.replace(
-        requests.join(receipts.read(), "request_id", "anti")
-        .join(totals, "user_id", "left")
+        lookup_join(unanswered, totals, ["user_id"], "left")
         .select("request_id", "matching_rows", F.lit(uuid.uuid4().hex).alias("run"))
         .fillna(0)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assentry.operators.clean import complete_rows, deduplicate
+from assentry.operators.lookup import lookup_join
 from assentry.schemas import RAW_EVENT
 from assentry.sources.partitioned import PartitionedTable
 from assentry.workspace import materialize
@@ -28,9 +29,10 @@ def without_user_ids(raw: DataFrame) -> DataFrame:
     cannot be recomputed from a known user id. Copies and incomplete rows are left out.
     """
     events = materialize(deduplicate(complete_rows(raw))).withColumn("user_id", F.col("user.id"))
-    stand_ins = events.groupBy("user_id", "datehour").agg(F.min("id").alias("stand_in"))
+    known = events.where(F.col("user_id").isNotNull())
+    stand_ins = known.groupBy("user_id", "datehour").agg(F.min("id").alias("stand_in"))
     return (
-        events.join(stand_ins, ["user_id", "datehour"], "left")
+        lookup_join(events, stand_ins, ["user_id", "datehour"], "left")
         .withColumn("user", F.col("user").withField("id", F.col("stand_in")))
         .select(*RAW_EVENT.names)
     )

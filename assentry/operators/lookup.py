@@ -1,4 +1,6 @@
-"""Finding the raw rows of listed users, however long the list and however busy a user."""
+"""Looking rows up by a key that a large part of them may share."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +9,27 @@ BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 64
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key. A null key matches a null key.
+
+    Adaptive execution shares a hot key out among tasks only if both sides come straight from a
+    shuffle. Where ``table`` was just grouped by these keys, a plain join keeps that partitioning
+    and so leaves the hot key whole. Comparing null-safely makes Spark shuffle the table anew.
+    """
+    copies = {key: f"_looked_up_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in copies.items()]
+    return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
+
+
 def count_rows_of_users(
     raw: DataFrame, requests: DataFrame, *columns: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """(user_id, columns, count) of the raw rows whose user id is a ``user_id`` of ``requests``.
 
     A list that measures at most ``broadcast_bytes`` is looked up during the scan. A longer one is
-    joined after the counting, by which time a busy user is only a few rows.
+    joined after the counting, by which time a busy user is far fewer rows.
     """
     users = requests.select("user_id").dropna().distinct()
     rows = raw.select(F.col("user.id").alias("user_id"), *columns).dropna(subset="user_id")
@@ -21,4 +37,4 @@ def count_rows_of_users(
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(users), "user_id", "semi").groupBy(*rows.columns).count()
     # An inner join, because Spark would move a semi join below the counting.
-    return rows.groupBy(*rows.columns).count().join(users, "user_id")
+    return lookup_join(rows.groupBy(*rows.columns).count(), users, ["user_id"])

@@ -1,88 +1,179 @@
-"""Pairs of domains that share at least two users, exactly, even with a crawler on every site.
+"""The users that domains share, exactly, even with crawlers and placeholder ids on every site.
 
 Pairing up the domains of each user would make a crawler on a million sites yield half a trillion
-pairs, nearly all of which share no one else. Instead users are ranked by their number of domains,
-and every domain sets its top-ranked user aside. Of two or more shared users the lowest-ranked is
-set aside on neither domain, so the remaining users still find every pair that matters. This is
-the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). At most one shared user of a pair
-was set aside, and a single lookup adds that user back.
+pairs. So the widest users, the hubs, become one bit each in a mask per domain, and the hubs that
+two domains share are counted from their masks. Most pairs that matter are found through an ordinary
+user. Only those that hubs make by themselves have to be looked for in another way.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assentry.operators.lookup import lookup_join
 from assentry.workspace import full_width, materialize
 
+_MIN_SHARED = 2
+_MAX_HUBS = 63
 _DOMAINS_PER_TILE = 256
 
 
-def shared_users(members: DataFrame, domains_per_tile: int = _DOMAINS_PER_TILE) -> DataFrame:
-    """(domain_a, domain_b, shared_users, consent_both, consent_one), domain_a before domain_b.
+class Audiences:
+    """The audiences of all domains, prepared for comparing them.
 
     Args:
-        members: One row per (user_id, domain), with ``user_consent``. It is read twice, so it
-            should be a stored table.
-        domains_per_tile: A user on more domains than this is worked on by several tasks.
+        members: One row per (user_id, domain), with ``user_consent``. A null id is no member but
+            makes its domain known. The rows are read several times, so they should be stored.
+        domains_per_tile: The most domains that one task pairs up for a user. The 63 widest of the
+            users on more domains are the hubs; each of the others is worked on by several tasks.
+
+    Attributes:
+        domains: One row per domain, with its number of ``users`` and its masks.
     """
-    breadth = members.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    roaming = materialize(members.join(breadth.where(F.col("breadth") > 1), "user_id"))
-    widest = materialize(
-        roaming.groupBy("domain").agg(
-            F.max(F.struct("breadth", "user_id", "user_consent")).alias("widest")
+
+    def __init__(self, members: DataFrame, domains_per_tile: int = _DOMAINS_PER_TILE):
+        self._domains_per_tile = domains_per_tile
+        known = members.where(F.col("user_id").isNotNull())
+        wide = known.groupBy("user_id").count().where(F.col("count") > domains_per_tile)
+        widest_first = wide.orderBy(F.desc("count"), "user_id")
+        self._hubs = [row.user_id for row in widest_first.take(_MAX_HUBS)]
+
+        place = F.array_position(self._hub_ids(), F.col("user_id")).cast("int")
+        own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
+        bit = F.when(place > 0, own_bit).otherwise(0)
+        self._ordinary = known.where(place == 0).select("user_id", "domain", "user_consent")
+        self.domains = materialize(
+            members.groupBy("domain").agg(
+                F.count("user_id").alias("users"),
+                F.bit_or(bit).alias("hubs"),
+                F.bit_or(bit * F.col("user_consent")).alias("consenting"),
+            )
+        )
+
+    def overlaps(self, min_share: float = 0.0) -> DataFrame:
+        """The pairs that share two or more users, and ``min_share`` of each one's audience.
+
+        Columns are domain_a, domain_b (in this order), shared_users, users_a, users_b, and the
+        shared users who consent on both domains and on one: consent_both, consent_one.
+        """
+        finders = self._ordinary.union(self._hubs_that_find_pairs(self.domains, min_share))
+        needed = F.greatest(F.lit(_MIN_SHARED), min_share * F.greatest("users_a", "users_b"))
+        return self._measure(finders).where(F.col("shared_users") >= needed).drop("shared_hubs")
+
+    def links(self, min_percent: int) -> DataFrame:
+        """Edges for the pairs that share two or more users and ``min_percent`` of their union.
+
+        Two hubs link each tiny site to all the others, so the links are not listed one by one.
+        The (source, target, links) rows connect the same domains as they do, and ``links`` adds up
+        to the number of them that each source has.
+        """
+        by_hubs_alone = _is_link(F.col("shared_hubs"), min_percent)
+        direct = self._measure(self._ordinary).where(
+            _is_link(F.col("shared_users"), min_percent) & ~by_hubs_alone
+        )
+        edges = _both_ways(direct).withColumn("links", F.lit(1).cast("bigint"))
+        if len(self._hubs) >= _MIN_SHARED:
+            edges = edges.union(self._links_by_hubs_alone(min_percent))
+        return edges.toDF("source", "target", "links")
+
+    def _links_by_hubs_alone(self, min_percent: int) -> DataFrame:
+        """Domains of one size with the same hubs are alike here, so one stands for its kind."""
+        kind = ["users", "hubs"]
+        small = self.domains.where(100 * F.bit_count("hubs") >= min_percent * F.col("users"))
+        kinds = materialize(
+            small.groupBy(*kind).agg(F.min("domain").alias("domain"), F.count("*").alias("alike"))
         )
-    )
-    others = roaming.join(widest.select("widest.user_id", "domain"), ["user_id", "domain"], "anti")
-    pairs = (
-        _count_pairs(others, domains_per_tile)
-        .join(widest.toDF("domain_a", "widest_a"), "domain_a")
-        .join(widest.toDF("domain_b", "widest_b"), "domain_b")
-    )
-
-    # The higher-ranked of the two users cannot be on the other domain, or it would rank top there.
-    from_a = F.col("widest_a") <= F.col("widest_b")
-    asked = pairs.select(
-        "*",
-        F.least("widest_a", "widest_b")["user_id"].alias("user_id"),
-        F.least("widest_a", "widest_b")["user_consent"].alias("own_consent"),
-        F.when(from_a, F.col("domain_b")).otherwise(F.col("domain_a")).alias("domain"),
-    )
-    consents = F.col("own_consent") + F.col("user_consent")
-    return (
-        asked.join(roaming, ["user_id", "domain"], "left")
-        .select(
+        others = _both_ways(self._count_pairs(self._hubs_that_find_pairs(kinds, 0.0)))
+        pairs = _with_both_sides(others.union(kinds.select("domain", "domain")), kinds)
+        linked = materialize(pairs.where(_is_link(_common_bits("hubs"), min_percent)))
+
+        is_own_kind = F.col("domain_a") == F.col("domain_b")
+        partners = (
+            linked.groupBy("users_a", "hubs_a", "domain_a")
+            .agg(F.sum(F.col("alike_b") - is_own_kind.cast("int")))
+            .toDF(*kind, "stand_in", "links")
+        )
+        to_stand_ins = lookup_join(small, partners, kind).select("domain", "stand_in", "links")
+        return to_stand_ins.union(linked.select("domain_a", "domain_b", F.lit(0)))
+
+    def _hubs_that_find_pairs(self, domains: DataFrame, min_share: float) -> DataFrame:
+        """Memberships of hubs, with null consent so that they find pairs but are not counted.
+
+        A domain that needs n shared users leaves out its n - 1 widest hubs. The narrowest hub of a
+        pair that shares enough of them is then left out on neither side. This is the prefix filter
+        of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+        """
+        needed = F.greatest(F.lit(_MIN_SHARED), F.ceil(min_share * F.col("users")))
+        present = F.filter(self._hub_ids(), lambda _, place: F.getbit("hubs", place) == 1)
+        return domains.where(F.bit_count("hubs") >= needed).select(
+            F.explode(F.slice(present, needed.cast("int"), _MAX_HUBS)).alias("user_id"),
+            "domain",
+            F.lit(None).cast("int").alias("user_consent"),
+        )
+
+    def _measure(self, members: DataFrame) -> DataFrame:
+        """The pairs of domains that ``members`` connect, with all their shared users counted."""
+        shared = F.col("hubs_a").bitwiseAND(F.col("hubs_b"))
+        differing = F.col("consenting_a").bitwiseXOR(F.col("consenting_b")).bitwiseAND(shared)
+        return _with_both_sides(self._count_pairs(members), self.domains).select(
             "domain_a",
             "domain_b",
-            (F.col("shared_users") + consents.isNotNull().cast("int")).alias("shared_users"),
-            (F.col("consent_both") + consents.eqNullSafe(2).cast("int")).alias("consent_both"),
-            (F.col("consent_one") + consents.eqNullSafe(1).cast("int")).alias("consent_one"),
+            (F.col("shared_users") + _common_bits("hubs")).alias("shared_users"),
+            _common_bits("hubs").alias("shared_hubs"),
+            "users_a",
+            "users_b",
+            (F.col("consent_both") + _common_bits("consenting")).alias("consent_both"),
+            (F.col("consent_one") + F.bit_count(differing)).alias("consent_one"),
+        )
+
+    def _count_pairs(self, members: DataFrame) -> DataFrame:
+        """Join each user's domains with one another, a wide user in a grid of tiles."""
+        breadth = members.groupBy("user_id").count().where(F.col("count") > 1)
+        stripes = F.ceil(F.col("count") / self._domains_per_tile)
+        striped = materialize(lookup_join(members, breadth, ["user_id"])).select(
+            "user_id",
+            F.pmod(F.xxhash64("domain"), stripes).alias("own"),
+            F.explode(F.sequence(F.lit(0), stripes - 1)).alias("other"),
+            "domain",
+            "user_consent",
         )
-        .where(F.col("shared_users") > 1)
-    )
-
-
-def _count_pairs(members: DataFrame, domains_per_tile: int) -> DataFrame:
-    """Join each user's domains with one another, a wide user in a grid of tiles."""
-    stripes = F.ceil(F.col("breadth") / domains_per_tile)
-    striped = members.select(
-        "user_id",
-        F.pmod(F.xxhash64("domain"), stripes).alias("own"),
-        F.explode(F.sequence(F.lit(0), stripes - 1)).alias("other"),
-        "domain",
-        "user_consent",
-    )
-    tile = ["user_id", "row", "column"]
-    tasks = full_width(members.sparkSession)
-    left = striped.toDF("user_id", "row", "column", "domain_a", "consent_a")
-    right = striped.toDF("user_id", "column", "row", "domain_b", "consent_b")
-    consents = F.col("consent_a") + F.col("consent_b")
-    return (
-        left.repartition(tasks, *tile)
-        .join(right.repartition(tasks, *tile), tile)
-        .where(F.col("domain_a") < F.col("domain_b"))
-        .groupBy("domain_a", "domain_b")
-        .agg(
-            F.count("*").alias("shared_users"),
-            F.count_if(consents == 2).alias("consent_both"),
-            F.count_if(consents == 1).alias("consent_one"),
+        tile = ["user_id", "row", "column"]
+        tasks = full_width(members.sparkSession)
+        left = striped.toDF("user_id", "row", "column", "domain_a", "consent_a")
+        right = striped.toDF("user_id", "column", "row", "domain_b", "consent_b")
+        consents = F.col("consent_a") + F.col("consent_b")
+        return (
+            left.repartition(tasks, *tile)
+            .join(right.repartition(tasks, *tile).hint("merge"), tile)
+            .where(F.col("domain_a") < F.col("domain_b"))
+            .groupBy("domain_a", "domain_b")
+            .agg(
+                F.count(consents).alias("shared_users"),
+                F.count_if(consents == 2).alias("consent_both"),
+                F.count_if(consents == 1).alias("consent_one"),
+            )
         )
-    )
+
+    def _hub_ids(self) -> Column:
+        return F.lit(self._hubs).cast("array<string>")
+
+
+def _is_link(shared: Column, min_percent: int) -> Column:
+    combined = F.col("users_a") + F.col("users_b") - shared
+    return (shared >= _MIN_SHARED) & (100 * shared >= min_percent * combined)
+
+
+def _common_bits(mask: str) -> Column:
+    return F.bit_count(F.col(f"{mask}_a").bitwiseAND(F.col(f"{mask}_b")))
+
+
+def _with_both_sides(pairs: DataFrame, domains: DataFrame) -> DataFrame:
+    """Add the columns of ``domains`` for each side of a pair, suffixed ``_a`` and ``_b``."""
+    for side in "ab":
+        suffixed = domains.toDF(*(f"{name}_{side}" for name in domains.columns))
+        pairs = pairs.join(suffixed, f"domain_{side}")
+    return pairs
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    back = F.struct(F.col("domain_b").alias("domain_a"), F.col("domain_a").alias("domain_b"))
+    return pairs.select(F.inline(F.array(F.struct("domain_a", "domain_b"), back)))

@@ -7,7 +7,8 @@ from assentry.functions.columns import sums
 from assentry.functions.times import HALF_HOUR
 from assentry.operators.clean import VISITOR, clean_events, timed_visitor_events
 from assentry.operators.graph import connected_components, page_rank
-from assentry.operators.overlap import shared_users
+from assentry.operators.lookup import lookup_join
+from assentry.operators.overlap import Audiences
 from assentry.operators.sequence import in_time_order
 from assentry.schemas import PAGEVIEW
 from assentry.workspace import materialize
@@ -27,13 +28,14 @@ def audience_overlap(raw: DataFrame) -> DataFrame:
         .groupBy(*VISITOR)
         .agg(F.max("user_consent").alias("user_consent"))
     )
-    return _with_sizes(shared_users(members), _audience_sizes(members)).select(
+    pairs = Audiences(members).overlaps()
+    return pairs.select(
         "domain_a",
         "domain_b",
         "shared_users",
         "users_a",
         "users_b",
-        (F.col("shared_users") / _combined_users()).alias("similarity"),
+        _similarity(F.col("shared_users")),
         "consent_both",
         "consent_one",
     )
@@ -51,23 +53,27 @@ def approx_similar_audiences(
     estimate does not hide one that reaches it. A single shared visitor makes no pair.
     """
     members = _members(raw)
-    sizes = _audience_sizes(members).where(F.col("users") >= min_users)
+    sizes = members.groupBy("domain").agg(F.count("user_id").alias("users"))
+    sizes = materialize(sizes.where(F.col("users") >= min_users))
     by_hash = Window.partitionBy("domain").orderBy(F.xxhash64("user_id"), "user_id")
     sketches = materialize(
         members.dropna()
         .withColumn("rank", F.row_number().over(by_hash))
         .where(F.col("rank") <= _SKETCH_SIZE)
         .drop("rank")
-        .join(sizes, "domain", "semi")
+        .join(sizes.select("domain"), "domain")
     )
+    least_returned = min_similarity * 2 / 3
     users_per_sample = F.greatest("users_a", "users_b", F.lit(_SKETCH_SIZE)) / _SKETCH_SIZE
     estimate = F.least(F.col("shared_users") * users_per_sample, "users_a", "users_b")
     return (
-        _with_sizes(shared_users(sketches), sizes)
-        .withColumn("shared_users", estimate)
-        .withColumn("similarity", F.col("shared_users") / _combined_users())
-        .where(F.col("similarity") >= min_similarity * 2 / 3)
-        .select("domain_a", "domain_b", "users_a", "users_b", "similarity")
+        Audiences(sketches)
+        .overlaps(min_share=least_returned)
+        .select("domain_a", "domain_b", "shared_users")
+        .join(sizes.toDF("domain_a", "users_a"), "domain_a")
+        .join(sizes.toDF("domain_b", "users_b"), "domain_b")
+        .select("domain_a", "domain_b", "users_a", "users_b", _similarity(estimate))
+        .where(F.col("similarity") >= least_returned)
     )
 
 
@@ -77,27 +83,24 @@ def domain_networks(raw: DataFrame, min_percent: int = 5) -> DataFrame:
     Two domains are linked if they share at least two visitors and at least ``min_percent`` of
     their combined audience. A network is named after its first domain in text order.
     """
-    members = _members(raw)
-    sizes = _audience_sizes(members)
-    links = materialize(
-        _with_sizes(shared_users(members.dropna()), sizes)
-        .where(100 * F.col("shared_users") >= min_percent * _combined_users())
-        .select(F.col("domain_a").alias("source"), F.col("domain_b").alias("target"))
-    )
-    ends = links.select(F.explode(F.array("source", "target")).alias("domain"))
+    audiences = Audiences(_members(raw))
+    edges = materialize(audiences.links(min_percent))
+    links = edges.groupBy(F.col("source").alias("domain")).agg(*sums("links"))
+    components = connected_components(edges).toDF("domain", "component")
     domains = materialize(
-        sizes.join(connected_components(links).toDF("domain", "component"), "domain", "left")
-        .join(ends.groupBy("domain").count(), "domain", "left")
+        audiences.domains.join(components, "domain", "left")
+        .join(links, "domain", "left")
         .select(
             "domain",
             F.coalesce("component", "domain").alias("component"),
-            F.coalesce("count", F.lit(0)).alias("links"),
+            F.coalesce("links", F.lit(0)).alias("links"),
         )
     )
     networks = domains.groupBy("component").agg(
         F.min("domain").alias("network"), F.count("*").alias("network_size")
     )
-    return domains.join(networks, "component").select("domain", "network", "network_size", "links")
+    named = lookup_join(domains, networks, ["component"])
+    return named.select("domain", "network", "network_size", "links")
 
 
 def domain_traffic_rank(raw: DataFrame, max_seconds: int = HALF_HOUR) -> DataFrame:
@@ -135,14 +138,6 @@ def _members(raw: DataFrame) -> DataFrame:
     return materialize(visitors).withColumn("user_consent", F.lit(0))
 
 
-def _audience_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("domain").agg(F.count("user_id").alias("users"))
-
-
-def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    with_first = pairs.join(sizes.toDF("domain_a", "users_a"), "domain_a")
-    return with_first.join(sizes.toDF("domain_b", "users_b"), "domain_b")
-
-
-def _combined_users() -> Column:
-    return F.col("users_a") + F.col("users_b") - F.col("shared_users")
+def _similarity(shared_users: Column) -> Column:
+    combined = F.col("users_a") + F.col("users_b") - shared_users
+    return (shared_users / combined).alias("similarity")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assentry.functions.columns import consented, ratio, sum_where
 from assentry.operators.clean import clean_events
+from assentry.operators.lookup import lookup_join
 from assentry.operators.metrics import view_counts, with_country
 from assentry.schemas import GIVEN, PAGEVIEW
 from assentry.workspace import materialize
@@ -20,20 +21,14 @@ def top_domains_by_country(raw: DataFrame, top: int = 10) -> DataFrame:
     )
     ranking = Window.partitionBy("country").orderBy(F.desc("pageviews_with_consent"), "domain")
     ranked = views.withColumn("position", F.row_number().over(ranking))
-    totals = views.groupBy(F.col("country").alias("of_country")).agg(
-        F.sum("pageviews_with_consent").alias("total")
-    )
-    return (
-        ranked.where(F.col("position") <= top)
-        .join(totals, F.col("country").eqNullSafe(F.col("of_country")))
-        .select(
-            "country",
-            "position",
-            "domain",
-            "pageviews",
-            "pageviews_with_consent",
-            ratio("pageviews_with_consent", "total").alias("share"),
-        )
+    totals = views.groupBy("country").agg(F.sum("pageviews_with_consent").alias("total"))
+    return lookup_join(ranked.where(F.col("position") <= top), totals, ["country"]).select(
+        "country",
+        "position",
+        "domain",
+        "pageviews",
+        "pageviews_with_consent",
+        ratio("pageviews_with_consent", "total").alias("share"),
     )
 
 
@@ -49,13 +44,13 @@ def country_adjusted_acceptance(raw: DataFrame) -> DataFrame:
         .groupBy("domain", "country")
         .agg(F.count("*").alias("answers"), F.count_if(consented()).alias("accepted"))
     )
-    countries = cells.groupBy(F.col("country").alias("of_country")).agg(
+    countries = cells.groupBy("country").agg(
         F.sum("answers").alias("all_answers"), F.sum("accepted").alias("all_accepted")
     )
     answers, accepted = F.col("answers"), F.col("accepted")
     rate = ratio(F.col("all_accepted") - accepted, F.col("all_answers") - answers)
     return (
-        cells.join(countries, F.col("country").eqNullSafe(F.col("of_country")))
+        lookup_join(cells, countries, ["country"])
         .groupBy("domain")
         .agg(
             F.sum(answers).alias("answers"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assentry.functions.columns import sum_where, sums
 from assentry.functions.times import arrival_day, datehour_of
 from assentry.operators.clean import clean_events
-from assentry.operators.lookup import count_rows_of_users
+from assentry.operators.lookup import count_rows_of_users, lookup_join
 from assentry.operators.metrics import counts_per_user, user_totals
 from assentry.schemas import COUNT_COLUMNS
 from assentry.workspace import materialize
@@ -25,15 +25,16 @@ def data_held_on_requesters(raw: DataFrame, requests: DataFrame) -> DataFrame:
     first_requests = requests.groupBy("user_id").agg(
         datehour_of(F.min("requested_at").cast("string")).alias("requested_in")
     )
+    held = count_rows_of_users(raw, requests, "domain", "datehour")
+    since_request = F.col("datehour") > F.col("requested_in")
     return (
-        count_rows_of_users(raw, requests, "domain", "datehour")
-        .join(first_requests, "user_id")
+        lookup_join(held, first_requests, ["user_id"])
         .groupBy("user_id", "domain")
         .agg(
             F.sum("count").alias("stored_rows"),
             F.min("datehour").alias("first_datehour"),
             F.max("datehour").alias("last_datehour"),
-            sum_where(F.col("datehour") > F.col("requested_in"), "count").alias("rows_since_request"),
+            sum_where(since_request, "count").alias("rows_since_request"),
         )
     )
 

@@ -11,6 +11,7 @@ from assentry.functions.times import HOUR, datehour_text, hour_number, second_nu
 from assentry.functions.tokens import LIST_NAMES, parse_token
 from assentry.operators.clean import clean_events
 from assentry.operators.deliveries import latest_contents
+from assentry.operators.lookup import lookup_join
 from assentry.operators.metrics import GROUP, all_counts, with_country
 from assentry.operators.quantiles import quantile, ranked_histogram
 from assentry.schemas import COUNT_COLUMNS, EVENT_LINE, LISTED_TYPES, RAW_EVENT, require_schema
@@ -145,7 +146,7 @@ def domain_spellings(raw: DataFrame) -> DataFrame:
         F.sum("events").alias("site_events"),
     )
     return (
-        spellings.join(sites, "site")
+        lookup_join(spellings, sites, ["site"])
         .where(F.col("events") < F.col("site_events"))
         .withColumn("share", ratio("events", "site_events"))
         .select("site", "domain", "usual_spelling", "events", "share")

@@ -12,6 +12,7 @@ from assentry.functions.times import (
     second_number,
 )
 from assentry.operators.clean import clean_events
+from assentry.operators.lookup import lookup_join
 from assentry.operators.metrics import (
     counts_per_user,
     event_metrics,
@@ -76,10 +77,10 @@ def fast_users(events: DataFrame, views_per_minute: int) -> DataFrame:
 def metrics_without_bots(raw: DataFrame, views_per_minute: int = 20) -> DataFrame:
     """Hourly metrics without any event of the users who ever browsed at a machine's pace.
 
-    Bots are taken out after counting per user, so the busiest of them is a few rows by then. An
-    anti join would undo that: Spark moves it below the counting, onto the bots' single events.
+    Bots are taken out after counting per user, when a burst of views has become one row. An anti
+    join would undo that: Spark moves it below the counting, onto the bots' single events.
     """
     events = clean_events(raw)
     bots = fast_users(events, views_per_minute).withColumn("is_bot", F.lit(True))
-    users = counts_per_user(events).join(bots, "user_id", "left")
+    users = lookup_join(counts_per_user(events), bots, ["user_id"], "left")
     return metrics_of_users(users.where(F.isnull("is_bot")))

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from assentry.operators.cooccurrence import pair_weights
-from assentry.operators.overlap import shared_users
+from assentry.operators.overlap import Audiences
 from tests.builders import table
 from tests.compare import assert_same_rows
 
@@ -29,26 +30,86 @@ def test_pair_weights_whatever_the_size_of_the_strips(spark, max_cells):
     assert_same_rows(found, [(*pair, weight) for pair, weight in expected.items()])
 
 
-@pytest.mark.parametrize("domains_per_tile", [3, 256])
-def test_shared_users_whatever_the_size_of_the_tiles(spark, domains_per_tile):
+@pytest.fixture(scope="module")
+def consents() -> dict[str, dict[str, int]]:
+    """Each user's consent by domain: a few very wide users, and more roamers than can be hubs."""
     generator = random.Random(4)
     domains = [f"d{number}" for number in range(40)]
-    breadths = [40, 25, 25, *(generator.choice([1, 1, 2, 3, 6]) for _ in range(150))]
-    consents = {
-        f"u{number}": {name: generator.randrange(2) for name in generator.sample(domains, breadth)}
-        for number, breadth in enumerate(breadths)
+    tiny = [f"tiny{number}" for number in range(30)]
+    visited = [generator.sample(domains + tiny, breadth) for breadth in (70, 45, 45, 20)]
+    visited += [generator.sample(domains, generator.choice([1, 1, 2, 3, 6])) for _ in range(200)]
+    visited += [[generator.choice(tiny)] for _ in range(40)]
+    return {
+        f"u{number}": {name: generator.randrange(2) for name in names}
+        for number, names in enumerate(visited)
     }
+
+
+@pytest.fixture(scope="module", params=[2, 10, 256], ids=["hubs to spare", "four hubs", "no hubs"])
+def audiences(spark, consents, request) -> Audiences:
+    members = [(user, *entry) for user, flags in consents.items() for entry in flags.items()]
+    members += [(None, "d0", 1), (None, "d1", 1), (None, "unvisited", 0)]
+    return Audiences(table(spark, members, MEMBERS), domains_per_tile=request.param)
+
+
+@pytest.fixture(scope="module")
+def every_overlap(consents) -> list[tuple]:
+    users = Counter(domain for flags in consents.values() for domain in flags)
     pairs = defaultdict(list)
     for flags in consents.values():
         for a, b in combinations(sorted(flags), 2):
             pairs[a, b].append(flags[a] + flags[b])
-    expected = [(*pair, len(n), n.count(2), n.count(1)) for pair, n in pairs.items() if len(n) > 1]
-    members = [(user, *entry) for user, flags in consents.items() for entry in flags.items()]
-    assert_same_rows(shared_users(table(spark, members, MEMBERS), domains_per_tile), expected)
+    return [
+        (a, b, len(shared), users[a], users[b], shared.count(2), shared.count(1))
+        for (a, b), shared in pairs.items()
+        if len(shared) > 1
+    ]
+
+
+def connected(edges: list[tuple[str, str]]) -> set[frozenset[str]]:
+    groups = {}
+    for edge in edges:
+        merged = frozenset().union(*(groups.get(end, {end}) for end in edge))
+        groups.update(dict.fromkeys(merged, merged))
+    return {group for group in groups.values() if len(group) > 1}
+
+
+@pytest.mark.parametrize("min_share", [0.0, 0.25])
+def test_overlaps_whoever_the_hubs_are(audiences, every_overlap, min_share):
+    expected = [pair for pair in every_overlap if pair[2] >= min_share * max(pair[3:5])]
+    assert_same_rows(audiences.overlaps(min_share), expected)
+
+
+@pytest.mark.parametrize("min_percent", [15, 70])
+def test_links_connect_and_count_like_the_full_list(audiences, every_overlap, min_percent):
+    expected = [
+        (a, b)
+        for a, b, shared, users_a, users_b, *_ in every_overlap
+        if 100 * shared >= min_percent * (users_a + users_b - shared)
+    ]
+    edges = audiences.links(min_percent).collect()
+    assert connected([edge[:2] for edge in edges]) == connected(expected)
+    links = Counter()
+    for source, _, count in edges:
+        links[source] += count
+    assert links == Counter(end for pair in expected for end in pair)
+
+
+def on_every_site(spark, *users: str):
+    """Listing the five billion pairs of one of these users would not finish."""
+    sites = spark.range(100_000).select(F.concat(F.lit("d"), "id").alias("domain"))
+    user = F.explode(F.array(*map(F.expr, users))).alias("user_id")
+    return sites.select(user, "domain", F.lit(0).alias("user_consent"))
 
 
 def test_a_crawler_on_every_site_does_not_make_every_pair(spark):
-    """Listing this crawler's five billion pairs would not finish."""
-    crawler = spark.range(100_000).selectExpr("'crawler'", "concat('d', id)", "0")
     person = table(spark, [("person", "d1", 1), ("person", "d2", 0)], MEMBERS)
-    assert_same_rows(shared_users(person.union(crawler)), [("d1", "d2", 2, 0, 1)])
+    pairs = Audiences(person.union(on_every_site(spark, "'crawler'"))).overlaps()
+    assert_same_rows(pairs, [("d1", "d2", 2, 2, 2, 0, 1)])
+
+
+def test_two_crawlers_link_all_small_sites_without_a_list_of_the_pairs(spark):
+    crawled = Audiences(on_every_site(spark, "'crawler'", "''", "concat('owner of ', domain)"))
+    assert crawled.overlaps(min_share=0.7).isEmpty()
+    links = crawled.links(min_percent=50).groupBy("source").agg(F.sum("links").alias("links"))
+    assert_same_rows(links.groupBy("links").count(), [(99_999, 100_000)])
