@@ -1,13 +1,11 @@
 """The jobs as the command line offers them. Arguments are text, and locations may be any URI."""
 
-import inspect
-
 from pyspark.sql import SparkSession
 
-from assentry.jobs import erasure, events, expiry, intake, late, reloads, summaries
+from assentry.jobs import erasure, events, expiry, incremental, intake, late, reloads, summaries
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
-from assentry.plans import consent, feed, steps, traffic, visitors
+from assentry.plans.registry import REPORTS
 from assentry.sources.dataset import read_parquet
 from assentry.sources.landing import raw_events_of, read_lines, read_numbered_lines, stream_lines
 from assentry.sources.replay import stream_raw_events
@@ -25,13 +23,6 @@ STREAMS = {
     "ask_answers": AskAnswerStream,
 }
 
-REPORTS = {
-    name: plan
-    for module in (steps, feed, traffic, consent, visitors)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def load(
     spark: SparkSession, input: str, table: str = "raw_events", table_location: str | None = None
@@ -150,6 +141,7 @@ def report(spark: SparkSession, name: str, input: str, output: str) -> None:
 
 APPS = {
     "events": events.run_events,
+    "changed_hours": incremental.update_changed_hours,
     "load": load,
     "quarantine": quarantine,
     "compact": compact,

@@ -3,6 +3,7 @@
 ``mode`` defaults to cluster, where Spark's master comes from ``spark-submit``; local mode runs on
 this machine. The other keys are the app's own arguments. A TOML file can supply them, in a table
 named after the app, along with Spark settings in a ``[spark]`` table; the command line wins.
+Without ``config``, the file ``assentry.toml`` in the working folder is read if there is one.
 """
 
 import inspect
@@ -20,6 +21,7 @@ from assentry.jobs.events import MODES
 
 logger = logging.getLogger(__name__)
 
+_DEFAULT_CONFIG = "assentry.toml"
 # A run on this machine opens no web page, unless the configuration asks for one.
 _LOCAL_SETTINGS = {"spark.master": "local[*]", "spark.ui.enabled": "false"}
 
@@ -45,7 +47,7 @@ def parse(argv: Sequence[str]) -> Command:
             raise UsageError(f"Expected key=value, got {word!r}")
     given = dict(word.split("=", 1) for word in argv)
     app = _one_of("app", given.pop("app", None), APPS)
-    config = _read_config(given.pop("config")) if "config" in given else {}
+    config = _read_config(given.pop("config", None))
     arguments = {**_flat_settings(config.get(app, {})), **given}
     mode = _one_of("mode", arguments.pop("mode", "cluster"), MODES)
 
@@ -90,9 +92,12 @@ def _one_of(subject: str, value: str | None, known: Collection[str]) -> str:
     return value
 
 
-def _read_config(path: str) -> dict:
+def _read_config(named: str | None) -> dict:
+    path = Path(named or _DEFAULT_CONFIG)
+    if not named and not path.exists():
+        return {}
     try:
-        return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return tomllib.loads(path.read_text(encoding="utf-8"))
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise UsageError(f"Cannot read the configuration {path}: {error}") from None
 

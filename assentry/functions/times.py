@@ -61,6 +61,11 @@ def arrival_day() -> Column:
     return F.substring("datehour", 1, 10).alias("day")
 
 
+def arrival_date() -> Column:
+    """Days since 1970 of the date on which ``datehour`` lies."""
+    return F.floor(hour_number() / HOURS_PER_DAY)
+
+
 def arrival_month() -> Column:
     """The year and month of ``datehour``, named ``month``."""
     return F.substring("datehour", 1, 7).alias("month")

@@ -12,7 +12,7 @@ from assentry.functions.times import arrival_day
 from assentry.jobs.checks import require_same_totals
 from assentry.operators.metrics import hourly_metrics
 from assentry.schemas import COUNT_NAMES, METRICS, fields
-from assentry.sources.partitioned import PartitionedTable
+from assentry.sources.partitioned import PartitionedTable, distinct_values
 from assentry.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -52,9 +52,8 @@ class Backfill:
             raw = raw.where(F.col("datehour") >= first_day)
         if last_day:
             raw = raw.where(arrival_day() <= last_day)
-        finished = [row.day for row in self.ledger.read().select("day").collect()]
-        days = raw.select(arrival_day()).where(~F.col("day").isin(finished)).distinct()
-        waiting = sorted(row.day for row in days.collect())
+        days = distinct_values(raw.select(arrival_day()), "day")
+        waiting = sorted(set(days) - set(distinct_values(self.ledger.read(), "day")))
         for start in range(0, len(waiting), days_per_run)[:max_runs]:
             self.run(raw, waiting[start : start + days_per_run])
         return self.ledger.read()

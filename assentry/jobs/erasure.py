@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from assentry.operators.lookup import BROADCAST_BYTES, count_rows_of_users, lookup_join
+from assentry.operators.lookup import BROADCAST_BYTES, UserList, lookup_join
 from assentry.schemas import RAW_EVENT, fields
-from assentry.sources.partitioned import PartitionedTable
+from assentry.sources.partitioned import PartitionedTable, distinct_values
 from assentry.workspace import cached
 
 # A receipt does not repeat the user id, which would outlive the erasure.
@@ -29,13 +29,11 @@ def erase_users(
     spark = requests.sparkSession
     table = PartitionedTable(spark, path, RAW_EVENT)
     table.recover()
-    found = count_rows_of_users(table.read(), requests, "datehour", broadcast_bytes=broadcast_bytes)
-    with cached(found):
-        hours = [row.datehour for row in found.select("datehour").distinct().collect()]
+    users = UserList(requests, broadcast_bytes)
+    with cached(users.count_rows(table.read(), "datehour")) as found:
+        hours = distinct_values(found, "datehour")
         _issue_receipts(requests, found, PartitionedTable(spark, receipts, RECEIPT, "run"))
-        stored = table.read(hours).withColumn("user_id", F.col("user.id"))
-        kept = lookup_join(stored, found, ["user_id", "datehour"], "anti")
-        table.rewrite(kept.select(*RAW_EVENT.names), hours)
+    table.rewrite(users.remove_from(table.read(hours)), hours)
     return table.read()
 
 

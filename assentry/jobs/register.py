@@ -14,7 +14,7 @@ from assentry.operators.clean import VISITOR, flat_copies, timed_visitor_events
 from assentry.operators.deliveries import deliveries
 from assentry.schemas import GIVEN, fields
 from assentry.sources.location import Location
-from assentry.sources.partitioned import PartitionedTable
+from assentry.sources.partitioned import PartitionedTable, distinct_values
 
 REGISTER = StructType(
     [
@@ -48,7 +48,7 @@ class ConsentRegister:
             raise FileNotFoundError(f"There is no consent register at {self._table.path}")
         self._table.recover()
         entries = _entries(raw, int(self._bucket_count.read_text()))
-        touched = [row.bucket for row in entries.select("bucket").distinct().collect()]
+        touched = distinct_values(entries, "bucket")
         self._table.rewrite(_merged(self._table.read(touched).union(entries)), touched)
 
     def upsert_batches(self, late: DataFrame) -> None:

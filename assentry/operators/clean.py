@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import computed_once, is_type
-from assentry.functions.times import HOURS_PER_DAY, hour_number, second_number
+from assentry.functions.times import arrival_date, second_number
 from assentry.functions.tokens import LIST_NAMES, consent_flag, parse_token
 from assentry.schemas import EVENT, RAW_EVENT
 
@@ -107,7 +107,7 @@ def timed_visitor_events(events: DataFrame) -> DataFrame:
 
 def dated_visitor_events(events: DataFrame) -> DataFrame:
     """The events with a user id and a real arrival hour, with its date as the number ``date``."""
-    dated = events.withColumn("date", computed_once(F.floor(hour_number() / HOURS_PER_DAY)))
+    dated = events.withColumn("date", computed_once(arrival_date()))
     return dated.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
 
 

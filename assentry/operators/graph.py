@@ -2,11 +2,12 @@
 
 import itertools
 import math
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assentry.workspace import cached, checkpoint, full_width, session_settings
@@ -70,10 +71,9 @@ def page_rank(
     )
     link_count = links.count()
     estimate, total, residual = nodes.select("node", F.lit(1.0).alias("y")), 1.0, math.inf
-    with _iteration_settings(nodes.sparkSession, link_count):
-        with cached(links.repartition("node")) as links:
-            while link_count and 2 * residual / (1 - damping) > tolerance:
-                estimate, total, residual = _extrapolate(_cycle(estimate, links))
+    with _score_sender(links, link_count) as send:
+        while link_count and 2 * residual / (1 - damping) > tolerance:
+            estimate, total, residual = _extrapolate(_cycle(estimate, send))
     return estimate.select("node", (F.col("y") / total).alias("score"))
 
 
@@ -83,13 +83,44 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _cycle(estimate: DataFrame, links: DataFrame) -> DataFrame:
+@contextmanager
+def _score_sender(links: DataFrame, link_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lay the links out once, and yield the function that joins them to their nodes' scores.
+
+    Links lie with their node, so a step takes one shuffle. The exception is a hub, which has more
+    than one task's share of them. Its links are spread over all tasks and its score is broadcast;
+    there are fewer hubs than tasks.
+    """
+    tasks = min(link_count // _EDGES_PER_TASK + 1, full_width(links.sparkSession))
+    # All steps are alike, so they are sized once, never re-planned, and share their code.
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    hubs = links.groupBy("node").count().where(F.col("count") * tasks > link_count).collect()
+    is_hub = F.col("node").isin([hub.node for hub in hubs])
+    with (
+        session_settings(links.sparkSession, settings),
+        cached(links.where(~is_hub).repartition("node")) as with_their_nodes,
+        cached(links.where(is_hub).repartition("target")) as spread,
+    ):
+
+        def send(scores: DataFrame) -> DataFrame:
+            sent = with_their_nodes.join(scores.hint("shuffle_hash"), "node")
+            if hubs:
+                sent = sent.union(spread.join(F.broadcast(scores.where(is_hub)), "node"))
+            return sent
+
+        yield send
+
+
+def _cycle(estimate: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each node with its estimate, y0, and the iterates y1, y2, ... that follow from it."""
     new_value = (1 + F.sum(F.col("share") * F.col("y"))).alias("y")
     iterates = [estimate]
     for _ in range(_STEPS_PER_CYCLE):
-        sent = links.join(iterates[-1].hint("shuffle_hash"), "node")
-        received = sent.groupBy(F.col("target").alias("node")).agg(new_value)
+        received = send(iterates[-1]).groupBy(F.col("target").alias("node")).agg(new_value)
         iterates.append(checkpoint(received, eager=False))
     numbered = [iterate.withColumn("step", F.lit(i)) for i, iterate in enumerate(iterates)]
     columns = [F.expr(f"max(y) FILTER (WHERE step = {i}) AS y{i}") for i in range(len(iterates))]
@@ -129,16 +160,3 @@ def _least_residual_mix(iterates: DataFrame) -> np.ndarray:
     steadied = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(len(steps))
     weights = np.linalg.solve(steadied, 1 / lengths) / lengths
     return weights / weights.sum()
-
-
-def _iteration_settings(spark: SparkSession, edges: int) -> AbstractContextManager[None]:
-    """All steps are alike, so they are sized once, never re-planned, and share their code."""
-    tasks = min(edges // _EDGES_PER_TASK + 1, full_width(spark))
-    return session_settings(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": str(tasks),
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.codegen.useIdInClassName": "false",
-        },
-    )

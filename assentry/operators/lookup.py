@@ -23,18 +23,28 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
 
 
-def count_rows_of_users(
-    raw: DataFrame, requests: DataFrame, *columns: str, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """(user_id, columns, count) of the raw rows whose user id is a ``user_id`` of ``requests``.
+class UserList:
+    """The non-null ``user_id`` values of ``requests``, for finding their rows among raw events.
 
-    A list that measures at most ``broadcast_bytes`` is looked up during the scan. A longer one is
-    joined after the counting, by which time a busy user is far fewer rows.
+    A list that measures at most ``broadcast_bytes`` is looked up during the scan, without any
+    shuffle of the events. A longer one is joined.
     """
-    users = requests.select("user_id").dropna().distinct()
-    rows = raw.select(F.col("user.id").alias("user_id"), *columns).dropna(subset="user_id")
-    size = users.agg(F.sum(F.octet_length("user_id") + _BYTES_PER_ENTRY)).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(users), "user_id", "semi").groupBy(*rows.columns).count()
-    # An inner join, because Spark would move a semi join below the counting.
-    return lookup_join(rows.groupBy(*rows.columns).count(), users, ["user_id"])
+
+    def __init__(self, requests: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+        users = requests.select("user_id").dropna().distinct()
+        size = users.agg(F.sum(F.octet_length("user_id") + _BYTES_PER_ENTRY)).first()[0] or 0
+        self._is_short = size <= broadcast_bytes
+        self._users = F.broadcast(users) if self._is_short else users
+
+    def count_rows(self, raw: DataFrame, *columns: str) -> DataFrame:
+        """(user_id, columns, count) of the listed users' raw rows."""
+        rows = raw.select(F.col("user.id").alias("user_id"), *columns).dropna(subset="user_id")
+        if self._is_short:
+            return rows.join(self._users, "user_id", "semi").groupBy(*rows.columns).count()
+        # Counting first shrinks a busy user. Spark would move a semi join below the counting.
+        return lookup_join(rows.groupBy(*rows.columns).count(), self._users, ["user_id"])
+
+    def remove_from(self, raw: DataFrame) -> DataFrame:
+        """The raw rows of everyone else, those without a user id included."""
+        rows = raw.withColumn("user_id", F.col("user.id"))
+        return lookup_join(rows, self._users, ["user_id"], "anti").drop("user_id")

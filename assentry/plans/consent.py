@@ -17,6 +17,11 @@ def vendor_opt_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.vendor_opt_in(raw_events(spark, data_dir))
 
 
+def unasked_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each domain's vendors about which some of its consenting visitors were never asked."""
+    return choices.unasked_vendors(raw_events(spark, data_dir))
+
+
 def vendor_purpose_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views, users and domains open to each vendor for each purpose."""
     return choices.vendor_purpose_reach(raw_events(spark, data_dir))
@@ -47,6 +52,11 @@ def daily_consent_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing.daily_consent_base(raw_events(spark, data_dir))
 
 
+def consent_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each domain's consents that still stand after so many days."""
+    return standing.consent_survival(raw_events(spark, data_dir))
+
+
 def pageview_consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views by whether the visitor's latest answer supports their claim of consent."""
     return standing.pageview_consent_audit(raw_events(spark, data_dir))
@@ -72,6 +82,11 @@ def asks_before_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.asks_before_answer(raw_events(spark, data_dir))
 
 
+def visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each domain's visits, their depth and their bounce rate, by what came of the prompt."""
+    return journeys.visit_outcomes(raw_events(spark, data_dir))
+
+
 def consent_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned probability of acceptance for each answer of the last five days."""
     return propensity.consent_propensity(raw_events(spark, data_dir))

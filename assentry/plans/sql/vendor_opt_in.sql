@@ -1,10 +1,4 @@
-WITH standing AS (
-  SELECT * FROM ({{events_with_choices}})
-  WHERE event_type = 'consent.given' AND user_id IS NOT NULL AND happened IS NOT NULL
-  QUALIFY row_number() OVER (
-    PARTITION BY domain, user_id ORDER BY datetime DESC, event_id DESC, datehour DESC
-  ) = 1
-)
+WITH standing AS ({{standing_answers}})
 SELECT vendor, country, count(*) FILTER (list_contains(vendors_enabled, vendor)) AS enabled,
   count(*) - enabled AS disabled, count(DISTINCT domain) AS domains,
   enabled / count(*) AS opt_in_rate

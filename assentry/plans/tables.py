@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assentry.jobs import erasure, events, expiry, intake, late, reloads
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
-from assentry.sources.dataset import landed_files, raw_events, read_table, table_path
+from assentry.sources.dataset import landed_files, landed_lines, raw_events, read_table, table_path
 from assentry.sources.landing import read_lines
 from assentry.workspace import new_folder
 
@@ -54,7 +54,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_hour_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each hour's JSON files to Parquet and return the manifest."""
     folder = new_folder(spark, "compaction")
-    lines = read_lines(spark, landed_files(spark, data_dir, whole=True))
+    lines = landed_lines(spark, data_dir)
     return intake.compact_hour_files(lines, f"{folder}/raw", f"{folder}/manifest")
 
 

@@ -4,7 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assentry.functions.columns import computed_once, ratio, sums
+from assentry.functions.columns import computed_once, consented, ratio, sums
 from assentry.functions.times import arrival_day
 from assentry.functions.tokens import id_set, parse_token
 from assentry.operators.clean import (
@@ -15,6 +15,7 @@ from assentry.operators.clean import (
     timed_visitor_events,
 )
 from assentry.operators.cooccurrence import pair_weights
+from assentry.operators.lookup import lookup_join
 from assentry.operators.metrics import with_country
 from assentry.operators.sequence import in_time_order
 from assentry.schemas import GIVEN, PAGEVIEW
@@ -33,16 +34,48 @@ def purpose_opt_in(raw: DataFrame) -> DataFrame:
 
 def vendor_opt_in(raw: DataFrame) -> DataFrame:
     """Per vendor and country, how many visitors' latest answers allow or refuse it, and where."""
-    answers = timed_visitor_events(clean_events(raw, [GIVEN]))
-    standing = first_per_key(answers, VISITOR, list(map(F.desc, EVENT_ORDER)))
     counts = (
-        _decisions(with_country(standing), "vendors", "vendor")
+        _decisions(with_country(_standing_answers(raw)), "vendors", "vendor")
         .groupBy("vendor", "country")
         .agg(*_decision_counts(), F.count_distinct("domain").alias("domains"))
     )
     return _with_opt_in_rate(counts)
 
 
+def unasked_vendors(raw: DataFrame) -> DataFrame:
+    """The vendors about which some of a domain's consenting visitors were never asked.
+
+    When a site adds a vendor, earlier acceptances say nothing of it, and those visitors must be
+    asked again. Of the visitors whose latest answer has consent, ``asked_users`` enable or disable
+    the vendor and ``unasked_users`` do neither. The two days span the answers of the former, and
+    so tell a new vendor from one that the site has dropped.
+    """
+    lists = ("vendors_enabled", "vendors_disabled")
+    named = F.array_union(*(id_set(f"lists.{side}") for side in lists))
+    notices = materialize(
+        _standing_answers(raw)
+        .where(consented())
+        .withColumn("lists", parse_token(F.col("token"), *lists))
+        .groupBy("domain", arrival_day(), F.sort_array(named).alias("vendors"))
+        .agg(F.count("*").alias("users"))
+    )
+    vendors = (
+        notices.withColumn("vendor", F.explode("vendors"))
+        .groupBy("domain", "vendor")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.sum("users").alias("asked_users"),
+        )
+    )
+    return (
+        lookup_join(vendors, notices.groupBy("domain").agg(*sums("users")), ["domain"])
+        .withColumn("unasked_users", F.col("users") - F.col("asked_users"))
+        .where(F.col("unasked_users") > 0)
+        .drop("users")
+    )
+
+
 def vendor_purpose_reach(raw: DataFrame) -> DataFrame:
     """The page views, users and domains that each vendor may use for each purpose.
 
@@ -70,18 +103,21 @@ def vendor_purpose_reach(raw: DataFrame) -> DataFrame:
     masks = materialize(
         members.join(bits, "purpose").groupBy("purposes", "word").agg(F.bit_or("bit").alias("mask"))
     )
-    allowed = choices.join(masks, "purposes").withColumn("vendor", F.explode("vendors"))
-
-    def once_each(column: str, name: str) -> DataFrame:
-        known = allowed.where(F.col(column).isNotNull())
-        merged = known.groupBy(column, "vendor", "word").agg(F.bit_or("mask").alias("mask"))
+    masked = choices.join(masks, "purposes")
+    by_domain = materialize(
+        masked.groupBy("domain", "vendors", "word", "mask").agg(*sums("pageviews"))
+    ).withColumn("vendor", F.explode("vendors"))
+    by_user = masked.where(F.col("user_id").isNotNull()).withColumn("vendor", F.explode("vendors"))
+
+    def once_each(allowed: DataFrame, column: str, name: str) -> DataFrame:
+        merged = allowed.groupBy(column, "vendor", "word").agg(F.bit_or("mask").alias("mask"))
         return merged.groupBy("vendor", "word", "mask").agg(F.count("*").alias(name))
 
     per_mask = (
-        allowed.groupBy("vendor", "word", "mask")
+        by_domain.groupBy("vendor", "word", "mask")
         .agg(*sums("pageviews"))
-        .unionByName(once_each("user_id", "users"), allowMissingColumns=True)
-        .unionByName(once_each("domain", "domains"), allowMissingColumns=True)
+        .unionByName(once_each(by_user, "user_id", "users"), allowMissingColumns=True)
+        .unionByName(once_each(by_domain, "domain", "domains"), allowMissingColumns=True)
         .fillna(0)
     )
     return (
@@ -185,6 +221,12 @@ def choice_changes(raw: DataFrame) -> DataFrame:
     )
 
 
+def _standing_answers(raw: DataFrame) -> DataFrame:
+    """Each visitor's latest answer on each domain."""
+    answers = timed_visitor_events(clean_events(raw, [GIVEN]))
+    return first_per_key(answers, VISITOR, list(map(F.desc, EVENT_ORDER)))
+
+
 def _decisions(answers: DataFrame, section: str, name: str) -> DataFrame:
     """One row per answer and id that it names. An id in both lists counts as enabled."""
     lists = (f"{section}_enabled", f"{section}_disabled")

@@ -143,6 +143,31 @@ def user_sessions(raw: DataFrame, gap_seconds: int = HALF_HOUR) -> DataFrame:
     )
 
 
+def visit_outcomes(raw: DataFrame) -> DataFrame:
+    """What the consent notice costs a domain: its visits by what came of the prompt.
+
+    A visit with an answer is accepted or refused by the consent that it ends with. Others are
+    unanswered or not_asked. A bounce is a visit with no second page view.
+    """
+    answered = F.col("consents_given") > 0
+    outcome = (
+        F.when(answered & (F.col("consent_at_end") == 1), "accepted")
+        .when(answered, "refused")
+        .when(F.col("consents_asked") > 0, "unanswered")
+        .otherwise("not_asked")
+    )
+    return (
+        user_sessions(raw)
+        .groupBy("domain", outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("visits"),
+            ratio(F.count_if(F.col("pageviews") <= 1), F.count("*")).alias("bounce_rate"),
+            F.avg("pageviews").alias("mean_pageviews"),
+            F.avg("seconds").alias("mean_seconds"),
+        )
+    )
+
+
 def _until_first_answer(parts: DataFrame, *keys: str) -> DataFrame:
     """Merge consecutive spans of time, counting the prompts of those up to the first answer."""
     first_answer = F.min("answer.second").over(Window.partitionBy(*keys))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assentry.functions.columns import sum_where, sums
 from assentry.functions.times import arrival_day, datehour_of
 from assentry.operators.clean import clean_events
-from assentry.operators.lookup import count_rows_of_users, lookup_join
+from assentry.operators.lookup import UserList, lookup_join
 from assentry.operators.metrics import counts_per_user, user_totals
 from assentry.schemas import COUNT_COLUMNS
 from assentry.workspace import materialize
@@ -25,7 +25,7 @@ def data_held_on_requesters(raw: DataFrame, requests: DataFrame) -> DataFrame:
     first_requests = requests.groupBy("user_id").agg(
         datehour_of(F.min("requested_at").cast("string")).alias("requested_in")
     )
-    held = count_rows_of_users(raw, requests, "domain", "datehour")
+    held = UserList(requests).count_rows(raw, "domain", "datehour")
     since_request = F.col("datehour") > F.col("requested_in")
     return (
         lookup_join(held, first_requests, ["user_id"])

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assentry.functions.columns import consented, is_type, sum_where, sums
-from assentry.functions.times import HOUR, arrival_day, datetime_text, slot
+from assentry.functions.columns import computed_once, consented, is_type, sum_where, sums
+from assentry.functions.times import HOUR, arrival_date, arrival_day, datetime_text, slot
 from assentry.operators.clean import (
     EVENT_ORDER,
     VISITOR,
@@ -45,19 +45,7 @@ def daily_consent_base(raw: DataFrame) -> DataFrame:
 
     A standing never expires, so only its changes are counted and then summed over the days.
     """
-    is_answer = is_type(GIVEN) & F.col("user_id").isNotNull()
-    # All other events shrink to one row without a user, which makes the day appear.
-    events = clean_events(raw).withColumns(
-        {
-            "day": arrival_day(),
-            "user_id": F.when(is_answer, F.col("user_id")),
-            "user_consent": F.when(is_answer, F.col("user_consent")),
-        }
-    )
-    latest_first = [F.desc("datehour"), F.desc("datetime"), F.desc("event_id")]
-    standings = first_per_key(events, [*VISITOR, "day"], latest_first).withColumn(
-        "before", F.lag("user_consent").over(Window.partitionBy(*VISITOR).orderBy("day"))
-    )
+    standings = _daily_standings(clean_events(raw).withColumn("day", arrival_day()))
     was_consenting = F.col("before").eqNullSafe(1)
     changes = standings.groupBy("day", "domain").agg(
         F.count_if(F.isnotnull("user_consent") & F.isnull("before")).alias("newcomers"),
@@ -76,6 +64,43 @@ def daily_consent_base(raw: DataFrame) -> DataFrame:
     )
 
 
+def consent_survival(raw: DataFrame) -> DataFrame:
+    """How long consent lasts on each domain: the share of consents that outlive so many ``days``.
+
+    A consent runs from the day on whose end a visitor first stands as consenting to the day on
+    whose end they no longer do. Most are ``still_standing`` on the domain's last day, and the mean
+    age of the ``withdrawn`` ones would be far too low. So each consent is ``at_risk`` for as long
+    as it was watched, which gives the Kaplan-Meier estimate. Only real arrival hours count.
+    """
+    day = F.col("day")
+    dated = clean_events(raw).withColumn("day", computed_once(arrival_date()))
+    standings = _daily_standings(dated.where(day.isNotNull()))
+    later_days = Window.partitionBy(*VISITOR).orderBy(day.desc())
+    begins = consented() & ~F.col("before").eqNullSafe(1)
+    cohorts = (
+        standings.withColumn("ended", F.min(F.when(~consented(), day)).over(later_days))
+        .groupBy("domain", "day", "ended")
+        .agg(F.count_if(begins).alias("consents"))
+        .withColumn("last_day", F.max(day).over(Window.partitionBy("domain")))
+        .where(F.col("consents") > 0)
+    )
+    age = (F.coalesce("ended", "last_day") - day).cast("int").alias("days")
+    domain = Window.partitionBy("domain")
+    lasting = 1 - F.col("withdrawn") / F.col("at_risk")
+    return (
+        cohorts.groupBy("domain", age)
+        .agg(*sums("consents"), sum_where(F.isnotnull("ended"), "consents").alias("withdrawn"))
+        .select(
+            "domain",
+            "days",
+            F.sum("consents").over(domain.orderBy(F.desc("days"))).alias("at_risk"),
+            "withdrawn",
+            (F.col("consents") - F.col("withdrawn")).alias("still_standing"),
+        )
+        .withColumn("survival", F.product(lasting).over(domain.orderBy("days")))
+    )
+
+
 def pageview_consent_audit(raw: DataFrame) -> DataFrame:
     """Check each page view's claim of consent against the visitor's latest answer before it.
 
@@ -127,6 +152,20 @@ def repeated_prompts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _daily_standings(events: DataFrame) -> DataFrame:
+    """Each visitor's last answer to arrive on each ``day``, with the consent ``before`` that day.
+
+    All other events of a domain and day shrink to one row without a user, so the day still appears.
+    """
+    is_answer = is_type(GIVEN) & F.col("user_id").isNotNull()
+    answers = events.withColumns(
+        {name: F.when(is_answer, F.col(name)) for name in ("user_id", "user_consent")}
+    )
+    latest_first = [F.desc("datehour"), F.desc("datetime"), F.desc("event_id")]
+    before = F.lag("user_consent").over(Window.partitionBy(*VISITOR).orderBy("day"))
+    return first_per_key(answers, [*VISITOR, "day"], latest_first).withColumn("before", before)
+
+
 def _counts_by_latest_answer(events: DataFrame, **conditions: Column) -> DataFrame:
     """Count the timed events that meet each condition, by domain, arrival day and ``latest``.
 

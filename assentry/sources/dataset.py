@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assentry.sources.replay import restore_files
+from assentry.sources.landing import read_lines
+from assentry.sources.replay import in_pieces, restore_files, whole_path
 from assentry.workspace import new_folder, session_settings
 
 _PARTITION_VALUES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
-_LINES_PER_FILE = 250_000
+_LINES_PER_PIECE = 250_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,17 +24,21 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_events")
 
 
-def landed_files(spark: SparkSession, data_dir: str, *, whole: bool = False) -> str:
+def landed_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the landed files, which a dataset keeps as a table of lines; return their folder.
 
-    A very long file comes back as several, unless the files are wanted ``whole``.
+    A very long file comes back in several pieces.
     """
     root = new_folder(spark, "landing")
-    lines = read_table(spark, data_dir, "event_lines")
-    restore_files(lines, root, None if whole else _LINES_PER_FILE)
+    restore_files(in_pieces(read_table(spark, data_dir, "event_lines"), _LINES_PER_PIECE), root)
     return root
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, line) as read from the restored files, each under the path that it landed with."""
+    return read_lines(spark, landed_files(spark, data_dir)).withColumn("path", whole_path())
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table whose partition values, if it has any, stay text."""
     with session_settings(spark, _PARTITION_VALUES_AS_TEXT):

@@ -60,6 +60,14 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.join(blocks, ["path", "block"]).select("path", line_no, "line")
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, bytes, modified) of the files that ``read_lines`` reads, without opening them."""
+    with batched_listing(spark):
+        files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
+    details = [F.col("length").alias("bytes"), F.col("modificationTime").alias("modified")]
+    return _in_subfolders(files, root, *details)
+
+
 def in_hour_folders(lines: DataFrame) -> DataFrame:
     """The lines of any file directly inside an hour folder, with that folder's ``datehour``."""
     datehour = F.regexp_extract("path", rf"\A{HOUR_FILE}\z", 1)
@@ -110,16 +118,19 @@ def _text_files(
 ) -> DataFrame:
     with batched_listing(spark):
         text = reader.text(root, lineSep="\n", recursiveFileLookup=True)
+    block = F.col("_metadata.file_block_start").alias("block")
+    return _in_subfolders(text, root, block, F.col("value").alias("line"))
+
+
+def _in_subfolders(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
+    """The rows from files one folder below ``root``, with that ``path`` and the ``columns``."""
     uri = F.col("_metadata.file_path")
     below_root = F.substring_index(uri, "/", -2)
-    top = F.lit(f"{Location(spark, root).encoded_path}/")
+    top = F.lit(f"{Location(scan.sparkSession, root).encoded_path}/")
     # The URI encodes the names, which in turn may encode characters that no file name can hold.
     decoded = F.when(below_root.contains("%"), _percent_decode(_percent_decode(below_root)))
-    return text.where(uri.endswith(F.concat(top, below_root))).select(
-        decoded.otherwise(below_root).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+    path = decoded.otherwise(below_root).alias("path")
+    return scan.where(uri.endswith(F.concat(top, below_root))).select(path, *columns)
 
 
 def _percent_decode(text: Column) -> Column:

@@ -26,6 +26,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def distinct_values(rows: DataFrame, column: str) -> list[str]:
+    """The sorted values of a partition column: hours, days or buckets, and so never many."""
+    return sorted(row[column] for row in rows.select(column).distinct().collect())
+
+
 def wide_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a write that is rebalanced by its partition column.
 
@@ -71,8 +76,13 @@ class PartitionedTable:
         names = [name[len(prefix) :] for name in self._root.names() if name.startswith(prefix)]
         return sorted("" if name == _EMPTY_VALUE else unquote(name) for name in names)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. Given ``partitions``, no other folder is listed or read."""
+    def read(
+        self, partitions: Collection[str] | None = None, before_batch: int | None = None
+    ) -> DataFrame:
+        """The stored rows. Given ``partitions``, no other folder is listed or read.
+
+        ``before_batch`` leaves out what ``append_batch`` stored for that batch or a later one.
+        """
         root = self._root
         if partitions is None:
             paths = [self.path] if root.exists() else []
@@ -83,6 +93,8 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         with batched_listing(self.spark):
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        if before_batch is not None and "batch" in rows.columns:
+            rows = rows.where(F.col("batch") < before_batch)
         return rows.select(*self.schema.names).fillna("", subset=[self.column])
 
     def overwrite(self, rows: DataFrame) -> set[str]:

@@ -10,33 +10,43 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assentry.schemas import RAW_EVENT
 from assentry.sources.location import Location
 from assentry.workspace import full_width
 
+_FOLDERS = r"\A((?:[^/]*+/)*+)"
 _ROWS_PER_TASK = 2_000_000
 
 
-def restore_files(lines: DataFrame, root: str, lines_per_file: int | None = None) -> None:
+def in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Cut each file of (path, line_no, line) rows into pieces, named by a number before its name.
+
+    Only one task can write a file, so this is what lets many tasks restore a very long one.
+    """
+    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
+    numbered = F.concat(F.lit("$1"), piece, F.lit("-"))
+    return lines.withColumn("path", F.regexp_replace("path", _FOLDERS, numbered))
+
+
+def whole_path() -> Column:
+    """The path of the file that a piece made by ``in_pieces`` belongs to."""
+    return F.regexp_replace("path", _FOLDERS + r"-?\d+-", "$1")
+
+
+def restore_files(lines: DataFrame, root: str) -> None:
     """Write a table of (path, line_no, line) rows back out as text files below ``root``.
 
     Spark's own writers cannot choose file names, so each task streams its files out itself. A file
     gets its name only when it is whole, which makes a retried task harmless. Characters that are
     unsafe in a name are percent-encoded, and ``read_lines`` decodes them.
-
-    Only one task can write a file. Where it does not matter which file of its folder a line is in,
-    ``lines_per_file`` shares a long file out by restoring it as several numbered ones.
     """
-    if lines_per_file:
-        piece = F.floor((F.col("line_no") - 1) / lines_per_file)
-        numbered = F.regexp_replace("path", r"\A.*/", F.concat(F.lit("$0"), piece, F.lit("-")))
-        lines = lines.withColumn("path", F.when(piece > 0, numbered).otherwise(F.col("path")))
     folder = Location(lines.sparkSession, root)
     folder.make_folder()
-    uri = folder.uri
+    # Arrow knows S3 by another scheme than Hadoop does.
+    uri = re.sub("^s3a:", "s3:", folder.uri)
 
     # The helpers are nested so that they travel with the task: executors need not install them.
     def safe_name(name: str) -> str:

@@ -2,8 +2,9 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,13 +25,14 @@ CLOCK_TOLERANCE = 24 * HOUR
 # One clock may run a full tolerance ahead and the next a full tolerance behind.
 DISORDER = 2 * CLOCK_TOLERANCE + 1
 
-# Used unless the session says otherwise: state on disk rather than on the heap, and a busy
-# visitor's events merged into visits before they are shuffled.
+# Used unless the session says otherwise: state on disk rather than on the heap, no read before
+# each write just to count its rows, and a busy visitor's events merged before they are shuffled.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -48,6 +50,23 @@ def with_clock(rows: DataFrame, second: str = "second", delay: int = DISORDER) -
     return timed.withWatermark("clock", f"{delay} seconds")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, with ``clock`` in place of its ``second``.
+
+    Unlike an aggregate, Spark's streaming deduplication shuffles every copy of a row to one task.
+    So each task first drops the repeats within each batch of its own rows.
+    """
+
+    # Nested so that it travels with the task: executors need not install this package.
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(without_repeats, rows.schema)
+    return with_clock(thinned).drop("second").dropDuplicates()
+
+
 class StreamJob(ABC):
     """Keeps the table at ``output`` current from a stream of raw events.
 
@@ -71,7 +90,8 @@ class StreamJob(ABC):
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take up new input every ``interval``, such as "5 minutes"; without one, only once."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        settings = {key: self.spark.conf.get(key, value) for key, value in _DEFAULT_SETTINGS.items()}
+        conf = self.spark.conf
+        settings = {key: conf.get(key, default) for key, default in _DEFAULT_SETTINGS.items()}
         with session_settings(self.spark, settings):
             writer = self.writer(raw).option("checkpointLocation", self.query_checkpoint)
             return writer.trigger(**trigger).start()

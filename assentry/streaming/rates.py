@@ -8,8 +8,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 from assentry.functions.columns import consented, is_type, ratio
 from assentry.functions.times import datetime_text
 from assentry.schemas import ASKED, GIVEN, fields
-from assentry.sources.partitioned import PartitionedTable
-from assentry.streaming.job import StreamJob, timely_copies, with_clock
+from assentry.sources.partitioned import PartitionedTable, distinct_values
+from assentry.streaming.job import StreamJob, distinct_rows, timely_copies
 from assentry.workspace import cached
 
 PERIOD = StructType(
@@ -35,14 +35,16 @@ class SlidingConsentRateStream(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         # Acceptance is a fact of its own, so it is counted once whichever copy first shows it.
-        facts = F.array("event_type", F.when(is_type(GIVEN) & consented(), _ACCEPTED))
+        shown = F.array("event_type", F.when(is_type(GIVEN) & consented(), _ACCEPTED))
         fact = F.col("fact")
-        rows = timely_copies(raw).where(is_type(ASKED, GIVEN))
-        return (
-            with_clock(rows)
-            .select("event_id", "domain", "clock", F.explode(facts).alias("fact"))
+        facts = (
+            timely_copies(raw)
+            .where(is_type(ASKED, GIVEN))
+            .select("event_id", "domain", "second", F.explode(shown).alias("fact"))
             .where(fact.isNotNull())
-            .dropDuplicates()
+        )
+        return (
+            distinct_rows(facts)
             .groupBy("domain", F.window("clock", "60 minutes", "15 minutes"))
             .agg(
                 F.count_if(fact == ASKED).alias("consents_asked"),
@@ -63,6 +65,6 @@ class SlidingConsentRateStream(StreamJob):
     def _upsert(self, updates: DataFrame, batch_id: int) -> None:
         self._table.recover()
         with cached(updates):
-            days = [row.day for row in updates.select("day").distinct().collect()]
+            days = distinct_values(updates, "day")
             unchanged = self._table.read(days).join(updates, ["domain", "period_start"], "anti")
             self._table.rewrite(unchanged.unionByName(updates), days)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from assentry.functions.times import HOUR, hour_number
-from assentry.operators.clean import complete_rows, flatten
+from assentry.operators.clean import complete_rows, first_per_key, flatten
 from assentry.operators.metrics import hourly_metrics
 from assentry.schemas import EVENT, METRICS, RAW_EVENT
-from assentry.sources.partitioned import PartitionedTable
-from assentry.streaming.job import StreamJob, with_clock
+from assentry.sources.partitioned import PartitionedTable, distinct_values
+from assentry.streaming.job import StreamJob
 
 
 class RawTableStream(StreamJob):
@@ -27,31 +26,31 @@ class RawTableStream(StreamJob):
 
 
 class CleanEventStream(StreamJob):
-    """Appends each event once, flat, to a table partitioned by hour. The first complete copy stays.
+    """Appends each event once, flat, to a table partitioned by hour.
 
-    An hour's ids are forgotten when the feed is ``open_hours`` past it. That goes by the arrival
-    hour, so a wrong browser clock never costs a row.
+    The copy that stays is from the first batch with a complete one. The table is its own memory:
+    a batch reads the stored ids of just the hours that it touches. No hour ever has to be closed,
+    so neither a wrong browser clock nor a file that lands weeks late costs or doubles a row.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, open_hours: int = 24):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self.open_hours = open_hours
         self._table = PartitionedTable(spark, output, EVENT)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        # Watermarks start in 1970. Hours before that, or unreadable ones, are never closed.
-        arrival = F.when(hour_number() > 0, hour_number() * HOUR)
-        events = flatten(raw).withColumn("arrival", arrival)
-        return (
-            with_clock(events, "arrival", self.open_hours * HOUR)
-            .dropDuplicates(["event_id", "datehour", "clock"])
-            .select(*EVENT.names)
-            .writeStream.foreachBatch(self._table.append_batch)
-        )
+        return raw.writeStream.foreachBatch(self._append_new)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _append_new(self, raw: DataFrame, batch_id: int) -> None:
+        key = ["event_id", "datehour"]
+        stored = self._table.read(distinct_values(raw, "datehour"), before_batch=batch_id)
+        # A stored key has a null type, which puts it ahead of every new copy.
+        copies = flatten(raw).unionByName(stored.select(*key), allowMissingColumns=True)
+        first = first_per_key(copies, key, list(map(F.asc_nulls_first, EVENT.names)))
+        self._table.append_batch(first.where(F.col("event_type").isNotNull()), batch_id)
+
 
 class HourlyMetricsStream(StreamJob):
     """Keeps the hourly metrics equal to those of the batch job over all input so far.

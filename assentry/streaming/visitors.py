@@ -14,7 +14,7 @@ from assentry.operators.clean import VISITOR, first_per_key
 from assentry.operators.metrics import type_counts
 from assentry.operators.sequence import BlockedOrder, within_second
 from assentry.schemas import ASKED, COUNT_NAMES, GIVEN, fields
-from assentry.streaming.job import DISORDER, SettlingJob, timely_copies, with_clock
+from assentry.streaming.job import DISORDER, SettlingJob, distinct_rows, timely_copies, with_clock
 from assentry.workspace import cached
 
 
@@ -30,9 +30,7 @@ class SessionStream(SettlingJob):
 
     def hold(self, raw: DataFrame) -> DataFrame:
         return (
-            with_clock(_visitor_rows(raw))
-            .select(*VISITOR, "event_id", "event_type", "clock")
-            .dropDuplicates()
+            distinct_rows(_visitor_rows(raw).select(*VISITOR, "event_id", "event_type", "second"))
             .groupBy(*VISITOR, F.session_window("clock", f"{HALF_HOUR} seconds"))
             .agg(F.count("*").alias("events"), *type_counts())
         )
@@ -42,8 +40,10 @@ class SessionStream(SettlingJob):
         return state.select(F.col("value").cast(shape.simpleString())).select("value.*")
 
     def settle(self, released: DataFrame, batch_id: int) -> None:
-        start, end = F.unix_seconds("session_window.start"), F.unix_seconds("session_window.end")
-        times = {"session_start": datetime_text(start), "session_end": datetime_text(end - HALF_HOUR)}
+        times = {
+            "session_start": datetime_text(F.unix_seconds("session_window.start")),
+            "session_end": datetime_text(F.unix_seconds("session_window.end") - HALF_HOUR),
+        }
         self.store(released.withColumns(times), batch_id)
 
 
@@ -65,9 +65,9 @@ class AskAnswerStream(SettlingJob):
     def hold(self, raw: DataFrame) -> DataFrame:
         own = slot("second", HALF_HOUR) * HALF_HOUR
         starts = F.when(is_type(ASKED), F.array(own)).otherwise(F.array(own, own - HALF_HOUR))
-        rows = _visitor_rows(raw).where(is_type(ASKED, GIVEN)).withColumn("start", F.explode(starts))
+        rows = _visitor_rows(raw).where(is_type(ASKED, GIVEN))
         return (
-            with_clock(rows, "start", DISORDER + HALF_HOUR)
+            with_clock(rows.withColumn("start", F.explode(starts)), "start", DISORDER + HALF_HOUR)
             .withColumn("ask_id", F.when(is_type(ASKED), F.col("event_id")))
             .groupBy(*VISITOR, "clock", "second", "ask_id")
             .agg(F.max(F.when(is_type(GIVEN), F.col("user_consent"))).alias("user_consent"))

@@ -6,7 +6,7 @@ import pytest
 
 from assentry.sources.archives import read_archives, unpack
 from assentry.sources.landing import raw_events_of, read_lines, read_numbered_lines
-from assentry.sources.replay import restore_files
+from assentry.sources.replay import in_pieces, restore_files, whole_path
 from assentry.workspace import session_settings
 from tests.builders import HOUR, land, table, zipped
 from tests.compare import assert_same_rows
@@ -62,12 +62,21 @@ def test_restored_files_read_back_exactly(spark, tmp_path):
     assert_same_rows(read_numbered_lines(spark, str(tmp_path)), lines)
 
 
-def test_a_long_file_can_be_restored_as_several(spark, tmp_path):
-    lines = [(FILE, number, f"line {number}") for number in range(1, 26)]
-    restore_files(table(spark, lines, LINES), str(tmp_path), lines_per_file=10)
-    files = {file.name: file.read_text().splitlines() for file in tmp_path.glob("*/*")}
-    in_order = [text for name in ("a.json", "1-a.json", "2-a.json") for text in files.pop(name)]
-    assert (in_order, files) == ([text for _, _, text in lines], {})
+def test_a_long_file_is_restored_in_pieces_that_no_other_name_clashes_with(spark, tmp_path):
+    paths = [FILE, f"datehour={HOUR}/1-a.json"]
+    lines = [(path, number, f"line {number}") for path in paths for number in range(1, 26)]
+    restore_files(in_pieces(table(spark, lines, LINES), 10), str(tmp_path))
+    lengths = [len(file.read_text().splitlines()) for file in tmp_path.glob("*/*")]
+    assert sorted(lengths) == [5, 5, 10, 10, 10, 10]
+    restored = read_lines(spark, str(tmp_path)).select(whole_path(), "line")
+    assert_same_rows(restored, [(path, text) for path, _, text in lines])
+
+
+def test_asking_for_one_hour_opens_no_file_of_another(spark, tmp_path):
+    root = land(tmp_path, {FILE: ['{"id":"1"}'], "datehour=other/a.json": ["{}"]})
+    events = raw_events_of(read_lines(spark, root))
+    (tmp_path / "datehour=other/a.json").unlink()
+    assert_same_rows(events.where(events.datehour.isin(HOUR, "absent")).select("id"), [("1",)])
 
 
 def test_archives_give_the_lines_of_their_event_files(spark, tmp_path):

@@ -39,6 +39,13 @@ def test_the_command_line_wins_over_the_configuration(tmp_path):
     assert command.spark_settings == {"spark.sql.shuffle.partitions": "4"}
 
 
+def test_a_configuration_in_the_working_folder_is_found(tmp_path, monkeypatch):
+    (tmp_path / "assentry.toml").write_text('[events]\ninput = "a"\noutput = "b"\n')
+    monkeypatch.chdir(tmp_path)
+    command = parse(["app=events", "mode=local"])
+    assert command.arguments == {"input": "a", "output": "b", "mode": "local"}
+
+
 @pytest.mark.parametrize(
     "words, message",
     [

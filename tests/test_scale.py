@@ -5,64 +5,32 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from assentry.apps import REPORTS
-from assentry.jobs.expiry import without_user_ids
 from assentry.operators.clean import clean_events
 from assentry.operators.metrics import hourly_metrics
-from assentry.schemas import LISTED_TYPES
+from assentry.plans.registry import PLANS
 from assentry.sources.dataset import raw_events
 from assentry.workspace import session_settings
-from tests.builders import NO, YES
+from tests.skewed import HOT_HOUR, HOT_ROWS, write_skewed_dataset
 from tests.task_loads import shuffled_rows_per_task
 
-ROWS = 90_000
-HOT_HOUR = "2024-03-05-10"
-# Spark's limits scaled down to this data: no table is small enough to broadcast.
+# Spark's limits scaled down to this data. No table is small enough to broadcast, and a scan task
+# takes only a few files, since what one task sends of a hot key cannot be split any further.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "12",
+    "spark.sql.files.maxPartitionBytes": "1m",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
-READ_OTHER_TABLES = {
-    "landed_events",
-    "json_field_profile",
-    "reload_metric_changes",
-    "data_held_on_requesters",
-}
-ON_RAW_EVENTS = {name: plan for name, plan in REPORTS.items() if name not in READ_OTHER_TABLES}
-ON_RAW_EVENTS["expire_user_ids"] = lambda spark, folder: without_user_ids(raw_events(spark, folder))
+WITHOUT_ARCHIVES = [name for name in PLANS if name != "events_job_from_archives"]
 
 
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory) -> str:
-    """A third of the rows are one user's, on one site, with a stuck clock; a third share one id."""
-    number = F.col("id")
-    busy, copies = number % 3 == 0, number % 3 == 1
-
-    def pick(count: int, seed: int):
-        return F.pmod(F.hash(number, F.lit(seed)), F.lit(count))
-
-    day, hour, user = 1 + pick(9, 1), pick(24, 2), pick(5000, 3)
-    clock = F.format_string("2024-03-%02d %02d:%02d:00", day, hour, pick(60, 4))
-    arrival = F.format_string("2024-03-%02d-%02d", day, hour)
-    rows = spark.range(ROWS, numPartitions=8).select(
-        F.when(copies, "undefined").otherwise(F.md5(number.cast("string"))).alias("id"),
-        F.when(busy, "2024-03-05 10:00:00").otherwise(clock).alias("datetime"),
-        F.lit(list(LISTED_TYPES))[pick(3, 5)].alias("type"),
-        F.format_string("%d.example", F.when(busy, 0).otherwise(user % 200 + pick(2, 6))).alias("domain"),
-        F.struct(
-            F.when(busy, "busy").otherwise(user.cast("string")).alias("id"),
-            F.lit("FR").alias("country"),
-            F.when(pick(2, 7) == 0, YES).otherwise(NO).alias("token"),
-        ).alias("user"),
-        F.when(busy | copies, HOT_HOUR).otherwise(arrival).alias("datehour"),
-    )
-    folder = tmp_path_factory.mktemp("skewed")
-    rows.write.parquet(f"{folder}/raw_events.parquet")
-    return str(folder)
+    return write_skewed_dataset(spark, tmp_path_factory.mktemp("skewed"))
 
 
 def physical_plan(table) -> str:
@@ -70,19 +38,26 @@ def physical_plan(table) -> str:
         return table._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ON_RAW_EVENTS)
-def test_no_task_gets_a_hot_key_whole(spark, skewed_dir, tmp_path, name):
+@pytest.mark.parametrize("name", WITHOUT_ARCHIVES)
+def test_no_task_gets_a_hot_key_whole(spark, skewed_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("assentry.operators.graph._EDGES_PER_TASK", 1000)
+    monkeypatch.setattr("assentry.sources.dataset._LINES_PER_PIECE", 5000)
+
     def run() -> None:
-        result = ON_RAW_EVENTS[name](spark, skewed_dir)
+        result = PLANS[name](spark, skewed_dir)
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
         result.write.format("noop").mode("append").save()
 
     with session_settings(spark, AS_IF_LARGE):
         stages = shuffled_rows_per_task(spark, tmp_path, run)
     assert stages
-    # Even one event type of the busy user is a ninth of all rows.
-    heavy = [loads for loads in stages if max(loads) > max(ROWS / 10, 2 * sum(loads) / 12)]
-    assert heavy == []
+    # Even one event type of a hot group is a third of its rows.
+    heavy = {
+        f"stage {number}": f"{max(loads)} of {sum(loads)} rows in one task"
+        for number, loads in enumerate(stages)
+        if max(loads) > max(0.3 * HOT_ROWS, 2 * sum(loads) / 12)
+    }
+    assert not heavy
 
 
 def test_the_metrics_take_one_scan_and_no_join(spark, sample_dir):
