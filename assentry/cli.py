@@ -12,7 +12,7 @@ import sys
 import tomllib
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path
+from pathlib import Path, PurePath
 
 from pyspark.sql import SparkSession
 
@@ -62,9 +62,23 @@ def parse(argv: Sequence[str]) -> Command:
     for key, known in CHOICES.get(app, {}).items():
         if key in arguments:
             _one_of(key, arguments[key], known)
+    _require_inputs_outside_output(arguments)
     return Command(app, mode, arguments, _flat_settings(config.get("spark", {}), "spark."))
 
 
+def usage() -> str:
+    """The help text: every app with its keys, and every report and stream with its purpose."""
+    lines = [__doc__, "Apps:"]
+    for name, app in APPS.items():
+        _, *keys = inspect.signature(app).parameters.values()
+        words = [f"{key.name}=" if key.default is key.empty else f"[{key.name}=]" for key in keys]
+        lines += [f"  app={name} {' '.join(words)}", f"      {_purpose(app)}"]
+    for app in ("stream", "report"):
+        lines += ["", f"Names for app={app}:"]
+        lines += [f"  {name}: {_purpose(item)}" for name, item in CHOICES[app]["name"].items()]
+    return "\n".join(lines).replace("``", "")
+
+
 def start_session(command: Command) -> SparkSession:
     defaults = _LOCAL_SETTINGS if command.mode == "local" else {}
     builder = SparkSession.builder.appName(f"assentry-{command.app}")
@@ -77,8 +91,12 @@ def main(
     """Run one app and return the exit status: 0, or 2 for a command line that is not understood."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("assentry").setLevel(logging.INFO)
+    argv = sys.argv[1:] if argv is None else argv
+    if "--help" in argv:
+        print(usage())
+        return 0
     try:
-        command = parse(sys.argv[1:] if argv is None else argv)
+        command = parse(argv)
     except UsageError as error:
         logger.error("%s", error)
         return 2
@@ -86,6 +104,18 @@ def main(
     return 0
 
 
+def _purpose(documented: object) -> str:
+    return inspect.getdoc(documented).partition("\n")[0]
+
+
+def _require_inputs_outside_output(arguments: Mapping[str, str]) -> None:
+    """Writing the output replaces what its folder holds."""
+    if "output" in arguments:
+        for key in ("input", "raw"):
+            if key in arguments and PurePath(arguments[key]).is_relative_to(arguments["output"]):
+                raise UsageError(f"The output would overwrite {key}={arguments[key]}")
+
+
 def _one_of(subject: str, value: str | None, known: Collection[str]) -> str:
     if value not in known:
         raise UsageError(f"Unknown {subject} {value!r}; choose one of {', '.join(known)}")

@@ -1,7 +1,7 @@
 """Rebuilding the metrics history some days at a time, with a ledger of the days that are done."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,27 +46,36 @@ class Backfill:
     ) -> DataFrame:
         """Work through the unfinished days of a range, both ends included, and return the ledger.
 
-        ``max_runs`` stops early, to fit a maintenance window; a later call does the rest.
+        ``max_runs`` stops early, to fit a maintenance window. A later call does the rest, once it
+        has verified the days that it skips.
         """
         if first_day:
             raw = raw.where(F.col("datehour") >= first_day)
         if last_day:
             raw = raw.where(arrival_day() <= last_day)
         days = distinct_values(raw.select(arrival_day()), "day")
-        waiting = sorted(set(days) - set(distinct_values(self.ledger.read(), "day")))
+        finished = set(days) & set(distinct_values(self.ledger.read(), "day"))
+        waiting = [day for day in days if day not in finished]
+        if waiting and finished:
+            self.verify(finished)
         for start in range(0, len(waiting), days_per_run)[:max_runs]:
             self.run(raw, waiting[start : start + days_per_run])
         return self.ledger.read()
 
+    def verify(self, days: Collection[str]) -> None:
+        """Raise unless the stored metrics of ``days`` still have the totals in the ledger."""
+        entered = self.ledger.read(days)
+        stored = _daily_totals(self.metrics.read(self._stored_hours(days)))
+        require_same_totals(entered, stored, "day", "The ledger and the stored metrics")
+
     def run(self, raw: DataFrame, days: Sequence[str]) -> None:
         """Replace the metrics of ``days``, check them, and enter the days in the ledger."""
         # The bounds let Parquet skip row groups where the table is not partitioned by hour.
         datehour = F.col("datehour")
         up_to_last = (datehour < max(days)) | datehour.startswith(max(days))
         rows = raw.where((datehour >= min(days)) & up_to_last & arrival_day().isin(*days))
-        earlier_hours = [hour for hour in self.metrics.partitions() if hour[:10] in days]
         with cached(hourly_metrics(rows)) as metrics:
-            hours = self.metrics.replace(metrics, earlier_hours)
+            hours = self.metrics.replace(metrics, self._stored_hours(days))
             totals = _daily_totals(metrics)
             stored = _daily_totals(self.metrics.read(hours))
             require_same_totals(totals, stored, "day", "Computed and stored metrics")
@@ -74,6 +83,9 @@ class Backfill:
             self.ledger.replace(raw_rows.join(totals, "day", "left").fillna(0))
         logger.info("Backfilled %d days from %s to %s", len(days), min(days), max(days))
 
+    def _stored_hours(self, days: Collection[str]) -> list[str]:
+        return [hour for hour in self.metrics.partitions() if hour[:10] in days]
+
 
 def _daily_totals(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy(arrival_day()).agg(

@@ -33,7 +33,7 @@ def erase_users(
     with cached(users.count_rows(table.read(), "datehour")) as found:
         hours = distinct_values(found, "datehour")
         _issue_receipts(requests, found, PartitionedTable(spark, receipts, RECEIPT, "run"))
-    table.rewrite(users.remove_from(table.read(hours)), hours)
+    table.rewrite(users.remove_from(table.read(hours)), hours, gather=False)
     return table.read()
 
 

@@ -26,7 +26,7 @@ def update_changed_hours(spark: SparkSession, input: str, output: str) -> list[s
     changed = materialize(landed.join(done.read(), landed.columns, "anti"))
     hours = distinct_values(changed, "datehour")
     if hours:
-        raw = raw_events_of(read_lines(spark, input)).where(F.col("datehour").isin(hours))
+        raw = raw_events_of(read_lines(spark, input, hours))
         PartitionedTable(spark, output, METRICS).replace(hourly_metrics(raw), hours)
         done.replace(changed)
     logger.info("Recomputed the metrics of %d hours at %s", len(hours), output)

@@ -53,7 +53,11 @@ def user_totals() -> list[Column]:
 
 
 def counts_by_type(
-    events: DataFrame, types: Sequence[str] = LISTED_TYPES, *, with_consent: bool = False
+    events: DataFrame,
+    types: Sequence[str] = LISTED_TYPES,
+    *,
+    with_consent: bool = False,
+    keys: Sequence[str] = GROUP,
 ) -> DataFrame:
     """One count per listed type, for every group with an event of any type.
 
@@ -61,18 +65,18 @@ def counts_by_type(
     """
     counted = events.where(consented()) if with_consent else events
     suffix = CONSENT_SUFFIX if with_consent else ""
-    return with_country(counted).groupBy(*GROUP).agg(*type_counts(types, suffix))
+    return with_country(counted).groupBy(*keys).agg(*type_counts(types, suffix))
 
 
-def views_per_user(events: DataFrame) -> DataFrame:
+def views_per_user(events: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Page views per group and user. All events without a user id count as one user."""
     views = with_country(events).where(is_type(PAGEVIEW))
-    return views.groupBy(*GROUP, "user_id").agg(F.count("*").alias("pageviews"))
+    return views.groupBy(*keys, "user_id").agg(F.count("*").alias("pageviews"))
 
 
-def avg_views_per_user(events: DataFrame) -> DataFrame:
+def avg_views_per_user(events: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Page views per viewing user, for the groups that have a page view."""
-    return views_per_user(events).groupBy(*GROUP).agg(_average_views())
+    return views_per_user(events, keys).groupBy(*keys).agg(_average_views())
 
 
 def merge_tables(tables: Sequence[DataFrame], keys: Sequence[str] = GROUP) -> DataFrame:

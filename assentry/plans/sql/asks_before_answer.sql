@@ -8,7 +8,8 @@ first_answers AS (
 ),
 visitors AS (
   SELECT domain, user_id, outcome,
-    count(*) FILTER (event_type = 'consent.asked' AND coalesce(happened <= answered_at, true)) AS asks
+    count(*) FILTER (event_type = 'consent.asked' AND coalesce(happened <= answered_at, true))
+      AS asks
   FROM events LEFT JOIN first_answers USING (domain, user_id) GROUP BY ALL
 )
 SELECT domain, asks, count(*) FILTER (outcome = 1) AS accepted,

@@ -1,6 +1,7 @@
 WITH field_values AS (
   SELECT day, datehour, event_id,
-    unnest(['datetime', 'event_type', 'domain', 'user_id', 'user_country', 'user_consent']) AS field,
+    unnest(['datetime', 'event_type', 'domain', 'user_id', 'user_country', 'user_consent'])
+      AS field,
     unnest([datetime, event_type, domain, user_id, country, user_consent::VARCHAR]) AS value
   FROM ({{flat_copies}})
 )

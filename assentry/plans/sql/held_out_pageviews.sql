@@ -15,5 +15,6 @@ series AS (
   LEFT JOIN counts USING (domain, arrived)
 )
 SELECT domain, strftime(arrived, '%Y-%m-%d-%H') AS datehour, actual,
-  coalesce(avg(actual) FILTER (NOT held_out) OVER (PARTITION BY domain, hour(arrived)), 0) AS baseline
+  coalesce(avg(actual) FILTER (NOT held_out) OVER (PARTITION BY domain, hour(arrived)), 0)
+    AS baseline
 FROM series QUALIFY held_out

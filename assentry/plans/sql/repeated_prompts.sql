@@ -8,5 +8,6 @@ prompts AS (
   WHERE asked.event_type = 'consent.asked' GROUP BY ALL
 )
 SELECT day, domain, count(*) AS prompts, count(*) - count(answered) AS before_any_answer,
-  count(*) FILTER (answered = 1) AS after_acceptance, count(*) FILTER (answered = 0) AS after_refusal
+  count(*) FILTER (answered = 1) AS after_acceptance, count(*) FILTER (answered = 0)
+    AS after_refusal
 FROM prompts GROUP BY ALL

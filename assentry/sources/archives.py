@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assentry.sources.landing import EVENT_FILE_SUFFIX, HOUR_FILE
+from assentry.sources.landing import EVENT_FILE_SUFFIX, HOUR_PREFIX
 from assentry.workspace import materialize
 
 _PIECE_BYTES = 1 << 20
@@ -40,7 +40,7 @@ def unpack(archives: DataFrame) -> Unpacked:
     Members are inflated about a megabyte at a time and the pieces stored, so no member has to fit
     in memory and the lines of one large archive are parsed by many tasks.
     """
-    event_file = re.compile(HOUR_FILE + re.escape(EVENT_FILE_SUFFIX))
+    event_file = re.compile(f"{HOUR_PREFIX}[^/]+/[^/]*{re.escape(EVENT_FILE_SUFFIX)}")
 
     # The helpers are nested so that they travel with the task: executors need not install them.
     def pieces_of(name: str, content: bytes) -> Iterator[tuple]:

@@ -11,7 +11,7 @@ from assentry.workspace import session_settings
 
 
 def create_raw_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the table if it is missing, and check its shape if it is not.
+    """Create the table, and its database, if it is missing, and check its shape if it is not.
 
     Hours already stored at ``location``, by default the table's place in the warehouse, become
     part of a newly created table. A catalog that lasts only one run therefore finds them again.
@@ -22,7 +22,10 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
         if partitioning != ["datehour"]:
             raise ValueError(f"Table {name} is partitioned by {partitioning}, not by datehour")
         return
-    folder = Location(spark, location or _warehouse_folder(spark, name))
+    database, _, table = name.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    folder = Location(spark, location or _warehouse_folder(spark, database, table))
     folder.make_folder()
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({RAW_EVENT.toDDL()}) "
@@ -61,7 +64,6 @@ def load_lines(lines: DataFrame, name: str) -> None:
         )
 
 
-def _warehouse_folder(spark: SparkSession, name: str) -> str:
-    database, _, table = name.rpartition(".")
+def _warehouse_folder(spark: SparkSession, database: str, table: str) -> str:
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{home}/{table.lower()}"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assentry.functions.columns import computed_once
 from assentry.sources.landing import read_lines
 from assentry.sources.replay import in_pieces, restore_files, whole_path
 from assentry.workspace import new_folder, session_settings
@@ -36,7 +37,8 @@ def landed_files(spark: SparkSession, data_dir: str) -> str:
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, line) as read from the restored files, each under the path that it landed with."""
-    return read_lines(spark, landed_files(spark, data_dir)).withColumn("path", whole_path())
+    lines = read_lines(spark, landed_files(spark, data_dir))
+    return lines.withColumn("path", computed_once(whole_path()))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

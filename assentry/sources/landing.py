@@ -4,18 +4,20 @@ Files are read as text and parsed line by line. Spark's JSON file reader would t
 holds an array into several events, and could not say which line was at fault.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from assentry.functions.columns import using
+from assentry.functions.columns import computed_once, using
 from assentry.functions.json_text import is_object, kind_at, parse_object, parsed_cleanly
 from assentry.schemas import EVENT_LINE, RAW_EVENT
 from assentry.sources.location import Location
 from assentry.sources.partitioned import batched_listing
 from assentry.workspace import materialize
 
-HOUR_FILE = r"datehour=([^/]+)/[^/]*"
+HOUR_PREFIX = "datehour="
 EVENT_FILE_SUFFIX = ".json"
 
 # The values of ``form``: what a line turned out to be.
@@ -28,12 +30,13 @@ _MAX_FILE_AGE = "36500d"
 _LINE_FIELDS = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in EVENT_LINE)
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, hours: Collection[str] | None = None) -> DataFrame:
     """(path, line) for every line of the files in the folders directly below ``root``.
 
-    As everywhere in Spark, names that begin with ``_`` or ``.`` are taken to be unfinished.
+    Given ``hours``, no file of another hour is opened. As everywhere in Spark, names that begin
+    with ``_`` or ``.`` are taken to be unfinished.
     """
-    return _text_files(spark, spark.read, root).select("path", "line")
+    return _text_files(spark, spark.read, root, hours).select("path", "line")
 
 
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,8 +73,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def in_hour_folders(lines: DataFrame) -> DataFrame:
     """The lines of any file directly inside an hour folder, with that folder's ``datehour``."""
-    datehour = F.regexp_extract("path", rf"\A{HOUR_FILE}\z", 1)
-    return lines.withColumn("datehour", datehour).where(F.col("datehour") != "")
+    path = F.col("path")
+    one_folder_deep = path.contains("/") & (F.substring_index(path, "/", 2) == path)
+    names_an_hour = path.startswith(HOUR_PREFIX) & ~path.startswith(f"{HOUR_PREFIX}/")
+    return lines.where(names_an_hour & one_folder_deep).withColumn("datehour", _hour_of(path))
 
 
 def is_event_file() -> Column:
@@ -114,23 +119,42 @@ def raw_events_of(lines: DataFrame) -> DataFrame:
 
 
 def _text_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    root: str,
+    hours: Collection[str] | None = None,
 ) -> DataFrame:
     with batched_listing(spark):
         text = reader.text(root, lineSep="\n", recursiveFileLookup=True)
+    if hours is not None:
+        text = text.where(_hour_of(_decoded(_folder_and_name())).isin(*hours))
     block = F.col("_metadata.file_block_start").alias("block")
     return _in_subfolders(text, root, block, F.col("value").alias("line"))
 
 
 def _in_subfolders(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
-    """The rows from files one folder below ``root``, with that ``path`` and the ``columns``."""
-    uri = F.col("_metadata.file_path")
-    below_root = F.substring_index(uri, "/", -2)
+    """The ``columns`` of the rows from files one folder below ``root``, with that ``path``."""
     top = F.lit(f"{Location(scan.sparkSession, root).encoded_path}/")
-    # The URI encodes the names, which in turn may encode characters that no file name can hold.
-    decoded = F.when(below_root.contains("%"), _percent_decode(_percent_decode(below_root)))
-    path = decoded.otherwise(below_root).alias("path")
-    return scan.where(uri.endswith(F.concat(top, below_root))).select(path, *columns)
+    encoded = computed_once(_folder_and_name()).alias("path")
+    return (
+        scan.select("_metadata.file_path", *columns, encoded)
+        .where(F.col("file_path").endswith(F.concat(top, "path")))
+        .drop("file_path")
+        .withColumn("path", computed_once(_decoded(F.col("path"))))
+    )
+
+
+def _folder_and_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _hour_of(path: Column) -> Column:
+    return F.substr(F.substring_index(path, "/", 1), F.lit(len(HOUR_PREFIX) + 1))
+
+
+def _decoded(path: Column) -> Column:
+    """A URI encodes the names, which in turn may encode characters that no file name can hold."""
+    return F.when(path.contains("%"), _percent_decode(_percent_decode(path))).otherwise(path)
 
 
 def _percent_decode(text: Column) -> Column:

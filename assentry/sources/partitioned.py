@@ -99,40 +99,42 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> set[str]:
         """Replace the whole table and return its partitions. The success marker comes last."""
-        return self._write(rows, "overwrite", "static")
+        return self._write(self._gathered(rows), "overwrite", "static")
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows and return the partitions that got any."""
-        return self._write(rows, "append", "static")
+        return self._write(self._gathered(rows), "append", "static")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows in a subfolder of each partition, which a repeat of the batch replaces.
 
         A table is filled either by this method or by the others, never by both.
         """
-        self._write(rows, "overwrite", "dynamic", batch=batch_id)
+        self._write(self._gathered(rows), "overwrite", "dynamic", batch=batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> set[str]:
         """Replace the partitions that ``rows`` fill, and empty the rest of ``partitions``.
 
         Returns both kinds. If ``rows`` are computed from this very table, use ``rewrite``.
         """
-        filled = self._write(rows, "overwrite", "dynamic")
-        for value in set(partitions) - filled:
-            nothing = no_rows(self.spark, self.schema).drop(self.column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}")
-        return filled.union(partitions)
+        return self._replace(self._gathered(rows), partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], gather: bool = True) -> None:
         """Replace ``partitions`` with rows computed from their own former contents.
 
         Spark drops a partition's old files before it moves the new ones in, and a stop in between
         would lose rows that exist nowhere else. So the new rows go to a journal first. Callers
         run ``recover`` before they read, which completes a rewrite that was cut short.
+
+        Rows that were only filtered still lie together by partition. Passing false for ``gather``
+        then saves the one shuffle.
         """
         if not partitions:
             return
-        rows.write.mode("overwrite").parquet(self._journal_rows)
+        self._require_no_stream_log()
+        together = self._gathered(rows) if gather else rows
+        with wide_writes(rows.sparkSession):
+            together.write.mode("overwrite").parquet(self._journal_rows)
         self._journal_entry.write_text(json.dumps(sorted(partitions)) + "\n")
         self.recover()
 
@@ -142,7 +144,7 @@ class PartitionedTable:
         if not entry.endswith("\n"):
             return
         rows = self.spark.read.schema(self.schema).parquet(self._journal_rows)
-        self.replace(rows, json.loads(entry))
+        self._replace(rows, json.loads(entry))
         self._journal_entry.write_text()
         no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._journal_rows)
 
@@ -153,13 +155,23 @@ class PartitionedTable:
     def record_applied(self, batch_no: int) -> None:
         Location(self.spark, f"{self.path}/_applied/{batch_no}").write_text()
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.column)
+
+    def _replace(self, rows: DataFrame, partitions: Collection[str]) -> set[str]:
+        filled = self._write(rows, "overwrite", "dynamic")
+        for value in set(partitions) - filled:
+            nothing = no_rows(self.spark, self.schema).drop(self.column)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}")
+        return filled.union(partitions)
+
     def _write(self, rows: DataFrame, mode: str, scope: str, **subfolders: int) -> set[str]:
         require_schema(rows, self.schema, f"the rows for {self.path}")
+        self._require_no_stream_log()
         written = Observation()
         with wide_writes(rows.sparkSession):
             (
-                rows.hint("rebalance", self.column)
-                .observe(written, F.collect_set(self.column).alias("partitions"))
+                rows.observe(written, F.collect_set(self.column).alias("partitions"))
                 .select("*", *(F.lit(value).alias(name) for name, value in subfolders.items()))
                 .write.mode(mode)
                 .option("partitionOverwriteMode", scope)
@@ -168,6 +180,11 @@ class PartitionedTable:
             )
         return set(written.get["partitions"])
 
+    def _require_no_stream_log(self) -> None:
+        """Readers of a streaming file sink go by its log, and would not see a change made here."""
+        if self._root.holds("_spark_metadata"):
+            raise ValueError(f"{self.path} is written by a stream; a batch job cannot change it")
+
     def _folder_name(self, value: str) -> str:
         escaped = _ESCAPED_CHARACTERS.sub(lambda match: f"%{ord(match[0]):02X}", value)
         return f"{self.column}={escaped or _EMPTY_VALUE}"

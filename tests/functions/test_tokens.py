@@ -68,7 +68,8 @@ def damaged_tokens(count: int) -> list[str]:
     pieces = ["", "", '"', ",", "[", "]", "{", "}", " ", "7", "é", "null", '"x"', "[]", '\\"']
     tokens = []
     for _ in range(count):
-        text = token(*(generator.sample(["a", "b-1", "c.d"], generator.randrange(3)) for _ in range(4)))
+        lists = [generator.sample(["a", "b-1", "c.d"], generator.randrange(3)) for _ in range(4)]
+        text = token(*lists)
         cut = generator.randrange(len(text) + 1)
         tokens.append(text[:cut] + generator.choice(pieces) + text[cut + generator.randrange(4) :])
     return tokens

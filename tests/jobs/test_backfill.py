@@ -1,6 +1,7 @@
 import pytest
 
 from assentry.jobs.backfill import Backfill
+from assentry.jobs.checks import ReconciliationError
 from assentry.operators.metrics import hourly_metrics
 from assentry.sources.partitioned import PartitionedTable
 from tests.builders import data_files, event, raw_table
@@ -39,8 +40,17 @@ def test_a_restart_skips_finished_days_and_redoes_the_rest(spark, backfill, writ
     assert data_files(backfill.metrics.path, "2024-03-01-*") == finished
 
 
+def test_a_restart_notices_that_a_finished_day_has_lost_metrics(spark, backfill):
+    raw = raw_table(spark, RAW)
+    backfill.resume(raw, days_per_run=2, max_runs=1)
+    for file in data_files(backfill.metrics.path, "2024-03-01-23"):
+        file.unlink()
+    with pytest.raises(ReconciliationError, match="The ledger and the stored metrics"):
+        backfill.resume(raw)
+
+
 def test_a_range_replaces_its_own_days_whole_and_keeps_the_others(spark, backfill):
-    outdated = [event(datehour=hour) for hour in ("2024-03-01-01", "2024-03-02-01", "2024-03-03-01")]
+    outdated = [event(datehour=f"2024-03-0{day}-01") for day in (1, 2, 3)]
     backfill.metrics.overwrite(hourly_metrics(raw_table(spark, outdated)))
     ledger = backfill.resume(raw_table(spark, RAW), "2024-03-02", "2024-03-03")
     assert_same_rows(ledger, LEDGER[1:])

@@ -80,7 +80,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("step, call", [("replace", 2), ("record_applied", 1)])
+@pytest.mark.parametrize("step, call", [("_replace", 2), ("record_applied", 1)])
 @pytest.mark.parametrize("case", CASES.values(), ids=CASES)
 def test_stopping_resuming_and_repeating(spark, tmp_path, case, step, call):
     path, raw = str(tmp_path), raw_table(spark, RAW)
@@ -107,7 +107,7 @@ def test_metrics_are_not_updated_from_a_history_that_lacks_applied_batches(spark
 
 
 @pytest.mark.parametrize("numbers", [(1, 2), (2, 1)])
-def test_the_register_keeps_the_newest_answer_in_any_order_and_after_a_stop(spark, tmp_path, numbers):
+def test_the_register_keeps_the_newest_answer_despite_order_and_stops(spark, tmp_path, numbers):
     early, middle, latest = (f"2024-03-01 10:0{minute}:00" for minute in range(3))
     register = ConsentRegister(spark, str(tmp_path))
     first = [given(middle, YES, user_id="ann", id="a"), given(middle, YES, user_id="bob", id="b")]
@@ -119,7 +119,7 @@ def test_the_register_keeps_the_newest_answer_in_any_order_and_after_a_stop(spar
         given("2024-02-30 10:00:00", NO, user_id="eve", batch_no=numbers[1]),
     ]
     batches = raw_table(spark, answers, "batch_no")
-    with pytest.raises(Stopped), stop_at(PartitionedTable, "replace"):
+    with pytest.raises(Stopped), stop_at(PartitionedTable, "_replace"):
         register.upsert_batches(batches)
     register.upsert_batches(batches)
     assert_same_rows(

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from assentry.jobs.erasure import erase_users
@@ -26,7 +28,7 @@ RECEIPTS = [(1, 3), (2, 3), (3, 0), (4, 0)]
 def erase(spark, tmp_path):
     store_raw_events(raw_table(spark, ERASED + KEPT), f"{tmp_path}/raw")
     requests = table(spark, REQUESTS, "request_id bigint, user_id string")
-    return lambda **options: erase_users(requests, f"{tmp_path}/raw", f"{tmp_path}/receipts", **options)
+    return partial(erase_users, requests, f"{tmp_path}/raw", f"{tmp_path}/receipts")
 
 
 def receipts(spark, tmp_path):
@@ -43,7 +45,7 @@ def test_the_rows_leave_every_file_and_other_hours_stay(spark, tmp_path, erase,
     assert not [file for file in every_file if b"forget-me" in file.read_bytes()]
 
 
-@pytest.mark.parametrize("step, call", [("rewrite", 1), ("replace", 2)])
+@pytest.mark.parametrize("step, call", [("rewrite", 1), ("_replace", 2)])
 def test_a_stopped_run_can_be_repeated_and_receipts_stay_true(spark, tmp_path, erase, step, call):
     with pytest.raises(Stopped), stop_at(PartitionedTable, step, call):
         erase()

@@ -44,7 +44,7 @@ def test_cluster_mode_replaces_all_earlier_output(spark, tmp_path):
     assert entries == {"_SUCCESS", f"datehour={TEN}", f"datehour={ELEVEN}"}
 
 
-def test_local_mode_loads_an_hour_from_all_archives_and_reports_damage(spark, tmp_path, name, caplog):
+def test_local_mode_loads_from_all_archives_and_reports_damage(spark, tmp_path, name, caplog):
     for number, (path, lines) in enumerate(FILES.items()):
         (tmp_path / f"{number}.zip").write_bytes(zipped({path: "\n".join(lines)}))
     (tmp_path / "broken.zip").write_bytes(b"PK")
@@ -57,7 +57,7 @@ def test_local_mode_loads_an_hour_from_all_archives_and_reports_damage(spark, tm
     assert spark.read.parquet(skipped).first().archive_name.endswith("/broken.zip")
 
 
-def test_metrics_from_archives_are_those_of_their_members_unpacked_by_hand(spark, data_dir, tmp_path):
+def test_archives_give_the_metrics_of_their_members_unpacked_by_hand(spark, data_dir, tmp_path):
     lines = []
     for content in pq.read_table(f"{data_dir}/event_archives.parquet")["content"].to_pylist():
         if zipfile.is_zipfile(BytesIO(content)):
@@ -96,6 +96,11 @@ def test_a_new_catalog_finds_the_hours_that_an_earlier_run_stored(spark, tmp_pat
     assert load_raw_table(read_lines(spark, later), f"default.{name}").count() == 7
 
 
+def test_a_missing_database_is_created(spark, tmp_path, name):
+    load_raw_table(read_lines(spark, land(tmp_path, FILES)), f"{name}.events")
+    assert spark.table(f"{name}.events").count() == 6
+
+
 def test_a_table_of_another_shape_is_not_loaded(spark, tmp_path, name):
     spark.sql(f"CREATE TABLE {name} (id int) USING parquet")
     with pytest.raises(SchemaMismatch):

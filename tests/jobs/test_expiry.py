@@ -27,7 +27,7 @@ def test_only_the_range_loses_its_ids_also_when_stopped_and_repeated(spark, tmp_
     store_raw_events(raw_table(spark, rows), str(tmp_path))
     recent_files = data_files(tmp_path, "2024-03-*")
     bounds = {"since": "2024-02-29", "before": "2024-03-01"}
-    with pytest.raises(Stopped), stop_at(PartitionedTable, "replace"):
+    with pytest.raises(Stopped), stop_at(PartitionedTable, "_replace"):
         expire_user_ids(spark, str(tmp_path), **bounds)
     stored = expire_user_ids(spark, str(tmp_path), **bounds).select("id", "user.id")
     assert_same_rows(stored, [("a", "ann"), ("b", "b"), ("c", "b"), ("d", None), ("f", "ann")])

@@ -46,7 +46,8 @@ def test_held_out_tokens_do_not_reach_the_propensity(spark, sample_dir):
 
 def test_propensity_without_past_answers_is_even(spark):
     answers = raw_table(spark, [given("2024-03-01 10:00:00", token) for token in (YES, NO)])
-    assert_same_rows(consent_propensity(answers).select("label", "probability"), [(1, 0.5), (0, 0.5)])
+    scored = consent_propensity(answers).select("label", "probability")
+    assert_same_rows(scored, [(1, 0.5), (0, 0.5)])
 
 
 def test_the_forecast_is_no_worse_than_the_mean_of_the_clock_hour(spark, data_dir, caplog):
@@ -106,5 +107,6 @@ def test_machines_put_among_real_traffic_are_found(spark, sample_dir):
 
 def test_every_user_id_gets_one_score(spark, data_dir):
     found = visitors.automated_user_scores(spark, data_dir).collect()
-    assert_same_rows([(row.user_id, row.events) for row in found], exact("events_per_user", data_dir))
+    counts = [(row.user_id, row.events) for row in found]
+    assert_same_rows(counts, exact("events_per_user", data_dir))
     assert all(0 <= row.score <= 1 and row.automated == (row.score >= 0.5) for row in found)

@@ -28,7 +28,8 @@ def test_metrics_of_one_group(spark):
         event("eve", token="unreadable"),
         event("eve", datetime=None),
     ]
-    assert_same_rows(metrics.hourly_metrics(raw_table(spark, rows)), [(*FRANCE, 3, 2, 1, 1, 0, 1, 1.5)])
+    found = metrics.hourly_metrics(raw_table(spark, rows))
+    assert_same_rows(found, [(*FRANCE, 3, 2, 1, 1, 0, 1, 1.5)])
 
 
 def test_unlisted_types_make_a_row_of_zeros_and_null_keys_make_one_group(spark):

@@ -68,7 +68,7 @@ def assert_close_counts(pairs: list[tuple[int, int]]) -> None:
 def test_unique_users(spark, data_dir):
     found = by_key(visitors.approx_unique_users(spark, data_dir).collect(), 2)
     counts = by_key(exact("unique_users", data_dir), 2)
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in counts.items()}
+    assert {key: found[key][0] for key in found} == {key: counts[key][0] for key in counts}
     assert_close_counts([pair for key in counts for pair in zip(found[key][1:4], counts[key][1:])])
     for views, _, _, viewers, per_viewer in found.values():
         assert per_viewer == (views / viewers if viewers else None)

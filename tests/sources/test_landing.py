@@ -74,9 +74,9 @@ def test_a_long_file_is_restored_in_pieces_that_no_other_name_clashes_with(spark
 
 def test_asking_for_one_hour_opens_no_file_of_another(spark, tmp_path):
     root = land(tmp_path, {FILE: ['{"id":"1"}'], "datehour=other/a.json": ["{}"]})
-    events = raw_events_of(read_lines(spark, root))
+    events = raw_events_of(read_lines(spark, root, hours=[HOUR, "absent"]))
     (tmp_path / "datehour=other/a.json").unlink()
-    assert_same_rows(events.where(events.datehour.isin(HOUR, "absent")).select("id"), [("1",)])
+    assert_same_rows(events.select("id"), [("1",)])
 
 
 def test_archives_give_the_lines_of_their_event_files(spark, tmp_path):

@@ -23,7 +23,7 @@ def stored(spark, tmp_path) -> PartitionedTable:
     return stored
 
 
-def test_overwriting_leaves_nothing_old_even_where_the_session_overwrites_dynamically(spark, stored):
+def test_overwriting_leaves_nothing_old_whatever_the_sessions_mode(spark, stored):
     stored.record_applied(1)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         stored.overwrite(table(spark, [("13", 5)], COLUMNS))
@@ -56,7 +56,7 @@ def test_any_text_can_name_a_partition(spark, stored):
 
 def test_a_rewrite_survives_a_stop_after_the_old_files_are_gone(stored, tmp_path):
     doubled = stored.read(["10"]).withColumn("value", 2 * F.col("value"))
-    with pytest.raises(Stopped), stop_at(PartitionedTable, "replace"):
+    with pytest.raises(Stopped), stop_at(PartitionedTable, "_replace"):
         stored.rewrite(doubled, ["10"])
     shutil.rmtree(tmp_path / "table" / "datehour=10")
     for _ in range(2):
@@ -87,3 +87,12 @@ def test_rows_of_another_shape_are_refused_before_anything_is_lost(spark, stored
     with pytest.raises(SchemaMismatch):
         stored.overwrite(table(spark, [("10", "x")], "datehour string, value string"))
     assert_same_rows(stored.read(), ROWS)
+
+
+def test_the_table_of_a_streaming_file_sink_is_not_changed(spark, stored, tmp_path):
+    (tmp_path / "table" / "_spark_metadata").mkdir()
+    files, rows = data_files(stored.path), table(spark, [("10", 9)], COLUMNS)
+    for change in (stored.replace, stored.rewrite):
+        with pytest.raises(ValueError, match="written by a stream"):
+            change(rows, ["10"])
+    assert data_files(stored.path) == files

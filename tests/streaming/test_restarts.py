@@ -16,7 +16,7 @@ from assentry.streaming.rates import SlidingConsentRateStream
 from assentry.streaming.tables import CleanEventStream, HourlyMetricsStream, RawTableStream
 from assentry.streaming.visitors import AskAnswerStream, SessionStream, WithdrawalStream
 from assentry.workspace import session_settings
-from tests.builders import NO, YES, given, land, line, write_raw
+from tests.builders import NO, YES, event, given, land, line, write_raw
 from tests.compare import assert_matches_sql, assert_same_rows, ordered
 
 JOBS = {
@@ -66,7 +66,8 @@ def run_with_stops(kind, spark, data_dir: str, folder: Path):
 def assert_one_whole_copy_of_each_event(events, raw) -> None:
     copies, events = set(ordered(flatten(raw))), ordered(events)
     assert set(events) <= copies
-    assert sorted((row[0], row[3]) for row in events) == sorted({(row[0], row[3]) for row in copies})
+    keys = {(row[0], row[3]) for row in copies}
+    assert sorted((row[0], row[3]) for row in events) == sorted(keys)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -85,6 +86,18 @@ def test_the_clean_feed_of_a_dataset(spark, data_dir):
     assert_one_whole_copy_of_each_event(stored, raw_events(spark, data_dir))
 
 
+def test_the_clean_feed_takes_up_an_hour_that_lands_weeks_late(spark, tmp_path):
+    old, new = "2024-01-01-10", "2024-03-01-10"
+    deliveries = [[("1", old)], [("1", new)], [("2", new)], [("1", old), ("2", old)]]
+    job = new_job(CleanEventStream, spark, tmp_path)
+    for number, keys in enumerate(deliveries):
+        rows = [event(id=event_id, datehour=hour) for event_id, hour in keys]
+        write_raw(tmp_path / "in" / f"{number}.parquet", rows)
+        job.catch_up(stream_raw_events(spark, f"{tmp_path}/in"))
+    expected = [("1", old), ("2", old), ("1", new), ("2", new)]
+    assert_same_rows(job.read().select("event_id", "datehour"), expected)
+
+
 def test_each_landed_file_is_appended_once(spark, tmp_path):
     deliveries = [
         {"datehour=11/a.json": [line(id="1"), line(id="1")], "datehour=11/b.json.tmp": [line()]},

@@ -28,7 +28,8 @@ def run(spark):
 
 def test_the_mode_defaults_to_cluster_and_values_may_hold_equals_signs():
     command = parse(["app=events", "input=s3a://bucket/kind=web", "output=out"])
-    assert command.arguments == {"input": "s3a://bucket/kind=web", "output": "out", "mode": "cluster"}
+    expected = {"input": "s3a://bucket/kind=web", "output": "out", "mode": "cluster"}
+    assert command.arguments == expected
 
 
 def test_the_command_line_wins_over_the_configuration(tmp_path):
@@ -56,6 +57,8 @@ def test_a_configuration_in_the_working_folder_is_found(tmp_path, monkeypatch):
         ("app=events input=a", "'output'"),
         ("app=events input=a output=b colour=red", "'colour'"),
         ("app=report name=nothing input=a output=b", "Unknown name 'nothing'"),
+        ("app=events input=s3a://b/web/in output=s3a://b/web/", "would overwrite input="),
+        ("app=merge_late input=a raw=b output=b", "would overwrite raw="),
         ("app=events config=absent.toml", "Cannot read the configuration"),
     ],
 )
@@ -64,6 +67,13 @@ def test_a_mistake_is_reported_and_nothing_runs(caplog, words, message):
     assert message in caplog.text
 
 
+def test_the_help_names_apps_streams_and_reports(capsys):
+    assert main(["--help"], lambda command: pytest.fail("Spark was started")) == 0
+    text = capsys.readouterr().out
+    for part in ("app=events input= output= [mode=]", "user_sessions: Visits", "token_health: "):
+        assert part in text
+
+
 def test_local_mode_as_a_program_of_its_own(tmp_path):
     (tmp_path / "in.zip").write_bytes(zipped({name: "\n".join(FILES[name]) for name in FILES}))
     program = [sys.executable, "-m", "assentry", "app=events", "mode=local"]
@@ -96,8 +106,9 @@ def test_apps_on_tables(spark, run, awkward_dir, tmp_path):
         assert_matches_sql(stored, sql, awkward_dir)
 
     raw, late = (table_path(awkward_dir, name) for name in ("raw_events", "late_events"))
-    run("backfill", input=raw, output=tmp_path / "metrics", ledger=tmp_path / "ledger", days_per_run=99)
-    run("update_metrics", input=late, raw=raw, output=tmp_path / "metrics")
+    metrics = tmp_path / "metrics"
+    run("backfill", input=raw, output=metrics, ledger=tmp_path / "ledger", days_per_run=99)
+    run("update_metrics", input=late, raw=raw, output=metrics)
     assert_stored("metrics", "update_metrics_with_late_events", "domain", "pageviews")
     run("merge_late", input=late, raw=raw, output=tmp_path / "events")
     assert_stored("events", "merge_late_events", "event_id", "batch_no")

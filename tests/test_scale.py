@@ -13,12 +13,11 @@ from assentry.workspace import session_settings
 from tests.skewed import HOT_HOUR, HOT_ROWS, write_skewed_dataset
 from tests.task_loads import shuffled_rows_per_task
 
-# Spark's limits scaled down to this data. No table is small enough to broadcast, and a scan task
-# takes only a few files, since what one task sends of a hot key cannot be split any further.
+# Spark's limits scaled down to this data: no table is small enough to broadcast.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "12",
     "spark.sql.files.maxPartitionBytes": "1m",
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
