@@ -2,7 +2,8 @@
 
 Merging takes the later of two answers by their own time, so it does not matter in which order, or
 how often, answers are merged. Visitors are spread over hash buckets, which are even in size
-however large one domain is; an upsert rewrites only the buckets that its answers fall in.
+however large one domain is. Any sizeable batch touches every bucket, so an upsert only stores its
+own rows, as changes. Reading applies them, and one compaction folds in those of many batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from assentry.operators.clean import VISITOR, flat_copies, timed_visitor_events
 from assentry.operators.deliveries import deliveries
 from assentry.schemas import GIVEN, fields
 from assentry.sources.location import Location
-from assentry.sources.partitioned import PartitionedTable, distinct_values
+from assentry.sources.partitioned import PartitionedTable, distinct_values, no_rows
 
 REGISTER = StructType(
     [
@@ -31,6 +32,7 @@ class ConsentRegister:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, REGISTER, "bucket")
         self._bucket_count = Location(spark, f"{path}/_buckets")
+        self._changes = f"{path}/_changes/rows"
 
     def exists(self) -> bool:
         """Whether ``build`` has run to its end."""
@@ -46,21 +48,40 @@ class ConsentRegister:
         """Merge in the answers among ``raw``. An older answer never overrides a newer one."""
         if not self.exists():
             raise FileNotFoundError(f"There is no consent register at {self._table.path}")
-        self._table.recover()
         entries = _entries(raw, int(self._bucket_count.read_text()))
-        touched = distinct_values(entries, "bucket")
-        self._table.rewrite(_merged(self._table.read(touched).union(entries)), touched)
+        _merged(entries).write.mode("append").parquet(self._changes)
 
     def upsert_batches(self, late: DataFrame) -> None:
-        """Upsert, by rising ``batch_no``, the batches that have not been applied yet."""
+        """Upsert, by rising ``batch_no``, the batches that are not applied yet; then compact."""
         applied = self._table.applied_batches()
         for batch in deliveries(late, "batch_no"):
             if batch.number not in applied:
                 self.upsert(batch.rows)
                 self._table.record_applied(batch.number)
+        self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the buckets that have changes, so that their files alone are up to date."""
+        self._table.recover()
+        changes = self._read_changes()
+        touched = distinct_values(changes, "bucket")
+        if touched:
+            self._table.rewrite(_merged(self._table.read(touched).union(changes)), touched)
+            self._clear_changes()
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        """One row per visitor and domain, with every upsert so far."""
+        stored, changes = self._table.read(), self._read_changes()
+        return (stored if changes.isEmpty() else _merged(stored.union(changes))).drop("bucket")
+
+    def _read_changes(self) -> DataFrame:
+        spark = self._table.spark
+        if not Location(spark, self._changes).exists():
+            return no_rows(spark, REGISTER)
+        return spark.read.schema(REGISTER).parquet(self._changes)
+
+    def _clear_changes(self) -> None:
+        no_rows(self._table.spark, REGISTER).write.mode("overwrite").parquet(self._changes)
 
 
 def _entries(raw: DataFrame, buckets: int) -> DataFrame:

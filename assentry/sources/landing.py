@@ -25,7 +25,7 @@ BLANK = "blank"
 MALFORMED = "malformed"
 OBJECT = "object"
 
-# A file that lands with an older modification time than this, next to the newest, is not taken up.
+# By default, Spark ignores a file that is more than a week older than the newest.
 _MAX_FILE_AGE = "36500d"
 _LINE_FIELDS = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in EVENT_LINE)
 
@@ -41,10 +41,13 @@ def read_lines(spark: SparkSession, root: str, hours: Collection[str] | None = N
 
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of ``read_lines`` as a stream that takes up each new file once."""
+    return _text_files(spark, file_stream(spark, files_per_batch), root).select("path", "line")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes up every file that appears, however old its modification time."""
     reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _text_files(spark, reader, root).select("path", "line")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:

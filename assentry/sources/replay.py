@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assentry.schemas import RAW_EVENT
+from assentry.sources.landing import file_stream
 from assentry.sources.location import Location
 from assentry.workspace import full_width
 
@@ -121,10 +122,8 @@ def stream_raw_events(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raw events from the Parquet files that appear anywhere below ``folder``, as a stream."""
-    reader = spark.readStream.schema(RAW_EVENT).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = file_stream(spark, files_per_batch).schema(RAW_EVENT)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def _first_hours(rows_per_hour: Mapping[str, int], parts: int) -> list[str]:

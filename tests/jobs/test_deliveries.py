@@ -128,6 +128,21 @@ def test_the_register_keeps_the_newest_answer_despite_order_and_stops(spark, tmp
     )
 
 
+def test_an_upsert_counts_at_once_and_compaction_rewrites_only_its_bucket(spark, tmp_path):
+    register = ConsentRegister(spark, str(tmp_path))
+    accepted = [given("2024-03-01 10:00:00", YES, user_id=f"u{number}") for number in range(30)]
+    register.build(raw_table(spark, accepted), buckets=3)
+    files = data_files(tmp_path)
+    register.upsert(raw_table(spark, [given("2024-03-02 10:00:00", NO, user_id="u0")]))
+    expected = [(f"u{number}", int(number > 0)) for number in range(30)]
+    assert_same_rows(register.read().select("user_id", "user_consent"), expected)
+    assert data_files(tmp_path) == files
+
+    register.compact()
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("user_id", "user_consent"), expected)
+    assert len(data_files(tmp_path) & files) == 2
+
+
 def test_an_upsert_needs_a_register(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ConsentRegister(spark, str(tmp_path)).upsert(raw_table(spark, []))
