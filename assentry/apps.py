@@ -6,6 +6,7 @@ from assentry.jobs import erasure, events, expiry, incremental, intake, late, re
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
 from assentry.plans.registry import REPORTS
+from assentry.reports.estimates import weekly_reach
 from assentry.sources.dataset import read_parquet
 from assentry.sources.landing import raw_events_of, read_lines, read_numbered_lines, stream_lines
 from assentry.sources.replay import stream_raw_events
@@ -105,6 +106,11 @@ def summarise(spark: SparkSession, input: str, output: str) -> None:
     summaries.store_visitor_summaries(read_parquet(spark, input), output)
 
 
+def reach(spark: SparkSession, input: str, output: str) -> None:
+    """Store the weekly unique visitors, from the daily summaries at ``input`` alone."""
+    weekly_reach(read_parquet(spark, input)).write.mode("overwrite").parquet(output)
+
+
 def stream(
     spark: SparkSession,
     name: str,
@@ -155,6 +161,7 @@ APPS = {
     "erase": erase,
     "expire": expire,
     "summarise": summarise,
+    "reach": reach,
     "stream": stream,
     "flush": flush,
     "report": report,

@@ -65,11 +65,11 @@ def compact_hour_files(lines: DataFrame, output: str, manifest: str) -> DataFram
     """Turn each hour's many JSON files into a few Parquet files, and return the stored manifest.
 
     The manifest accounts for every file and line of the hour. It is written last, after the
-    stored rows have been counted and found to match.
+    stored rows have been counted and found to match. The JSON is read and parsed only once.
     """
     spark = lines.sparkSession
     form = F.when(is_event_file(), F.col("form"))
-    parsed = parse_lines(in_hour_folders(lines))
+    parsed = materialize(parse_lines(in_hour_folders(lines)).drop("line"))
     per_file = parsed.groupBy("datehour", "path").agg(
         F.count(form).alias("lines"),
         F.count_if(form == BLANK).alias("blank_lines"),

@@ -84,7 +84,8 @@ def json_field_profile(lines: DataFrame) -> DataFrame:
 def token_health(raw: DataFrame) -> DataFrame:
     """Per domain, the share of tokens that are missing, unreadable, contradictory or sound.
 
-    Broken tokens silently count as no consent, so a site with many of them under-reports.
+    Broken tokens silently count as no consent, so a site with many of them under-reports. Most
+    visitors of a site choose alike, so equal tokens are counted first and parsed once.
     """
     token = F.col("token")
 
@@ -103,9 +104,11 @@ def token_health(raw: DataFrame) -> DataFrame:
     )
     return (
         clean_events(raw)
+        .groupBy("domain", "token")
+        .count()
         .withColumn("lists", parse_token(token, *LIST_NAMES))
         .groupBy("domain", status.alias("status"))
-        .agg(F.count("*").alias("events"))
+        .agg(F.sum("count").alias("events"))
         .withColumn("share", ratio("events", F.sum("events").over(Window.partitionBy("domain"))))
     )
 

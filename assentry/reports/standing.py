@@ -45,7 +45,7 @@ def daily_consent_base(raw: DataFrame) -> DataFrame:
 
     A standing never expires, so only its changes are counted and then summed over the days.
     """
-    standings = _daily_standings(clean_events(raw).withColumn("day", arrival_day()))
+    standings = _daily_standings(raw, arrival_day())
     was_consenting = F.col("before").eqNullSafe(1)
     changes = standings.groupBy("day", "domain").agg(
         F.count_if(F.isnotnull("user_consent") & F.isnull("before")).alias("newcomers"),
@@ -73,8 +73,7 @@ def consent_survival(raw: DataFrame) -> DataFrame:
     as it was watched, which gives the Kaplan-Meier estimate. Only real arrival hours count.
     """
     day = F.col("day")
-    dated = clean_events(raw).withColumn("day", computed_once(arrival_date()))
-    standings = _daily_standings(dated.where(day.isNotNull()))
+    standings = _daily_standings(raw, arrival_date())
     later_days = Window.partitionBy(*VISITOR).orderBy(day.desc())
     begins = consented() & ~F.col("before").eqNullSafe(1)
     cohorts = (
@@ -152,14 +151,19 @@ def repeated_prompts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _daily_standings(events: DataFrame) -> DataFrame:
+def _daily_standings(raw: DataFrame, day: Column) -> DataFrame:
     """Each visitor's last answer to arrive on each ``day``, with the consent ``before`` that day.
 
-    All other events of a domain and day shrink to one row without a user, so the day still appears.
+    All other events travel without their token and shrink to one row per domain and day, which has
+    no user and makes the day appear. Events without a day are left out.
     """
+    token = F.when(F.col("type") == GIVEN, F.col("user.token"))
     is_answer = is_type(GIVEN) & F.col("user_id").isNotNull()
-    answers = events.withColumns(
-        {name: F.when(is_answer, F.col(name)) for name in ("user_id", "user_consent")}
+    answers = (
+        clean_events(raw.withColumn("user", F.col("user").withField("token", token)))
+        .withColumns({name: F.when(is_answer, F.col(name)) for name in ("user_id", "user_consent")})
+        .withColumn("day", computed_once(day))
+        .where(F.col("day").isNotNull())
     )
     latest_first = [F.desc("datehour"), F.desc("datetime"), F.desc("event_id")]
     before = F.lag("user_consent").over(Window.partitionBy(*VISITOR).orderBy("day"))

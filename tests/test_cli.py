@@ -116,3 +116,6 @@ def test_apps_on_tables(spark, run, awkward_dir, tmp_path):
     assert_stored("register", "current_consent_upsert", "user_id", "decided_at")
     run("report", name="token_health", input=awkward_dir, output=tmp_path / "report")
     assert_stored("report", "token_health", "domain", "status", "events")
+    run("summarise", input=raw, output=tmp_path / "summaries")
+    run("reach", input=tmp_path / "summaries", output=tmp_path / "reach")
+    assert_stored("reach", "weekly_reach", "week_start", "domain", "active_days")
