@@ -39,7 +39,7 @@ def quarantine_bad_lines(lines: DataFrame, output: str, quarantine: str) -> Data
     is_object = F.col("form") == OBJECT
     reason = F.when(~is_object, F.col("form")).when(~is_complete(), "incomplete")
     lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in EVENT_LINE.names))
-    judged = materialize(
+    vetted = materialize(
         parse_lines(in_event_files(lines)).withColumns(
             {
                 "reason": reason,
@@ -51,10 +51,10 @@ def quarantine_bad_lines(lines: DataFrame, output: str, quarantine: str) -> Data
     accepted = PartitionedTable(spark, output, RAW_EVENT)
     rejected = PartitionedTable(spark, quarantine, QUARANTINE)
     filled = F.count_if(F.col("form") != BLANK).alias("count")
-    with cached(judged.groupBy("datehour").agg(filled)) as expected:
+    with cached(vetted.groupBy("datehour").agg(filled)) as expected:
         hours = [row.datehour for row in expected.collect()]
-        accepted.replace(judged.where(F.isnull("reason")).select(*RAW_EVENT.names), hours)
-        rejected.replace(judged.where(F.col("reason") != BLANK).select(*QUARANTINE.names), hours)
+        accepted.replace(vetted.where(F.isnull("reason")).select(*RAW_EVENT.names), hours)
+        rejected.replace(vetted.where(F.col("reason") != BLANK).select(*QUARANTINE.names), hours)
         stored = [table.read(hours).select("datehour") for table in (accepted, rejected)]
         counts = stored[0].union(stored[1]).groupBy("datehour").count()
         require_same_totals(expected, counts, "datehour", "Accepted and rejected lines")
@@ -69,7 +69,7 @@ def compact_hour_files(lines: DataFrame, output: str, manifest: str) -> DataFram
     """
     spark = lines.sparkSession
     form = F.when(is_event_file(), F.col("form"))
-    parsed = materialize(parse_lines(in_hour_folders(lines)).drop("line"))
+    parsed = parse_lines(in_hour_folders(lines)).drop("line")
     per_file = parsed.groupBy("datehour", "path").agg(
         F.count(form).alias("lines"),
         F.count_if(form == BLANK).alias("blank_lines"),
@@ -83,7 +83,7 @@ def compact_hour_files(lines: DataFrame, output: str, manifest: str) -> DataFram
     )
     events = PartitionedTable(spark, output, RAW_EVENT)
     accounts = PartitionedTable(spark, manifest, per_hour.schema)
-    with cached(per_hour):
+    with cached(parsed), cached(per_hour):
         hours = [row.datehour for row in per_hour.collect()]
         events.replace(parsed.where(form == OBJECT).select(*RAW_EVENT.names), hours)
         stored = events.read(hours).groupBy("datehour").agg(F.count("*").alias("rows_written"))

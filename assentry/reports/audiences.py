@@ -13,7 +13,6 @@ from assentry.operators.sequence import in_time_order
 from assentry.schemas import PAGEVIEW
 from assentry.workspace import materialize
 
-# The largest rank that Spark still cuts off in every task before a shuffle.
 _SKETCH_SIZE = 1000
 
 
@@ -55,19 +54,11 @@ def approx_similar_audiences(
     members = _members(raw)
     sizes = members.groupBy("domain").agg(F.count("user_id").alias("users"))
     sizes = materialize(sizes.where(F.col("users") >= min_users))
-    by_hash = Window.partitionBy("domain").orderBy(F.xxhash64("user_id"), "user_id")
-    sketches = materialize(
-        members.dropna()
-        .withColumn("rank", F.row_number().over(by_hash))
-        .where(F.col("rank") <= _SKETCH_SIZE)
-        .drop("rank")
-        .join(sizes.select("domain"), "domain")
-    )
     least_returned = min_similarity * 2 / 3
     users_per_sample = F.greatest("users_a", "users_b", F.lit(_SKETCH_SIZE)) / _SKETCH_SIZE
     estimate = F.least(F.col("shared_users") * users_per_sample, "users_a", "users_b")
     return (
-        Audiences(sketches)
+        Audiences(materialize(_sketches(members.dropna(), sizes)))
         .overlaps(min_share=least_returned)
         .select("domain_a", "domain_b", "shared_users")
         .join(sizes.toDF("domain_a", "users_a"), "domain_a")
@@ -138,6 +129,23 @@ def _members(raw: DataFrame) -> DataFrame:
     return materialize(visitors).withColumn("user_consent", F.lit(0))
 
 
+def _sketches(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The members with the least hashes of each domain in ``sizes``.
+
+    Hashes are uniform, so those members lie in a known range. Only twice that range is ranked,
+    which is about two thousand rows however large the audience.
+    """
+    place = F.xxhash64("user_id") / 2.0**64 + 0.5
+    by_hash = Window.partitionBy("domain").orderBy(place, "user_id")
+    return (
+        lookup_join(members, sizes, ["domain"])
+        .where(place * F.col("users") <= 2 * _SKETCH_SIZE)
+        .withColumn("rank", F.row_number().over(by_hash))
+        .where(F.col("rank") <= _SKETCH_SIZE)
+        .select(*members.columns)
+    )
+
+
 def _similarity(shared_users: Column) -> Column:
     combined = F.col("users_a") + F.col("users_b") - shared_users
     return (shared_users / combined).alias("similarity")

@@ -5,13 +5,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from assentry.functions.columns import computed_once
-from assentry.functions.times import HOUR, hour_number, second_number
+from assentry.functions.times import HOUR, HOURS_PER_DAY, hour_number, second_number
 from assentry.operators.clean import flat_copies
 from assentry.schemas import RAW_EVENT
 from assentry.sources.location import Location
@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 CLOCK_TOLERANCE = 24 * HOUR
 # One clock may run a full tolerance ahead and the next a full tolerance behind.
 DISORDER = 2 * CLOCK_TOLERANCE + 1
+# Watermarks start in 1970, so a row from an unset clock would count as late. The streams' clock
+# therefore runs exactly 2,000 years ahead, which is also how progress reports show it.
+_CLOCK_LEAD = 730_485 * HOURS_PER_DAY * HOUR
 
 # Used unless the session says otherwise: state on disk rather than on the heap, no read before
 # each write just to count its rows, and a busy visitor's events merged before they are shuffled.
@@ -46,10 +49,15 @@ def timely_copies(raw: DataFrame) -> DataFrame:
 
 def with_clock(rows: DataFrame, second: str = "second", delay: int = DISORDER) -> DataFrame:
     """Add the timestamp ``clock``, with a watermark that no timely row can fall behind."""
-    timed = rows.withColumn("clock", F.timestamp_seconds(second))
+    timed = rows.withColumn("clock", F.timestamp_seconds(F.col(second) + _CLOCK_LEAD))
     return timed.withWatermark("clock", f"{delay} seconds")
 
 
+def clock_second(column: str) -> Column:
+    """The second for which ``clock``, or an end of a window over it, stands."""
+    return F.unix_seconds(column) - _CLOCK_LEAD
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, with ``clock`` in place of its ``second``.
 

@@ -9,7 +9,7 @@ from assentry.functions.columns import consented, is_type, ratio
 from assentry.functions.times import datetime_text
 from assentry.schemas import ASKED, GIVEN, fields
 from assentry.sources.partitioned import PartitionedTable, distinct_values
-from assentry.streaming.job import StreamJob, distinct_rows, timely_copies
+from assentry.streaming.job import StreamJob, clock_second, distinct_rows, timely_copies
 from assentry.workspace import cached
 
 PERIOD = StructType(
@@ -52,7 +52,7 @@ class SlidingConsentRateStream(StreamJob):
                 F.count_if(fact == _ACCEPTED).alias("accepted"),
             )
             .withColumn("accept_rate", ratio("accepted", "consents_given"))
-            .withColumn("period_start", datetime_text(F.unix_seconds("window.start")))
+            .withColumn("period_start", datetime_text(clock_second("window.start")))
             .withColumn("day", F.substring("period_start", 1, 10))
             .select(*PERIOD.names)
             .writeStream.outputMode("update")

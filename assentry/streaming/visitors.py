@@ -14,7 +14,14 @@ from assentry.operators.clean import VISITOR, first_per_key
 from assentry.operators.metrics import type_counts
 from assentry.operators.sequence import BlockedOrder, within_second
 from assentry.schemas import ASKED, COUNT_NAMES, GIVEN, fields
-from assentry.streaming.job import DISORDER, SettlingJob, distinct_rows, timely_copies, with_clock
+from assentry.streaming.job import (
+    DISORDER,
+    SettlingJob,
+    clock_second,
+    distinct_rows,
+    timely_copies,
+    with_clock,
+)
 from assentry.workspace import cached
 
 
@@ -41,8 +48,8 @@ class SessionStream(SettlingJob):
 
     def settle(self, released: DataFrame, batch_id: int) -> None:
         times = {
-            "session_start": datetime_text(F.unix_seconds("session_window.start")),
-            "session_end": datetime_text(F.unix_seconds("session_window.end") - HALF_HOUR),
+            "session_start": datetime_text(clock_second("session_window.start")),
+            "session_end": datetime_text(clock_second("session_window.end") - HALF_HOUR),
         }
         self.store(released.withColumns(times), batch_id)
 
@@ -113,7 +120,7 @@ class WithdrawalStream(SettlingJob):
         )
 
     def settle(self, released: DataFrame, batch_id: int) -> None:
-        second = F.unix_seconds("clock").alias("second")
+        second = clock_second("clock").alias("second")
         with cached(released.select(*VISITOR, second, "event_id", "user_consent")) as answers:
             earlier = self._standings_before(batch_id, answers)
             concerned = earlier.join(answers.select(*VISITOR).distinct(), list(VISITOR), "semi")

@@ -1,4 +1,4 @@
-"""The models, judged on data that they have not seen."""
+"""The models, tried on data that they have not seen."""
 
 import logging
 from collections import Counter, defaultdict

@@ -16,7 +16,7 @@ from assentry.streaming.rates import SlidingConsentRateStream
 from assentry.streaming.tables import CleanEventStream, HourlyMetricsStream, RawTableStream
 from assentry.streaming.visitors import AskAnswerStream, SessionStream, WithdrawalStream
 from assentry.workspace import session_settings
-from tests.builders import NO, YES, event, given, land, line, write_raw
+from tests.builders import NO, YES, asked, event, given, land, line, write_raw
 from tests.compare import assert_matches_sql, assert_same_rows, ordered
 
 JOBS = {
@@ -76,6 +76,23 @@ def test_a_repeated_batch_and_an_early_flush_change_nothing(spark, awkward_dir,
     assert_matches_sql(stored, statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_unset_and_far_off_clocks_lose_no_row(spark, tmp_path, name):
+    rows = [
+        row
+        for day in ("1969-07-20", "1970-01-01", "9999-12-30")
+        for row in (
+            asked(f"{day} 00:00:00"),
+            given(f"{day} 00:00:00", YES),
+            given(f"{day} 00:10:00", NO),
+        )
+    ]
+    write_raw(tmp_path / "in" / "raw_events.parquet", rows)
+    job = new_job(JOBS[name], spark, tmp_path)
+    stored = job.replay([stream_raw_events(spark, f"{tmp_path}/in")])
+    assert_matches_sql(stored, statement(name), f"{tmp_path}/in")
+
+
 def test_copies_are_recognised_across_batches_and_restarts(spark, awkward_dir, tmp_path):
     stored = run_with_stops(CleanEventStream, spark, awkward_dir, tmp_path)
     assert_one_whole_copy_of_each_event(stored, raw_events(spark, awkward_dir))
