@@ -49,8 +49,8 @@ def run_events(
 def store_hourly_metrics(raw: DataFrame, output: str) -> DataFrame:
     """Replace the table at ``output`` with the metrics of ``raw`` and return what was stored."""
     table = PartitionedTable(raw.sparkSession, output, METRICS)
-    table.overwrite(hourly_metrics(raw))
-    logger.info("Stored the hourly metrics at %s", output)
+    hours = table.overwrite(hourly_metrics(raw))
+    logger.info("Stored the metrics of %d hours at %s", len(hours), output)
     return table.read()
 
 

@@ -15,7 +15,7 @@ from assentry.functions.times import HOUR, HOURS_PER_DAY, hour_number, second_nu
 from assentry.operators.clean import flat_copies
 from assentry.schemas import RAW_EVENT
 from assentry.sources.location import Location
-from assentry.sources.partitioned import no_rows
+from assentry.sources.partitioned import batched_listing, no_rows
 from assentry.workspace import session_settings
 
 logger = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         conf = self.spark.conf
         settings = {key: conf.get(key, default) for key, default in _DEFAULT_SETTINGS.items()}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, settings), batched_listing(self.spark):
             writer = self.writer(raw).option("checkpointLocation", self.query_checkpoint)
             return writer.trigger(**trigger).start()
 

@@ -9,6 +9,7 @@ from assentry.operators.metrics import hourly_metrics
 from assentry.schemas import EVENT, METRICS, RAW_EVENT
 from assentry.sources.partitioned import PartitionedTable, distinct_values
 from assentry.streaming.job import StreamJob
+from assentry.workspace import cached
 
 
 class RawTableStream(StreamJob):
@@ -38,18 +39,19 @@ class CleanEventStream(StreamJob):
         self._table = PartitionedTable(spark, output, EVENT)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.foreachBatch(self._append_new)
+        return flatten(raw).writeStream.foreachBatch(self._append_new)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _append_new(self, raw: DataFrame, batch_id: int) -> None:
+    def _append_new(self, events: DataFrame, batch_id: int) -> None:
         key = ["event_id", "datehour"]
-        stored = self._table.read(distinct_values(raw, "datehour"), before_batch=batch_id)
-        # A stored key has a null type, which puts it ahead of every new copy.
-        copies = flatten(raw).unionByName(stored.select(*key), allowMissingColumns=True)
-        first = first_per_key(copies, key, list(map(F.asc_nulls_first, EVENT.names)))
-        self._table.append_batch(first.where(F.col("event_type").isNotNull()), batch_id)
+        with cached(events):
+            stored = self._table.read(distinct_values(events, "datehour"), before_batch=batch_id)
+            # A stored key has a null type, which puts it ahead of every new copy.
+            copies = events.unionByName(stored.select(*key), allowMissingColumns=True)
+            first = first_per_key(copies, key, list(map(F.asc_nulls_first, EVENT.names)))
+            self._table.append_batch(first.where(F.col("event_type").isNotNull()), batch_id)
 
 
 class HourlyMetricsStream(StreamJob):
