@@ -1,16 +1,24 @@
 """Connected components and PageRank as joins and aggregates, with reliable checkpoints."""
 
-import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assentry.workspace import cached, checkpoint, full_width, session_settings
+from assentry.workspace import (
+    cached,
+    checkpoint,
+    full_width,
+    materialize,
+    session_settings,
+    share_library,
+)
 
 _EDGES_PER_TASK = 100_000
 _STEPS_PER_CYCLE = 16
@@ -19,33 +27,38 @@ _STEPS_PER_CYCLE = 16
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the (source, target) edges, taken as undirected.
 
-    ``component`` is some node of the component. In each pass every node joins the one with the
+    ``component`` is the least node of the component. In each pass every node joins the one with the
     least hash among itself and its neighbours, and the graph shrinks to these leaders. With a
     fresh hash each time even a long chain takes logarithmically many passes (Bögeholz, Brand and
-    Todor, ICDE 2020).
+    Todor, ICDE 2020). Once what is left is no more than one task's share, a task finishes it.
     """
-    edges = edges.select("source", "target")
-    edges = checkpoint(edges.union(edges.select("target", "source")))
+    edges = materialize(edges.select("source", "target"))
     passes = []
-    for seed in itertools.count():
-        ranked = [
-            F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        leaders = checkpoint(
-            edges.groupBy(F.col("source").alias("node")).agg(
-                F.min(F.least(*ranked))["node"].alias("component")
-            )
-        )
+    while edges.count() > _EDGES_PER_TASK:
+        leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = _relabel(_relabel(edges, "source", leaders), "target", leaders)
-        edges = checkpoint(edges.where(F.col("source") != F.col("target")).distinct())
-        if edges.isEmpty():
-            break
-    components = passes.pop()
+        edges = materialize(edges.where(F.col("source") != F.col("target")).distinct())
+    share_library(edges.sparkSession)
+    components = edges.coalesce(1).mapInArrow(_finish, edges.toDF("node", "component").schema)
+    if not passes:
+        return components
     while passes:
         components = _relabel(passes.pop(), "component", components)
-    return components
+    components = materialize(components)
+    least = materialize(components.groupBy("component").agg(F.min("node").alias("least")))
+    return _relabel(components, "component", least)
+
+
+def least_reachable(count: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Within a task: the least number that the edges connect with each of ``count`` numbers."""
+    least = np.arange(count)
+    while (apart := least[source] != least[target]).any():
+        source, target = least[source[apart]], least[target[apart]]
+        np.minimum.at(least, np.maximum(source, target), np.minimum(source, target))
+        while not np.array_equal(onward := least[least], least):
+            least = onward
+    return least
 
 
 def page_rank(
@@ -77,6 +90,28 @@ def page_rank(
     return estimate.select("node", (F.col("y") / total).alias("score"))
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, component): the node of least hash among each node and its neighbours."""
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("source", "target")
+    ]
+    both_ways = edges.union(edges.select("target", "source"))
+    return both_ways.groupBy(F.col("source").alias("node")).agg(
+        F.min(F.least(*ranked))["node"].alias("component")
+    )
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of a graph that fits one task."""
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        nodes = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).unique().sort()
+        source, target = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+        least = nodes.take(least_reachable(len(nodes), source, target))
+        yield pa.record_batch({"node": nodes, "component": least})
+
+
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     joined = rows.join(leaders.toDF(column, "_leader"), column, "left")

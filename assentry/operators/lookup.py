@@ -23,6 +23,14 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcast, if counting it shows that it is small.
+
+    A larger table comes back as it is, to be joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() * _BYTES_PER_ENTRY <= BROADCAST_BYTES else table
+
+
 class UserList:
     """The non-null ``user_id`` values of ``requests``, for finding their rows among raw events.
 

@@ -62,6 +62,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove a working folder that this run has made."""
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Remove a working folder that this run has just made, once the application ends."""
         self._files.deleteOnExit(self._path)

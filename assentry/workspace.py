@@ -1,15 +1,20 @@
 """The shared working folder, and session settings that hold for one step only."""
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assentry.sources.location import Location
 
+# Once a result is stored, nothing reads its shuffles again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,11 +45,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps see the table's real size, so Spark broadcasts it only when it is small. The
     folder made here is removed when the application ends.
     """
+    return _store(rows)[0]
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the folder made here is removed when the block ends."""
+    table, folder = _store(rows)
+    try:
+        yield table
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, Location]:
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    Location(spark, folder).remove_on_exit()
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = Location(spark, new_folder(spark, "intermediate"))
+    folder.remove_on_exit()
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows"), folder
 
 
 def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
@@ -82,3 +102,14 @@ def full_width(spark: SparkSession) -> int:
     """The number of tasks for a step whose work is far larger than its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the application found it.
+
+    That suffices on one machine. On a cluster, install the package or pass it with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
