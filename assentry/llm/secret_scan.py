@@ -49,9 +49,10 @@ class MarkovPair:
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
-def train(samples: DataFrame, smoothing: float = 0.5) -> MarkovPair:
+def train(samples: DataFrame, smoothing: float = 10.0) -> MarkovPair:
     """Count both chains from all (sample, is_random) rows. Rows with a null are ignored.
 
+    Each state is smoothed with ``smoothing`` draws from its chain's overall character frequencies.
     Without samples of both sorts the ratio is 0 everywhere, so the model finds nothing.
     """
     steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step")).dropna()
@@ -60,7 +61,10 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> MarkovPair:
         counts = {}
 
     def log_probabilities(is_random: bool) -> list[float]:
-        seen = [counts.get((is_random, step), 0) + smoothing for step in range(_STATES**2)]
+        seen = [counts.get((is_random, step), 0) for step in range(_STATES**2)]
+        overall = [sum(seen[state::_STATES]) + 1 for state in range(_STATES)]
+        draws = smoothing / sum(overall)
+        seen = [count + draws * overall[step % _STATES] for step, count in enumerate(seen)]
         totals = [sum(seen[state * _STATES : (state + 1) * _STATES]) for state in range(_STATES)]
         return [math.log(count / totals[step // _STATES]) for step, count in enumerate(seen)]
 
@@ -174,7 +178,7 @@ def _running_sums(values: Column) -> Column:
 
     def doubled(sums: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, doubled)
 
