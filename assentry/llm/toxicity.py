@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 
 from assentry.llm.arrays import offsets, owners, ranges, runs, span_hashes
 from assentry.llm.string_kernel import Landmarks
-from assentry.llm.texts import SPACE, SYMBOL, Texts, map_texts, small_batches, spans
+from assentry.llm.texts import DIGIT, SPACE, SYMBOL, Texts, map_texts, small_batches, spans
 
 _SENTENCE_WORDS = 24
+_STEM_LETTERS = 5
 _ROUNDS = 5
+_EXAMPLES_PER_TEXT = 3
 _CLEAN_MARGIN = -1.0
 _REMEMBERED_WORDS = 1 << 21
+# Digits, and the letters that they are written for.
+_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
 
 class Sentences(NamedTuple):
@@ -51,8 +55,7 @@ class ToxicityModel:
     curve: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        texts, start, end, lengths, counts = _parse(column)
-        hashes = span_hashes(texts.points, start, end)
+        texts, start, end, hashes, lengths, counts = _parse(column)
         keys, values = self._memory
         slots = (hashes % _REMEMBERED_WORDS).view(np.int64)
         effects, new = values[slots], np.flatnonzero(keys[slots] != hashes)
@@ -129,13 +132,17 @@ def _draw(docs: DataFrame, labels: DataFrame, max_rows: int, max_characters: int
     return sample.sort_by([("toxic", "ascending"), ("so_far", "ascending")])
 
 
-def _parse(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts, the spans of their words, the words a sentence and the sentences a text.
+def _parse(column: pa.Array) -> tuple[Texts, *tuple[np.ndarray, ...]]:
+    """The texts, their words' spans and hashes, the words a sentence and the sentences a text.
 
-    Symbols within a word are taken out, three or more single letters in a row are one word, and a
-    very long sentence counts as several.
+    Symbols within a word are taken out, digits become the letters that they resemble, three or more
+    single letters in a row are one word, and a very long sentence counts as several. A sentence
+    has each of its words once, so that a harmless one cannot add up by repetition.
     """
     texts = Texts(column)
+    digits = np.flatnonzero(texts.kinds == DIGIT)
+    for digit, letter in _LOOKALIKES.items():
+        texts.points[digits[texts.points[digits] == ord(digit)]] = ord(letter)
     symbols = np.flatnonzero(texts.kinds == SYMBOL)
     after_stop = symbols[np.isin(texts.points[symbols], list(b".!?"))] + 1
     texts.points[after_stop[texts.kinds[after_stop] == SPACE]] = ord("\n")
@@ -149,7 +156,11 @@ def _parse(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray,
         start, end = spans(texts.kinds != SPACE)
     first = np.unique(np.searchsorted(start, np.flatnonzero(texts.points == ord("\n"))))
     first = np.flatnonzero(ranges(np.zeros_like(first[1:]), np.diff(first)) % _SENTENCE_WORDS == 0)
-    return texts, start, end, np.diff(first, append=len(start)), texts.per_text(start[first])
+    hashes = span_hashes(texts.points, start, end)
+    sentence = owners(np.diff(first, append=len(start)))
+    once = ~pd.Index(hashes + sentence.astype(np.uint64)).duplicated()
+    lengths, counts = np.bincount(sentence[once]), texts.per_text(start[first])
+    return texts, start[once], end[once], hashes[once], lengths, counts
 
 
 def _distinct_words(
@@ -166,22 +177,27 @@ def _distinct_words(
 def _sentences(sample: pa.Table) -> Sentences:
     numbers, parts = {}, [(np.zeros(0, np.int64),) * 3]
     for batch in small_batches(sample.to_batches()):
-        texts, start, end, lengths, counts = _parse(batch["text"])
-        words, codes = _distinct_words(texts, start, end, span_hashes(texts.points, start, end))
+        texts, start, end, hashes, lengths, counts = _parse(batch["text"])
+        words, codes = _distinct_words(texts, start, end, hashes)
         known = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
         parts.append((known[codes], lengths, counts))
     return Sentences(list(numbers), *map(np.concatenate, zip(*parts)))
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the smoothed log odds that a text with it is toxic rather than clean."""
-    size = len(sentences.words)
-    text = np.repeat(owners(sentences.counts), sentences.lengths)
-    uses = np.sort(text * size + sentences.tokens)
-    text, word = np.divmod(uses[runs(uses)[0]], size)
-    share = toxic[text].mean()
-    in_toxic, in_clean = (np.bincount(word, side[text], size) for side in (toxic, ~toxic))
-    return np.log((in_toxic / share + 4) / (in_clean / (1 - share) + 4))
+    """For each word, how much it and its stem speak for a toxic text, as smoothed log odds."""
+    texts = np.repeat(owners(sentences.counts), sentences.lengths)
+
+    def log_odds(names: list[str]) -> np.ndarray:
+        group, size = pd.factorize(np.array(names, object))[0], len(names)
+        uses = np.sort(texts * size + group[sentences.tokens])
+        text, used = np.divmod(uses[runs(uses)[0]], size)
+        share = toxic[text].mean()
+        in_toxic, in_clean = (np.bincount(used, side[text], size) for side in (toxic, ~toxic))
+        return np.log((in_toxic / share + 4) / (in_clean / (1 - share) + 4))[group]
+
+    stems = [word[:_STEM_LETTERS] for word in sentences.words]
+    return (log_odds(sentences.words) + log_odds(stems)) / 2
 
 
 def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, count: int) -> Landmarks:
@@ -198,16 +214,21 @@ def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, count: int) -
 
 
 def _fit_machine(
-    sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray, landmarks: Landmarks, cost: float
+    sentences: Sentences,
+    toxic: np.ndarray,
+    suspicion: np.ndarray,
+    landmarks: Landmarks,
+    cost: float,
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """The landmarks' weights, the bias, and the margin of every sentence.
 
     Each round adds the worst sentence of each clean text to the clean examples; the others lie
     beyond the margin and would not change the machine.
     """
-    blocks = [block.astype(np.float16) for block in landmarks.kernel_blocks(sentences.words)]
-    kernels, whitening = np.concatenate(blocks), landmarks.whitening()
-    blocks = np.array_split(kernels, len(blocks))
+    kernels, done = np.empty((len(sentences.words), len(landmarks)), np.float16), 0
+    for block in landmarks.kernel_blocks(sentences.words):
+        kernels[done : (done := done + len(block))] = block
+    blocks, whitening = np.array_split(kernels, 1 + len(kernels) // 1024), landmarks.whitening()
     starts, text = offsets(sentences.lengths)[:-1], owners(sentences.counts)
 
     def coordinates(chosen: np.ndarray) -> np.ndarray:
@@ -220,9 +241,9 @@ def _fit_machine(
     margins = np.maximum.reduceat(suspicion[sentences.tokens], starts) - 2
     is_clean = np.zeros(len(text), bool)
     for _ in range(_ROUNDS):
-        is_worst = _places(margins, sentences.counts) == 0
-        is_clean |= is_worst & ~toxic[text]
-        is_toxic = toxic[text] & (is_worst | (margins > 0) & (_places(margins, sentences.counts) < 3))
+        places = _places(margins, sentences.counts)
+        is_clean |= ~toxic[text] & (places == 0)
+        is_toxic = toxic[text] & ((places == 0) | (margins > 0) & (places < _EXAMPLES_PER_TEXT))
         chosen = np.flatnonzero(is_clean | is_toxic)
         normal = _solve(coordinates(chosen), np.where(is_toxic[chosen], 1.0, -1.0), cost)
         weights, bias = whitening @ normal[:-1], float(normal[-1])
