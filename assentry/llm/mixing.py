@@ -70,7 +70,8 @@ def tempered_weights(blocks: Mapping[str | None, int], exponent: float = 0.5) ->
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """Each positive weight as a number of slots in a period of at most ``MAX_PERIOD``."""
-    exact = [Fraction(weight).limit_denominator(1 << 40) for weight in weights]
+    largest = max(weights, default=1)
+    exact = [Fraction(weight / largest).limit_denominator(MAX_PERIOD) for weight in weights]
     total = sum(exact)
     period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
     return [int(weight / total * period) for weight in exact]

@@ -164,6 +164,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda hash_, at: F.struct(hash_.alias("hash"), at.alias("start")))
+    placed = F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(any_repeat, using(using(F.sort_array(placed), with_twins), covered)).otherwise(0)

@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

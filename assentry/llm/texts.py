@@ -69,7 +69,9 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
     """Apply ``function`` to small batches of rows with a ``text``; it returns columns by name."""
     return map_batches(on_all_cores(rows), lambda rows: map(function, small_batches(rows)), schema)
 
