@@ -2,9 +2,11 @@
 
 import json
 import os
+import string
 import zlib
 from array import array
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ from assentry.llm.arrays import offsets, owners, ranges
 from assentry.llm.texts import map_texts
 
 _COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_IDS = 8_000_000
 
 
@@ -31,7 +33,9 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._by_word = _splits_into_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _splits_into_words(parsed)
+        self._added_tokens = [token["content"].encode() for token in parsed["added_tokens"]]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +45,7 @@ class Encoder:
             found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             each = [np.array(encoding.ids, np.uint32) for encoding in found]
             return np.concatenate(each), np.array([len(ids) for ids in each])
-        words, bounds = _words(texts)
+        words, bounds = _words(texts, self._added_tokens)
         words = words.dictionary_encode()
         entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False))
         entries = entries[words.indices.to_numpy()]
@@ -54,9 +58,10 @@ class Encoder:
         """The number under which each distinct word is remembered, once the new ones are."""
         if len(self._known) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        known, before = self._known, len(self._known)
-        entries = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        if new := words[entries >= before].tolist():
+        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        if new := words[entries < 0].tolist():
+            entries[entries < 0] = numbers = range(len(self._known), len(self._known) + len(new))
+            self._known.update(zip(new, numbers))
             [encoding] = self._tokenizer.encode_batch_fast(
                 [[word.decode() for word in new]], is_pretokenized=True, add_special_tokens=False
             )
@@ -134,30 +139,45 @@ def _splits_into_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and all(
-            token["content"].isascii()
-            and len(_words(pa.array([f"a{token['content']}a"]))[0]) == 1
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in definition.get("added_tokens", [])
+            token["content"].isascii() and not (token["lstrip"] or token["rstrip"])
+            for token in definition["added_tokens"]
         )
     )
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _words(texts: pa.Array, added_tokens: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The bytes of the texts cut into words, and the number of each text's first word.
 
-    A cut is made only where the tokenizer surely makes one: before a space or line break that
-    follows a visible ASCII character, and before a comma or full stop that follows a to z.
+    A cut is made only where the tokenizer surely makes one: where white space follows a visible
+    character, and where ASCII punctuation follows a letter. A text that spells out one of the
+    ``added_tokens`` stays whole.
     """
     encoded = texts.cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b"".join(encoded), np.uint8)
     bounds = offsets([len(text) for text in encoded])
-    before, after = data[:-1], data[1:]
-    at_space = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" ")) & (before < 0x7F)
-    at_stop = ((after == ord(",")) | (after == ord("."))) & (before - ord("a") < 26)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = at_space | at_stop
+    ends_before, begins = _cut_tables()
+    last_two = data[:-2].astype(np.uint16) << 8 | data[1:-1]
+    is_cut[2:-1] = ends_before.take(last_two) & begins.take(data[2:])
+    for text, start in zip(encoded, bounds):
+        if any(token[:1] in text and token in text for token in added_tokens):
+            is_cut[start : start + len(text)] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
     return words, np.searchsorted(cuts, bounds)
+
+
+@cache
+def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
+    """What a word surely ends before, by its last two bytes; and which of that a byte is."""
+    space, punctuation = 1, 2
+    ends_before, begins = np.zeros((256, 256), np.uint8), np.zeros(256, np.uint8)
+    for character in map(chr, range(0x800)):
+        *lead, last = character.encode()
+        is_visible = character.isprintable() and not character.isspace()
+        enders = space * is_visible + punctuation * character.isalpha()
+        ends_before[lead or slice(None), last] = enders
+    begins[list(b" \n")], begins[list(string.punctuation.encode())] = space, punctuation
+    return ends_before.ravel(), begins
