@@ -20,6 +20,7 @@ from assentry.operators.metrics import event_metrics
 from assentry.schemas import EVENT, METRICS, fields
 from assentry.sources.partitioned import PartitionedTable
 
+EVENT_KEY = ("event_id", "datehour")
 MERGED_EVENT = StructType([*EVENT, *fields(IntegerType(), "batch_no")])
 
 
@@ -40,8 +41,7 @@ def merge_late_events(late: DataFrame, path: str) -> DataFrame:
     applied = table.applied_batches()
     for batch in deliveries(late, "batch_no"):
         if batch.number not in applied:
-            copies = table.read(batch.hours).union(_as_batch(batch.rows, batch.number))
-            table.rewrite(_latest(copies), batch.hours)
+            table.upsert(_as_batch(batch.rows, batch.number), EVENT_KEY, latest_copies)
             table.record_applied(batch.number)
     return table.read()
 
@@ -70,12 +70,13 @@ def update_metrics(raw: DataFrame, late: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _as_batch(raw: DataFrame, batch_no: int) -> DataFrame:
-    return clean_events(raw).select(*EVENT.names, F.lit(batch_no).alias("batch_no"))
+def latest_copies(events: DataFrame) -> DataFrame:
+    """Of each flat event, the copy from the highest batch."""
+    return first_per_key(events, EVENT_KEY, [F.desc("batch_no")])
 
 
-def _latest(events: DataFrame) -> DataFrame:
-    return first_per_key(events, ["event_id", "datehour"], [F.desc("batch_no")])
+def _as_batch(raw: DataFrame, batch_no: int) -> DataFrame:
+    return clean_events(raw).select(*EVENT.names, F.lit(batch_no).alias("batch_no"))
 
 
 def _corrected(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ REGISTER = StructType(
         *fields(StringType(), "decided_at", "event_id", "first_decided_at", "bucket"),
     ]
 )
+_RAW_ROWS_PER_BUCKET = 20_000_000
+_MIN_BUCKETS = 8
 
 
 class ConsentRegister:
@@ -39,8 +41,8 @@ class ConsentRegister:
         return self._bucket_count.read_text().endswith("\n")
 
     def build(self, raw: DataFrame, buckets: int | None = None) -> None:
-        """Start the register afresh from raw events; by default with a bucket per core."""
-        buckets = buckets or raw.sparkSession.sparkContext.defaultParallelism
+        """Start the register afresh from raw events, by default with more buckets for more rows."""
+        buckets = buckets or max(raw.count() // _RAW_ROWS_PER_BUCKET, _MIN_BUCKETS)
         self._table.overwrite(_merged(_entries(raw, buckets)))
         self._bucket_count.write_text(f"{buckets}\n")
 

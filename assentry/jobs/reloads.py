@@ -1,7 +1,8 @@
 """Hours that are delivered again, whole: the new rows replace all that the hour held.
 
 A load is recorded with its table once it is applied. A later run takes up only new loads, so it
-can be given the full history of loads every time.
+can be given the full history of loads every time. A load that comes after one with a higher number
+leaves that one's hours alone.
 """
 
 from collections.abc import Callable
@@ -44,8 +45,10 @@ def _apply_loads(
     for load in loads:
         if load.number in applied:
             continue
-        # Hours that a later load replaces again are left to that load.
-        hours = [hour for hour in load.hours if last_load[hour] == load.number]
-        table.replace(contents(load.rows.where(F.col("datehour").isin(hours))), hours)
-        table.record_applied(load.number)
+        # Hours that a later load replaces again, or has replaced already, are left to that load.
+        newer = table.replaced_after(load.number)
+        hours = [h for h in load.hours if last_load[h] == load.number and h not in newer]
+        if hours:
+            table.replace(contents(load.rows.where(F.col("datehour").isin(hours))), hours)
+        table.record_applied(load.number, hours)
     return table.read()

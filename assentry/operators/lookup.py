@@ -23,12 +23,33 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Mark a table of a few numbers per row for broadcast, if counting it shows that it is small.
 
-    A larger table comes back as it is, to be joined by a shuffle.
+    A larger table comes back as it is, to be joined by a shuffle. For a table of lists, pass the
+    ``entries`` that they were gathered from, which are then counted instead.
     """
-    return F.broadcast(table) if table.count() * _BYTES_PER_ENTRY <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table if entries is None else entries) else table
+
+
+class KeySet:
+    """The keys of a batch of changes, for telling apart the stored rows that they may concern.
+
+    Keys are compared by hash, so a few unconcerned rows may match too. If counting the changes
+    shows that they are few, the stored rows are tested during their scan and never shuffled.
+    """
+
+    def __init__(self, changes: DataFrame, keys: Sequence[str]):
+        hashes = changes.select(F.xxhash64(*keys).alias("_changed")).distinct()
+        self.is_small = _is_small(changes)
+        self._hashes = F.broadcast(hashes) if self.is_small else hashes.hint("rebalance")
+        self._is_same = F.xxhash64(*keys) == F.col("_changed")
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self._hashes, self._is_same, "semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self._hashes, self._is_same, "anti")
 
 
 class UserList:
@@ -56,3 +77,7 @@ class UserList:
         """The raw rows of everyone else, those without a user id included."""
         rows = raw.withColumn("user_id", F.col("user.id"))
         return lookup_join(rows, self._users, ["user_id"], "anti").drop("user_id")
+
+
+def _is_small(table: DataFrame) -> bool:
+    return table.count() * _BYTES_PER_ENTRY <= BROADCAST_BYTES

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assentry.operators.lookup import KeySet
 from assentry.schemas import require_schema
 from assentry.sources.location import Location
-from assentry.workspace import session_settings
+from assentry.workspace import cached, session_settings
 
 # How Spark spells a partition value in a folder name: these characters are percent-encoded, and
 # empty text has a name of its own.
 _ESCAPED_CHARACTERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -129,22 +131,46 @@ class PartitionedTable:
         Rows that were only filtered still lie together by partition. Passing false for ``gather``
         then saves the one shuffle.
         """
-        if not partitions:
-            return
-        self._require_no_stream_log()
-        together = self._gathered(rows) if gather else rows
-        with wide_writes(rows.sparkSession):
-            together.write.mode("overwrite").parquet(self._journal_rows)
-        self._journal_entry.write_text(json.dumps(sorted(partitions)) + "\n")
+        if partitions:
+            self._through_journal(self._gathered(rows) if gather else rows, partitions)
+
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the stored rows that share a key with ``changes`` by ``merge`` of both together.
+
+        Only the partitions of the changes are rewritten. If the changes are few, the other rows of
+        those partitions go from scan to file without a shuffle.
+        """
         self.recover()
+        with cached(changes):
+            partitions = distinct_values(changes, self.column)
+            stored, changed = self.read(partitions), KeySet(changes, keys)
+            both = changed.matching(stored).unionByName(changes, allowMissingColumns=True)
+            merged = self._gathered(merge(both).select(*self.schema.names))
+            rows = changed.others(stored).union(merged)
+            self.rewrite(rows, partitions, gather=not changed.is_small)
+
+    def merge_batches(self, partitions: Collection[str], batch_id: int) -> None:
+        """File all that ``append_batch`` stored in ``partitions`` under one batch, in few files."""
+        folders = {p: Location(self.spark, self._folder(p)).names() for p in partitions}
+        if scattered := [p for p, names in folders.items() if len(set(names) - {"_SUCCESS"}) > 1]:
+            self._through_journal(self._gathered(self.read(scattered)), scattered, batch_id)
 
     def recover(self) -> None:
         """Apply the journal, if it holds a whole rewrite that may not have reached the table."""
         entry = self._journal_entry.read_text()
         if not entry.endswith("\n"):
             return
+        partitions, batch_id = json.loads(entry)
         rows = self.spark.read.schema(self.schema).parquet(self._journal_rows)
-        self._replace(rows, json.loads(entry))
+        if batch_id is None:
+            self._replace(rows, partitions)
+        else:
+            for value in partitions:
+                own = rows.where(F.col(self.column) == value).drop(self.column)
+                writer = own.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+                writer.save(self._folder(value), "parquet", "overwrite", **_WHOLE_FOLDER)
         self._journal_entry.write_text()
         no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._journal_rows)
 
@@ -152,8 +178,26 @@ class PartitionedTable:
         """The numbered deliveries recorded as applied since the table was last overwritten."""
         return set(map(int, Location(self.spark, f"{self.path}/_applied").names()))
 
-    def record_applied(self, batch_no: int) -> None:
-        Location(self.spark, f"{self.path}/_applied/{batch_no}").write_text()
+    def record_applied(self, batch_no: int, replaced: Collection[str] = ()) -> None:
+        """Note that a delivery is applied, and which partitions it replaced."""
+        self._record(batch_no).write_text(json.dumps(sorted(replaced)))
+
+    def replaced_after(self, batch_no: int) -> set[str]:
+        """The partitions that deliveries with a higher number have replaced."""
+        later = [self._record(number) for number in self.applied_batches() if number > batch_no]
+        return {value for record in later for value in json.loads(record.read_text() or "[]")}
+
+    def _record(self, batch_no: int) -> Location:
+        return Location(self.spark, f"{self.path}/_applied/{batch_no}")
+
+    def _through_journal(
+        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
+    ) -> None:
+        self._require_no_stream_log()
+        with wide_writes(rows.sparkSession):
+            rows.write.mode("overwrite").parquet(self._journal_rows)
+        self._journal_entry.write_text(json.dumps([sorted(partitions), batch_id]) + "\n")
+        self.recover()
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.column)
@@ -162,7 +206,7 @@ class PartitionedTable:
         filled = self._write(rows, "overwrite", "dynamic")
         for value in set(partitions) - filled:
             nothing = no_rows(self.spark, self.schema).drop(self.column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}")
+            nothing.write.mode("overwrite").parquet(self._folder(value))
         return filled.union(partitions)
 
     def _write(self, rows: DataFrame, mode: str, scope: str, **subfolders: int) -> set[str]:
@@ -185,6 +229,9 @@ class PartitionedTable:
         if self._root.holds("_spark_metadata"):
             raise ValueError(f"{self.path} is written by a stream; a batch job cannot change it")
 
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self._folder_name(value)}"
+
     def _folder_name(self, value: str) -> str:
         escaped = _ESCAPED_CHARACTERS.sub(lambda match: f"%{ord(match[0]):02X}", value)
         return f"{self.column}={escaped or _EMPTY_VALUE}"

@@ -13,6 +13,7 @@ from assentry.sources.partitioned import PartitionedTable
 from tests.builders import NO, YES, data_files, event, given, raw_table
 from tests.compare import assert_same_rows
 from tests.stops import Stopped, stop_at
+from tests.task_loads import shuffled_rows_per_task
 
 RAW = [
     event(id="1", datehour="10"),
@@ -99,6 +100,24 @@ def test_stopping_resuming_and_repeating(spark, tmp_path, case, step, call):
     assert data_files(path) == files
 
 
+@pytest.mark.parametrize("name", ["replace_hours", "refresh_metrics"])
+def test_an_older_load_leaves_the_hours_of_a_newer_one_alone(spark, tmp_path, name):
+    case, raw, loads = CASES[name], raw_table(spark, RAW), raw_table(spark, RELOADS, "load_no")
+    case.store(raw, str(tmp_path))
+    for number in (2, 1):
+        stored = case.apply(raw, loads.where(f"load_no = {number}"), str(tmp_path))
+    assert_same_rows(stored.select(case.columns), case.expected)
+
+
+def test_a_small_late_batch_shuffles_no_untouched_row(spark, tmp_path):
+    path, batch = f"{tmp_path}/events", raw_table(spark, LATE[:2], "batch_no")
+    stored = [event(id=str(number), datehour="10") for number in range(3000)]
+    late.store_events(raw_table(spark, stored), path)
+    stages = shuffled_rows_per_task(spark, tmp_path, lambda: late.merge_late_events(batch, path))
+    assert sum(map(sum, stages)) < 50
+    assert late.event_table(spark, path).read().count() == 3000
+
+
 def test_metrics_are_not_updated_from_a_history_that_lacks_applied_batches(spark, tmp_path):
     raw, batches = raw_table(spark, RAW), raw_table(spark, LATE, "batch_no")
     late.update_metrics(raw, batches.where("batch_no = 1"), str(tmp_path))
