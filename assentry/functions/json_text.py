@@ -4,11 +4,13 @@ Nearly all text fits its schema, and one ``from_json`` then gives the right answ
 a second look. Asked for a text field, Spark returns any JSON value as text, so ``"5"`` and ``5``
 look alike. Asked for a typed field, it skips a value of another type, so an earlier value of a
 repeated key shows through. Putting a mark at the start of every JSON string before parsing settles
-both: the first character of a value then tells its kind.
+both: the first character of a value then tells its kind. Spark also passes fractions through a
+double, so for the second look numbers are made strings with a mark of their own.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType
 
 from assentry.functions.columns import using
 
@@ -21,6 +23,13 @@ _STRICT = {
 _MARK = "s"
 # The closing quote is optional, so that cut-off text is still scanned only once.
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARKED_STRING = rf'"{_MARK}((?:[^"\\]++|\\.)*+")'
+# A code point that Unicode reserves for a program's own use.
+_NUMBER_MARK = "\ufdd0"
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
+_MARKED_NUMBER = rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([\d.eE+-]++)"'
+# Matches wherever a number might not be written back as it came, and at times inside a string.
+_INEXACT_NUMBER = r"[:\[,]\s*+(?:-0|-?\d++[.eE])"
 
 # The kinds of JSON value other than numbers: by the first character of a marked value, and by the
 # first letters of Spark's name for the type of a variant.
@@ -46,15 +55,21 @@ def is_object(text: Column) -> Column:
     return using(parse_object(text, "_unused string"), parsed_cleanly)
 
 
-def kind_at(text: Column, *path: str) -> Column:
-    """The kind of the value at ``path``.
+def read_object(text: Column, shape: StructType) -> Column:
+    """The fields of a JSON object as a struct, or null if the text is no object.
 
-    One of string, number, boolean, array, object and null; an absent value is null as well.
+    A value of the wrong type is null and costs no other field. The exception is a text field, which
+    takes any value as compact JSON, with its numbers exactly as they were written.
     """
-    value = _mark_strings(text)
-    for key in path:
-        value = _marked_member(value, key)
-    return _marked_kind(value)
+
+    def checked(parsed: Column) -> Column:
+        fits = parsed_cleanly(parsed) & ~text.rlike(_INEXACT_NUMBER)
+        marked = F.regexp_replace(_mark_strings(text), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+        as_parsed = F.struct(*(parsed[name].alias(name) for name in shape.names))
+        return F.when(fits, as_parsed).when(is_object(text), _marked_object(marked, shape))
+
+    ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in shape)
+    return using(parse_object(text, ddl), checked)
 
 
 def member_kinds(text: Column, nested: str) -> Column:
@@ -93,6 +108,34 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
 
 
+def _marked_object(marked: Column, shape: StructType) -> Column:
+    def converted(members: Column) -> Column:
+        values = [_marked_value(members[_MARK + f.name], f.dataType).alias(f.name) for f in shape]
+        return F.struct(*values)
+
+    ddl = ", ".join(f"`{_MARK}{name}` string" for name in shape.names)
+    return using(parse_object(marked, ddl), converted)
+
+
+def _marked_value(value: Column, wanted: DataType) -> Column:
+    match wanted:
+        case StringType():
+            compact = F.regexp_replace(value, _MARKED_STRING, '"$1')
+            compact = F.regexp_replace(compact, _MARKED_NUMBER, "$1")
+            return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(compact)
+        case StructType():
+            return F.when(value.startswith("{"), _marked_object(value, wanted))
+        case ArrayType():
+            elements = F.from_json(F.when(value.startswith("["), value), "array<string>")
+            return F.transform(elements, lambda element: _marked_value(element, wanted.elementType))
+        case BooleanType():
+            return F.when(value.isin("true", "false"), value == "true")
+        case NumericType():
+            digits = F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(2)))
+            return digits.try_cast(wanted)
+    raise ValueError(f"JSON has no values of type {wanted.simpleString()}")
+
+
 def _marked_member(marked: Column, key: str) -> Column:
     return parse_object(marked, f"`{_MARK}{key}` string")[_MARK + key]
 

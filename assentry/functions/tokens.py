@@ -5,9 +5,10 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from assentry.functions.columns import using
-from assentry.functions.json_text import is_object, kind_at, parse_object, parsed_cleanly
+from assentry.functions.json_text import read_object
 from assentry.schemas import TOKEN
 
 # The token's lists, each with its section and side.
@@ -41,11 +42,10 @@ def parse_token(token: Column, *names: str) -> Column:
     """A struct of the named lists of ``LIST_NAMES``. A list that is absent or no array is null."""
 
     def lists(parsed: Column) -> Column:
-        fitting = F.struct(*(_list_of(parsed, name).alias(name) for name in names))
-        one_by_one = F.struct(*(_checked_list(token, name).alias(name) for name in names))
-        return F.when(parsed_cleanly(parsed), fitting).when(is_object(token), one_by_one)
+        named = [parsed[_LISTS[name][0]][_LISTS[name][1]].alias(name) for name in names]
+        return F.when(parsed.isNotNull(), F.struct(*named))
 
-    return using(parse_object(token, _fields(*names)), lists)
+    return using(read_object(token, _shape(*names)), lists)
 
 
 def id_set(ids: Column | str) -> Column:
@@ -54,20 +54,9 @@ def id_set(ids: Column | str) -> Column:
     return F.sort_array(F.coalesce(present, F.array().cast("array<string>")))
 
 
-def _checked_list(token: Column, name: str) -> Column:
-    """One list of a token in which some value has the wrong type."""
-    is_array = kind_at(token, *_LISTS[name]) == "array"
-    return F.when(is_array, _list_of(parse_object(token, _fields(name)), name))
-
-
-def _list_of(parsed: Column, name: str) -> Column:
-    section, side = _LISTS[name]
-    return parsed[section][side]
-
-
-def _fields(*names: str) -> str:
+def _shape(*names: str) -> StructType:
     """The part of the token's schema that holds the named lists."""
     sections = {}
     for section, side in map(_LISTS.get, names):
-        sections.setdefault(section, []).append(f"{side}: array<string>")
-    return ", ".join(f"{section} struct<{', '.join(sides)}>" for section, sides in sections.items())
+        sections.setdefault(section, StructType()).add(TOKEN[section].dataType[side])
+    return StructType([StructField(section, sides) for section, sides in sections.items()])

@@ -4,18 +4,24 @@ Files are read as text and parsed line by line. Spark's JSON file reader would t
 holds an array into several events, and could not say which line was at fault.
 """
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator
+from contextlib import suppress
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from assentry.functions.columns import computed_once, using
-from assentry.functions.json_text import is_object, kind_at, parse_object, parsed_cleanly
+from assentry.functions.columns import computed_once
+from assentry.functions.json_text import read_object
 from assentry.schemas import EVENT_LINE, RAW_EVENT
+from assentry.sources.hidden_files import files_in, read_hidden, stream_hidden
 from assentry.sources.location import Location
 from assentry.sources.partitioned import batched_listing
-from assentry.workspace import materialize
+from assentry.workspace import materialize, share_library
 
 HOUR_PREFIX = "datehour="
 EVENT_FILE_SUFFIX = ".json"
@@ -27,21 +33,29 @@ OBJECT = "object"
 
 # By default, Spark ignores a file that is more than a week older than the newest.
 _MAX_FILE_AGE = "36500d"
-_LINE_FIELDS = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in EVENT_LINE)
+_GLOB_CHARACTERS = re.compile(r"[\\*?{}\[\]]")
 
 
 def read_lines(spark: SparkSession, root: str, hours: Collection[str] | None = None) -> DataFrame:
     """(path, line) for every line of the files in the folders directly below ``root``.
 
-    Given ``hours``, no file of another hour is opened. As everywhere in Spark, names that begin
-    with ``_`` or ``.`` are taken to be unfinished.
+    File names are taken literally, whatever they begin with. A folder name may be percent-encoded,
+    as Spark writes them. Given ``hours``, no folder of another hour is listed.
     """
-    return _text_files(spark, spark.read, root, hours).select("path", "line")
+    return _landed_lines(spark, root, hours).drop("block")
+
+
+def landed_hours(spark: SparkSession, root: str) -> set[str]:
+    """The hours that have a folder."""
+    return set(map(_hour_named, _hour_folders(Location(spark, root))))
 
 
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of ``read_lines`` as a stream that takes up each new file once."""
-    return _text_files(spark, file_stream(spark, files_per_batch), root).select("path", "line")
+    top = Location(spark, root)
+    lines = _visible_lines(spark, file_stream(spark, files_per_batch), top, _literal(str(top)))
+    lines = lines.union(stream_hidden(spark, top, EVENT_FILE_SUFFIX))
+    return _with_plain_folder(lines).drop("block")
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -52,9 +66,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """(path, line_no, line), counting from 1. A large file is still read by many tasks."""
-    lines = materialize(
-        _text_files(spark, spark.read, root).withColumn("position", F.monotonically_increasing_id())
-    )
+    lines = _landed_lines(spark, root, hours=None)
+    lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
     through_block = Window.partitionBy("path").orderBy("block")
     lines_before = F.sum("lines").over(through_block) - F.col("lines")
     blocks = (
@@ -67,11 +80,19 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """(path, bytes, modified) of the files that ``read_lines`` reads, without opening them."""
-    with batched_listing(spark):
-        files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    details = [F.col("length").alias("bytes"), F.col("modificationTime").alias("modified")]
-    return _in_subfolders(files, root, *details)
+    """(path, bytes, modified) of the files in hour folders, empty ones too. Executors list them."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            found = files_in(uri, folder)
+            if rows := [{"path": p, "bytes": f.size, "modified": f.mtime_ns} for p, f in found]:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    top = Location(spark, root)
+    uri, folders = top.arrow_uri, pa.table({"folder": pa.array(_hour_folders(top), pa.string())})
+    share_library(spark)
+    schema = "path string, bytes bigint, modified bigint"
+    return _with_plain_folder(spark.createDataFrame(folders).mapInArrow(list_folders, schema))
 
 
 def in_hour_folders(lines: DataFrame) -> DataFrame:
@@ -91,28 +112,12 @@ def in_event_files(lines: DataFrame) -> DataFrame:
     return in_hour_folders(lines).where(is_event_file())
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the event's fields and the line's ``form``. Only an object has non-null fields."""
-    line = F.col("line")
-
-    def row(parsed: Column) -> Column:
-        def as_object(user: Column) -> Column:
-            texts = [parsed[name].alias(name) for name in EVENT_LINE.names if name != "user"]
-            return F.struct(F.lit(OBJECT).alias("form"), *texts, user.alias("user"))
-
-        def without_event(form: str) -> Column:
-            nulls = [F.lit(None).alias(name) for name in EVENT_LINE.names]
-            return F.struct(F.lit(form).alias("form"), *nulls)
-
-        return (
-            F.when(parsed_cleanly(parsed), as_object(parsed["user"]))
-            .when(line.rlike(r"\A\s*\z"), without_event(BLANK))
-            .when(~is_object(line), without_event(MALFORMED))
-            .otherwise(as_object(F.when(kind_at(line, "user") == "object", parsed["user"])))
-        )
-
-    # As the output of a generator, the row is not computed again for each filter that follows.
-    return lines.select("*", F.inline(F.array(using(parse_object(line, _LINE_FIELDS), row))))
+def parse_lines(lines: DataFrame, shape: StructType = EVENT_LINE) -> DataFrame:
+    """Add the fields of ``shape`` and the line's ``form``. Only an object has non-null fields."""
+    is_blank = F.col("line").rlike(r"\A\s*\z")
+    form = F.when(F.isnotnull("_event"), OBJECT).when(is_blank, BLANK).otherwise(MALFORMED)
+    parsed = lines.withColumn("_event", computed_once(read_object(F.col("line"), shape)))
+    return parsed.select(*lines.columns, form.alias("form"), "_event.*")
 
 
 def raw_events_of(lines: DataFrame) -> DataFrame:
@@ -121,44 +126,71 @@ def raw_events_of(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("form") != BLANK).select(*RAW_EVENT.names)
 
 
-def _text_files(
+def _landed_lines(spark: SparkSession, root: str, hours: Collection[str] | None) -> DataFrame:
+    """(path, block, line), where ``block`` is the start of the range that the line was read in."""
+    top = Location(spark, root)
+    folders = _hour_folders(top, hours)
+    paths = [str(top)] if hours is None else [f"{top}/{folder}" for folder in folders]
+    lines = _visible_lines(spark, spark.read, top, list(map(_literal, paths)))
+    if (hidden := read_hidden(spark, top, folders)) is not None:
+        lines = lines.union(hidden)
+    return _with_plain_folder(lines)
+
+
+def _hour_folders(root: Location, hours: Collection[str] | None = None) -> list[str]:
+    if not root.exists():
+        raise FileNotFoundError(f"There is no landing area at {root}")
+    folders = [name for name in root.names() if name.startswith(HOUR_PREFIX)]
+    wanted = None if hours is None else set(hours)
+    return [name for name in folders if wanted is None or _hour_named(name) in wanted]
+
+
+def _hour_named(folder: str) -> str:
+    """The ``datehour`` that a folder's lines get. A name that is no encoding stays as it is."""
+    name = folder.removeprefix(HOUR_PREFIX)
+    with suppress(UnicodeDecodeError):
+        if not re.search("%(?![0-9A-Fa-f]{2})", name):
+            return unquote(name, errors="strict").replace("/", "%2F")
+    return name
+
+
+def _visible_lines(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
-    root: str,
-    hours: Collection[str] | None = None,
+    root: Location,
+    paths: str | list[str],
 ) -> DataFrame:
+    """The lines that Spark's own reader finds in the files one folder below ``root``."""
     with batched_listing(spark):
-        text = reader.text(root, lineSep="\n", recursiveFileLookup=True)
-    if hours is not None:
-        text = text.where(_hour_of(_decoded(_folder_and_name())).isin(*hours))
-    block = F.col("_metadata.file_block_start").alias("block")
-    return _in_subfolders(text, root, block, F.col("value").alias("line"))
-
-
-def _in_subfolders(scan: DataFrame, root: str, *columns: Column) -> DataFrame:
-    """The ``columns`` of the rows from files one folder below ``root``, with that ``path``."""
-    top = F.lit(f"{Location(scan.sparkSession, root).encoded_path}/")
-    encoded = computed_once(_folder_and_name()).alias("path")
+        text = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+    encoded = computed_once(F.substring_index("_metadata.file_path", "/", -2)).alias("path")
     return (
-        scan.select("_metadata.file_path", *columns, encoded)
-        .where(F.col("file_path").endswith(F.concat(top, "path")))
-        .drop("file_path")
-        .withColumn("path", computed_once(_decoded(F.col("path"))))
+        text.where(~F.col("_metadata.file_name").contains(":"))
+        .select("_metadata.file_path", "_metadata.file_block_start", "value", encoded)
+        .where(F.col("file_path").endswith(F.concat(F.lit(f"{root.encoded_path}/"), "path")))
+        .select(_percent_decoded(F.col("path")), "file_block_start", "value")
+        .toDF("path", "block", "line")
     )
 
 
-def _folder_and_name() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -2)
+def _with_plain_folder(files: DataFrame) -> DataFrame:
+    """Decode the folder of each ``path`` but not its file name. An encoded slash stays so."""
+    path = F.col("path")
+    folder = F.replace(_percent_decoded(F.substring_index(path, "/", 1)), F.lit("/"), F.lit("%2F"))
+    plain = F.concat_ws("/", folder, F.substring_index(path, "/", -1))
+    plain = F.when(path.contains("%"), plain).otherwise(path)
+    return files.withColumn("path", computed_once(plain))
 
 
-def _hour_of(path: Column) -> Column:
-    return F.substr(F.substring_index(path, "/", 1), F.lit(len(HOUR_PREFIX) + 1))
+def _literal(path: str) -> str:
+    """A path in which Spark finds no wildcard."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
 
 
-def _decoded(path: Column) -> Column:
-    """A URI encodes the names, which in turn may encode characters that no file name can hold."""
-    return F.when(path.contains("%"), _percent_decode(_percent_decode(path))).otherwise(path)
+def _hour_of(path: Column) -> Column:
+    return F.substr(F.substring_index(path, "/", 1), F.lit(len(HOUR_PREFIX) + 1))
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _percent_decoded(text: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         context = spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(uri)
+        self._hadoop = context._jvm.org.apache.hadoop.fs
+        path = self._hadoop.Path(uri)
         self._files = path.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
@@ -21,13 +23,13 @@ class Location:
         return self._path.toString()
 
     @property
-    def uri(self) -> str:
-        """The full name as a percent-encoded URI."""
-        return self._path.toUri().toString()
+    def arrow_uri(self) -> str:
+        """The full name as a percent-encoded URI. Arrow knows S3 by another scheme than Hadoop."""
+        return re.sub("^s3a:", "s3:", self._path.toUri().toASCIIString())
 
     @property
     def encoded_path(self) -> str:
-        """The path part of ``uri``, without a trailing slash."""
+        """The path part of the URI, without a trailing slash."""
         return self._path.toUri().getRawPath().rstrip("/")
 
     def exists(self) -> bool:
@@ -39,6 +41,13 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def file_sizes(self, folder: str, glob: str) -> dict[str, int]:
+        """The files in one of this folder's folders whose names match ``glob``."""
+        path = self._path.suffix(f"/{folder}")
+        entries = self._files.listStatus(path, self._hadoop.GlobFilter(glob))
+        files = [entry for entry in entries if entry.isFile() and not entry.getPath().equals(path)]
+        return {entry.getPath().getName(): entry.getLen() for entry in files}
+
     def holds(self, name: str) -> bool:
         """Whether this folder has an entry called ``name``."""
         return self._files.exists(self._path.suffix(f"/{name}"))

@@ -2,7 +2,6 @@
 
 import itertools
 import math
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
@@ -14,45 +13,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assentry.schemas import RAW_EVENT
-from assentry.sources.landing import file_stream
+from assentry.sources.landing import EVENT_FILE_SUFFIX, file_stream, is_event_file
 from assentry.sources.location import Location
-from assentry.workspace import full_width
+from assentry.workspace import full_width, share_library
 
-_FOLDERS = r"\A((?:[^/]*+/)*+)"
 _ROWS_PER_TASK = 2_000_000
 
 
 def in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Cut each file of (path, line_no, line) rows into pieces, named by a number before its name.
+    """Cut each file of (path, line_no, line) rows into pieces, named by a number after its name.
 
     Only one task can write a file, so this is what lets many tasks restore a very long one.
     """
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    numbered = F.concat(F.lit("$1"), piece, F.lit("-"))
-    return lines.withColumn("path", F.regexp_replace("path", _FOLDERS, numbered))
+    suffix = F.when(is_event_file(), EVENT_FILE_SUFFIX).otherwise("")
+    return lines.withColumn("path", F.concat("path", F.lit("~"), piece, suffix))
 
 
 def whole_path() -> Column:
     """The path of the file that a piece made by ``in_pieces`` belongs to."""
-    return F.regexp_replace("path", _FOLDERS + r"-?\d+-", "$1")
+    return F.regexp_replace("path", r"~[^~]*\z", "")
+
+
+def restored_path(path: str) -> str:
+    """Where ``restore_files`` puts a path: never outside the root, and under its own file name."""
+    *folders, name = path.split("/")
+    encoded = [quote(folder, safe="=").replace(".", "%2E") or "%" for folder in folders]
+    return "/".join([*encoded, name if name.strip(".") else f"%{name}"])
 
 
 def restore_files(lines: DataFrame, root: str) -> None:
     """Write a table of (path, line_no, line) rows back out as text files below ``root``.
 
     Spark's own writers cannot choose file names, so each task streams its files out itself. A file
-    gets its name only when it is whole, which makes a retried task harmless. Characters that are
-    unsafe in a name are percent-encoded, and ``read_lines`` decodes them.
+    gets its name only when it is whole, which makes a retried task harmless. A single row with a
+    null line stands for an empty file.
     """
     folder = Location(lines.sparkSession, root)
     folder.make_folder()
-    # Arrow knows S3 by another scheme than Hadoop does.
-    uri = re.sub("^s3a:", "s3:", folder.uri)
-
-    # The helpers are nested so that they travel with the task: executors need not install them.
-    def safe_name(name: str) -> str:
-        encoded = quote(name, safe="=") or "%"
-        return re.sub(r"^[._]|_$", lambda match: f"%{ord(match[0]):02X}", encoded)
+    uri = folder.arrow_uri
+    share_library(lines.sparkSession)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         """The text of each run of consecutive lines of one file."""
@@ -65,13 +65,11 @@ def restore_files(lines: DataFrame, root: str) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = FileSystem.from_uri(uri)
         for path, contents in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            target = "/".join([top, *map(safe_name, path.split("/"))])
-            parent = target.rpartition("/")[0]
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            files.create_dir(parent)
+            target, unfinished = f"{top}/{restored_path(path)}", f"{top}/.{uuid.uuid4().hex}"
+            files.create_dir(target.rpartition("/")[0])
             with files.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
                 for _, text in contents:
-                    stream.writelines([text, b"\n"])
+                    stream.writelines([] if text is None else [text, b"\n"])
             files.move(unfinished, target)
         yield from ()
 

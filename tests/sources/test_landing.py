@@ -25,6 +25,14 @@ PARSED = {
     '{"id":"first","id":"5","user":{"id":"u"},"user":7}': ("5", None, None, None, None),
     '{"id":"6"} trailing text': ("6", None, None, None, None),
     '{"id":"7","datehour":"its own"}': ("7", None, None, None, None),
+    '{"id":1709287200.123,"type":1e400,"domain":-0}': ("1709287200.123", None, "1e400", "-0", None),
+    '{"id":0.12345678901234567891}': ("0.12345678901234567891", *NOTHING[1:]),
+    '{"id":"s: 1.0"}': ("s: 1.0", *NOTHING[1:]),
+    '{"user":{"id":2.50,"token":{"s": ["s\\"", 1.0E2]}}}': (
+        *NOTHING[:4],
+        ("2.50", None, '{"s":["s\\"",1.0E2]}'),
+    ),
+    '{"id":1.}': NOTHING,
     '{"id":"cut off","user":{"id"': NOTHING,
     '[{"id":"a"},{"id":"b"}]': NOTHING,
     "504": NOTHING,
@@ -45,8 +53,19 @@ def test_all_json_files_of_an_hour_folder_count_and_no_others(spark, tmp_path):
     assert_same_rows(events, zip(counted, [HOUR, HOUR, "007"]))
 
 
-def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path):
-    files = {FILE: [f"line {number}" for number in range(1, 3001)], "datehour=1/b.json": ["", "x"]}
+def test_file_names_are_literal_and_none_is_hidden(spark, tmp_path):
+    names = ["a.json", "_b.json", ".c.json", "eu%2Fd.json", "e f+.json", "10:30.json", "[g].json"]
+    paths = [f"datehour={HOUR}/{name}" for name in names]
+    root = land(tmp_path / "in {1}", {path: [path] for path in paths})
+    for hours in (None, [HOUR]):
+        assert_same_rows(read_lines(spark, root, hours), zip(paths, paths))
+
+
+@pytest.mark.parametrize("name", ["a.json", "_a.json"])
+def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("assentry.sources.hidden_files._RANGE_BYTES", 2000)
+    long_file = [f"line {number}" for number in range(1, 3001)]
+    files = {f"datehour={HOUR}/{name}": long_file, "datehour=1/b.json": ["", "x"]}
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = read_numbered_lines(spark, land(tmp_path, files))
     expected = [(path, *entry) for path in files for entry in enumerate(files[path], 1)]
