@@ -1,20 +1,37 @@
 """The users that domains share, exactly, even with crawlers and placeholder ids on every site.
 
 Pairing up the domains of each user would make a crawler on a million sites yield half a trillion
-pairs. So the widest users, the hubs, become one bit each in a mask per domain, and the hubs that
-two domains share are counted from their masks. Most pairs that matter are found through an ordinary
-user. Only those that hubs make by themselves have to be looked for in another way.
+rows. So the wide users, the hubs, become one bit each in a mask per domain, and the hubs that two
+domains share are counted from their masks. Most pairs that matter are found through an ordinary
+user. Those that hubs make by themselves are found by comparing masks in tiles, which costs a few
+machine words a pair and no row.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assentry.functions.columns import sums
+from assentry.operators.graph import least_reachable
 from assentry.operators.lookup import lookup_join
+from assentry.operators.tiles import compare_in_tiles
 from assentry.workspace import full_width, materialize
 
-_MIN_SHARED = 2
-_MAX_HUBS = 63
+MIN_SHARED = 2
 _DOMAINS_PER_TILE = 256
+_MASKS_PER_BLOCK = 2048
+_WORD_BITS = 64
+# A bit in every mask is worth its while if its user is on an eighth as many domains as there are
+# hubs. So m memberships make at most √(8m) hubs.
+_HUBS_PER_DOMAIN = 8
+
+# Whether pairs count, from their shared users and the sizes of their two audiences.
+Test = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 class Audiences:
@@ -23,8 +40,8 @@ class Audiences:
     Args:
         members: One row per (user_id, domain), with ``user_consent``. A null id is no member but
             makes its domain known. The rows are read several times, so they should be stored.
-        domains_per_tile: The most domains that one task pairs up for a user. The 63 widest of the
-            users on more domains are the hubs; each of the others is worked on by several tasks.
+        domains_per_tile: The most domains that one task pairs up for a user. Users on more domains
+            are hubs or, should those be very many, are each worked on by several tasks.
 
     Attributes:
         domains: One row per domain, with its number of ``users`` and its masks.
@@ -32,22 +49,10 @@ class Audiences:
 
     def __init__(self, members: DataFrame, domains_per_tile: int = _DOMAINS_PER_TILE):
         self._domains_per_tile = domains_per_tile
-        known = members.where(F.col("user_id").isNotNull())
-        wide = known.groupBy("user_id").count().where(F.col("count") > domains_per_tile)
-        widest_first = wide.orderBy(F.desc("count"), "user_id")
-        self._hubs = [row.user_id for row in widest_first.take(_MAX_HUBS)]
-
-        place = F.array_position(self._hub_ids(), F.col("user_id")).cast("int")
-        own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-        bit = F.when(place > 0, own_bit).otherwise(0)
-        self._ordinary = known.where(place == 0).select("user_id", "domain", "user_consent")
-        self.domains = materialize(
-            members.groupBy("domain").agg(
-                F.count("user_id").alias("users"),
-                F.bit_or(bit).alias("hubs"),
-                F.bit_or(bit * F.col("user_consent")).alias("consenting"),
-            )
-        )
+        hubs, self._hub_count = _numbered_hubs(members, domains_per_tile)
+        members = members.join(F.broadcast(hubs), "user_id", "left")
+        self._ordinary = members.where("user_id IS NOT NULL AND hub IS NULL").drop("hub")
+        self.domains = materialize(_with_masks(members, self._hub_count // _WORD_BITS + 1))
 
     def overlaps(self, min_share: float = 0.0) -> DataFrame:
         """The pairs that share two or more users, and ``min_share`` of each one's audience.
@@ -55,9 +60,39 @@ class Audiences:
         Columns are domain_a, domain_b (in this order), shared_users, users_a, users_b, and the
         shared users who consent on both domains and on one: consent_both, consent_one.
         """
-        finders = self._ordinary.union(self._hubs_that_find_pairs(self.domains, min_share))
-        needed = F.greatest(F.lit(_MIN_SHARED), min_share * F.greatest("users_a", "users_b"))
-        return self._measure(finders).where(F.col("shared_users") >= needed).drop("shared_hubs")
+
+        def is_enough(shared, users_a, users_b):
+            return (shared >= min_share * users_a) & (shared >= min_share * users_b)
+
+        pairs = self._pairs_by_user(self._ordinary).unionByName(
+            self._pairs_by_hubs(min_share, is_enough), allowMissingColumns=True
+        )
+        shared = F.col("shared_users")
+        wanted = (shared >= MIN_SHARED) & is_enough(shared, F.col("users_a"), F.col("users_b"))
+        return self._measure(pairs).where(wanted).drop("shared_hubs")
+
+    def likely_similar(self, min_similarity: float, samples: int = 48) -> DataFrame:
+        """(domain_a, domain_b): nearly all pairs that reach ``min_similarity``, and few others.
+
+        Each domain is looked for only through its ``samples`` or so users of least hash, and only
+        among domains of comparable size. A pair at a similarity of 0.1 shares about five of those.
+        """
+
+        def hubs_matter(shared, users_a, users_b):
+            is_sampled = np.maximum(users_a, users_b) > samples
+            needed = np.where(is_sampled, min_similarity / 3, min_similarity)
+            return shared / (users_a + users_b - shared) >= needed
+
+        sized = self._ordinary.join(self.domains, "domain").select("user_id", "domain", "users")
+        sampled = sized.where(hash_place() * F.col("users") <= samples)
+        comparable = F.least("users_a", "users_b") / F.greatest("users_a", "users_b")
+        return (
+            self._pairs_by_user(materialize(sampled))
+            .where(comparable >= min_similarity)
+            .select("domain_a", "domain_b")
+            .union(self._pairs_by_hubs(min_similarity / 3, hubs_matter))
+            .distinct()
+        )
 
     def links(self, min_percent: int) -> DataFrame:
         """Edges for the pairs that share two or more users and ``min_percent`` of their union.
@@ -66,107 +101,98 @@ class Audiences:
         The (source, target, links) rows connect the same domains as they do, and ``links`` adds up
         to the number of them that each source has.
         """
-        by_hubs_alone = _is_link(F.col("shared_hubs"), min_percent)
-        direct = self._measure(self._ordinary).where(
-            _is_link(F.col("shared_users"), min_percent) & ~by_hubs_alone
+
+        def is_link(shared, users_a=F.col("users_a"), users_b=F.col("users_b")):
+            return _is_link(min_percent, shared, users_a, users_b)
+
+        direct = self._measure(self._pairs_by_user(self._ordinary)).where(
+            is_link(F.col("shared_users")) & ~is_link(F.col("shared_hubs"))
         )
         edges = _both_ways(direct).withColumn("links", F.lit(1).cast("bigint"))
-        if len(self._hubs) >= _MIN_SHARED:
+        if self._hub_count >= MIN_SHARED:
             edges = edges.union(self._links_by_hubs_alone(min_percent))
         return edges.toDF("source", "target", "links")
 
     def _links_by_hubs_alone(self, min_percent: int) -> DataFrame:
         """Domains of one size with the same hubs are alike here, so one stands for its kind."""
-        kind = ["users", "hubs"]
-        small = self.domains.where(100 * F.bit_count("hubs") >= min_percent * F.col("users"))
+        kind, hubs, users = ["users", "hubs"], _bits(F.col("hubs")), F.col("users")
+        small = self.domains.where((hubs >= MIN_SHARED) & (100 * hubs >= min_percent * users))
         kinds = materialize(
             small.groupBy(*kind).agg(F.min("domain").alias("domain"), F.count("*").alias("alike"))
         )
-        others = _both_ways(self._count_pairs(self._hubs_that_find_pairs(kinds, 0.0)))
-        pairs = _with_both_sides(others.union(kinds.select("domain", "domain")), kinds)
-        linked = materialize(pairs.where(_is_link(_common_bits("hubs"), min_percent)))
+        span = partial(_forest_of_tile, partial(_is_link, min_percent))
+        forests = _in_tiles(kinds, span, "domain string, leader string, links bigint")
+        forest = materialize(forests.groupBy("domain", "leader").agg(*sums("links")))
 
-        is_own_kind = F.col("domain_a") == F.col("domain_b")
+        own_kind = (F.col("alike") - 1) * _is_link(min_percent, hubs, users, users).cast("int")
         partners = (
-            linked.groupBy("users_a", "hubs_a", "domain_a")
-            .agg(F.sum(F.col("alike_b") - is_own_kind.cast("int")))
+            kinds.join(forest.groupBy("domain").agg(*sums("links")), "domain", "left")
+            .select(*kind, "domain", own_kind + F.coalesce("links", F.lit(0)))
             .toDF(*kind, "stand_in", "links")
         )
         to_stand_ins = lookup_join(small, partners, kind).select("domain", "stand_in", "links")
-        return to_stand_ins.union(linked.select("domain_a", "domain_b", F.lit(0)))
+        return to_stand_ins.union(forest.select("domain", "leader", F.lit(0)))
 
-    def _hubs_that_find_pairs(self, domains: DataFrame, min_share: float) -> DataFrame:
-        """Memberships of hubs, with null consent so that they find pairs but are not counted.
-
-        A domain that needs n shared users leaves out its n - 1 widest hubs. The narrowest hub of a
-        pair that shares enough of them is then left out on neither side. This is the prefix filter
-        of Chaudhuri, Ganti and Kaushik (ICDE 2006).
-        """
-        needed = F.greatest(F.lit(_MIN_SHARED), F.ceil(min_share * F.col("users")))
-        present = F.filter(self._hub_ids(), lambda _, place: F.getbit("hubs", place) == 1)
-        return domains.where(F.bit_count("hubs") >= needed).select(
-            F.explode(F.slice(present, needed.cast("int"), _MAX_HUBS)).alias("user_id"),
-            "domain",
-            F.lit(None).cast("int").alias("user_consent"),
+    def _pairs_by_hubs(self, min_share: float, test: Test) -> DataFrame:
+        """The pairs whose shared hubs pass ``test``, among domains with ``min_share`` of hubs."""
+        needed = F.greatest(F.lit(MIN_SHARED), min_share * F.col("users"))
+        domains = self.domains.where(_bits(F.col("hubs")) >= needed).drop("consenting")
+        pairs = _in_tiles(domains, partial(_pairs_of_tile, test), "one string, other string")
+        return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF(
+            "domain_a", "domain_b"
         )
 
-    def _measure(self, members: DataFrame) -> DataFrame:
-        """The pairs of domains that ``members`` connect, with all their shared users counted."""
-        shared = F.col("hubs_a").bitwiseAND(F.col("hubs_b"))
-        differing = F.col("consenting_a").bitwiseXOR(F.col("consenting_b")).bitwiseAND(shared)
-        return _with_both_sides(self._count_pairs(members), self.domains).select(
-            "domain_a",
-            "domain_b",
-            (F.col("shared_users") + _common_bits("hubs")).alias("shared_users"),
-            _common_bits("hubs").alias("shared_hubs"),
-            "users_a",
-            "users_b",
-            (F.col("consent_both") + _common_bits("consenting")).alias("consent_both"),
-            (F.col("consent_one") + F.bit_count(differing)).alias("consent_one"),
-        )
-
-    def _count_pairs(self, members: DataFrame) -> DataFrame:
-        """Join each user's domains with one another, a wide user in a grid of tiles."""
+    def _pairs_by_user(self, members: DataFrame) -> DataFrame:
+        """Join each user's rows with one another, a wide user in a grid of tiles."""
         breadth = members.groupBy("user_id").count().where(F.col("count") > 1)
         stripes = F.ceil(F.col("count") / self._domains_per_tile)
+        details = members.drop("user_id").columns
         striped = materialize(lookup_join(members, breadth, ["user_id"])).select(
             "user_id",
             F.pmod(F.xxhash64("domain"), stripes).alias("own"),
             F.explode(F.sequence(F.lit(0), stripes - 1)).alias("other"),
-            "domain",
-            "user_consent",
+            *details,
         )
         tile = ["user_id", "row", "column"]
         tasks = full_width(members.sparkSession)
-        left = striped.toDF("user_id", "row", "column", "domain_a", "consent_a")
-        right = striped.toDF("user_id", "column", "row", "domain_b", "consent_b")
-        consents = F.col("consent_a") + F.col("consent_b")
+        left = striped.toDF("user_id", "row", "column", *(f"{name}_a" for name in details))
+        right = striped.toDF("user_id", "column", "row", *(f"{name}_b" for name in details))
         return (
             left.repartition(tasks, *tile)
             .join(right.repartition(tasks, *tile).hint("merge"), tile)
             .where(F.col("domain_a") < F.col("domain_b"))
-            .groupBy("domain_a", "domain_b")
-            .agg(
-                F.count(consents).alias("shared_users"),
-                F.count_if(consents == 2).alias("consent_both"),
-                F.count_if(consents == 1).alias("consent_one"),
-            )
+            .drop(*tile)
         )
 
-    def _hub_ids(self) -> Column:
-        return F.lit(self._hubs).cast("array<string>")
-
-
-def _is_link(shared: Column, min_percent: int) -> Column:
-    combined = F.col("users_a") + F.col("users_b") - shared
-    return (shared >= _MIN_SHARED) & (100 * shared >= min_percent * combined)
+    def _measure(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once, with its hubs and its rows that stand for an ordinary user counted."""
+        consents = F.col("user_consent_a") + F.col("user_consent_b")
+        pairs = pairs.groupBy("domain_a", "domain_b").agg(
+            F.count(consents).alias("shared_users"),
+            F.count_if(consents == 2).alias("consent_both"),
+            F.count_if(consents == 1).alias("consent_one"),
+        )
+        shared = _common("hubs_a", "hubs_b")
+        differing = F.zip_with("consenting_a", "consenting_b", lambda a, b: a.bitwiseXOR(b))
+        both = _bits(_common("consenting_a", "consenting_b"))
+        return with_both_sides(pairs, self.domains).select(
+            "domain_a",
+            "domain_b",
+            (F.col("shared_users") + _bits(shared)).alias("shared_users"),
+            _bits(shared).alias("shared_hubs"),
+            "users_a",
+            "users_b",
+            (F.col("consent_both") + both).alias("consent_both"),
+            (F.col("consent_one") + _bits(_common(differing, shared))).alias("consent_one"),
+        )
 
 
-def _common_bits(mask: str) -> Column:
-    return F.bit_count(F.col(f"{mask}_a").bitwiseAND(F.col(f"{mask}_b")))
+def hash_place() -> Column:
+    """Where a user's hash lies between 0 and 1."""
+    return F.xxhash64("user_id") / 2.0**64 + 0.5
 
 
-def _with_both_sides(pairs: DataFrame, domains: DataFrame) -> DataFrame:
+def with_both_sides(pairs: DataFrame, domains: DataFrame) -> DataFrame:
     """Add the columns of ``domains`` for each side of a pair, suffixed ``_a`` and ``_b``."""
     for side in "ab":
         suffixed = domains.toDF(*(f"{name}_{side}" for name in domains.columns))
@@ -174,6 +200,89 @@ def _with_both_sides(pairs: DataFrame, domains: DataFrame) -> DataFrame:
     return pairs
 
 
+def _numbered_hubs(members: DataFrame, min_domains: int) -> tuple[DataFrame, int]:
+    """(user_id, hub) with the hubs numbered from 0, and how many they are."""
+    breadth = F.col("breadth")
+    users = members.dropna(subset="user_id").groupBy("user_id").agg(F.count("*").alias("breadth"))
+    wide = materialize(users.where(breadth > min_domains))
+    count, narrowest = 0, math.inf
+    for domains, alike in sorted(wide.groupBy(breadth).count().collect(), reverse=True):
+        if count + alike > _HUBS_PER_DOMAIN * domains:
+            break
+        count, narrowest = count + alike, domains
+    hubs = wide.where(breadth >= narrowest).orderBy("user_id").limit(count)
+    number = F.row_number().over(Window.orderBy("user_id")) - 1
+    return hubs.select("user_id", number.alias("hub")), count
+
+
+def _with_masks(members: DataFrame, words: int) -> DataFrame:
+    """(domain, users, hubs, consenting), the last two as arrays of ``words`` numbers."""
+    bit = F.expr(f"shiftleft(1L, hub % {_WORD_BITS})")
+    word = F.coalesce(F.floor(F.col("hub") / _WORD_BITS), F.lit(0)).cast("int").alias("word")
+    parts = members.groupBy("domain", word).agg(
+        F.count("user_id").alias("users"),
+        F.struct(
+            F.bit_or(bit).alias("hubs"), F.bit_or(bit * F.col("user_consent")).alias("consenting")
+        ).alias("bits"),
+    )
+
+    def mask(name: str) -> Column:
+        places = F.sequence(F.lit(0), F.lit(words - 1))
+        return F.transform(places, lambda at: F.nvl(F.col("parts")[at][name], F.lit(0))).alias(name)
+
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("parts")
+    domains = parts.groupBy("domain").agg(*sums("users"), by_word)
+    return domains.select("domain", "users", mask("hubs"), mask("consenting"))
+
+
+def _in_tiles(domains: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    blocks = F.lit(max(math.ceil(domains.count() / _MASKS_PER_BLOCK), 1))
+    block = F.pmod(F.xxhash64("domain"), blocks)
+    return compare_in_tiles(domains, [], block, blocks, compare, schema)
+
+
+def _passing(test: Test, tile: pa.Table, second_block: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each pair in the tile that shares two or more hubs and passes ``test``."""
+    masks = tile["hubs"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    first, second = slice(second_block or None), slice(second_block, None)
+    shared = sum(
+        np.bitwise_count(word[first, None] & word[second]).astype(np.int32)
+        for word in masks.reshape(len(tile), -1).T
+    )
+    users = tile["users"].to_numpy()
+    passes = (shared >= MIN_SHARED) & test(shared, users[first, None], users[second])
+    one, other = np.nonzero(passes if second_block else np.triu(passes, 1))
+    return one, other + second_block
+
+
+def _pairs_of_tile(test: Test, tile: pa.Table, second_block: int) -> pa.Table:
+    one, other = map(tile["domain"].take, _passing(test, tile, second_block))
+    return pa.table({"one": one, "other": other})
+
+
+def _forest_of_tile(test: Test, tile: pa.Table, second_block: int) -> pa.Table:
+    """Each linked kind with the number of domains that it links with, and one for its group."""
+    one, other = _passing(test, tile, second_block)
+    alike = tile["alike"].to_numpy()
+    links = np.bincount(one, alike[other], len(tile)) + np.bincount(other, alike[one], len(tile))
+    leader = tile["domain"].take(least_reachable(len(tile), one, other))
+    forest = pa.table({"domain": tile["domain"], "leader": leader, "links": links.astype(np.int64)})
+    return forest.filter(links > 0)
+
+
+def _is_link(min_percent: int, shared, users_a, users_b):
+    """Works on columns and on arrays alike."""
+    return (shared >= MIN_SHARED) & (100 * shared >= min_percent * (users_a + users_b - shared))
+
+
+def _common(mask: Column | str, other: Column | str) -> Column:
+    return F.zip_with(mask, other, lambda a, b: a.bitwiseAND(b))
+
+
+def _bits(mask: Column) -> Column:
+    return F.aggregate(mask, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     back = F.struct(F.col("domain_b").alias("domain_a"), F.col("domain_a").alias("domain_b"))
     return pairs.select(F.inline(F.array(F.struct("domain_a", "domain_b"), back)))

@@ -1,102 +1,117 @@
-"""Ordered calculations per key that never bring all rows of one key to one task.
+"""Ordered calculations per key that never bring all rows of a hot key to one task.
 
 A window over a visitor's events would hand a crawler, or a placeholder id shared by millions of
-people, to a single task. Here the order is cut into blocks instead. Each block is worked out by
-itself, and only one or two of its rows go on to the next, coarser level. Rows that are already
-settled stay spread by their finest block, so the input is read once and nothing is joined.
+people, to a single task. Such keys are found first, and their rows are cut into blocks by ranges of
+the whole sort key, so it does not matter what the times and ids look like. All rows then pass one
+window, over their key or their block, and each block adds a summary of the blocks before it.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assentry.functions.times import HOUR, slot
 from assentry.operators.clean import EVENT_ORDER
+from assentry.operators.lookup import lookup_join
+from assentry.workspace import checkpoint, full_width, materialize
+
+_SAMPLES_PER_TASK = 200
+_MIN_HOT_ROWS = 1000
 
 
 @dataclass(frozen=True)
-class BlockedOrder:
-    """A total order of each key's rows, with nested blocks of neighbouring rows, finest first."""
+class OrderedRows:
+    """Rows in a total order per key. Each method adds a column without another shuffle."""
+
+    _rows: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[Column | str]
 
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    blocks: Sequence[Column]
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop("_block")
 
-    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def with_previous(self, *columns: str) -> OrderedRows:
         """Add ``previous``: the given columns of the row before, null for a key's first row."""
-        at_edge, previous = F.lit(True), F.lit(None)
-        for level in range(len(self.blocks) + 1):
-            window = self._window(level, at_edge)
-            is_inner = F.lag(F.lit(True)).over(window) & F.lead(F.lit(True)).over(window)
-            rows = rows.withColumns(
-                {
-                    "previous": F.coalesce(previous, F.lag(F.struct(*columns)).over(window)),
-                    "_at_edge": at_edge & is_inner.isNull(),
-                }
-            )
-            at_edge, previous = F.col("_at_edge"), F.col("previous")
-        return rows.drop("_at_edge")
-
-    def with_running_sum(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        return self._scan("previous", F.struct(*columns), F.last, F.coalesce, up_to=-1)
+
+    def with_running_sum(self, name: str, value: Column) -> OrderedRows:
         """Add the sum of ``value`` over the key's rows up to and including each row."""
-        return self._scan(rows, value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+        return self._scan(name, value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
-    def with_running_min(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+    def with_running_min(self, name: str, value: Column) -> OrderedRows:
         """Add the least non-null ``value`` among the key's rows up to and including each row."""
-        return self._scan(rows, value, name, F.min, F.least)
+        return self._scan(name, value, F.min, F.least)
 
     def _scan(
         self,
-        rows: DataFrame,
-        value: str,
         name: str,
+        value: Column,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        def with_earlier(rows: DataFrame, level: int, active: Column, amount: Column) -> DataFrame:
-            """Give each active row the aggregate of the amounts of all active rows before it."""
-            window = self._window(level, active)
-            earlier, total, head = (f"_{part}{level}" for part in ("earlier", "total", "head"))
-            preceding = window.rowsBetween(Window.unboundedPreceding, -1)
-            if level == len(self.blocks):
-                return rows.withColumn(earlier, aggregate(amount).over(preceding))
-            block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            rows = rows.withColumns(
-                {
-                    earlier: aggregate(amount).over(preceding),
-                    total: aggregate(amount).over(block),
-                    head: active & (F.row_number().over(window) == 1),
-                }
-            )
-            # The block's first row takes the block's total up and brings its offset back.
-            rows = with_earlier(rows, level + 1, F.col(head), F.col(total))
-            offset = F.max(F.when(F.col(head), F.col(f"_earlier{level + 1}"))).over(block)
-            return rows.withColumn(earlier, combine(offset, F.col(earlier)))
-
-        scanned = with_earlier(rows, 0, F.lit(True), F.col(value))
-        return scanned.select(*rows.columns, combine(F.col("_earlier0"), F.col(value)).alias(name))
-
-    def _window(self, level: int, active: Column) -> WindowSpec:
-        """Active rows meet in their block of ``level``; above the last level, in their key."""
-        if level == 0:
-            lanes = self.blocks[:1]
-        else:
-            lanes = [F.when(active, block) for block in self.blocks[level : level + 1]]
-            lanes.append(F.when(~active, self.blocks[0]))
-        return Window.partitionBy(*self.keys, *lanes).orderBy(*self.order)
-
-
-def within_second(id_column: str) -> Column:
-    """The finest block: a range of ids within one second, which splits even a stuck clock."""
-    return F.struct("second", F.substring(id_column, 1, 2))
-
-
-def in_time_order(*keys: str) -> BlockedOrder:
-    """Each key's timed events by time, id and arrival hour.
-
-    A task gets a range of ids of one second, or two rows per such range for one hour, or two rows
-    per hour for the whole key.
+        up_to: int = 0,
+    ) -> OrderedRows:
+        is_split = "_block" in self._rows.columns
+        block = [*self._keys, "_block"] if is_split else self._keys
+        in_block = Window.partitionBy(*block).orderBy(*self._order)
+
+        def running(last: int) -> Column:
+            return aggregate(value).over(in_block.rowsBetween(Window.unboundedPreceding, last))
+
+        rows = self._rows.withColumn(name, running(up_to))
+        if not is_split:
+            return replace(self, _rows=rows)
+        by_block = Window.partitionBy(*self._keys).orderBy("_block")
+        before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+        earlier, following = aggregate(F.col("total")).over(before), F.lead(F.lit(1)).over(in_block)
+        # At most three rows a task: there are as many ranges as tasks, and twice as many hot keys.
+        summaries = (
+            self._rows.where(F.col("_block") > 0)
+            .select(*block, running(0).alias("total"), following.alias("next"))
+            .where(F.isnull("next"))
+            .select(*block, earlier.alias("_earlier"))
+        )
+        rows = lookup_join(rows, F.broadcast(summaries), block, "left")
+        rows = rows.withColumn(name, combine(F.col(name), F.col("_earlier"))).drop("_earlier")
+        return replace(self, _rows=rows)
+
+
+def in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> OrderedRows:
+    """Order the rows of each key. They are read several times, so they should be stored or cached.
+
+    ``store`` fixes the blocks of the hot keys, if there are any.
+    """
+    tasks = full_width(rows.sparkSession)
+    if hot := _hot_keys(rows, keys, tasks):
+        is_hot = F.xxhash64(*keys).isin(hot)
+        ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
+        blocks = store(ranges.withColumn("_block", F.spark_partition_id() + 1))
+        rows = rows.where(~is_hot).withColumn("_block", F.lit(0)).union(blocks)
+    return OrderedRows(rows, keys, order)
+
+
+def in_time_order(events: DataFrame, keys: Sequence[str], *columns: str) -> OrderedRows:
+    """Each key's timed events by time, id and arrival hour, with only the further ``columns``."""
+    return in_order(materialize(events.select(*keys, *EVENT_ORDER, *columns)), keys, EVENT_ORDER)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
+    """The hashes of the keys with about half a task's share of the rows or more.
+
+    They are estimated from a sample. Which keys are split changes no result.
     """
-    return BlockedOrder(keys, EVENT_ORDER, [within_second("event_id"), slot("second", HOUR)])
+    total = rows.count()
+    if total < _MIN_HOT_ROWS:
+        return []
+    fraction = min(_SAMPLES_PER_TASK * tasks / total, 1.0)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, 0).groupBy("key").count()
+    hot = counts.where(F.col("count") >= fraction * max(total / tasks / 2, _MIN_HOT_ROWS))
+    return [row.key for row in hot.collect()]

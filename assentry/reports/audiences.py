@@ -1,14 +1,14 @@
 """How domains relate to one another through the visitors that they share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assentry.functions.columns import sums
+from assentry.functions.columns import computed_once, sums
 from assentry.functions.times import HALF_HOUR
 from assentry.operators.clean import VISITOR, clean_events, timed_visitor_events
 from assentry.operators.graph import connected_components, page_rank
 from assentry.operators.lookup import lookup_join
-from assentry.operators.overlap import Audiences
+from assentry.operators.overlap import MIN_SHARED, Audiences, hash_place, with_both_sides
 from assentry.operators.sequence import in_time_order
 from assentry.schemas import PAGEVIEW
 from assentry.workspace import materialize
@@ -45,26 +45,26 @@ def approx_similar_audiences(
 ) -> DataFrame:
     """Pairs of domains with much the same visitors, from a fixed-size sketch of each audience.
 
-    A sketch is the thousand user ids with the least hashes, so domains keep the same users where
-    they can. The share of the larger domain's sketch that the other one holds estimates the share
-    of its audience that they have in common. Audiences that fit in the sketch are compared
-    exactly. Pairs down to two thirds of ``min_similarity`` are returned, so that the error of the
-    estimate does not hide one that reaches it. A single shared visitor makes no pair.
+    Candidates are found through a few dozen users of each domain and then compared by sketches of
+    the thousand user ids with the least hashes. The share of the larger domain's sketch that the
+    other one holds estimates the share of its audience that they have in common; audiences that
+    fit in the sketch are compared exactly. Candidates down to two thirds of ``min_similarity`` are
+    returned, so that the error of the estimate does not hide one that reaches it. A single shared
+    visitor makes no pair.
     """
-    members = _members(raw)
-    sizes = members.groupBy("domain").agg(F.count("user_id").alias("users"))
-    sizes = materialize(sizes.where(F.col("users") >= min_users))
-    least_returned = min_similarity * 2 / 3
+    members = _members(raw).dropna()
+    sizes = members.groupBy("domain").agg(F.count("*").alias("users"))
+    sizes = sizes.where(F.col("users") >= min_users)
+    members = materialize(lookup_join(members, sizes, ["domain"]))
+    candidates = Audiences(members.drop("users")).likely_similar(min_similarity)
     users_per_sample = F.greatest("users_a", "users_b", F.lit(_SKETCH_SIZE)) / _SKETCH_SIZE
-    estimate = F.least(F.col("shared_users") * users_per_sample, "users_a", "users_b")
+    estimate = F.least(F.col("shared") * users_per_sample, "users_a", "users_b")
     return (
-        Audiences(materialize(_sketches(members.dropna(), sizes)))
-        .overlaps(min_share=least_returned)
-        .select("domain_a", "domain_b", "shared_users")
-        .join(sizes.toDF("domain_a", "users_a"), "domain_a")
-        .join(sizes.toDF("domain_b", "users_b"), "domain_b")
+        with_both_sides(candidates, materialize(_sketches(members)))
+        .withColumn("shared", computed_once(F.size(F.array_intersect("sketch_a", "sketch_b"))))
+        .where(F.col("shared") >= MIN_SHARED)
         .select("domain_a", "domain_b", "users_a", "users_b", _similarity(estimate))
-        .where(F.col("similarity") >= least_returned)
+        .where(F.col("similarity") >= min_similarity * 2 / 3)
     )
 
 
@@ -105,9 +105,9 @@ def domain_traffic_rank(raw: DataFrame, max_seconds: int = HALF_HOUR) -> DataFra
     )
     # Views that are no move keep a row without a source, so that every domain appears.
     arrivals = materialize(
-        in_time_order("user_id")
-        .with_previous(views, "domain", "second")
-        .groupBy(F.when(is_move, F.col("previous.domain")).alias("source"), "domain")
+        in_time_order(views, ["user_id"], "domain")
+        .with_previous("domain", "second")
+        .rows.groupBy(F.when(is_move, F.col("previous.domain")).alias("source"), "domain")
         .agg(F.count_if(is_move).alias("weight"))
     )
     moves = arrivals.dropna().withColumnRenamed("domain", "target")
@@ -129,20 +129,17 @@ def _members(raw: DataFrame) -> DataFrame:
     return materialize(visitors).withColumn("user_consent", F.lit(0))
 
 
-def _sketches(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The members with the least hashes of each domain in ``sizes``.
+def _sketches(members: DataFrame) -> DataFrame:
+    """(domain, users, sketch): the least hashes among the members of each domain.
 
-    Hashes are uniform, so those members lie in a known range. Only twice that range is ranked,
-    which is about two thousand rows however large the audience.
+    Hashes are uniform, so those members lie in a known range. Only twice that range is gathered,
+    which is about two thousand numbers however large the audience.
     """
-    place = F.xxhash64("user_id") / 2.0**64 + 0.5
-    by_hash = Window.partitionBy("domain").orderBy(place, "user_id")
+    hashes = F.sort_array(F.collect_list(F.xxhash64("user_id")))
     return (
-        lookup_join(members, sizes, ["domain"])
-        .where(place * F.col("users") <= 2 * _SKETCH_SIZE)
-        .withColumn("rank", F.row_number().over(by_hash))
-        .where(F.col("rank") <= _SKETCH_SIZE)
-        .select(*members.columns)
+        members.where(hash_place() * F.col("users") <= 2 * _SKETCH_SIZE)
+        .groupBy("domain", "users")
+        .agg(F.slice(hashes, 1, _SKETCH_SIZE).alias("sketch"))
     )
 
 

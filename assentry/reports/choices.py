@@ -191,9 +191,9 @@ def choice_changes(raw: DataFrame) -> DataFrame:
     answers = timed_visitor_events(clean_events(raw, [GIVEN]))
     now, before = F.col("token"), F.col("previous.token")
     compared = (
-        in_time_order(*VISITOR)
-        .with_previous(answers, "token")
-        .where(F.col("previous").isNotNull() & ~now.eqNullSafe(before))
+        in_time_order(answers, VISITOR, "datetime", "token")
+        .with_previous("token")
+        .rows.where(F.col("previous").isNotNull() & ~now.eqNullSafe(before))
         .withColumn("new", parse_token(now, *_ENABLED_LISTS))
         .withColumn("old", parse_token(before, *_ENABLED_LISTS))
     )

@@ -18,16 +18,15 @@ from assentry.schemas import ASKED, GIVEN, PAGEVIEW
 
 def consent_history(raw: DataFrame) -> DataFrame:
     """Each visitor's consent on each domain as numbered periods; the current one has no end."""
-    order = in_time_order(*VISITOR)
     answers = timed_visitor_events(clean_events(raw, [GIVEN]))
-    changed = ~F.col("user_consent").eqNullSafe(F.col("previous.user_consent"))
-    answers = order.with_previous(answers, "user_consent").withColumn("opens", changed.cast("int"))
-    answers = order.with_running_sum(answers, "opens", "version")
+    opens = (~F.col("user_consent").eqNullSafe(F.col("previous.user_consent"))).cast("int")
+    ordered = in_time_order(answers, VISITOR, "user_consent").with_previous("user_consent")
+    answers = ordered.with_running_sum("version", opens).rows
 
     # An answer that opens a period is also counted into the period before, as its end.
     is_end = F.col("periods_back") == 1
     return (
-        answers.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.col("opens"))))
+        answers.withColumn("periods_back", F.explode(F.sequence(F.lit(0), opens)))
         .withColumn("version", (F.col("version") - F.col("periods_back")).cast("int"))
         .where(F.col("version") > 0)
         .groupBy("domain", "user_id", "version")

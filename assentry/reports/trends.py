@@ -48,10 +48,14 @@ def hourly_series_filled(raw: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("domain").orderBy("hour")
     hour = F.col("hour")
     silent_after = F.coalesce(F.lead("hour").over(by_hour) - hour - 1, F.lit(0))
+    # A gap is expanded into days and then into hours, as a misdated folder can make it decades.
+    days = F.sequence(F.lit(0), "silent_after", F.lit(HOURS_PER_DAY))
+    steps = F.sequence("day", F.least(F.col("day") + HOURS_PER_DAY - 1, "silent_after"))
     series = (
         _per_domain_and_hour(clean_events(raw), *view_counts())
         .withColumn("silent_after", silent_after)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("silent_after"))))
+        .withColumn("day", F.explode(days))
+        .withColumn("step", F.explode(steps))
         .select(
             "domain",
             (hour + F.col("step")).alias("hour"),

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,32 @@ def test_two_crawlers_link_all_small_sites_without_a_list_of_the_pairs(spark):
     assert crawled.overlaps(min_share=0.7).isEmpty()
     links = crawled.links(min_percent=50).groupBy("source").agg(F.sum("links").alias("links"))
     assert_same_rows(links.groupBy("links").count(), [(99_999, 100_000)])
+
+
+@pytest.mark.parametrize("crawlers, coverage", [(200, 1.0), (20, 0.5), (70, 0.3)])
+def test_many_crawlers_leave_links_exact_and_edges_few(spark, monkeypatch, crawlers, coverage):
+    monkeypatch.setattr("assentry.operators.overlap._MASKS_PER_BLOCK", 400)
+    visits = np.random.default_rng(5).random((1200, crawlers)) < coverage
+    members = [(f"c{user}", f"d{site}", 0) for site, user in np.argwhere(visits)]
+    members += [(f"{site}/{n}", f"d{site}", 0) for site in range(1200) for n in range(site % 7)]
+    shared, users = visits @ visits.T.astype(int), visits.sum(axis=1) + np.arange(1200) % 7
+    linked = (shared >= 2) & (20 * shared >= users + users[:, None] - shared)
+    np.fill_diagonal(linked, False)
+
+    edges = Audiences(table(spark, members, MEMBERS)).links(5).collect()
+    links = Counter()
+    for source, _, count in edges:
+        links[source] += count
+    assert links == {f"d{site}": count for site, count in enumerate(linked.sum(axis=1))}
+    assert [len(group) for group in connected([edge[:2] for edge in edges])] == [1200]
+    assert len(edges) < 10 * 1200 < linked.sum() / 50
+
+
+def test_few_of_the_overlapping_pairs_are_candidates_for_similarity(spark):
+    generator = random.Random(6)
+    visits = {(generator.randrange(20_000), site) for site in range(120) for _ in range(600)}
+    visits |= {(user, site + 120) for user, site in visits if site < 20 and user % 4 == 0}
+    audiences = Audiences(table(spark, [(f"u{u}", f"d{d:03}", 0) for u, d in visits], MEMBERS))
+    candidates = set(map(tuple, audiences.likely_similar(0.1).collect()))
+    assert {(f"d{site:03}", f"d{site + 120}") for site in range(20)} <= candidates
+    assert len(candidates) < 0.8 * audiences.overlaps().count()

@@ -1,4 +1,4 @@
-"""Blocked calculations give what a plain window over the whole key gives."""
+"""Calculations over split keys give what a plain window over the whole key gives."""
 
 import random
 
@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from assentry.operators.quantiles import quantile, ranked_histogram
-from assentry.operators.sequence import BlockedOrder
+from assentry.operators.sequence import in_order
 from tests.builders import table
 from tests.compare import assert_same_rows
+from tests.task_loads import shuffled_rows_per_task
 
 
 @pytest.fixture(scope="module")
@@ -22,29 +23,49 @@ def rows(spark):
     return table(spark, [*values, ("alone", 0, None)], "key string, place int, value bigint")
 
 
-@pytest.fixture(params=[(), (7,), (4, 40, 800)], ids=lambda sizes: f"blocks{sizes}")
-def order(request):
-    blocks = [F.floor(F.col("place") / size) for size in request.param]
-    return BlockedOrder(["key"], ["place"], blocks)
+@pytest.fixture(params=[10, 1000], ids=["hot keys", "no hot key"])
+def ordered(request, monkeypatch, rows):
+    monkeypatch.setattr("assentry.operators.sequence._MIN_HOT_ROWS", request.param)
+    return in_order(rows, ["key"], [F.desc("place")])
 
 
 def whole_key():
-    return Window.partitionBy("key").orderBy("place")
+    return Window.partitionBy("key").orderBy(F.desc("place"))
 
 
-def test_previous_row(rows, order):
+def test_previous_row(rows, ordered):
     expected = rows.withColumn("previous", F.lag(F.struct("value")).over(whole_key()))
-    assert_same_rows(order.with_previous(rows, "value"), expected)
+    assert_same_rows(ordered.with_previous("value").rows, expected)
 
 
-def test_running_sum(rows, order):
+def test_running_sum(rows, ordered):
     expected = rows.withColumn("total", F.sum("value").over(whole_key()))
-    assert_same_rows(order.with_running_sum(rows, "value", "total"), expected)
+    assert_same_rows(ordered.with_running_sum("total", F.col("value")).rows, expected)
 
 
-def test_running_minimum(rows, order):
+def test_running_minimum(rows, ordered):
     expected = rows.withColumn("least", F.min("value").over(whole_key()))
-    assert_same_rows(order.with_running_min(rows, "value", "least"), expected)
+    assert_same_rows(ordered.with_running_min("least", F.col("value")).rows, expected)
+
+
+def test_one_calculation_can_build_on_another(rows, ordered):
+    expected = rows.withColumn("previous", F.lag(F.struct("value")).over(whole_key()))
+    expected = expected.withColumn("total", F.sum("previous.value").over(whole_key()))
+    chained = ordered.with_previous("value").with_running_sum("total", F.col("previous.value"))
+    assert_same_rows(chained.rows, expected)
+
+
+def test_rows_of_ordinary_keys_are_shuffled_once(spark, tmp_path):
+    ordinary, hot = 90_000, 10_000
+    rows = spark.range(ordinary + hot).withColumn("key", F.least("id", F.lit(ordinary)))
+
+    def run() -> None:
+        chained = in_order(rows, ["key"], ["id"]).with_previous("id")
+        chained = chained.with_running_sum("total", F.col("previous.id"))
+        chained.rows.write.format("noop").mode("append").save()
+
+    stages = shuffled_rows_per_task(spark, tmp_path, run)
+    assert [sum(loads) for loads in stages if sum(loads) > hot] == [ordinary + hot]
 
 
 def test_quantiles_from_a_histogram_are_exact(rows):

@@ -37,9 +37,9 @@ def write_skewed_dataset(spark: SparkSession, folder: Path) -> str:
 def _rows(spark: SparkSession) -> DataFrame:
     """Ordinary rows, and five hot groups of as many.
 
-    These are one user's rows on one site with a stuck clock, differing rows with one event id,
-    exact copies of one answer, a crawler's rows on thousands of sites, and the rows of one site
-    with thousands of users.
+    These are one user's rows on one site with a stuck clock and ids that count up behind a common
+    prefix, differing rows with one event id, exact copies of one answer, a crawler's rows on
+    thousands of sites, and the rows of one site with thousands of users.
     """
     repeats = F.col("id") % 6 == 5
     number = F.when(repeats, 5).otherwise(F.col("id"))
@@ -53,9 +53,10 @@ def _rows(spark: SparkSession) -> DataFrame:
     arrival = F.format_string("2024-03-%02d-%02d", day, hour)
     site = F.when(busy | crowd, 0).when(crawler, pick(15_000, 8))
     user = F.when(busy, "busy").when(crawler, "crawler").when(crowd, number.cast("string"))
+    event_id = F.when(copies, "undefined").when(busy, F.format_string("evt-018e0e3c-%012d", number))
     return spark.range(6 * HOT_ROWS, numPartitions=8).select(
         (F.col("id") + 1).alias("number"),
-        F.when(copies, "undefined").otherwise(F.md5(number.cast("string"))).alias("id"),
+        event_id.otherwise(F.md5(number.cast("string"))).alias("id"),
         F.when(busy, "2024-03-05 10:00:00").otherwise(clock).alias("datetime"),
         F.when(repeats, GIVEN).otherwise(F.lit(list(LISTED_TYPES))[pick(3, 5)]).alias("type"),
         F.format_string("%d.example", site.otherwise(person % 200 + pick(2, 6))).alias("domain"),
