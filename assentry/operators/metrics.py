@@ -97,12 +97,15 @@ def type_counts(types: Sequence[str] = LISTED_TYPES, suffix: str = "") -> list[C
     return [F.count_if(is_type(kind)).alias(COUNT_NAMES[kind] + suffix) for kind in types]
 
 
+def count_conditions() -> dict[str, Column]:
+    """Which events each of the six counts takes: each listed type, overall and with consent."""
+    overall = {name: is_type(kind) for kind, name in COUNT_NAMES.items()}
+    return overall | {name + CONSENT_SUFFIX: test & consented() for name, test in overall.items()}
+
+
 def all_counts() -> list[Column]:
-    """The six count aggregates: each listed type, overall and with consent."""
-    return type_counts() + [
-        F.count_if(is_type(kind) & consented()).alias(name + CONSENT_SUFFIX)
-        for kind, name in COUNT_NAMES.items()
-    ]
+    """The six count aggregates."""
+    return [F.count_if(test).alias(name) for name, test in count_conditions().items()]
 
 
 def view_counts() -> list[Column]:

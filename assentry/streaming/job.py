@@ -1,32 +1,20 @@
-"""What all stream jobs have in common: starting, catching up, and releasing what still waits."""
+"""What all stream jobs have in common: starting, catching up, and which clocks to believe."""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from assentry.functions.columns import computed_once
-from assentry.functions.times import HOUR, HOURS_PER_DAY, hour_number, second_number
+from assentry.functions.times import HOUR, hour_number, second_number
 from assentry.operators.clean import flat_copies
-from assentry.schemas import RAW_EVENT
-from assentry.sources.location import Location
-from assentry.sources.partitioned import batched_listing, no_rows
+from assentry.sources.partitioned import batched_listing
 from assentry.workspace import session_settings
 
-logger = logging.getLogger(__name__)
-
 # A browser's clock is believed if it lies within this many seconds of the arrival hour's start.
 CLOCK_TOLERANCE = 24 * HOUR
-# One clock may run a full tolerance ahead and the next a full tolerance behind.
-DISORDER = 2 * CLOCK_TOLERANCE + 1
-# Watermarks start in 1970, so a row from an unset clock would count as late. The streams' clock
-# therefore runs exactly 2,000 years ahead, which is also how progress reports show it.
-_CLOCK_LEAD = 730_485 * HOURS_PER_DAY * HOUR
 
 # Used unless the session says otherwise: state on disk rather than on the heap, no read before
 # each write just to count its rows, and a busy visitor's events merged before they are shuffled.
@@ -38,6 +26,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Without this, a stream with a Python source stops after one batch, whatever else has arrived.
+_CATCH_UP_FULLY = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
@@ -47,34 +37,6 @@ def timely_copies(raw: DataFrame) -> DataFrame:
     return rows.where(F.abs(F.col("second") - hour_number() * HOUR) <= CLOCK_TOLERANCE)
 
 
-def with_clock(rows: DataFrame, second: str = "second", delay: int = DISORDER) -> DataFrame:
-    """Add the timestamp ``clock``, with a watermark that no timely row can fall behind."""
-    timed = rows.withColumn("clock", F.timestamp_seconds(F.col(second) + _CLOCK_LEAD))
-    return timed.withWatermark("clock", f"{delay} seconds")
-
-
-def clock_second(column: str) -> Column:
-    """The second for which ``clock``, or an end of a window over it, stands."""
-    return F.unix_seconds(column) - _CLOCK_LEAD
-
-
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, with ``clock`` in place of its ``second``.
-
-    Unlike an aggregate, Spark's streaming deduplication shuffles every copy of a row to one task.
-    So each task first drops the repeats within each batch of its own rows.
-    """
-
-    # Nested so that it travels with the task: executors need not install this package.
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    thinned = rows.mapInArrow(without_repeats, rows.schema)
-    return with_clock(thinned).drop("second").dropDuplicates()
-
-
 class StreamJob(ABC):
     """Keeps the table at ``output`` current from a stream of raw events.
 
@@ -106,18 +68,12 @@ class StreamJob(ABC):
 
     def catch_up(self, raw: DataFrame) -> None:
         """Process all the input that has arrived, then stop."""
-        query = self.start(raw)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        dropped = sum(
-            operator.numRowsDroppedByWatermark
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
-        if dropped:
-            logger.warning("%d rows came too far out of hour order and were not counted", dropped)
+        with session_settings(self.spark, _CATCH_UP_FULLY):
+            query = self.start(raw)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def replay(self, parts: Iterable[DataFrame]) -> DataFrame:
         """Run a whole history through the job and return the final table."""
@@ -130,54 +86,13 @@ class StreamJob(ABC):
     def flush(self) -> None:
         """Store the results that wait for later input. Most jobs hold nothing back."""
 
+    def needs_repair(self) -> bool:
+        """Whether rows were set aside as too late. Most jobs take a row however late it is."""
+        return False
+
+    def repair(self, history: DataFrame, flushed: bool = False) -> None:
+        """Work the rows that were set aside into the results, given all the input as a table."""
+
     @property
     def query_checkpoint(self) -> str:
         return f"{self.checkpoint}/query"
-
-
-class SettlingJob(StreamJob):
-    """A job whose results are written once, when no late event can change them any more.
-
-    A streaming aggregate holds the events until the watermark passes them. What it releases in a
-    batch is turned into results, which go to that batch's own folder; a batch that runs again
-    after a stop replaces the folder, so every result is stored exactly once.
-    """
-
-    schema: StructType
-
-    @abstractmethod
-    def hold(self, raw: DataFrame) -> DataFrame:
-        """The streaming aggregate, of counts, minimums and maximums, keyed by ``clock``."""
-
-    @abstractmethod
-    def settle(self, released: DataFrame, batch_id: int) -> None:
-        """Turn rows of the aggregate into results and ``store`` them."""
-
-    def held_rows(self, state: DataFrame, shape: StructType) -> DataFrame:
-        """The rows of the aggregate, from the (key, value) rows of its state store."""
-        return state.select("key.*", "value.*").toDF(*shape.names)
-
-    def store(self, results: DataFrame, batch_id: int) -> None:
-        folder = f"{self.output}/batch={batch_id}"
-        results.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return self.hold(raw).writeStream.outputMode("append").foreachBatch(self.settle)
-
-    def flush(self) -> None:
-        """Settle all that is held as if the input had ended. Call it after ``catch_up``.
-
-        The state is only read, and the results are filed under the next batch. If the stream does
-        go on, that batch replaces them and they are settled in their own time.
-        """
-        commits = Location(self.spark, f"{self.query_checkpoint}/commits").names()
-        batch_ids = [int(name) for name in commits if name.isdigit()]
-        if batch_ids:
-            state = self.spark.read.format("statestore").load(self.query_checkpoint)
-            shape = self.hold(no_rows(self.spark, RAW_EVENT)).schema
-            self.settle(self.held_rows(state, shape), max(batch_ids) + 1)
-
-    def read(self) -> DataFrame:
-        if not Location(self.spark, self.output).exists():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.output).select(*self.schema.names)

@@ -3,68 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from assentry.functions.columns import consented, is_type, ratio
-from assentry.functions.times import datetime_text
+from assentry.functions.times import HOUR, MINUTE, datehour_of, datetime_text, slot
+from assentry.operators.lookup import KeySet
 from assentry.schemas import ASKED, GIVEN, fields
-from assentry.sources.partitioned import PartitionedTable, distinct_values
-from assentry.streaming.job import StreamJob, clock_second, distinct_rows, timely_copies
+from assentry.streaming.job import StreamJob, timely_copies
+from assentry.streaming.stores import BatchLog, RunningTotals
 from assentry.workspace import cached
 
-PERIOD = StructType(
-    [
-        *fields(StringType(), "domain", "period_start"),
-        *fields(LongType(), "consents_asked", "consents_given", "accepted"),
-        *fields(DoubleType(), "accept_rate"),
-        *fields(StringType(), "day"),
-    ]
-)
+_STEP = 15 * MINUTE
 _ACCEPTED = "accepted"
+_COUNTS = {ASKED: "consents_asked", GIVEN: "consents_given", _ACCEPTED: "accepted"}
+_FACT = StructType(
+    [*fields(StringType(), "event_id", "domain", "fact", "datehour"), *fields(LongType(), "second")]
+)
 
 
 class SlidingConsentRateStream(StreamJob):
     """Prompts, answers and acceptances per domain over one hour, starting every quarter hour.
 
-    A period is stored as soon as it has an event, and is updated as late events arrive.
+    A period is stored as soon as it has an event, under the hour in which it starts. Each fact is
+    added the first time that it arrives, however late that is.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self._table = PartitionedTable(spark, output, PERIOD, "day")
+        self._facts = BatchLog(spark, f"{checkpoint}/facts", _FACT)
+        self._periods = RunningTotals(
+            spark,
+            output,
+            keys=["datehour", "domain", "period_start"],
+            counts=list(_COUNTS.values()),
+            rates={"accept_rate": ratio("accepted", "consents_given")},
+        )
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         # Acceptance is a fact of its own, so it is counted once whichever copy first shows it.
         shown = F.array("event_type", F.when(is_type(GIVEN) & consented(), _ACCEPTED))
-        fact = F.col("fact")
-        facts = (
+        return (
             timely_copies(raw)
             .where(is_type(ASKED, GIVEN))
-            .select("event_id", "domain", "second", F.explode(shown).alias("fact"))
-            .where(fact.isNotNull())
-        )
-        return (
-            distinct_rows(facts)
-            .groupBy("domain", F.window("clock", "60 minutes", "15 minutes"))
-            .agg(
-                F.count_if(fact == ASKED).alias("consents_asked"),
-                F.count_if(fact == GIVEN).alias("consents_given"),
-                F.count_if(fact == _ACCEPTED).alias("accepted"),
-            )
-            .withColumn("accept_rate", ratio("accepted", "consents_given"))
-            .withColumn("period_start", datetime_text(clock_second("window.start")))
-            .withColumn("day", F.substring("period_start", 1, 10))
-            .select(*PERIOD.names)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._upsert)
+            .withColumns({"fact": F.explode(shown), "datehour": datehour_of(F.col("datetime"))})
+            .where(F.isnotnull("fact"))
+            .select(*_FACT.names)
+            .writeStream.foreachBatch(self._count_new)
         )
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("day")
+        return self._periods.table.read().drop("datehour", "events", "last_batch")
+
+    def _count_new(self, facts: DataFrame, batch_id: int) -> None:
+        with cached(facts.distinct()) as facts:
+            known = KeySet(facts, _FACT.names).matching(self._facts.before(facts, batch_id))
+            with cached(facts.join(known, _FACT.names, "anti")) as new:
+                self._facts.append(new, batch_id)
+                self._periods.add(_per_period(new), batch_id)
+
 
-    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
-        self._table.recover()
-        with cached(updates):
-            days = distinct_values(updates, "day")
-            unchanged = self._table.read(days).join(updates, ["domain", "period_start"], "anti")
-            self._table.rewrite(unchanged.unionByName(updates), days)
+def _per_period(facts: DataFrame) -> DataFrame:
+    last = slot("second", _STEP) * _STEP
+    counts = [F.count_if(F.col("fact") == fact).alias(name) for fact, name in _COUNTS.items()]
+    return (
+        facts.withColumn("start", F.explode(F.sequence(last - HOUR + _STEP, last, F.lit(_STEP))))
+        .groupBy("domain", "start")
+        .agg(*counts, F.count("*").alias("events"))
+        .withColumn("period_start", datetime_text(F.col("start")))
+        .withColumn("datehour", datehour_of(F.col("period_start")))
+    )

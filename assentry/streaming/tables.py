@@ -3,14 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-
-from assentry.operators.clean import complete_rows, first_per_key, flatten
-from assentry.operators.metrics import hourly_metrics
-from assentry.schemas import EVENT, METRICS, RAW_EVENT
-from assentry.sources.partitioned import PartitionedTable, distinct_values
+from pyspark.sql.types import IntegerType, StringType, StructType
+
+from assentry.functions.columns import is_type, ratio_to_hundredths, sum_where, sums
+from assentry.operators.clean import CONTENT_FIELDS, clean_events, first_per_key
+from assentry.operators.lookup import KeySet
+from assentry.operators.metrics import GROUP, count_conditions, with_country
+from assentry.schemas import COUNT_COLUMNS, EVENT, METRICS, PAGEVIEW, RAW_EVENT, fields
+from assentry.sources.partitioned import PartitionedTable
 from assentry.streaming.job import StreamJob
+from assentry.streaming.stores import BatchLog, RunningTotals
 from assentry.workspace import cached
 
+_KEY = ["event_id", "datehour"]
+_CONTENT = list(CONTENT_FIELDS.values())
+# A copy that became its event's winner has the sign 1, and one that stopped being so -1.
+_WINNER = StructType(
+    [*fields(StringType(), *_KEY, *_CONTENT), *fields(IntegerType(), "user_consent", "sign")]
+)
+
 
 class RawTableStream(StreamJob):
     """Appends raw events to a table partitioned by hour.
@@ -36,44 +47,78 @@ class CleanEventStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self._table = PartitionedTable(spark, output, EVENT)
+        self._events = BatchLog(spark, output, EVENT)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return flatten(raw).writeStream.foreachBatch(self._append_new)
+        return raw.writeStream.foreachBatch(self._append_new)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._events.table.read()
 
-    def _append_new(self, events: DataFrame, batch_id: int) -> None:
-        key = ["event_id", "datehour"]
-        with cached(events):
-            stored = self._table.read(distinct_values(events, "datehour"), before_batch=batch_id)
-            # A stored key has a null type, which puts it ahead of every new copy.
-            copies = events.unionByName(stored.select(*key), allowMissingColumns=True)
-            first = first_per_key(copies, key, list(map(F.asc_nulls_first, EVENT.names)))
-            self._table.append_batch(first.where(F.col("event_type").isNotNull()), batch_id)
+    def _append_new(self, raw: DataFrame, batch_id: int) -> None:
+        with cached(clean_events(raw).select(*EVENT.names)) as events:
+            known = KeySet(events, _KEY).matching(self._events.before(events, batch_id))
+            self._events.append(events.join(known, _KEY, "anti"), batch_id)
 
 
 class HourlyMetricsStream(StreamJob):
     """Keeps the hourly metrics equal to those of the batch job over all input so far.
 
-    A later copy can displace an earlier one and move a count to another group, which running
-    counters cannot undo. The complete rows are therefore kept, by hour, and each batch recomputes
-    the hours that it touches. Rows kept twice after a stop are just more copies.
+    A later copy can displace an earlier one and move a count to another group. So the winning
+    copies are logged, and a batch adds to the counts what its winners bring and takes away what
+    they displace. The table also holds each group's ``viewers``, ``events`` and ``last_batch``.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        self._seen = PartitionedTable(spark, f"{checkpoint}/seen", RAW_EVENT)
-        self._metrics = PartitionedTable(spark, output, METRICS)
+        average = ratio_to_hundredths(F.col("pageviews"), F.col("viewers"))
+        self._winners = BatchLog(spark, f"{checkpoint}/winners", _WINNER)
+        self._metrics = RunningTotals(
+            spark, output, GROUP, [*COUNT_COLUMNS, "viewers"], {"avg_pageviews_per_user": average}
+        )
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return complete_rows(raw).writeStream.foreachBatch(self._refresh)
+        return raw.writeStream.foreachBatch(self._refresh)
 
     def read(self) -> DataFrame:
-        return self._metrics.read()
-
-    def _refresh(self, rows: DataFrame, batch_id: int) -> None:
-        hours = self._seen.append(rows)
-        if hours:
-            self._metrics.replace(hourly_metrics(self._seen.read(hours)))
+        return self._metrics.table.read().select(*METRICS.names)
+
+    def _refresh(self, raw: DataFrame, batch_id: int) -> None:
+        with cached(clean_events(raw)) as events:
+            earlier = self._winners.before(events, batch_id)
+            rivals = KeySet(events, _KEY).matching(earlier)
+            with cached(_changes_of_winner(events, rivals)) as changes:
+                self._metrics.add(_differences(changes, earlier), batch_id)
+                self._winners.append(changes, batch_id)
+
+
+def _changes_of_winner(events: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The events that beat their winner so far, or have none, and the winners that they beat."""
+    standing = first_per_key(rivals, _KEY, list(map(F.asc_nulls_last, _CONTENT)))
+    order = F.struct(*(part for name in _CONTENT for part in (F.isnull(name), name)))
+    copy = F.struct(*_CONTENT, "user_consent")
+    both = events.select(*_KEY, order.alias("new_order"), copy.alias("new")).join(
+        standing.select(*_KEY, order.alias("old_order"), copy.alias("old")), _KEY, "left"
+    )
+    signed = F.array(*(F.col(c).withField("sign", F.lit(s)) for c, s in (("new", 1), ("old", -1))))
+    return (
+        both.where("old IS NULL OR new_order < old_order")
+        .select(*_KEY, F.inline(signed))
+        .where(F.isnotnull("sign"))
+    )
+
+
+def _differences(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What signed events change per group. Whether a user is a new viewer depends on the log."""
+    users = KeySet(changes, ["user_id", "datehour", "domain", "user_country"])
+    views = users.matching(earlier.where(is_type(PAGEVIEW))).withColumnRenamed("sign", "earlier")
+    rows = changes.unionByName(views, allowMissingColumns=True).fillna(0, ["sign", "earlier"])
+    counts = [sum_where(test, "sign").alias(name) for name, test in count_conditions().items()]
+    viewers = F.signum(F.col("earlier") + F.col("pageviews")) - F.signum("earlier")
+    return (
+        with_country(rows)
+        .groupBy(*GROUP, "user_id")
+        .agg(*counts, F.sum("sign").alias("events"), *sums("earlier"))
+        .groupBy(*GROUP)
+        .agg(*sums(*COUNT_COLUMNS, "events"), F.sum(viewers.cast("long")).alias("viewers"))
+    )

@@ -4,22 +4,23 @@ State is keyed by event, never as one growing list per visitor, so a very busy u
 over all state partitions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from assentry.functions.columns import consented, is_type
 from assentry.functions.times import HALF_HOUR, HOUR, datetime_text, slot
 from assentry.operators.clean import VISITOR, first_per_key
+from assentry.operators.lookup import KeySet
 from assentry.operators.metrics import type_counts
-from assentry.operators.sequence import BlockedOrder, within_second
+from assentry.operators.sequence import in_order
 from assentry.schemas import ASKED, COUNT_NAMES, GIVEN, fields
-from assentry.streaming.job import (
+from assentry.streaming.settling import (
     DISORDER,
     SettlingJob,
     clock_second,
     distinct_rows,
-    timely_copies,
+    visitor_rows,
     with_clock,
 )
 from assentry.workspace import cached
@@ -37,7 +38,7 @@ class SessionStream(SettlingJob):
 
     def hold(self, raw: DataFrame) -> DataFrame:
         return (
-            distinct_rows(_visitor_rows(raw).select(*VISITOR, "event_id", "event_type", "second"))
+            distinct_rows(visitor_rows(raw).select(*VISITOR, "event_id", "event_type", "second"))
             .groupBy(*VISITOR, F.session_window("clock", f"{HALF_HOUR} seconds"))
             .agg(F.count("*").alias("events"), *type_counts())
         )
@@ -46,12 +47,13 @@ class SessionStream(SettlingJob):
         # Here the value holds the whole row. Its counts all have one name, so it is cast first.
         return state.select(F.col("value").cast(shape.simpleString())).select("value.*")
 
-    def settle(self, released: DataFrame, batch_id: int) -> None:
-        times = {
-            "session_start": datetime_text(clock_second("session_window.start")),
-            "session_end": datetime_text(clock_second("session_window.end") - HALF_HOUR),
-        }
-        self.store(released.withColumns(times), batch_id)
+    def span(self) -> tuple[Column, Column]:
+        return clock_second("session_window.start"), clock_second("session_window.end")
+
+    def results(self, held: DataFrame) -> DataFrame:
+        start, end = self.span()
+        first, last = datetime_text(start), datetime_text(end - HALF_HOUR)
+        return held.withColumns({"session_start": first, "session_end": last})
 
 
 class AskAnswerStream(SettlingJob):
@@ -68,27 +70,24 @@ class AskAnswerStream(SettlingJob):
             *fields(LongType(), "seconds"),
         ]
     )
+    reach = HOUR
 
     def hold(self, raw: DataFrame) -> DataFrame:
         own = slot("second", HALF_HOUR) * HALF_HOUR
         starts = F.when(is_type(ASKED), F.array(own)).otherwise(F.array(own, own - HALF_HOUR))
-        rows = _visitor_rows(raw).where(is_type(ASKED, GIVEN))
+        rows = visitor_rows(raw).where(is_type(ASKED, GIVEN))
         return (
-            with_clock(rows.withColumn("start", F.explode(starts)), "start", DISORDER + HALF_HOUR)
+            with_clock(rows.withColumn("start", F.explode(starts)), "start", DISORDER + self.reach)
             .withColumn("ask_id", F.when(is_type(ASKED), F.col("event_id")))
             .groupBy(*VISITOR, "clock", "second", "ask_id")
             .agg(F.max(F.when(is_type(GIVEN), F.col("user_consent"))).alias("user_consent"))
         )
 
-    def settle(self, released: DataFrame, batch_id: int) -> None:
+    def results(self, held: DataFrame) -> DataFrame:
         is_answer = F.col("ask_id").isNull()
         answer = F.when(is_answer, F.struct("second", (~consented()).alias("refused")))
-        backwards = BlockedOrder(
-            keys=[*VISITOR, "clock"],
-            order=[F.desc("second"), F.asc_nulls_first("ask_id")],
-            blocks=[within_second("ask_id")],
-        )
-        matched = backwards.with_running_min(released.withColumn("own", answer), "own", "answer")
+        backwards = [F.desc("second"), F.asc_nulls_first("ask_id")]
+        matched = in_order(held, [*VISITOR, "clock"], backwards).with_running_min("answer", answer)
         delay = F.col("answer.second") - F.col("second")
         outcome = F.when(F.col("answer.refused"), "refused").otherwise("accepted")
         results = {
@@ -96,7 +95,7 @@ class AskAnswerStream(SettlingJob):
             "outcome": F.when(delay <= HALF_HOUR, outcome).otherwise("unanswered"),
             "seconds": F.when(delay <= HALF_HOUR, delay),
         }
-        self.store(matched.where(~is_answer).withColumns(results), batch_id)
+        return matched.rows.where(~is_answer).withColumns(results)
 
 
 class WithdrawalStream(SettlingJob):
@@ -114,19 +113,30 @@ class WithdrawalStream(SettlingJob):
 
     def hold(self, raw: DataFrame) -> DataFrame:
         return (
-            with_clock(_visitor_rows(raw).where(is_type(GIVEN)))
+            with_clock(visitor_rows(raw).where(is_type(GIVEN)))
             .groupBy(*VISITOR, "clock", "event_id")
             .agg(F.max("user_consent").alias("user_consent"))
         )
 
-    def settle(self, released: DataFrame, batch_id: int) -> None:
-        second = clock_second("clock").alias("second")
-        with cached(released.select(*VISITOR, second, "event_id", "user_consent")) as answers:
-            earlier = self._standings_before(batch_id, answers)
-            concerned = earlier.join(answers.select(*VISITOR).distinct(), list(VISITOR), "semi")
-            self.store(_withdrawals(_last_answers(concerned).union(answers)), batch_id)
-            kept = earlier.union(answers) if batch_id % self.snapshot_every == 0 else answers
-            _last_answers(kept).write.mode("overwrite").parquet(self._standings(batch_id))
+    def results(self, held: DataFrame) -> DataFrame:
+        return (
+            in_order(held, VISITOR, ["clock", "event_id"])
+            .with_previous("clock", "user_consent")
+            .rows.where(~consented() & (F.col("previous.user_consent") == 1))
+            .withColumn("withdrawn_at", datetime_text(clock_second("clock")))
+            .withColumn("accepted_at", datetime_text(clock_second("previous.clock")))
+        )
+
+    def settle(self, released: DataFrame, late: DataFrame, batch_id: int) -> None:
+        earlier = self._standings_before(batch_id, released)
+        standing = _last_answers(KeySet(released, VISITOR).matching(earlier))
+        with cached(standing.union(released)) as answers:
+            super().settle(answers, late, batch_id)
+        # A late answer may be the visitor's last so far, and then counts for what follows.
+        kept = released.union(with_clock(late.where(is_type(GIVEN))).select(*released.columns))
+        if batch_id % self.snapshot_every == 0:
+            kept = kept.union(earlier)
+        _last_answers(kept).write.mode("overwrite").parquet(self._standings(batch_id))
 
     def _standings_before(self, batch_id: int, answers: DataFrame) -> DataFrame:
         if batch_id == 0:
@@ -140,20 +150,5 @@ class WithdrawalStream(SettlingJob):
         return f"{self.checkpoint}/standings/{batch_id % (2 * self.snapshot_every)}"
 
 
-def _visitor_rows(raw: DataFrame) -> DataFrame:
-    return timely_copies(raw).where(F.col("user_id").isNotNull())
-
-
 def _last_answers(answers: DataFrame) -> DataFrame:
-    return first_per_key(answers, VISITOR, [F.desc("second"), F.desc("event_id")])
-
-
-def _withdrawals(answers: DataFrame) -> DataFrame:
-    blocks = [within_second("event_id"), slot("second", HOUR)]
-    return (
-        BlockedOrder(VISITOR, ["second", "event_id"], blocks)
-        .with_previous(answers, "second", "user_consent")
-        .where(~consented() & (F.col("previous.user_consent") == 1))
-        .withColumn("withdrawn_at", datetime_text(F.col("second")))
-        .withColumn("accepted_at", datetime_text(F.col("previous.second")))
-    )
+    return first_per_key(answers, VISITOR, list(map(F.desc, ("clock", "event_id", "user_consent"))))

@@ -118,7 +118,8 @@ def test_the_clean_feed_takes_up_an_hour_that_lands_weeks_late(spark, tmp_path):
 def test_each_landed_file_is_appended_once(spark, tmp_path):
     deliveries = [
         {"datehour=11/a.json": [line(id="1"), line(id="1")], "datehour=11/b.json.tmp": [line()]},
-        {"datehour=10/a.json": [line(id="2")], "datehour=11/b.json": ["no JSON, made up"]},
+        {"datehour=10/_a.json": [line(id="2")], "datehour=11/b.json": ["no JSON, made up"]},
+        {"datehour=10/.b.json": [line(id="3")]},
     ]
     for files in deliveries:
         job = new_job(RawTableStream, spark, tmp_path)
@@ -126,7 +127,7 @@ def test_each_landed_file_is_appended_once(spark, tmp_path):
         job.catch_up(stream)
         forget_last_commit(job)
     job.catch_up(stream)
-    expected = [("1", "11"), ("1", "11"), ("2", "10"), (None, "11")]
+    expected = [("1", "11"), ("1", "11"), ("2", "10"), ("3", "10"), (None, "11")]
     assert_same_rows(job.read().select("id", "datehour"), expected)
 
 
