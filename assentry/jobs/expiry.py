@@ -1,38 +1,64 @@
-"""Storage limitation: old hours lose their user ids but still give the same hourly metrics."""
+"""Storage limitation: old hours lose their user ids but keep every row and their hourly metrics."""
+
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack, suppress
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assentry.operators.clean import complete_rows, deduplicate
 from assentry.operators.lookup import lookup_join
+from assentry.operators.sequence import in_order
 from assentry.schemas import RAW_EVENT
 from assentry.sources.partitioned import PartitionedTable
-from assentry.workspace import materialize
+from assentry.workspace import cached
+
+_HOUR_FORMAT = "%Y-%m-%d-%H"
 
 
 def expire_user_ids(spark: SparkSession, path: str, before: str, since: str = "") -> DataFrame:
     """Rewrite the hours of the raw table from ``since`` until just ``before``, and return it.
 
-    Both bounds are days or hours. Running the job again on the same hours changes nothing.
+    Both bounds are days or hours. Running the job again on the same hours changes nothing. The
+    expiring ids are only ever cached, so no table that the job writes holds one, even after a stop.
     """
     table = PartitionedTable(spark, path, RAW_EVENT)
     table.recover()
     hours = [hour for hour in table.partitions() if since <= hour < before]
-    table.rewrite(without_user_ids(table.read(hours)), hours)
+    with ExitStack() as caches:
+        rows = without_user_ids(table.read(hours), lambda rows: caches.enter_context(cached(rows)))
+        table.rewrite(rows, hours)
     return table.read()
 
 
-def without_user_ids(raw: DataFrame) -> DataFrame:
-    """The rows that count, each user id replaced by the least id of that user's events in the hour.
+def first_day_kept(hours: Iterable[str], days: int) -> str:
+    """The first of the ``days`` calendar days that end with the latest real one of ``hours``.
+
+    An hour in the future does not count, or one misnamed folder would expire everything.
+    """
+    latest, today = date.min + timedelta(days), datetime.now(UTC).date()
+    for hour in hours:
+        with suppress(ValueError):
+            time = datetime.strptime(hour, _HOUR_FORMAT)
+            if time.strftime(_HOUR_FORMAT) == hour and time.date() <= today:
+                latest = max(latest, time.date())
+    return (latest - timedelta(days - 1)).isoformat()
+
+
+def without_user_ids(
+    raw: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows.persist()
+) -> DataFrame:
+    """Every row, with its user id replaced by its hour and the id's rank in that hour.
 
-    That tells users apart within an hour but does not follow them beyond it, and unlike a hash it
-    cannot be recomputed from a known user id. Copies and incomplete rows are left out.
+    No stand-in occurs in two hours, and unlike a hash it cannot be recomputed from a known user
+    id. Ranks keep the order of the ids, so among copies of an event the same one still wins.
     """
-    events = materialize(deduplicate(complete_rows(raw))).withColumn("user_id", F.col("user.id"))
-    known = events.where(F.col("user_id").isNotNull())
-    stand_ins = known.groupBy("user_id", "datehour").agg(F.min("id").alias("stand_in"))
+    rows = raw.withColumn("user_id", F.col("user.id"))
+    users = keep(rows.select("datehour", "user_id").dropna().distinct())
+    ranks = in_order(users, ["datehour"], ["user_id"], keep).with_running_sum("rank", F.lit(1))
+    stand_in = F.concat("datehour", F.lit("/"), F.lpad("rank", 12, "0"))
     return (
-        lookup_join(events, stand_ins, ["user_id", "datehour"], "left")
-        .withColumn("user", F.col("user").withField("id", F.col("stand_in")))
+        lookup_join(rows, ranks.rows, ["user_id", "datehour"], "left")
+        .withColumn("user", F.col("user").withField("id", stand_in))
         .select(*RAW_EVENT.names)
     )

@@ -1,12 +1,18 @@
-WITH recent_days AS (
-  SELECT DISTINCT left(datehour, 10) AS day FROM raw_events ORDER BY day DESC LIMIT 14
+WITH hours AS (
+  SELECT DISTINCT datehour, try_strptime(datehour, '%Y-%m-%d-%H') AS arrived FROM raw_events
+), cutoff AS (
+  SELECT coalesce(strftime(max(arrived) - INTERVAL 13 DAY, '%Y-%m-%d'), '') AS first_day_kept
+  FROM hours WHERE strftime(arrived, '%Y-%m-%d-%H') = datehour AND arrived::DATE <= current_date
+), ranks AS (
+  SELECT *, row_number() OVER (PARTITION BY datehour ORDER BY user_id) AS place
+  FROM (SELECT DISTINCT datehour, "user".id AS user_id FROM raw_events WHERE "user".id IS NOT NULL)
+  WHERE datehour < (SELECT first_day_kept FROM cutoff)
 )
-SELECT * FROM raw_events WHERE left(datehour, 10) IN (SELECT day FROM recent_days)
-UNION ALL
-SELECT event_id, datetime, event_type, domain,
-  struct_pack(
-    id := min(event_id) FILTER (user_id IS NOT NULL) OVER (PARTITION BY datehour, user_id),
-    country, token
-  ),
-  datehour
-FROM ({{clean_events}}) WHERE day NOT IN (SELECT day FROM recent_days)
+SELECT id, datetime, type, domain,
+  CASE WHEN place IS NULL THEN "user" ELSE struct_pack(
+    id := ranks.datehour || '/' || lpad(place::VARCHAR, 12, '0'),
+    country := "user".country,
+    token := "user".token
+  ) END AS "user",
+  raw_events.datehour
+FROM raw_events LEFT JOIN ranks ON ranks.datehour = raw_events.datehour AND user_id = "user".id

@@ -1,34 +1,58 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from assentry.jobs.expiry import expire_user_ids, without_user_ids
+from assentry.jobs.expiry import expire_user_ids, first_day_kept, without_user_ids
 from assentry.jobs.reloads import store_raw_events
 from assentry.operators.metrics import hourly_metrics
+from assentry.reports.copies import row_reconciliation
+from assentry.reports.quality import schema_null_report
 from assentry.sources.dataset import raw_events
 from assentry.sources.partitioned import PartitionedTable
+from assentry.workspace import shared_folder
 from tests.builders import data_files, event, raw_table
 from tests.compare import assert_same_rows
 from tests.stops import Stopped, stop_at
 
 
-def test_the_hourly_metrics_stay_the_same(spark, awkward_dir):
+def test_metrics_row_counts_and_nulls_stay_the_same(spark, awkward_dir):
     raw = raw_events(spark, awkward_dir)
-    assert_same_rows(hourly_metrics(without_user_ids(raw)), hourly_metrics(raw))
+    expired = without_user_ids(raw)
+    for report in (hourly_metrics, row_reconciliation, schema_null_report):
+        assert_same_rows(report(expired), report(raw))
+    stand_ins = expired.select("user.id", "datehour").dropna().distinct()
+    assert stand_ins.count() == stand_ins.select("id").distinct().count()
+
+
+def test_the_cutoff_goes_by_the_calendar_and_by_real_past_hours():
+    hours = ["2020-01-01-00", "2024-03-10-23", "2024-04-31-00", "2024-5-1-1", "9999-01-01-00", "x"]
+    assert first_day_kept(hours, 14) == "2024-02-26"
+    assert first_day_kept(["x"], 14) < "0002"
 
 
-def test_only_the_range_loses_its_ids_also_when_stopped_and_repeated(spark, tmp_path):
+def test_only_the_range_loses_its_ids_also_when_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("assentry.operators.sequence._MIN_HOT_ROWS", 1)
     rows = [
         event("ann", id="a", datehour="2024-02-28-23"),
-        event("ann", id="b", datehour="2024-02-29-00"),
-        event("ann", id="c", datehour="2024-02-29-00"),
+        event("zoe", id="b", datehour="2024-02-29-00"),
+        event("bob", id="b", datehour="2024-02-29-00"),
         event(None, id="d", datehour="2024-02-29-00"),
-        event("ann", id="e", datehour="2024-02-29-01", domain=None),
+        event("zoe", id="e", datehour="2024-02-29-01", domain=None),
         event("ann", id="f", datehour="2024-03-01-00"),
     ]
     store_raw_events(raw_table(spark, rows), str(tmp_path))
     recent_files = data_files(tmp_path, "2024-03-*")
+    working_folder = Path(shared_folder(spark).removeprefix("file:"))
+    working_files = set(working_folder.iterdir())
     bounds = {"since": "2024-02-29", "before": "2024-03-01"}
     with pytest.raises(Stopped), stop_at(PartitionedTable, "_replace"):
         expire_user_ids(spark, str(tmp_path), **bounds)
     stored = expire_user_ids(spark, str(tmp_path), **bounds).select("id", "user.id")
-    assert_same_rows(stored, [("a", "ann"), ("b", "b"), ("c", "b"), ("d", None), ("f", "ann")])
+    stand_ins = [("b", "00/000000000001"), ("b", "00/000000000002"), ("e", "01/000000000001")]
+    expired = [(event_id, f"2024-02-29-{stand_in}") for event_id, stand_in in stand_ins]
+    assert_same_rows(stored, [("a", "ann"), *expired, ("d", None), ("f", "ann")])
     assert data_files(tmp_path, "2024-03-*") == recent_files
+    assert set(working_folder.iterdir()) <= working_files
+    for file in tmp_path.rglob("*.parquet"):
+        assert "zoe" not in str(pq.ParquetFile(file).read().to_pylist())
