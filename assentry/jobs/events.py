@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assentry.operators.metrics import hourly_metrics
 from assentry.schemas import METRICS
 from assentry.sources.archives import read_archives, unpack
-from assentry.sources.catalog import create_raw_table, load_lines
+from assentry.sources.catalog import create_raw_table, declared_fields, load_lines
 from assentry.sources.landing import raw_events_of, read_lines
 from assentry.sources.partitioned import PartitionedTable
 
@@ -35,15 +35,18 @@ def run_events(
             and computes the metrics of that table.
         table: The catalog name of the raw table, in local mode.
         table_location: Where that table's files go, if it has to be created.
-        unreadable: Where to store the list of the archives that had to be skipped.
+        unreadable: Where to store the list of the archives that had to be skipped; by default in
+            the folder ``_unreadable/archives`` of the output.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; choose one of {', '.join(MODES)}")
     if mode == "cluster":
-        raw = raw_events_of(read_lines(spark, input))
-    else:
-        raw = load_archives(read_archives(spark, input), table, table_location, unreadable)
-    return store_hourly_metrics(raw, output)
+        return store_hourly_metrics(raw_events_of(read_lines(spark, input)), output)
+    unpacked = unpack(read_archives(spark, input))
+    raw = declared_fields(load_raw_table(unpacked.lines, table, table_location))
+    metrics = store_hourly_metrics(raw, output)
+    _report_unreadable(unpacked.unreadable, unreadable or f"{output}/_unreadable/archives")
+    return metrics
 
 
 def store_hourly_metrics(raw: DataFrame, output: str) -> DataFrame:
@@ -62,21 +65,13 @@ def load_raw_table(lines: DataFrame, table: str, location: str | None = None) ->
     return spark.table(table)
 
 
-def load_archives(
-    archives: DataFrame, table: str, location: str | None = None, unreadable: str | None = None
-) -> DataFrame:
-    """Unpack archives into the catalog table and report those that cannot be read.
-
-    The log gives their number and the first names; the whole list is stored at ``unreadable``.
-    """
-    unpacked = unpack(archives)
-    named = unpacked.unreadable.orderBy("archive_name").take(_NAMED_IN_LOG)
-    if named:
+def _report_unreadable(archives: DataFrame, location: str) -> None:
+    """Store the whole list, and log its length and its first names."""
+    archives.write.mode("overwrite").parquet(location)
+    if named := archives.orderBy("archive_name").take(_NAMED_IN_LOG):
         logger.warning(
-            "Skipped %d unreadable archives: %s",
-            unpacked.unreadable.count(),
+            "Skipped %d unreadable archives, all listed at %s: %s",
+            archives.count(),
+            location,
             "; ".join(f"{name} ({error})" for name, error in named),
         )
-    if unreadable:
-        unpacked.unreadable.write.mode("overwrite").parquet(unreadable)
-    return load_raw_table(unpacked.lines, table, location)

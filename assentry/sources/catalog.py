@@ -1,34 +1,42 @@
-"""The raw events as a catalog table, partitioned by hour and readable by name."""
+"""The raw events as a catalog table, partitioned by hour and readable by name.
+
+All that there is to know about the table lies in its folder, so a catalog that lasts only one run
+can take it up again, and no metastore is needed.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from assentry.schemas import EVENT_LINE, RAW_EVENT, require_schema
+from assentry.schemas import RAW_EVENT, SchemaMismatch
 from assentry.sources.landing import BLANK, in_event_files, parse_lines
 from assentry.sources.location import Location
-from assentry.sources.partitioned import no_rows, wide_writes
+from assentry.sources.partitioned import PartitionedTable, no_rows, wide_writes
 from assentry.workspace import session_settings
 
+_SCHEMA_FILE = "_schema"
+
 
 def create_raw_table(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the table, and its database, if it is missing, and check its shape if it is not.
 
     Hours already stored at ``location``, by default the table's place in the warehouse, become
-    part of a newly created table. A catalog that lasts only one run therefore finds them again.
+    part of a newly created table, and so do fields that were added to it.
     """
     if spark.catalog.tableExists(name):
-        require_schema(spark.table(name), RAW_EVENT, f"table {name}")
+        if not _extends(spark.table(name).schema, RAW_EVENT):
+            raise SchemaMismatch(f"Table {name} lacks fields of {RAW_EVENT.simpleString()}")
         partitioning = [col.name for col in spark.catalog.listColumns(name) if col.isPartition]
         if partitioning != ["datehour"]:
             raise ValueError(f"Table {name} is partitioned by {partitioning}, not by datehour")
         return
-    database, _, table = name.rpartition(".")
-    if database and not spark.catalog.databaseExists(database):
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    folder = Location(spark, location or _warehouse_folder(spark, database, table))
+    folder = _folder_for(spark, name, location)
     folder.make_folder()
+    widened = Location(spark, f"{folder}/{_SCHEMA_FILE}").read_text()
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({RAW_EVENT.toDDL()}) "
+        f"CREATE TABLE IDENTIFIER(:name) ({widened or RAW_EVENT.toDDL()}) "
         "USING parquet PARTITIONED BY (datehour) LOCATION :location",
         {"name": name, "location": str(folder)},
     )
@@ -36,16 +44,63 @@ def create_raw_table(spark: SparkSession, name: str, location: str | None = None
         spark.catalog.recoverPartitions(name)
 
 
+def store_raw_table(raw: DataFrame, name: str, location: str | None = None) -> set[str]:
+    """Store raw events, unchanged, as the whole table, and return its hours."""
+    spark = raw.sparkSession
+    folder = str(_folder_for(spark, name, location))
+    hours = PartitionedTable(spark, folder, RAW_EVENT).overwrite(raw)
+    open_raw_table(spark, name, location)
+    return hours
+
+
+def open_raw_table(
+    spark: SparkSession, table: str = "raw_events", table_location: str | None = None
+) -> DataFrame:
+    """Read a stored table by name, with the hours that anyone has added. No row is touched."""
+    if spark.catalog.tableExists(table):
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": table})
+    elif not (folder := _folder_for(spark, table, table_location)).exists():
+        raise FileNotFoundError(f"There is no table {table} at {folder}")
+    create_raw_table(spark, table, table_location)
+    # A catalog takes an empty partition value for null.
+    return spark.table(table).fillna("", subset=["datehour"])
+
+
+def add_fields(spark: SparkSession, name: str, fields: Mapping[str, str]) -> None:
+    """Extend the table by fields such as ``{"user.languages": "array<string>"}``.
+
+    Stored hours are not rewritten and read as null there; later loads fill the fields. Adding a
+    field again changes nothing. A catalog cannot alter a nested field, so the table's entry is
+    made anew, which leaves its files alone.
+    """
+    schema = spark.table(name).drop("datehour").schema
+    for path, data_type in fields.items():
+        schema = _with_field(schema, path.split("."), DataType.fromDDL(data_type))
+    details = _details(spark, name)
+    if details["Type"] != "EXTERNAL":
+        raise ValueError(f"The catalog owns the files of {name}, so its entry cannot be replaced")
+    columns = StructType([*schema, RAW_EVENT["datehour"]]).toDDL()
+    Location(spark, f"{details['Location']}/{_SCHEMA_FILE}").write_text(columns)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    create_raw_table(spark, name, details["Location"])
+
+
+def declared_fields(rows: DataFrame) -> DataFrame:
+    """The rows of a table that may have been widened, as plain raw events."""
+    return rows.to(RAW_EVENT)
+
+
 def load_lines(lines: DataFrame, name: str) -> None:
     """Load (path, line) rows into the table. All files of an hour together replace that hour."""
     spark = lines.sparkSession
+    shape = spark.table(name).drop("datehour").schema
     is_row = F.col("form") != BLANK
     hours = Observation()
     only_named_hours = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
     with wide_writes(spark), session_settings(spark, only_named_hours):
         (
-            parse_lines(in_event_files(lines))
-            .select(*RAW_EVENT.names, "form")
+            parse_lines(in_event_files(lines), shape)
+            .select(*shape.names, "datehour", "form")
             .hint("rebalance", "datehour")
             .observe(
                 hours,
@@ -60,10 +115,41 @@ def load_lines(lines: DataFrame, name: str) -> None:
         spark.sql(
             "INSERT OVERWRITE IDENTIFIER(:name) PARTITION (datehour = :hour) SELECT * FROM {none}",
             {"name": name, "hour": hour},
-            none=no_rows(spark, EVENT_LINE),
+            none=no_rows(spark, shape),
         )
 
 
-def _warehouse_folder(spark: SparkSession, database: str, table: str) -> str:
+def _folder_for(spark: SparkSession, name: str, location: str | None) -> Location:
+    """Where the table's files lie or will lie. A missing database is created."""
+    if spark.catalog.tableExists(name):
+        return Location(spark, _details(spark, name)["Location"])
+    database, _, table = name.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{home}/{table.lower()}"
+    return Location(spark, location or f"{home}/{table.lower()}")
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    return {row.col_name: row.data_type for row in described.collect()}
+
+
+def _extends(actual: DataType, declared: DataType) -> bool:
+    if isinstance(actual, StructType) and isinstance(declared, StructType):
+        return all(
+            field.name in actual.names and _extends(actual[field.name].dataType, field.dataType)
+            for field in declared
+        )
+    return actual == declared
+
+
+def _with_field(schema: DataType, path: list[str], data_type: DataType) -> DataType:
+    if not path and schema == data_type:
+        return schema
+    if not path or not isinstance(schema, StructType):
+        raise SchemaMismatch(f"A field of type {schema.simpleString()} cannot change its type")
+    types = {field.name: field.dataType for field in schema}
+    present = types.get(path[0], StructType() if path[1:] else data_type)
+    types[path[0]] = _with_field(present, path[1:], data_type)
+    return StructType([StructField(*field) for field in types.items()])

@@ -57,6 +57,12 @@ def test_local_mode_loads_from_all_archives_and_reports_damage(spark, tmp_path,
     assert spark.read.parquet(skipped).first().archive_name.endswith("/broken.zip")
 
 
+def test_every_unreadable_archive_is_listed_without_being_asked_for(spark, tmp_path, name):
+    uploads = land(tmp_path / "in", {f"{number}.zip": ["no archive"] for number in range(101)})
+    assert run_events(spark, uploads, f"{tmp_path}/metrics", "local", name).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/metrics/_unreadable/archives").distinct().count() == 101
+
+
 def test_archives_give_the_metrics_of_their_members_unpacked_by_hand(spark, data_dir, tmp_path):
     lines = []
     for content in pq.read_table(f"{data_dir}/event_archives.parquet")["content"].to_pylist():
