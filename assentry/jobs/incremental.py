@@ -1,46 +1,66 @@
 """The main job for a landing area that keeps growing: only hours whose files changed are redone."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from assentry.operators.metrics import hourly_metrics
-from assentry.schemas import METRICS
+from assentry.schemas import METRICS, fields
 from assentry.sources.landing import in_event_files, list_files, raw_events_of, read_lines
 from assentry.sources.partitioned import PartitionedTable, distinct_values
-from assentry.workspace import materialize
+from assentry.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
 
+# The fingerprint is null for an hour whose files are all gone.
+_RECORD = StructType(
+    [*fields(StringType(), "datehour", "computed_on"), *fields(LongType(), "runs", "fingerprint")]
+)
 
-def update_changed_hours(spark: SparkSession, input: str, output: str) -> list[str]:
-    """Recompute the metrics of the hour folders that are new or changed, and return these hours.
+
+def update_changed_hours(
+    spark: SparkSession, input: str, output: str, since: str = "", today: str | None = None
+) -> list[str]:
+    """Recompute the metrics of the hours whose files were added, replaced or deleted; return them.
 
     What each hour's files were is kept with the metrics. It is noted before the files are read and
     stored after the metrics are, so a stop, or a file that lands meanwhile, only means that the
-    hour is done again. An hour whose folder has been cleared away keeps its metrics.
+    hour is done again. An hour without files loses its metrics, so if old folders are cleared away,
+    name the first hour or day that still counts in ``since``. ``today`` dates the run.
     """
-    landed = _fingerprints(spark, input)
-    done = PartitionedTable(spark, f"{output}/_sources/hours", landed.schema)
-    changed = materialize(landed.join(done.read(), landed.columns, "anti"))
-    hours = distinct_values(changed, "datehour")
-    if hours:
-        raw = raw_events_of(read_lines(spark, input, hours))
-        PartitionedTable(spark, output, METRICS).replace(hourly_metrics(raw), hours)
-        done.replace(changed)
+    record = _record(spark, output)
+    record.recover()
+    today = today or datetime.now(UTC).date().isoformat()
+    changes = (
+        _fingerprints(spark, input)
+        .join(record.read(), "datehour", "full")
+        .where(~F.col("landed").eqNullSafe(F.col("fingerprint")) & (F.col("datehour") >= since))
+        .select("datehour", F.lit(today), F.coalesce("runs", F.lit(0)) + 1, "landed")
+        .toDF(*_RECORD.names)
+    )
+    with scratch_table(changes) as changed:
+        if hours := distinct_values(changed, "datehour"):
+            raw = raw_events_of(read_lines(spark, input, hours))
+            PartitionedTable(spark, output, METRICS).replace(hourly_metrics(raw), hours)
+            record.rewrite(changed, hours)
     logger.info("Recomputed the metrics of %d hours at %s", len(hours), output)
     return hours
 
 
+def metrics_with_runs(spark: SparkSession, output: str) -> DataFrame:
+    """The stored metrics, with the day on which each hour was last computed, and how often."""
+    one_row_an_hour = F.broadcast(_record(spark, output).read().drop("fingerprint"))
+    return PartitionedTable(spark, output, METRICS).read().join(one_row_an_hour, "datehour")
+
+
+def _record(spark: SparkSession, output: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output}/_sources/hours", _RECORD)
+
+
 def _fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Each hour's event files in one row, from the listing alone."""
-    return (
-        in_event_files(list_files(spark, root))
-        .groupBy("datehour")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("bytes").alias("bytes"),
-            F.bit_xor(F.xxhash64("path", "bytes", "modified")).alias("fingerprint"),
-        )
-    )
+    """Each hour's event files as one number, from the listing alone."""
+    landed = F.bit_xor(F.xxhash64("path", "bytes", "modified")).alias("landed")
+    return in_event_files(list_files(spark, root)).groupBy("datehour").agg(landed)

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from assentry.jobs.incremental import update_changed_hours
+from assentry.jobs.incremental import metrics_with_runs, update_changed_hours
 from assentry.sources.dataset import read_parquet
 from assentry.sources.partitioned import PartitionedTable
 from tests.builders import data_files, land, line
@@ -31,16 +31,30 @@ def test_only_hours_with_new_or_changed_files_are_redone(spark, tmp_path):
     }
     land(tmp_path / "in", later)
     shutil.rmtree(tmp_path / "in" / "datehour=cleared")
-    assert update_changed_hours(spark, root, str(output)) == ["grown", "new", "spoilt"]
+    assert update_changed_hours(spark, root, str(output)) == ["cleared", "grown", "new", "spoilt"]
     assert update_changed_hours(spark, root, str(output)) == []
-    assert_same_rows(views(spark, output), [("same", 1), ("grown", 2), ("cleared", 1), ("new", 1)])
+    assert_same_rows(views(spark, output), [("same", 1), ("grown", 2), ("new", 1)])
     assert data_files(output, "same") == untouched
 
 
-@pytest.mark.parametrize("write", [1, 2], ids=["before the metrics", "before the record"])
+@pytest.mark.parametrize("write", ["replace", "rewrite"], ids=["metrics", "record"])
 def test_a_stopped_run_is_made_up_for(spark, tmp_path, write):
     root, output = land(tmp_path / "in", {"datehour=10/a.json": [line()]}), f"{tmp_path}/metrics"
-    with pytest.raises(Stopped), stop_at(PartitionedTable, "replace", write):
+    with pytest.raises(Stopped), stop_at(PartitionedTable, write):
         update_changed_hours(spark, root, output)
     assert update_changed_hours(spark, root, output) == ["10"]
     assert_same_rows(views(spark, output), [("10", 1)])
+
+
+def test_an_empty_or_resent_file_is_a_change_and_old_hours_can_be_left_alone(spark, tmp_path):
+    files = {f"datehour={hour}/_a.json": [line()] for hour in ("09", "10", "11", "12")}
+    root, output = land(tmp_path / "in", files), f"{tmp_path}/metrics"
+    update_changed_hours(spark, root, output, today="first")
+    shutil.rmtree(tmp_path / "in" / "datehour=09")
+    resent = "datehour=11/_a.json"
+    land(tmp_path / "in", {"datehour=10/b.json": [], resent: files[resent]})
+    assert update_changed_hours(spark, root, output, since="10", today="second") == ["10", "11"]
+    assert_same_rows(
+        metrics_with_runs(spark, output).select("datehour", "computed_on", "runs"),
+        [("09", "first", 1), ("10", "second", 2), ("11", "second", 2), ("12", "first", 1)],
+    )
