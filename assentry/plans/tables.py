@@ -4,14 +4,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assentry.jobs import erasure, events, expiry, intake, late, reloads
+from assentry.jobs import erasure, events, expiry, intake, late, reloads, vendors, vetting
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
+from assentry.jobs.sessions import SessionStore
+from assentry.sources.catalog import add_fields
 from assentry.sources.dataset import landed_files, landed_lines, raw_events, read_table, table_path
-from assentry.sources.landing import read_lines
+from assentry.sources.landing import landed_hours, read_lines
 from assentry.workspace import new_folder
 
 _DAYS_WITH_USER_IDS = 14
+# What the senders added to their events, and from which hour on.
+_NEW_FIELDS = {
+    "tag_version": "string",
+    "page": "struct<depth:bigint,framed:boolean>",
+    "user.languages": "array<string>",
+}
+_NEW_FIELDS_SINCE = "2024-03-01-00"
+# Made up, and so only fit for trial runs. The app that exports feeds insists on a secret of yours.
+_TRIAL_SECRET = b"not a secret"
 
 
 def events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +55,16 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.load_raw_table(lines, _new_table_name(), new_folder(spark, "raw"))
 
 
+def widen_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hours before the senders added fields, add these, and load the later hours."""
+    root, name = landed_files(spark, data_dir), _new_table_name()
+    hours = landed_hours(spark, root)
+    earlier = {hour for hour in hours if hour < _NEW_FIELDS_SINCE}
+    events.load_raw_table(read_lines(spark, root, earlier), name, new_folder(spark, "raw"))
+    add_fields(spark, name, _NEW_FIELDS)
+    return events.load_raw_table(read_lines(spark, root, hours - earlier), name)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable landed lines and return the quarantined rest."""
     folder = new_folder(spark, "intake")
@@ -65,6 +86,13 @@ def replace_hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloads.replace_hours(read_table(spark, data_dir, "hour_reloads"), path)
 
 
+def vet_hour_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table, offer it the redelivered hours, and return the decisions."""
+    folder, offers = new_folder(spark, "vetting"), read_table(spark, data_dir, "hour_reloads")
+    reloads.store_raw_events(raw_events(spark, data_dir), f"{folder}/raw")
+    return vetting.vet_reloads(offers, f"{folder}/raw", f"{folder}/held", f"{folder}/decisions")
+
+
 def refresh_reloaded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics, then recompute the redelivered hours."""
     path = new_folder(spark, "metrics")
@@ -86,6 +114,13 @@ def update_metrics_with_late_events(spark: SparkSession, data_dir: str) -> DataF
     return late.update_metrics(raw, read_table(spark, data_dir, "late_events"), path)
 
 
+def repair_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the visits, repair them for each late batch, and return the log of changes."""
+    store = SessionStore(spark, new_folder(spark, "sessions"))
+    store.build(raw_events(spark, data_dir))
+    return store.apply_batches(read_table(spark, data_dir, "late_events"))
+
+
 def current_consent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the register of current consent, then upsert the late batches."""
     register = ConsentRegister(spark, new_folder(spark, "register"))
@@ -109,12 +144,25 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(requests, f"{folder}/raw", f"{folder}/receipts")
 
 
+def erasure_vendor_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write for each vendor the list of those who asked for erasure and had ever allowed it."""
+    raw, requests = raw_events(spark, data_dir), read_table(spark, data_dir, "erasure_requests")
+    return vendors.erasure_notices(raw, requests, new_folder(spark, "notices"))
+
+
+def export_vendor_feeds(
+    spark: SparkSession, data_dir: str, secret: bytes = _TRIAL_SECRET
+) -> DataFrame:
+    """Write for each vendor the page views that it is allowed, under its own pseudonyms."""
+    folder, raw = new_folder(spark, "export"), raw_events(spark, data_dir)
+    return vendors.export_feeds(raw, f"{folder}/feeds", f"{folder}/manifest", secret)
+
+
 def expire_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table, then take the user ids out of all but its last fourteen days."""
     path = new_folder(spark, "raw")
     hours = reloads.store_raw_events(raw_events(spark, data_dir), path)
-    recent_days = sorted({hour[:10] for hour in hours})[-_DAYS_WITH_USER_IDS:]
-    return expiry.expire_user_ids(spark, path, before=min(recent_days, default=""))
+    return expiry.expire_user_ids(spark, path, expiry.first_day_kept(hours, _DAYS_WITH_USER_IDS))
 
 
 def _new_table_name() -> str:

@@ -108,15 +108,19 @@ def asks_before_answer(raw: DataFrame) -> DataFrame:
 
 
 def user_sessions(raw: DataFrame, gap_seconds: int = HALF_HOUR) -> DataFrame:
-    """Visits: a visitor's events on a domain until a pause of more than ``gap_seconds``.
+    """Visits: a visitor's events on a domain until a pause of more than ``gap_seconds``."""
+    return sessions_of(timed_visitor_events(clean_events(raw)), gap_seconds)
 
-    No such pause fits inside a stretch of ``gap_seconds``, so events are summed up per stretch
-    first and visits are made by chaining neighbouring stretches.
+
+def sessions_of(events: DataFrame, gap_seconds: int = HALF_HOUR) -> DataFrame:
+    """The visits that some flat events with a user id and a ``second`` make.
+
+    No pause that ends a visit fits inside a stretch of ``gap_seconds``, so events are summed up per
+    stretch first and visits are made by chaining neighbouring stretches.
     """
     event = F.struct(*EVENT_ORDER, "user_consent")
     stretches = (
-        timed_visitor_events(clean_events(raw))
-        .groupBy(*VISITOR, slot("second", gap_seconds).alias("stretch"))
+        events.groupBy(*VISITOR, slot("second", gap_seconds).alias("stretch"))
         .agg(
             F.min(event).alias("first"),
             F.max(event).alias("last"),
