@@ -1,12 +1,29 @@
 """The jobs as the command line offers them. Arguments are text, and locations may be any URI."""
 
-from pyspark.sql import SparkSession
-
-from assentry.jobs import erasure, events, expiry, incremental, intake, late, reloads, summaries
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from assentry.jobs import (
+    erasure,
+    events,
+    expiry,
+    incremental,
+    intake,
+    late,
+    reloads,
+    summaries,
+    vendors,
+    vetting,
+)
 from assentry.jobs.backfill import Backfill
 from assentry.jobs.register import ConsentRegister
+from assentry.jobs.sessions import SessionStore
 from assentry.plans.registry import REPORTS
 from assentry.reports.estimates import weekly_reach
+from assentry.schemas import RAW_EVENT
+from assentry.sources.catalog import add_fields, declared_fields, open_raw_table
 from assentry.sources.dataset import read_parquet
 from assentry.sources.landing import raw_events_of, read_lines, read_numbered_lines, stream_lines
 from assentry.sources.replay import stream_raw_events
@@ -32,6 +49,23 @@ def load(
     events.load_raw_table(read_lines(spark, input), table, table_location)
 
 
+def widen(
+    spark: SparkSession, fields: str, table: str = "raw_events", table_location: str | None = None
+) -> None:
+    """Add fields to the catalog table, such as "tag string, `user.languages` array<string>"."""
+    open_raw_table(spark, table, table_location)
+    added = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(fields)}
+    add_fields(spark, table, added)
+
+
+def table_metrics(
+    spark: SparkSession, output: str, table: str = "raw_events", table_location: str | None = None
+) -> None:
+    """Store the hourly metrics of the catalog table that an earlier run loaded."""
+    raw = declared_fields(open_raw_table(spark, table, table_location))
+    events.store_hourly_metrics(raw, output)
+
+
 def quarantine(spark: SparkSession, input: str, output: str, rejected: str) -> None:
     """Split the lines in the hour folders at ``input`` into raw events and rejected lines."""
     intake.quarantine_bad_lines(read_numbered_lines(spark, input), output, rejected)
@@ -66,6 +100,18 @@ def replace_hours(spark: SparkSession, input: str, output: str) -> None:
     reloads.replace_hours(read_parquet(spark, input), output)
 
 
+def vet_reloads(
+    spark: SparkSession,
+    input: str,
+    output: str,
+    held: str,
+    decisions: str,
+    max_lost_percent: str = "20",
+) -> None:
+    """Apply the reloads at ``input`` to the raw table at ``output``, unless they lose too much."""
+    vetting.vet_reloads(read_parquet(spark, input), output, held, decisions, int(max_lost_percent))
+
+
 def refresh_metrics(spark: SparkSession, input: str, output: str) -> None:
     """Apply the reloads at ``input`` to the metrics at ``output``."""
     reloads.refresh_metrics(read_parquet(spark, input), output)
@@ -91,6 +137,27 @@ def register(spark: SparkSession, input: str, raw: str, output: str) -> None:
     consents.upsert_batches(read_parquet(spark, input))
 
 
+def sessions(spark: SparkSession, input: str, raw: str, output: str) -> None:
+    """Repair the stored visits, first built from ``raw``, for the late batches at ``input``."""
+    store = SessionStore(spark, output)
+    if not store.exists():
+        store.build(read_parquet(spark, raw))
+    store.apply_batches(read_parquet(spark, input))
+
+
+def export_feeds(
+    spark: SparkSession, input: str, output: str, manifest: str, secret_file: str
+) -> None:
+    """Write each vendor's feed from the raw Parquet table at ``input``."""
+    secret = Path(secret_file).read_bytes()
+    vendors.export_feeds(read_parquet(spark, input), output, manifest, secret)
+
+
+def notify_vendors(spark: SparkSession, requests: str, raw: str, output: str) -> None:
+    """Write each vendor's list of the requested users who allowed it. Run this before erasing."""
+    vendors.erasure_notices(read_parquet(spark, raw), read_parquet(spark, requests), output)
+
+
 def erase(spark: SparkSession, requests: str, raw: str, receipts: str) -> None:
     """Remove the requested users from the raw table, which must be partitioned by hour."""
     erasure.erase_users(read_parquet(spark, requests), raw, receipts)
@@ -122,22 +189,37 @@ def stream(
 ) -> None:
     """Run a stream job on hour folders of JSON lines, or on Parquet files of raw events.
 
-    With an ``interval`` it runs until it is stopped; without, until it has caught up.
+    With an ``interval`` it runs until it is stopped; without, until it has caught up. Rows that
+    it had to set aside as late are then worked in. With an interval, that happens at each start.
     """
     if source == "parquet":
         raw = stream_raw_events(spark, input)
     else:
         raw = raw_events_of(stream_lines(spark, input))
     job = STREAMS[name](spark, output, checkpoint)
+    if not interval:
+        job.catch_up(raw)
+    if job.needs_repair():
+        job.repair(_history(spark, input, source))
     if interval:
         job.start(raw, interval).awaitTermination()
-    else:
-        job.catch_up(raw)
 
 
-def flush(spark: SparkSession, name: str, output: str, checkpoint: str) -> None:
+def flush(
+    spark: SparkSession,
+    name: str,
+    output: str,
+    checkpoint: str,
+    input: str | None = None,
+    source: str = "json",
+) -> None:
     """Store what a stopped stream job still holds back, once its input has ended."""
-    STREAMS[name](spark, output, checkpoint).flush()
+    job = STREAMS[name](spark, output, checkpoint)
+    if job.needs_repair() and not input:
+        raise ValueError("Late rows await a repair, for which the stream's input must be named")
+    job.flush()
+    if job.needs_repair():
+        job.repair(_history(spark, input, source), flushed=True)
 
 
 def report(spark: SparkSession, name: str, input: str, output: str) -> None:
@@ -145,19 +227,32 @@ def report(spark: SparkSession, name: str, input: str, output: str) -> None:
     REPORTS[name](spark, input).write.mode("overwrite").parquet(output)
 
 
+def _history(spark: SparkSession, input: str, source: str) -> DataFrame:
+    """All that a stream's input holds, as a table."""
+    if source == "parquet":
+        return spark.read.schema(RAW_EVENT).parquet(input, recursiveFileLookup=True)
+    return raw_events_of(read_lines(spark, input))
+
+
 APPS = {
     "events": events.run_events,
     "changed_hours": incremental.update_changed_hours,
     "load": load,
+    "widen": widen,
+    "table_metrics": table_metrics,
     "quarantine": quarantine,
     "compact": compact,
     "metrics": metrics,
     "backfill": backfill,
     "replace_hours": replace_hours,
+    "vet_reloads": vet_reloads,
     "refresh_metrics": refresh_metrics,
     "merge_late": merge_late,
     "update_metrics": update_metrics,
     "register": register,
+    "sessions": sessions,
+    "export_feeds": export_feeds,
+    "notify_vendors": notify_vendors,
     "erase": erase,
     "expire": expire,
     "summarise": summarise,
@@ -170,6 +265,6 @@ APPS = {
 # The arguments that must come from a fixed list, by app.
 CHOICES = {
     "stream": {"name": STREAMS, "source": ("json", "parquet")},
-    "flush": {"name": STREAMS},
+    "flush": {"name": STREAMS, "source": ("json", "parquet")},
     "report": {"name": REPORTS},
 }

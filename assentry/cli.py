@@ -3,7 +3,8 @@
 ``mode`` defaults to cluster, where Spark's master comes from ``spark-submit``; local mode runs on
 this machine. The other keys are the app's own arguments. A TOML file can supply them, in a table
 named after the app, along with Spark settings in a ``[spark]`` table; the command line wins.
-Without ``config``, the file ``assentry.toml`` in the working folder is read if there is one.
+Without ``config``, the file that ``CONFIG_FILE`` names is read if it exists, or else
+``assentry.toml`` in the working folder. The main locations have defaults.
 """
 
 import inspect
@@ -12,16 +13,16 @@ import sys
 import tomllib
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path, PurePath
+from pathlib import PurePath
 
 from pyspark.sql import SparkSession
 
 from assentry.apps import APPS, CHOICES
+from assentry.config import Configuration
 from assentry.jobs.events import MODES
 
 logger = logging.getLogger(__name__)
 
-_DEFAULT_CONFIG = "assentry.toml"
 # A run on this machine opens no web page, unless the configuration asks for one.
 _LOCAL_SETTINGS = {"spark.master": "local[*]", "spark.ui.enabled": "false"}
 
@@ -48,10 +49,12 @@ def parse(argv: Sequence[str]) -> Command:
     given = dict(word.split("=", 1) for word in argv)
     app = _one_of("app", given.pop("app", None), APPS)
     config = _read_config(given.pop("config", None))
-    arguments = {**_flat_settings(config.get(app, {})), **given}
-    mode = _one_of("mode", arguments.pop("mode", "cluster"), MODES)
+    mode = _one_of("mode", {**config.keys(app), **given}.get("mode", "cluster"), MODES)
 
     signature = inspect.signature(APPS[app])
+    raw_table = config.keys("raw_table", mode) if "table" in signature.parameters else {}
+    arguments = {**raw_table, **config.keys(app, mode), **given}
+    arguments.pop("mode", None)
     if "mode" in signature.parameters:
         arguments["mode"] = mode
     try:
@@ -63,7 +66,7 @@ def parse(argv: Sequence[str]) -> Command:
         if key in arguments:
             _one_of(key, arguments[key], known)
     _require_inputs_outside_output(arguments)
-    return Command(app, mode, arguments, _flat_settings(config.get("spark", {}), "spark."))
+    return Command(app, mode, arguments, config.spark_settings())
 
 
 def usage() -> str:
@@ -122,22 +125,8 @@ def _one_of(subject: str, value: str | None, known: Collection[str]) -> str:
     return value
 
 
-def _read_config(named: str | None) -> dict:
-    path = Path(named or _DEFAULT_CONFIG)
-    if not named and not path.exists():
-        return {}
+def _read_config(named: str | None) -> Configuration:
     try:
-        return tomllib.loads(path.read_text(encoding="utf-8"))
+        return Configuration(named)
     except (OSError, tomllib.TOMLDecodeError) as error:
-        raise UsageError(f"Cannot read the configuration {path}: {error}") from None
-
-
-def _flat_settings(table: Mapping, prefix: str = "") -> dict[str, str]:
-    """A TOML table, nested or not, as text values under dotted keys."""
-    settings = {}
-    for key, value in table.items():
-        if isinstance(value, Mapping):
-            settings |= _flat_settings(value, f"{prefix}{key}.")
-        else:
-            settings[prefix + key] = str(value)
-    return settings
+        raise UsageError(f"Cannot read the configuration: {error}") from None

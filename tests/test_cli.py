@@ -1,5 +1,6 @@
 """The command line. The lines in the input files are made up."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -14,7 +15,8 @@ from assentry.sources.dataset import read_parquet, table_path
 from tests.builders import HOUR, land, line, zipped
 from tests.compare import assert_matches_sql, assert_same_rows
 
-FILES = {f"datehour={HOUR}/a.json": [line(), line(), "{cut off"]}
+NAMES = ("a.json", "_b.json", ".c.json", "eu%2Fd.json")
+FILES = {f"datehour={HOUR}/{name}": [line(), "{cut off"] for name in NAMES}
 
 
 @pytest.fixture
@@ -47,6 +49,14 @@ def test_a_configuration_in_the_working_folder_is_found(tmp_path, monkeypatch):
     assert command.arguments == {"input": "a", "output": "b", "mode": "local"}
 
 
+def test_a_file_named_by_the_environment_replaces_the_defaults_if_it_exists(tmp_path, monkeypatch):
+    monkeypatch.setenv("CONFIG_FILE", str(tmp_path / "site.toml"))
+    assert parse(["app=events"]).arguments["input"] == "landing"
+    (tmp_path / "site.toml").write_text('[events]\ninput = "a"\n[raw_table]\ntable = "web.raw"\n')
+    assert parse(["app=events", "mode=local"]).arguments["input"] == "a"
+    assert parse(["app=load"]).arguments == {"input": "landing", "table": "web.raw"}
+
+
 @pytest.mark.parametrize(
     "words, message",
     [
@@ -54,7 +64,7 @@ def test_a_configuration_in_the_working_folder_is_found(tmp_path, monkeypatch):
         ("mode=local", "Unknown app None"),
         ("events", "Expected key=value"),
         ("app=events mode=fast input=a output=b", "Unknown mode 'fast'"),
-        ("app=events input=a", "'output'"),
+        ("app=metrics input=a", "'output'"),
         ("app=events input=a output=b colour=red", "'colour'"),
         ("app=report name=nothing input=a output=b", "Unknown name 'nothing'"),
         ("app=events input=s3a://b/web/in output=s3a://b/web/", "would overwrite input="),
@@ -74,14 +84,15 @@ def test_the_help_names_apps_streams_and_reports(capsys):
         assert part in text
 
 
-def test_local_mode_as_a_program_of_its_own(tmp_path):
-    (tmp_path / "in.zip").write_bytes(zipped({name: "\n".join(FILES[name]) for name in FILES}))
-    program = [sys.executable, "-m", "assentry", "app=events", "mode=local"]
-    places = {"input": "in.zip", "output": "metrics", "table_location": "raw"}
-    (tmp_path / "job.toml").write_text(f'[spark]\nsql.warehouse.dir = "{tmp_path}/warehouse"\n')
-    words = [f"{key}={tmp_path / name}" for key, name in {**places, "config": "job.toml"}.items()]
-    subprocess.run([*program, *words], cwd=Path(assentry.__file__).parents[1], check=True)
-    assert pq.read_table(tmp_path / "metrics")["pageviews"].to_pylist() == [2]
+def test_programs_of_their_own_need_only_app_and_mode_and_share_the_raw_table(tmp_path):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads/a.zip").write_bytes(zipped({n: "\n".join(FILES[n]) for n in FILES}))
+    environment = os.environ | {"PYTHONPATH": str(Path(assentry.__file__).parents[1])}
+    for words in (["app=events"], ["app=table_metrics", "output=again"]):
+        program = [sys.executable, "-m", "assentry", "mode=local", *words]
+        subprocess.run(program, cwd=tmp_path, env=environment, check=True)
+    for output in ("metrics", "again"):
+        assert pq.read_table(tmp_path / output)["pageviews"].to_pylist() == [4]
 
 
 def test_apps_on_landed_files(spark, run, tmp_path):
@@ -93,10 +104,14 @@ def test_apps_on_landed_files(spark, run, tmp_path):
     places = {"output": tmp_path / "stream", "checkpoint": tmp_path / "progress"}
     run("stream", name="raw_table", input=landed, **places)
     run("flush", name="raw_table", **places)
+    run("changed_hours", input=landed, output=tmp_path / "incremental")
+    run("widen", fields="`user.languages` array<string>", table="loaded_by_app")
+    run("table_metrics", output=tmp_path / "by_name", table="loaded_by_app")
     for raw in ("load", "compact", "quarantine", "stream"):
-        run("metrics", input=tmp_path / raw, output=tmp_path / "metrics")
-        stored = [read_parquet(spark, f"{tmp_path}/{name}") for name in ("metrics", "direct")]
-        assert_same_rows(*stored)
+        run("metrics", input=tmp_path / raw, output=tmp_path / f"from_{raw}")
+    for output in ("direct", "incremental", "by_name", *tmp_path.glob("from_*")):
+        assert_same_rows(read_parquet(spark, str(tmp_path / output)).select("pageviews"), [(4,)])
+    assert read_parquet(spark, f"{tmp_path}/manifest").first().files == 4
 
 
 def test_apps_on_tables(spark, run, awkward_dir, tmp_path):
