@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_dataset
 
+# Thousands of tiny queries never repay the optimising compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -30,13 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic dataset of about 18,000 raw events."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Ten times as many, enough to tell a good model from a poor one."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +58,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
