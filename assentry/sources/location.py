@@ -35,6 +35,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from assentry.plans.sql import statement
 
-SPARK_TYPES = {
-    "VARCHAR": "string",
-    "VARCHAR[]": "array<string>",
-    "INTEGER": "int",
-    "STRUCT(id VARCHAR, country VARCHAR, token VARCHAR)": (
-        "struct<id:string,country:string,token:string>"
-    ),
-}
+
+def spark_type(kind) -> str:
+    """Spark's name for a DuckDB type."""
+    if kind.id == "list":
+        return f"array<{spark_type(kind.child)}>"
+    if kind.id == "struct":
+        return f"struct<{','.join(f'{name}:{spark_type(own)}' for name, own in kind.children)}>"
+    return {"varchar": "string", "integer": "int"}.get(kind.id, kind.id)
 
 
 def connect(data_dir: str):
@@ -66,6 +66,6 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives on the dataset."""
     relation = connect(data_dir).sql(sql)
-    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    types = map(spark_type, relation.types)
     assert result.dtypes == list(zip(relation.columns, types)), (result.dtypes, relation.types)
     assert_same_rows(result, relation.fetchall())

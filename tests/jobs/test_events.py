@@ -44,6 +44,14 @@ def test_cluster_mode_replaces_all_earlier_output(spark, tmp_path):
     assert entries == {"_SUCCESS", f"datehour={TEN}", f"datehour={ELEVEN}"}
 
 
+def test_the_job_runs_on_a_file_system_that_only_spark_can_reach(spark, tmp_path):
+    land(tmp_path / "in", FILES)
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.lake.link./web", tmp_path.as_uri())
+    stored = run_events(spark, "viewfs://lake/web/in", "viewfs://lake/web/metrics")
+    assert_same_rows(stored, EXPECTED)
+
+
 def test_local_mode_loads_from_all_archives_and_reports_damage(spark, tmp_path, name, caplog):
     for number, (path, lines) in enumerate(FILES.items()):
         (tmp_path / f"{number}.zip").write_bytes(zipped({path: "\n".join(lines)}))
