@@ -3,21 +3,24 @@
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import accumulate
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assentry.llm.arrays import offsets, runs
+from assentry.sources.location import Location
 from assentry.workspace import share_library
 
 SPACE, SYMBOL, DIGIT, LETTER = range(4)
 ROW_BITS = 12
 _BATCH_BYTES = 1 << 20
+_SMALL_BYTES = 256 << 20
 _ASSIGNED_POINTS = 0x34000
 
 
@@ -86,11 +89,13 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out texts that come from too few files to keep even half of the cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < 2 * len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, F.xxhash64(*rows.columns))
-    return rows
+    """Deal out a small input that lies in too few files to keep even half of the cores busy."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < 2 * len(files) < cores:
+        return rows
+    sizes = accumulate(Location(spark, unquote(file)).size() for file in files)
+    return rows if any(size > _SMALL_BYTES for size in sizes) else rows.repartition(cores)
 
 
 @cache
