@@ -35,6 +35,7 @@ _SPAN_FIELDS = ("kind", "start", "end")
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
 _STATES = len(_ALPHABET) + 1
+_LEAST_DRAWS = 10
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,11 @@ class MarkovPair:
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
-def train(samples: DataFrame, smoothing: float = 10.0) -> MarkovPair:
+def train(samples: DataFrame, smoothing: float = 0.25) -> MarkovPair:
     """Count both chains from all (sample, is_random) rows. Rows with a null are ignored.
 
-    Each state is smoothed with ``smoothing`` draws from its chain's overall character frequencies.
+    Each state's counts grow by the share ``smoothing``, drawn from its chain's overall character
+    frequencies. That keeps an identifier in an unfamiliar language from looking random.
     Without samples of both sorts the ratio is 0 everywhere, so the model finds nothing.
     """
     steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step")).dropna()
@@ -62,11 +64,15 @@ def train(samples: DataFrame, smoothing: float = 10.0) -> MarkovPair:
 
     def log_probabilities(is_random: bool) -> list[float]:
         seen = [counts.get((is_random, step), 0) for step in range(_STATES**2)]
-        overall = [sum(seen[state::_STATES]) + 1 for state in range(_STATES)]
-        draws = smoothing / sum(overall)
-        seen = [count + draws * overall[step % _STATES] for step, count in enumerate(seen)]
-        totals = [sum(seen[state * _STATES : (state + 1) * _STATES]) for state in range(_STATES)]
-        return [math.log(count / totals[step // _STATES]) for step, count in enumerate(seen)]
+        floor = smoothing * sum(seen) / _STATES + 1
+        overall = [sum(seen[state::_STATES]) + floor for state in range(_STATES)]
+        logs = []
+        for first in range(0, len(seen), _STATES):
+            row = seen[first : first + _STATES]
+            draws = (smoothing * sum(row) + _LEAST_DRAWS) / sum(overall)
+            smoothed = [count + draws * usual for count, usual in zip(row, overall)]
+            logs += [math.log(count / sum(smoothed)) for count in smoothed]
+        return logs
 
     chains = zip(log_probabilities(True), log_probabilities(False))
     return MarkovPair(tuple(random - ordinary for random, ordinary in chains))
