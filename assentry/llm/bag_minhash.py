@@ -9,7 +9,7 @@ from assentry.llm.arrays import GOLDEN, mix, offsets, owners, ranges, runs, span
 from assentry.llm.texts import DIGIT, ROW_BITS, Texts, spans
 
 _SHINGLE_BITS = 64 - ROW_BITS
-_POINTS_PER_ROUND = 8192
+_POINTS_AT_ONCE = 8192
 
 
 class Bags(NamedTuple):
@@ -63,7 +63,7 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     earliest = np.full((len(bags.totals), size), np.inf)
     winners = np.zeros(earliest.shape, np.uint64)
     while len(row):
-        steps = np.arange(1, 2 + _POINTS_PER_ROUND // len(row), dtype=np.uint64)
+        steps = np.arange(1, 2 + _POINTS_AT_ONCE // len(row), dtype=np.uint64)
         states = state + steps[:, None] * GOLDEN
         points = mix(states)
         waits = -np.log(((points >> 11) + 1) * 2.0**-53) / width

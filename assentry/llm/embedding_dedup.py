@@ -75,10 +75,10 @@ def duplicate_vectors(
     )
 
 
-def spherical_k_means(points: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
+def spherical_k_means(points: np.ndarray, count: int, iterations: int = 10) -> np.ndarray:
     """``count`` unit centres for unit ``points`` in random order; the first ones are the seeds."""
     centres = points[:count].copy()
-    for _ in range(rounds):
+    for _ in range(iterations):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
         filled = sums.any(axis=1)

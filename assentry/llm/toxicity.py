@@ -27,8 +27,9 @@ from assentry.llm.string_kernel import Landmarks
 from assentry.llm.texts import DIGIT, SPACE, SYMBOL, Texts, map_texts, small_batches, spans
 
 _SENTENCE_WORDS = 24
+_WORD_LETTERS = 32
 _STEM_LETTERS = 5
-_ROUNDS = 5
+_ITERATIONS = 5
 _EXAMPLES_PER_TEXT = 3
 _CLEAN_MARGIN = -1.0
 _REMEMBERED_WORDS = 1 << 21
@@ -154,6 +155,7 @@ def _parse(column: pa.Array) -> tuple[Texts, *tuple[np.ndarray, ...]]:
     if spelt.any():
         texts.delete(end[:-1][spelt])
         start, end = spans(texts.kinds != SPACE)
+    start, end = _in_overlapping_pieces(start, end)
     first = np.unique(np.searchsorted(start, np.flatnonzero(texts.points == ord("\n"))))
     first = np.flatnonzero(ranges(np.zeros_like(first[1:]), np.diff(first)) % _SENTENCE_WORDS == 0)
     hashes = span_hashes(texts.points, start, end)
@@ -163,6 +165,14 @@ def _parse(column: pa.Array) -> tuple[Texts, *tuple[np.ndarray, ...]]:
     return texts, start[once], end[once], hashes[once], lengths, counts
 
 
+def _in_overlapping_pieces(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans, with those that are too long for a word cut into pieces that overlap by half."""
+    stride = _WORD_LETTERS // 2
+    pieces = np.maximum((end - start - 1) // stride, 1)
+    begins = np.repeat(start, pieces) + stride * ranges(np.zeros_like(pieces), pieces)
+    return begins, np.minimum(begins + _WORD_LETTERS, np.repeat(end, pieces))
+
+
 def _distinct_words(
     texts: Texts, start: np.ndarray, end: np.ndarray, hashes: np.ndarray
 ) -> tuple[list[str], np.ndarray]:
@@ -222,7 +232,7 @@ def _fit_machine(
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """The landmarks' weights, the bias, and the margin of every sentence.
 
-    Each round adds the worst sentence of each clean text to the clean examples; the others lie
+    Each pass adds the worst sentence of each clean text to the clean examples; the others lie
     beyond the margin and would not change the machine.
     """
     kernels, done = np.empty((len(sentences.words), len(landmarks)), np.float16), 0
@@ -240,7 +250,7 @@ def _fit_machine(
 
     margins = np.maximum.reduceat(suspicion[sentences.tokens], starts) - 2
     is_clean = np.zeros(len(text), bool)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         places = _places(margins, sentences.counts)
         is_clean |= ~toxic[text] & (places == 0)
         is_toxic = toxic[text] & ((places == 0) | (margins > 0) & (places < _EXAMPLES_PER_TEXT))
