@@ -53,9 +53,10 @@ def pack(
         .join(small_table(plan_slots(histogram, capacity), Slots._fields), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            *pieces.columns,
+            *pieces.drop("ids").columns,
             "first_sequence + (rank - first_rank) div each AS sequence_id",
             "first_offset + (rank - first_rank) % each * length AS offset",
+            *["ids"] * with_ids,
         )
     )
 
