@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack: one row a piece, with its place in a training sequence."""
-    return pack_for_training(docs, with_ids=False)
+    """Tokenise and pack: one row a piece, with its ids and its place in a training sequence."""
+    return pack_for_training(docs, with_ids=True)
 
 
 STAGES = [
