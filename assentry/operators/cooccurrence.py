@@ -1,6 +1,7 @@
-"""How often two items lie in the same basket, without listing the pairs of each basket."""
+"""How often items lie in the same basket, without listing every combination in each basket."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assentry.functions.columns import sums
+from assentry.operators.lookup import lookup_join
+from assentry.workspace import materialize
+
 _MAX_CELLS = 4_000_000
 
 
@@ -49,3 +54,28 @@ def pair_weights(baskets: DataFrame, max_cells: int = _MAX_CELLS) -> DataFrame:
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("weight"))
     )
+
+
+def frequent_sets(baskets: DataFrame, min_weight: int) -> DataFrame:
+    """(items, weight) for every set that lies in (items, weight) baskets of enough total weight.
+
+    ``items`` is a sorted set of texts. Frequent sets grow by one item at a time, each along with
+    the different remainders of its baskets. The work follows the number of distinct baskets, not
+    their weights, which Spark's own FP-growth cannot take.
+    """
+    growing = baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "weight")
+    levels = []
+    while True:
+        longer = materialize(
+            growing.select("*", F.posexplode("rest"))
+            .groupBy(
+                F.array_append("items", F.col("col")).alias("items"),
+                F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+            )
+            .agg(*sums("weight"))
+        )
+        frequent = longer.groupBy("items").agg(*sums("weight")).where(F.col("weight") >= min_weight)
+        levels.append(frequent)
+        if longer.isEmpty():
+            return reduce(DataFrame.union, levels)
+        growing = lookup_join(longer, frequent.select("items"), ["items"])

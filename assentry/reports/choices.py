@@ -1,6 +1,5 @@
 """What visitors choose in detail: the purposes and vendors that their tokens list."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +13,12 @@ from assentry.operators.clean import (
     first_per_key,
     timed_visitor_events,
 )
-from assentry.operators.cooccurrence import pair_weights
+from assentry.operators.cooccurrence import frequent_sets, pair_weights
 from assentry.operators.lookup import lookup_join
 from assentry.operators.metrics import with_country
 from assentry.operators.sequence import in_time_order
 from assentry.schemas import GIVEN, PAGEVIEW
-from assentry.workspace import full_width, materialize
+from assentry.workspace import materialize
 
 _ENABLED_LISTS = ("vendors_enabled", "purposes_enabled")
 _MASK_BITS = 64
@@ -164,19 +163,8 @@ def frequent_purpose_sets(raw: DataFrame, min_percent: int = 5) -> DataFrame:
     ``exact_answers`` counts the answers that enable this set and nothing more.
     """
     lists, total = _enabled_sets(raw, "purposes")
-    # FP-growth takes no weights, so each set is repeated: in two steps, which keeps the arrays
-    # short and lets many tasks share the most common set.
-    run = 10_000
-    baskets = (
-        lists.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("answers") - 1, F.lit(run))))
-        .repartition(full_width(raw.sparkSession), "set_id", "done")
-        .withColumn("copies", F.least(F.col("answers") - F.col("done"), F.lit(run)).cast("int"))
-        .select(F.explode(F.array_repeat("ids", F.col("copies"))).alias("items"))
-    )
-    # Half an answer below the threshold, so that no floating-point error can move it.
-    needed = -(-min_percent * total // 100)
-    model = FPGrowth(minSupport=(needed - 0.5) / total if total else 1.0).fit(baskets)
-    frequent = model.freqItemsets.select(F.sort_array("items").alias("ids"), "freq")
+    baskets = lists.select("ids", "answers").toDF("items", "weight")
+    frequent = frequent_sets(baskets, -(-min_percent * total // 100)).toDF("ids", "freq")
     return frequent.join(lists, "ids", "left").select(
         F.array_join("ids", ",").alias("purposes"),
         F.size("ids").alias("set_size"),
