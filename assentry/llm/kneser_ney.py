@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from assentry.workspace import materialize, scratch_table
 
 _BITS = 21
 _LAST = (1 << _BITS) - 1
-_TOKENS_PER_SHARD = 1_500_000
+_TOKENS_PER_SHARD = 750_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log probabilities are added as whole multiples of this, so their order does not matter.
 _LOG_UNIT = 2.0**-20
@@ -275,7 +276,8 @@ def _token_tables(shards: DataFrame, known: Vocabulary) -> TokenTables:
     names = ["token", *(f"bigrams_of_{n}" for n in ranks), "context_total", "predecessors"]
     schema = ", ".join(f"{name} long" for name in names)
     tallies = map_batches(shards.select("trigrams"), tally, schema)
-    tokens, *columns = tallies.groupBy("token").sum(*names[1:]).toArrow().columns
+    with scratch_table(tallies.groupBy("token").sum(*names[1:]).toDF(*names)) as totals:
+        tokens, *columns = totals.toArrow().columns
     sums = np.zeros((len(columns), size), np.int64)
     sums[:, tokens.to_numpy()] = [column.to_numpy() for column in columns]
     bigrams, context_total, predecessors = sums[:5], sums[5], sums[6]
@@ -303,38 +305,42 @@ def _token_tables(shards: DataFrame, known: Vocabulary) -> TokenTables:
     )
 
 
+class _Lookup:
+    """Values by key, with a default. Hashing is several times faster here than binary search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
+        self._index, self._values = pd.Index(mix(keys)), np.r_[values, default].astype(np.float32)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        starts, repeats = runs(keys)
+        return np.repeat(self._values[self._index.get_indexer(mix(keys[starts]))], repeats)
+
+
 class _Shard:
     """What a task knows about the pairs of one shard."""
 
     def __init__(self, tables: TokenTables, trigrams: bytes = b"", contexts: bytes = b""):
         nothing = [np.zeros(0, np.int64), np.zeros(0, np.float32)]
-        self._tables = tables
-        self._trigrams = _decoded(trigrams) if trigrams else nothing
-        self._contexts = _decoded(contexts) if contexts else nothing
-        starts, seen = runs(self._trigrams[0] >> _BITS)
-        pairs = self._trigrams[0][starts] >> _BITS
+        keys, ratios = _decoded(trigrams) if trigrams else nothing
+        starts, seen = runs(keys >> _BITS)
+        pairs = keys[starts] >> _BITS
         context = pairs >> _BITS
         discount = tables.bigram_discounts[tables.language_of[context], np.minimum(seen, 3)]
-        self._bigrams = [pairs, (seen - discount) / tables.discounted[context]]
+        self._tables = tables
+        self._trigram_ratio = _Lookup(keys, ratios, 0)
+        self._bigram_ratio = _Lookup(pairs, (seen - discount) / tables.discounted[context], 0)
+        self._backoff = _Lookup(*(_decoded(contexts) if contexts else nothing), 1)
 
     def charge(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each trigram predicts a token, and its part of its text's log probability."""
         tables, pairs = self._tables, keys >> _BITS
         context, token = pairs >> _BITS, pairs & _LAST
         predicts = token >= len(tables.bigram_discounts)
-        lower = _looked_up(*self._bigrams, pairs, 0) + tables.probability[token]
-        likelihood = _looked_up(*self._trigrams, keys, 0) + tables.backoff[context] * lower
-        likelihood = np.where(predicts, likelihood, 1) * _looked_up(*self._contexts, pairs, 1)
+        lower = tables.backoff[context] * (self._bigram_ratio[pairs] + tables.probability[token])
+        likelihood = np.where(predicts, self._trigram_ratio[keys] + lower, 1) * self._backoff[pairs]
         return predicts, np.log(likelihood) - tables.surcharge[token]
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    if not len(keys):
-        return default
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
 def _answers(batches: Iterator[pa.RecordBatch], tables: TokenTables) -> Iterator[list[np.ndarray]]:
     """(ids, tokens, log units) for each row of questions. A lane begins with its shard, if any."""
     for _, rows in groupby(_rows(batches), key=lambda row: row[0]):

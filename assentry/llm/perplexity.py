@@ -1,6 +1,7 @@
 """Judging documents by how much they surprise a language model of trusted text."""
 
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from assentry.llm import kneser_ney, quantile_sketch
 from assentry.operators.lookup import lookup_join
 from assentry.workspace import materialize, scratch_table
 
+_WAVES = 2
 _LEVELS = {"head": 1 / 3, "median": 1 / 2, "middle": 2 / 3, "upper": 3 / 4}
 
 
@@ -52,17 +54,18 @@ def cross_fitted_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     Trusted texts are often part of the corpus, and a model finds what it has memorised far too
     likely. So texts are halved by their hash, and each trusted half scores the corpus's other half.
+    It does so in waves, each of which frees its shuffle files before the next begins.
     """
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-
-    def scored(own: int) -> DataFrame:
+    part = F.pmod(F.xxhash64("text"), F.lit(2 * _WAVES))
+    scores = []
+    for half in (0, 1):
         with ExitStack() as tables:
             model = kneser_ney.train(
-                trusted.where(half != own),
+                trusted.where(part % 2 != half),
                 store=lambda rows: tables.enter_context(scratch_table(rows)),
             )
-            return materialize(kneser_ney.score(docs.where(half == own), model))
-
+            for wave in range(half, 2 * _WAVES, 2):
+                scores.append(materialize(kneser_ney.score(docs.where(part == wave), model)))
     surprise = F.sum(F.col("n_tokens") * F.ln("perplexity")) / F.sum("n_tokens")
-    both = scored(0).union(scored(1)).groupBy("doc_id")
-    return both.agg(F.sum("n_tokens").alias("n_tokens"), F.exp(surprise).alias("perplexity"))
+    by_id = reduce(DataFrame.union, scores).groupBy("doc_id")
+    return by_id.agg(F.sum("n_tokens").alias("n_tokens"), F.exp(surprise).alias("perplexity"))

@@ -60,7 +60,10 @@ class Vocabulary:
 
 
 def count_vocabulary(texts: DataFrame, max_tokens: int) -> Vocabulary:
-    """Count the tokens of all (language, text) rows and number the ``max_tokens`` commonest."""
+    """Count the tokens of all (language, text) rows and number the commonest.
+
+    Equally common tokens are all in or all out, and together they are at most ``max_tokens``.
+    """
 
     def count(batch: pa.RecordBatch) -> dict:
         tokens, counts = _tokens(batch)
@@ -72,8 +75,9 @@ def count_vocabulary(texts: DataFrame, max_tokens: int) -> Vocabulary:
     partial = map_texts(texts, count, "language long, token long, count long")
     total = F.sum("count").alias("count")
     with scratch_table(partial.groupBy("language", "token").agg(total)) as counts:
-        known = counts.orderBy(F.desc("count"), "token").limit(max_tokens).toArrow()
+        known = counts.where(F.col("count") > _too_rare(counts, max_tokens)).toArrow()
         sizes = counts.groupBy("language").agg(total, F.count("*").alias("tokens")).toArrow()
+    known = known.sort_by([("count", "descending"), ("token", "ascending")])
     sizes = sizes.sort_by("language")
     languages = sizes["language"].to_numpy()
     language_of = np.searchsorted(languages, known["language"].to_numpy())
@@ -86,6 +90,14 @@ def count_vocabulary(texts: DataFrame, max_tokens: int) -> Vocabulary:
     )
 
 
+def _too_rare(counts: DataFrame, max_tokens: int) -> int:
+    """The highest count that no longer fits. A corpus of n tokens has under √(2n) counts."""
+    for count, tokens in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (max_tokens := max_tokens - tokens) < 0:
+            return count
+    return 0
+
+
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each token along with its language, and the number of tokens in each text.
 
