@@ -168,8 +168,7 @@ def _candidates(docs: DataFrame, lines: DataFrame, tree: Tree) -> DataFrame:
         )
     )
     wanted = examples.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    holders = broadcast_if_small(examples.select("doc_id").distinct())
-    texts = docs.select("doc_id", "text").join(holders, "doc_id", "semi").join(wanted, "doc_id")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted, examples), "doc_id")
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("raw", F.get(lines, one.line_no)))
@@ -189,8 +188,8 @@ def _with_rare_tokens_masked(candidates: DataFrame, tree: Tree) -> DataFrame:
         "leaf", "line_id", "uses", F.posexplode(F.split("line", " ")).alias("at", "token")
     ).select("line_id", "uses", "at", F.xxhash64("leaf", "at", "token").alias("field"))
     support = fields.groupBy("field").agg(F.sum("uses").alias("support"))
-    frequent = support.where(F.col("support") >= tree.min_documents)
-    kept = lookup_join(fields, frequent, ["field"]).groupBy("line_id")
+    frequent = materialize(support.where(F.col("support") >= tree.min_documents).select("field"))
+    kept = fields.join(broadcast_if_small(frequent), "field").groupBy("line_id")
     kept = kept.agg(F.sort_array(F.collect_list("at")).alias("kept"))
 
     def outline(tokens: Column) -> Column:
