@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -35,7 +34,8 @@ _TOKENS_PER_SHARD = 750_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log probabilities are added as whole multiples of this, so their order does not matter.
 _LOG_UNIT = 2.0**-20
-_ANSWERS_AT_ONCE = 512
+_QUESTIONS_AT_ONCE = 48
+_ANSWERS_AT_ONCE = 64
 _RECORDS = "shard long, records binary"
 
 
@@ -63,6 +63,11 @@ class LanguageModel:
     shards: DataFrame
     shard_count: int
 
+    def release(self) -> None:
+        """Free what was broadcast, once all scores are stored."""
+        self.vocabulary.destroy()
+        self.token_tables.destroy()
+
 
 def train(
     trusted: DataFrame,
@@ -167,7 +172,7 @@ def _key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray
 
 def _spectrum(known: Vocabulary, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """By language, how many of the positive ``counts`` are 1, 2, 3 and 4."""
-    cells = known.language_of[tokens] * 5 + np.minimum(counts, 5) - 1
+    cells = known.language_of[tokens].astype(np.int64) * 5 + np.minimum(counts, 5) - 1
     return np.bincount(cells, minlength=5 * len(known.languages)).reshape(-1, 5)[:, :4]
 
 
@@ -294,11 +299,13 @@ def _token_tables(shards: DataFrame, known: Vocabulary) -> TokenTables:
     uniform = per_language(discount) / (per_language(None) - 1)
     surcharge = np.zeros(size, np.float32)
     surcharge[known.mark(UNKNOWN, np.arange(languages))] = np.log1p(known.left_out)
+    smoothed = predecessors - discount + uniform[language]
+    probability = smoothed / per_language(predecessors)[language]
+    backoff = np.where(context_total > 0, discounted / np.maximum(context_total, 1), 1)
     return TokenTables(
-        probability=(predecessors - discount + uniform[language])
-        / per_language(predecessors)[language],
-        discounted=discounted,
-        backoff=np.where(context_total > 0, discounted / np.maximum(context_total, 1), 1),
+        probability=probability.astype(np.float32),
+        discounted=discounted.astype(np.float32),
+        backoff=backoff.astype(np.float32),
         surcharge=surcharge,
         language_of=language,
         bigram_discounts=bigram_discounts,
@@ -306,14 +313,15 @@ def _token_tables(shards: DataFrame, known: Vocabulary) -> TokenTables:
 
 
 class _Lookup:
-    """Values by key, with a default. Hashing is several times faster here than binary search."""
+    """Values by ascending keys, with a default. It is fastest when asked in ascending order."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        self._index, self._values = pd.Index(mix(keys)), np.r_[values, default].astype(np.float32)
+        self._keys, self._values = np.r_[keys, -1], np.r_[values, default].astype(np.float32)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         starts, repeats = runs(keys)
-        return np.repeat(self._values[self._index.get_indexer(mix(keys[starts]))], repeats)
+        at = np.searchsorted(self._keys[:-1], keys[starts])
+        return np.repeat(self._values[np.where(self._keys[at] == keys[starts], at, -1)], repeats)
 
 
 class _Shard:
@@ -342,14 +350,22 @@ class _Shard:
 
 
 def _answers(batches: Iterator[pa.RecordBatch], tables: TokenTables) -> Iterator[list[np.ndarray]]:
-    """(ids, tokens, log units) for each row of questions. A lane begins with its shard, if any."""
-    for _, rows in groupby(_rows(batches), key=lambda row: row[0]):
+    """(ids, tokens, log units) for the rows of questions. A lane begins with its shard, if any."""
+    for _, lane in groupby(_rows(batches), key=lambda row: row[0]):
         shard = _Shard(tables)
-        for _, records, contexts in rows:
-            if contexts is not None:
-                shard = _Shard(tables, records, contexts)
-                continue
-            keys, asker, ids = unpack(records)
-            predicts, charge = shard.charge(keys)
-            sums = [np.bincount(asker, each) for each in (predicts, np.rint(charge / _LOG_UNIT))]
-            yield [ids, *(each.astype(np.int64) for each in sums)]
+        for is_question, rows in groupby(lane, key=lambda row: row[2] is None):
+            if not is_question:
+                shard = _Shard(tables, *next(rows)[1:])
+            while some := [unpack(records) for _, records, _ in islice(rows, _QUESTIONS_AT_ONCE)]:
+                yield _answered(some, shard)
+
+
+def _answered(questions: list[list[np.ndarray]], shard: _Shard) -> list[np.ndarray]:
+    """Answer several rows of questions in one pass through the shard."""
+    keys, askers, ids = zip(*questions)
+    firsts = offsets([len(own) for own in ids])
+    asker = np.concatenate([own + first for own, first in zip(askers, firsts)])
+    order = np.argsort(keys := np.concatenate(keys), kind="stable")
+    predicts, charge = shard.charge(keys[order])
+    sums = [np.bincount(asker[order], each) for each in (predicts, np.rint(charge / _LOG_UNIT))]
+    return [np.concatenate(ids), *(each.astype(np.int64) for each in sums)]

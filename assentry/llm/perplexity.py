@@ -64,6 +64,7 @@ def cross_fitted_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 trusted.where(part % 2 != half),
                 store=lambda rows: tables.enter_context(scratch_table(rows)),
             )
+            tables.callback(model.release)
             for wave in range(half, 2 * _WAVES, 2):
                 scores.append(materialize(kneser_ney.score(docs.where(part == wave), model)))
     surprise = F.sum(F.col("n_tokens") * F.ln("perplexity")) / F.sum("n_tokens")

@@ -81,10 +81,11 @@ def count_vocabulary(texts: DataFrame, max_tokens: int) -> Vocabulary:
     sizes = sizes.sort_by("language")
     languages = sizes["language"].to_numpy()
     language_of = np.searchsorted(languages, known["language"].to_numpy())
+    with_marks = np.r_[np.tile(np.arange(len(languages)), 3), language_of]
     return Vocabulary(
         languages=languages,
         tokens=known["token"].to_numpy(),
-        language_of=np.r_[np.tile(np.arange(len(languages)), 3), language_of].astype(np.int32),
+        language_of=with_marks.astype(np.min_scalar_type(len(languages))),
         left_out=sizes["tokens"].to_numpy() - np.bincount(language_of, minlength=len(languages)),
         corpus_tokens=int(sizes["count"].to_numpy().sum()),
     )
