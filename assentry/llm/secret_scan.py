@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import computed_once, using
+from assentry.llm.samples import least_drawn
 from assentry.llm.texts import on_all_cores
 
 # The known kinds: a pattern, the group that is the secret, and the least length of that group.
@@ -88,7 +89,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 5000) -> DataFrame:
     draw = F.xxhash64("doc_id")
     begin = F.pmod(draw, F.greatest(F.length("text") - 200, F.lit(1))).cast("int") + 1
     passages = docs.select(draw.alias("draw"), F.substr("text", begin, F.lit(200)).alias("passage"))
-    passages = passages.dropna().orderBy("draw", "passage").limit(max_documents)
+    passages = least_drawn(passages.dropna(), "draw", max_documents, docs.count())
 
     words = F.regexp_extract_all("passage", F.lit(r"\b[A-Za-z][a-z]*\b"), 0)
     name = F.lower(F.array_join(F.slice(words, 2, 3), " "))
