@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assentry.llm.arrays import owners, ranges
+from assentry.llm.samples import least_drawn
 from assentry.operators.graph import connected_components, least_reachable
 from assentry.operators.lookup import lookup_join
 from assentry.operators.tiles import compare_in_tiles
@@ -99,7 +100,8 @@ def _fit_centres(distinct: DataFrame, max_sample_values: int) -> np.ndarray:
         return np.ones((1, 1))
     cells = math.ceil(math.sqrt(largest["count"]))
     rows = max(min(cells * _SAMPLE_PER_CELL, max_sample_values // largest.dimensions), 1)
-    sample = distinct.where(F.col("dimensions") == largest.dimensions).orderBy("key").limit(rows)
+    usual = distinct.where(F.col("dimensions") == largest.dimensions)
+    sample = least_drawn(usual, "key", rows, usual.count())
     points = _matrix(sample.select("embedding").toArrow()["embedding"], largest.dimensions)
     return spherical_k_means(points, cells)
 

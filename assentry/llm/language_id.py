@@ -140,19 +140,17 @@ def _passages(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:
         return F.substr("text", begin, F.lit(length))
 
     # A uniform draw times the size of the language is about the text's rank within it.
+    rank = draw / 2.0**52 * F.col("count")
     drawn = (
         labelled.where(F.col("text").rlike(_HAS_LETTER))
         .join(sizes, "lang")
-        .select(
-            (draw.cast("double") * F.col("count")).alias("rank"),
-            "lang",
-            F.array(*map(passage, _PASSAGE_LENGTHS)).alias("passages"),
-        )
+        .where(rank <= max_documents)
+        .select(rank.alias("rank"), "lang", F.array(*map(passage, _PASSAGE_LENGTHS)).alias("texts"))
         .distinct()
         .orderBy("rank", "lang")
         .limit(max_documents)
     )
-    return drawn.select("lang", F.explode("passages").alias("text")).toArrow()
+    return drawn.select("lang", F.explode("texts").alias("text")).toArrow()
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, ...]:

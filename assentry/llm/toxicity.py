@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assentry.llm.arrays import offsets, owners, ranges, runs, span_hashes
+from assentry.llm.samples import least_drawn
 from assentry.llm.string_kernel import Landmarks
 from assentry.llm.texts import DIGIT, SPACE, SYMBOL, Texts, map_texts, small_batches, spans
 
@@ -91,7 +92,12 @@ def train(
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "semi")
     totals = {False: 0, True: 0} | dict(labels.groupBy("toxic").count().collect())
-    sample = _draw(docs, labels, max_rows, max_characters)
+    labels = labels.withColumn("draw", F.xxhash64("doc_id"))
+    classes = [
+        least_drawn(labels.where(F.col("toxic") == label), "draw", max_rows, total)
+        for label, total in totals.items()
+    ]
+    sample = _with_texts(classes[0].union(classes[1]), docs, max_characters)
     sentences, toxic = _sentences(sample), sample["toxic"].to_numpy().astype(bool)
     if len(set(toxic[sentences.counts > 0])) < 2:
         odds = (totals[True] + 1e-6) / (totals[False] + 1e-3)
@@ -121,14 +127,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts, score_batch, "doc_id long, score double")
 
 
-def _draw(docs: DataFrame, labels: DataFrame, max_rows: int, max_characters: int) -> pa.Table:
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    toxic, clean = (
-        labels.where(wanted).orderBy(*order).limit(max_rows) for wanted in ("toxic", "NOT toxic")
-    )
-    drawn = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+def _with_texts(drawn: DataFrame, docs: DataFrame, max_characters: int) -> pa.Table:
+    drawn = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     drawn = drawn.where(F.length("text") <= max_characters).distinct()
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order, "text"))
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("draw", "text"))
     sample = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_characters).toArrow()
     return sample.sort_by([("toxic", "ascending"), ("so_far", "ascending")])
 
