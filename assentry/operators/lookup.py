@@ -24,7 +24,7 @@ def lookup_join(
 
 
 def broadcast_if_small(table: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """Mark a table of a few numbers per row for broadcast, if counting it shows that it is small.
+    """Mark a table of narrow rows for broadcast, if counting it shows that it is small.
 
     A larger table comes back as it is, to be joined by a shuffle. For a table of lists, pass the
     ``entries`` that they were gathered from, which are then counted instead.

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assentry.operators.lookup import broadcast_if_small
 from assentry.sources.landing import EVENT_FILE_SUFFIX, HOUR_PREFIX
 from assentry.workspace import materialize
 
@@ -37,30 +38,33 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 def unpack(archives: DataFrame) -> Unpacked:
     """Unpack the event files of every archive. An archive with any damage is skipped whole.
 
-    Members are inflated about a megabyte at a time and the pieces stored, so no member has to fit
-    in memory and the lines of one large archive are parsed by many tasks.
+    Members are inflated once, about a megabyte at a time, and the pieces stored. So no member has
+    to fit in memory, and the lines of one large archive are parsed by many tasks.
     """
     event_file = re.compile(f"{HOUR_PREFIX}[^/]+/[^/]*{re.escape(EVENT_FILE_SUFFIX)}")
 
     # The helpers are nested so that they travel with the task: executors need not install them.
+    def texts_of(content: bytes) -> Iterator[tuple[str, str]]:
+        """Other members are read too, since only that shows whether they are damaged."""
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for member in archive.infolist():
+            with archive.open(member) as stream:
+                if event_file.fullmatch(member.filename):
+                    text = io.TextIOWrapper(stream, "utf-8-sig", "replace", "\n")
+                    while piece := text.read(_PIECE_BYTES) + text.readline():
+                        yield member.filename, piece.removesuffix("\n")
+                while stream.read(_PIECE_BYTES):
+                    pass
+
     def pieces_of(name: str, content: bytes) -> Iterator[tuple]:
         try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            for member in archive.infolist():
-                with archive.open(member) as stream:
-                    while stream.read(_PIECE_BYTES):
-                        pass
+            for path, text in texts_of(content):
+                yield name, path, text, None
         except MemoryError:
             raise
         except Exception as damage:
             # Damage surfaces as almost any type of error, depending on where it lies.
             yield name, None, "", f"{type(damage).__name__}: {damage}"
-            return
-        for member in archive.infolist():
-            if event_file.fullmatch(member.filename):
-                with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", "\n") as text:
-                    while piece := text.read(_PIECE_BYTES) + text.readline():
-                        yield name, member.filename, piece.removesuffix("\n"), None
 
     def as_batch(pieces: list[tuple]) -> pa.RecordBatch:
         columns = [pa.array(values, pa.string()) for values in zip(*pieces)]
@@ -81,8 +85,7 @@ def unpack(archives: DataFrame) -> Unpacked:
 
     schema = ", ".join(f"{name} string" for name in _PIECE_COLUMNS)
     pieces = materialize(archives.select("archive_name", "content").mapInArrow(inflate, schema))
-    damaged = F.col("error").isNotNull()
-    return Unpacked(
-        lines=pieces.where(~damaged).select("path", F.explode(F.split("text", "\n")).alias("line")),
-        unreadable=pieces.where(damaged).select("archive_name", "error"),
-    )
+    unreadable = pieces.where(F.isnotnull("error")).select("archive_name", "error")
+    whole = pieces.join(broadcast_if_small(unreadable.drop("error")), "archive_name", "anti")
+    lines = whole.select("path", F.explode(F.split("text", "\n")).alias("line"))
+    return Unpacked(lines, unreadable)
