@@ -1,27 +1,25 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
+"""Interleaving sources to target weights, so that none is ever a whole block ahead or behind.
 
-Block i of a source with weight w is released at slot floor(i / w) and due by ceil((i + 1) / w).
-Giving each slot to the released block that is due first meets every deadline, so after any t slots
-each source has had w * t blocks to within less than one (Baruah, Cohen, Plaxton and Varvel, 1996).
-
-With rational weights that order repeats. One period is worked out from the weights alone, and
-every document finds its slot by a join on its rank within its source.
+``pfair.plan`` says which block of which source fills each slot, from the weights alone. Every
+document then finds its slot by a join on its rank within its source.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assentry.llm import pfair
 from assentry.llm.ranks import with_rank
+from assentry.workspace import materialize
 
-MAX_PERIOD = 1 << 18
+MAX_SOURCES = 1 << 18
+_PRECISION = 10**9
 Weights = Mapping[str | None, float]
+Counts = Mapping[str | None, int]
 
 
 def schedule(
@@ -32,15 +30,15 @@ def schedule(
     Returns doc_id, source, ``weight`` (the share in force), ``block`` (its number within the
     source), ``release``, ``deadline``, ``slot``, ``position`` (the document's place in the mix,
     gapless from 0) and ``selected``. The mix ends at the first slot whose source has no whole
-    block left; later documents are not selected and have no slot or position.
+    block left; later documents are not selected and have no times, slot or position.
 
     ``weights`` are relative and default to ``tempered_weights``. A source that they omit is not
-    selected, and one without a whole block is ignored. They hold exactly if they are whole numbers
-    of ``MAX_PERIOD`` or fewer slots, and are otherwise rounded to that many.
+    selected, and one without a whole block is ignored. Integers and simple fractions hold exactly
+    and other weights to nine digits, however rare the source and however long the mix.
 
     A null source is a source of its own. Texts play no part. Repeated rows and rows without an id
     each get a place, equal deadlines go by the name of the source, other columns are ignored, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. More than ``MAX_SOURCES`` sources are refused.
     """
     return _scheduled(docs, weights, block_size, seed).drop("row")
 
@@ -53,42 +51,29 @@ def mix(
     return selected.orderBy("position").select("row.*")
 
 
-def tempered_weights(blocks: Mapping[str | None, int], exponent: float = 0.5) -> Weights:
+def tempered_weights(blocks: Counts, exponent: float = 0.5) -> Weights:
     """Weights that use up the sources of at most average size and temper the larger ones.
 
     A source with k times the average counts as ``k ** exponent`` times the average. No source is
     asked for more than it has, so a tiny one does not cut the mix short.
     """
     average = sum(blocks.values()) / max(len(blocks), 1)
-    wanted = {
-        source: min(count, int(average * (count / average) ** exponent))
+    return {
+        source: count if count <= average else int(average * (count / average) ** exponent)
         for source, count in blocks.items()
     }
-    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
-    return {source: count // periods for source, count in wanted.items()}
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Each positive weight as a number of slots in a period of at most ``MAX_PERIOD``."""
-    largest = max(weights, default=1)
-    exact = [Fraction(weight / largest).limit_denominator(MAX_PERIOD) for weight in weights]
-    total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [int(weight / total * period) for weight in exact]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that it gets in one period of ``sum(shares)`` slots."""
-    period, slots, ready = sum(shares), [[] for _ in shares], []
-    released = defaultdict(list, {0: [source for source, share in enumerate(shares) if share]})
-    for slot in range(period):
-        for source in released.pop(slot, ()):
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        released[max(len(slots[source]) * period // shares[source], slot + 1)].append(source)
-    return slots
+    """Positive whole numbers in the proportions of some positive weights."""
+    if all(isinstance(weight, int) for weight in weights):
+        return list(weights)
+    least = Fraction(min(weights))
+    ratios = [(Fraction(weight) / least).limit_denominator(_PRECISION) for weight in weights]
+    unit = 1
+    for ratio in ratios:
+        unit = min(math.lcm(unit, ratio.denominator), _PRECISION)
+    return [round(ratio * unit) for ratio in ratios]
 
 
 def _scheduled(docs: DataFrame, weights: Weights | None, block_size: int, seed: int) -> DataFrame:
@@ -99,67 +84,50 @@ def _scheduled(docs: DataFrame, weights: Weights | None, block_size: int, seed:
     blocks = {source: size // block_size for source, size in sizes.items() if size >= block_size}
     weights = tempered_weights(blocks) if weights is None else weights
     mixed = [source for source in blocks if weights.get(source, 0) > 0]
-    shares = whole_shares([weights[source] for source in mixed])
-    slots = {source: own for source, own in zip(mixed, earliest_deadline_first(shares)) if own}
-    period = max(sum(shares), 1)
-
-    def first_unfilled(source: str | None) -> int:
-        periods, turn = divmod(blocks[source], len(slots[source]))
-        return periods * period + slots[source][turn]
-
-    placed = _with_turns(rows, sizes, slots, block_size, seed)
-    slot = F.expr(f"block div share * {period} + slot_in_period")
-    selected = F.coalesce(slot < min(map(first_unfilled, slots), default=0), F.lit(False))
-    return placed.select(
-        "doc_id",
-        "source",
-        F.coalesce(F.col("share") / period, F.lit(0.0)).alias("weight"),
-        "block",
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-        F.when(selected, slot).alias("slot"),
-        F.when(selected, slot * block_size + F.col("rank") % block_size).alias("position"),
-        selected.alias("selected"),
-        "row",
+    shares = dict(zip(mixed, whole_shares([weights[source] for source in mixed])))
+
+    spark = docs.sparkSession
+    sources = F.broadcast(_source_table(spark, sizes, shares))
+    slots = materialize(pfair.plan(spark, list(shares.values()), _longest_mix(blocks, shares)))
+    unfilled = slots.join(sources, "number").where(f"block >= size div {block_size}")
+    if (end := unfilled.agg(F.min("slot")).first()[0]) is not None:
+        slots = slots.where(F.col("slot") < end)
+
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    return (
+        with_rank(rows, "number", "size", [F.xxhash64(F.lit(seed), "doc_id")])
+        .withColumn("block", F.expr(f"rank div {block_size}"))
+        .join(slots, ["number", "block"], "left")
+        .select(
+            *("doc_id", "source", "weight", "block", "release", "deadline", "slot"),
+            (F.col("slot") * block_size + F.col("rank") % block_size).alias("position"),
+            F.isnotnull("slot").alias("selected"),
+            "row",
+        )
     )
 
 
-def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
-    sizes = rows.groupBy("source").count().orderBy("source").limit(MAX_PERIOD + 1).collect()
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"A mix takes at most {MAX_PERIOD} sources; group them first")
+def _source_sizes(rows: DataFrame) -> Counts:
+    sizes = rows.groupBy("source").count().orderBy("source").limit(MAX_SOURCES + 1).collect()
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
     return dict(sizes)
 
 
-def _with_turns(
-    rows: DataFrame,
-    sizes: Mapping[str | None, int],
-    slots: Mapping[str | None, list[int]],
-    block_size: int,
-    seed: int,
-) -> DataFrame:
-    """Add each row's rank and block, its source's share of a period, and its slot in a period.
+def _longest_mix(blocks: Counts, shares: Counts) -> int:
+    """The mix ends when all blocks are used, or before the first missing one is overdue."""
+    period = sum(shares.values())
+    overdue = [(blocks[source] + 1) * period // share for source, share in shares.items()]
+    return min([sum(blocks[source] for source in shares), *overdue])
 
-    Both tables broadcast here have at most ``MAX_PERIOD`` rows.
-    """
-    spark = rows.sparkSession
-    turns = [slots.get(source, []) for source in sizes]
-    sources = spark.createDataFrame(
-        pa.table(
-            {
-                "name": pa.array(list(sizes), pa.string()),
-                "number": pa.array(range(len(sizes)), pa.int64()),
-                "size": pa.array(list(sizes.values()), pa.int64()),
-                "share": pa.array([len(own) or None for own in turns], pa.int64()),
-                "slots": pa.array(turns, pa.list_(pa.int64())),
-            }
-        )
-    )
-    period = sources.select("number", F.posexplode("slots").alias("turn", "slot_in_period"))
-    rows = rows.join(F.broadcast(sources.drop("slots")), F.col("source").eqNullSafe(F.col("name")))
-    return (
-        with_rank(rows, "number", "size", [F.xxhash64(F.lit(seed), "doc_id")])
-        .withColumn("block", F.expr(f"rank div {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(period), ["number", "turn"], "left")
-    )
+
+def _source_table(spark: SparkSession, sizes: Counts, shares: Counts) -> DataFrame:
+    """(name, number, size, weight) for at most ``MAX_SOURCES`` sources, the mixed ones first."""
+    names, period = list({**shares, **sizes}), max(sum(shares.values()), 1)
+    columns = {
+        "name": pa.array(names, pa.string()),
+        "number": pa.array(range(len(names)), pa.int64()),
+        "size": pa.array([sizes[name] for name in names], pa.int64()),
+        "weight": pa.array([shares.get(name, 0) / period for name in names], pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(columns))

@@ -2,18 +2,9 @@ import math
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from assentry.llm import queries
-from assentry.llm.mixing import (
-    MAX_PERIOD,
-    earliest_deadline_first,
-    mix,
-    schedule,
-    tempered_weights,
-    whole_shares,
-)
+from assentry.llm.mixing import mix, schedule, tempered_weights, whole_shares
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
 
@@ -35,22 +26,13 @@ def assert_fair(rows: list, block_size: int = 1) -> None:
         assert all(abs(had[source] - weight * slots) < 1 for source, weight in weights.items())
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 90)), max_size=12))
-def test_no_source_is_ever_a_block_ahead_or_behind(shares):
-    period, slots = sum(shares), earliest_deadline_first(shares)
-    assert sorted(sum(slots, [])) == list(range(period))
-    for share, own in zip(shares, slots):
-        for time in range(1, period + 1):
-            assert abs(sum(slot < time for slot in own) * period - share * time) < period
-
-
 def test_weights_are_exact_where_they_can_be():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_shares([1 / 3, 1 / 6]) == [2, 1]
     assert whole_shares([1e-20, 3e-20]) == [1, 3]
     first, second = whole_shares([math.pi, 1])
-    assert first + second <= MAX_PERIOD and first / second == pytest.approx(math.pi, rel=1e-4)
+    assert first / second == pytest.approx(math.pi, rel=1e-9)
+    assert whole_shares([1.0, 2.0**-70]) == [2**70, 1]
 
 
 def test_the_mix_follows_given_weights_until_a_source_runs_out(spark):
@@ -76,10 +58,18 @@ def test_default_weights_temper_a_hot_source_and_a_tiny_one_costs_nothing(spark)
     assert taken == {"a": 150, "b": 149, "tiny": 1}
 
 
-def test_weights_of_a_huge_corpus_fit_a_period():
-    weights = tempered_weights({"hot": 9 * 10**10, "a": 10**10, "b": 2 * 10**10})
-    assert MAX_PERIOD - 3 <= sum(weights.values()) <= MAX_PERIOD
-    assert weights["hot"] / weights["a"] == pytest.approx(6, rel=1e-3)
+def test_weights_of_a_huge_corpus_keep_its_rarest_source():
+    weights = tempered_weights({"hot": 13 * 10**10, "a": 10**10, "b": 2 * 10**10, "tiny": 1})
+    assert (weights["a"], weights["b"], weights["tiny"]) == (10**10, 2 * 10**10, 1)
+    assert weights["hot"] / weights["a"] == pytest.approx(math.sqrt(13 * 4))
+
+
+def test_a_long_mix_loses_neither_a_rare_source_nor_the_ends_of_the_others(spark):
+    source = "CASE WHEN id = 0 THEN 'tiny' WHEN id < 200002 THEN 'a' ELSE 'b' END AS source"
+    docs = spark.range(600_005).selectExpr("id AS doc_id", source)
+    placed = schedule(docs, {"tiny": 1, "a": 200_001, "b": 400_003})
+    found = placed.selectExpr("count(DISTINCT position)", "max(position)").first()
+    assert tuple(found) == (600_005, 600_004)
 
 
 def test_odd_rows(spark):
