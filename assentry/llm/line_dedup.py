@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from assentry.functions.columns import computed_once, using
 from assentry.llm.texts import on_all_cores
 from assentry.operators.lookup import broadcast_if_small, lookup_join
+from assentry.operators.sequence import in_order
 from assentry.workspace import materialize, scratch_table, share_library
 
 NUMBER, WILDCARD = "<#>", "<*>"
 _LINES_PER_PIECE = 2000
+_TURNS = 4
 _ROW = ["doc_id", "text_hash"]
 
 
@@ -137,30 +139,46 @@ def _routed_lines(docs: DataFrame, tree: Tree) -> DataFrame:
 
 
 def _templates(docs: DataFrame, lines: DataFrame, tree: Tree) -> DataFrame:
-    """(line_id, template, template_id) for the distinct lines that may be boilerplate.
+    """(line_id, template, template_id) for the distinct lines that may be boilerplate."""
+    with scratch_table(_candidates(docs, lines, tree)) as candidates:
+        outlines = materialize(_with_rare_tokens_masked(candidates, tree))
+    return _parsed(outlines, tree).select(
+        "line_id", F.col("line").alias("template"), F.xxhash64("line").alias("template_id")
+    )
+
 
-    A crowded leaf is generalised in pieces, and then the templates of its pieces together.
+def _parsed(drafts: DataFrame, tree: Tree, turn: int = 0) -> DataFrame:
+    """The (leaf, line_id, line) rows with each line replaced by its template.
+
+    A leaf's distinct lines are sorted and generalised in pieces of bounded size. If they fill
+    several, the results are sorted again from another token onwards, which brings together the
+    lines that a variable field had set apart.
     """
-    candidates = materialize(_candidates(docs, lines, tree))
-    outlines = materialize(_with_rare_tokens_masked(candidates, tree))
-    piece = F.pmod(F.xxhash64("line"), F.ceil(F.col("leaf_lines") / _LINES_PER_PIECE))
-    drafts = _generalised(outlines.select("leaf", piece.alias("piece"), "line"), tree)
-    drafts = materialize(drafts.withColumnRenamed("template", "draft"))
-    merged = _generalised(drafts.selectExpr("leaf", "0L AS piece", "draft AS line"), tree)
-    return (
-        outlines.join(drafts, "line")
-        .join(merged.withColumnRenamed("line", "draft"), "draft")
-        .select("line_id", "template", F.xxhash64("template").alias("template_id"))
+    distinct = materialize(drafts.select("leaf", "line").distinct())
+    free_tokens = _occurrences(F.col("line"), " ") + 1 - tree.leading_tokens
+    from_end = -F.ceil(free_tokens * turn / _TURNS).cast("int")
+    ending = F.call_function("substring_index", F.col("line"), F.lit(" "), from_end)
+    ranked = in_order(distinct, ["leaf"], [ending, "line"], materialize)
+    pieces = ranked.with_running_sum("rank", F.lit(1)).rows.selectExpr(
+        "leaf", f"(rank - 1) div {_LINES_PER_PIECE} AS piece", "line"
     )
+    found = materialize(_generalised(pieces, tree))
+    parsed = drafts.join(found, ["leaf", "line"]).selectExpr("leaf", "line_id", "template AS line")
+    crowded = found.where("piece = 1").select("leaf").distinct()
+    if turn + 1 == _TURNS or crowded.isEmpty():
+        return parsed
+    parsed, crowded = materialize(parsed), broadcast_if_small(crowded)
+    again = _parsed(parsed.join(crowded, "leaf", "semi"), tree, turn + 1)
+    return parsed.join(crowded, "leaf", "anti").union(again)
 
 
 def _candidates(docs: DataFrame, lines: DataFrame, tree: Tree) -> DataFrame:
     """The distinct lines of the leaves that have enough lines, each read from one document."""
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
-    leaves = materialize(leaves.where(F.col("leaf_lines") >= tree.min_documents))
+    leaves = lines.groupBy("leaf").count()
+    leaves = materialize(leaves.where(F.col("count") >= tree.min_documents).select("leaf"))
     examples = materialize(
         lines.join(broadcast_if_small(leaves), "leaf")
-        .groupBy("leaf", "leaf_lines", "line_id")
+        .groupBy("leaf", "line_id")
         .agg(
             F.count("*").alias("uses"),
             F.min("doc_id").alias("doc_id"),
@@ -177,7 +195,7 @@ def _candidates(docs: DataFrame, lines: DataFrame, tree: Tree) -> DataFrame:
         texts.select(F.inline(using(_lines(F.col("text")), picked)))
         .withColumn("line", computed_once(_masked(F.col("raw"))))
         .where(F.xxhash64("line") == F.col("line_id"))
-        .select("leaf", "leaf_lines", "line_id", "uses", "line")
+        .select("leaf", "line_id", "uses", "line")
         .distinct()
     )
 
@@ -204,19 +222,19 @@ def _with_rare_tokens_masked(candidates: DataFrame, tree: Tree) -> DataFrame:
     return (
         candidates.join(kept, "line_id")
         .where(F.size("kept") / (_occurrences(line, " ") + 1) >= tree.similarity)
-        .select("leaf", "leaf_lines", "line_id", using(F.split(line, " "), outline).alias("line"))
+        .select("leaf", "line_id", using(F.split(line, " "), outline).alias("line"))
     )
 
 
 def _generalised(lines: DataFrame, tree: Tree) -> DataFrame:
-    """(leaf, line, template) for the distinct (leaf, piece, line) rows, piece by piece."""
+    """Add the ``template`` of each of the distinct (leaf, piece, line) rows, piece by piece."""
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (leaf, _), piece in groupby(rows, key=lambda row: row[:2]):
-            texts = [line for _, _, line in piece]
+        for (leaf, piece), members in groupby(rows, key=lambda row: row[:2]):
+            texts = [line for _, _, line in members]
             for line, template in zip(texts, generalise(texts, tree.similarity)):
-                yield {"leaf": leaf, "line": line, "template": template}
+                yield {"leaf": leaf, "piece": piece, "line": line, "template": template}
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = assigned(batches)
@@ -224,8 +242,8 @@ def _generalised(lines: DataFrame, tree: Tree) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some)
 
     share_library(lines.sparkSession)
-    pieces = lines.distinct().repartition("leaf", "piece").sortWithinPartitions(*lines.columns)
-    return pieces.mapInArrow(in_batches, "leaf long, line string, template string")
+    pieces = lines.repartition("leaf", "piece").sortWithinPartitions(*lines.columns)
+    return pieces.mapInArrow(in_batches, "leaf long, piece long, line string, template string")
 
 
 def _uses(lines: DataFrame, templates: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 from assentry.llm import queries
@@ -38,6 +39,27 @@ def test_variable_fields_are_generalised_also_in_a_crowded_leaf(spark, monkeypat
     )
 
 
+def test_a_leaf_of_unlike_lines_is_never_held_whole_yet_its_templates_are_found(spark, monkeypatch):
+    """Every token is common in its position, so counting alone settles nothing."""
+
+    def bounded(lines: list[str], similarity: float) -> list[str]:
+        assert len(lines) <= 100
+        return generalise(lines, similarity)
+
+    monkeypatch.setattr("assentry.llm.line_dedup._LINES_PER_PIECE", 100)
+    monkeypatch.setattr("assentry.llm.line_dedup.generalise", bounded)
+    generator, words = random.Random(0), [name(n) for n in range(40)]
+    lines = [["Posted", "by", *generator.choices(words, k=10)] for _ in range(3000)]
+    templates = [
+        " ".join("<*>" if at in fields else token for at, token in enumerate(lines.pop()))
+        for fields in ([2], [3], [7], [11], [2, 11], [2, 3, 4], [2, 6, 11])
+    ]
+    texts = [" ".join(line) for line in lines]
+    texts += [template.replace("<*>", word) for template in templates for word in words[::8]]
+    found = recurring_templates(documents(spark, texts)).select("template", "n_documents")
+    assert_same_rows(found, [(template, 5) for template in templates])
+
+
 def test_only_templates_in_enough_documents_go_and_the_rest_stays_exactly(spark):
     def lines(number: int) -> list[str]:
         own = [f"  {prose(number, 20)}\r", "", f"{number} {number}"]
