@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assentry.llm import pfair
 from assentry.llm.ranks import with_rank
+from assentry.operators.lookup import broadcast_if_small
 from assentry.workspace import materialize
 
 MAX_SOURCES = 1 << 18
@@ -40,15 +41,50 @@ def schedule(
     each get a place, equal deadlines go by the name of the source, other columns are ignored, and
     an empty table gives an empty result. More than ``MAX_SOURCES`` sources are refused.
     """
-    return _scheduled(docs, weights, block_size, seed).drop("row")
+    if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+        raise ValueError("Blocks need a document, and weights must be finite and not negative")
+    rows = docs.select("doc_id", F.col("source").cast("string"))
+    sizes = _source_sizes(rows)
+    blocks = {source: size // block_size for source, size in sizes.items() if size >= block_size}
+    weights = tempered_weights(blocks) if weights is None else weights
+    mixed = [source for source in blocks if weights.get(source, 0) > 0]
+    shares = dict(zip(mixed, whole_shares([weights[source] for source in mixed])))
+
+    spark = docs.sparkSession
+    sources = F.broadcast(_source_table(spark, sizes, shares))
+    slots = materialize(pfair.plan(spark, list(shares.values()), _longest_mix(blocks, shares)))
+    unfilled = slots.join(sources, "number").where(f"block >= size div {block_size}")
+    if (end := unfilled.agg(F.min("slot")).first()[0]) is not None:
+        slots = slots.where(F.col("slot") < end)
+
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    return (
+        with_rank(rows, "number", "size", [F.xxhash64(F.lit(seed), "doc_id")])
+        .withColumn("block", F.expr(f"rank div {block_size}"))
+        .join(slots, ["number", "block"], "left")
+        .select(
+            *("doc_id", "source", "weight", "block", "release", "deadline", "slot"),
+            (F.col("slot") * block_size + F.col("rank") % block_size).alias("position"),
+            F.isnotnull("slot").alias("selected"),
+        )
+    )
 
 
 def mix(
     docs: DataFrame, weights: Weights | None = None, block_size: int = 1, seed: int = 0
 ) -> DataFrame:
-    """The rows that ``schedule`` selects, with all their columns, in the order of the mix."""
-    selected = _scheduled(docs, weights, block_size, seed).where("selected")
-    return selected.orderBy("position").select("row.*")
+    """The rows that ``schedule`` selects, with all their columns, in the order of the mix.
+
+    Only ids are scheduled. Whole rows move once to find their place and once to take it.
+    """
+    key = F.struct("doc_id", F.xxhash64(F.col("source").cast("string"))).alias("key")
+    scheduled = materialize(schedule(docs, weights, block_size, seed).select(key, "position"))
+    repeats = broadcast_if_small(materialize(scheduled.groupBy("key").count().where("count > 1")))
+    selected = scheduled.dropna(subset="position")
+    places = broadcast_if_small(_told_apart(selected, repeats, F.col("position")), selected)
+    rows = docs.select(key, F.struct("*").alias("row"))
+    rows = _told_apart(rows, repeats, F.xxhash64(F.to_json("row")))
+    return rows.join(places, ["key", "rank"]).orderBy("position").select("row.*")
 
 
 def tempered_weights(blocks: Counts, exponent: float = 0.5) -> Weights:
@@ -76,35 +112,11 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [round(ratio * unit) for ratio in ratios]
 
 
-def _scheduled(docs: DataFrame, weights: Weights | None, block_size: int, seed: int) -> DataFrame:
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise ValueError("Blocks need a document, and weights must be finite and not negative")
-    rows = docs.select("doc_id", F.col("source").cast("string"), F.struct("*").alias("row"))
-    sizes = _source_sizes(rows)
-    blocks = {source: size // block_size for source, size in sizes.items() if size >= block_size}
-    weights = tempered_weights(blocks) if weights is None else weights
-    mixed = [source for source in blocks if weights.get(source, 0) > 0]
-    shares = dict(zip(mixed, whole_shares([weights[source] for source in mixed])))
-
-    spark = docs.sparkSession
-    sources = F.broadcast(_source_table(spark, sizes, shares))
-    slots = materialize(pfair.plan(spark, list(shares.values()), _longest_mix(blocks, shares)))
-    unfilled = slots.join(sources, "number").where(f"block >= size div {block_size}")
-    if (end := unfilled.agg(F.min("slot")).first()[0]) is not None:
-        slots = slots.where(F.col("slot") < end)
-
-    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    return (
-        with_rank(rows, "number", "size", [F.xxhash64(F.lit(seed), "doc_id")])
-        .withColumn("block", F.expr(f"rank div {block_size}"))
-        .join(slots, ["number", "block"], "left")
-        .select(
-            *("doc_id", "source", "weight", "block", "release", "deadline", "slot"),
-            (F.col("slot") * block_size + F.col("rank") % block_size).alias("position"),
-            F.isnotnull("slot").alias("selected"),
-            "row",
-        )
-    )
+def _told_apart(rows: DataFrame, repeats: DataFrame, identity: Column) -> DataFrame:
+    """Add a ``rank`` that differs among rows of one ``key``, given the (key, count) of repeats."""
+    single = rows.join(repeats, "key", "anti").withColumn("rank", F.lit(0))
+    repeated = with_rank(rows.join(repeats, "key"), "key", "count", [identity])
+    return single.unionByName(repeated.drop("count"))
 
 
 def _source_sizes(rows: DataFrame) -> Counts:

@@ -78,6 +78,16 @@ def test_odd_rows(spark):
     assert len(rows) == 10 and all(row.selected for row in rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_rows_that_share_an_id_or_lack_one_each_take_one_place(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("assentry.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
+    rows = [([7, None, n][n % 3], f"web {n}", "aa", "web") for n in range(100, 130)]
+    rows += [([7, None][n % 2], f"other {n}", "aa", None) for n in range(10)]
+    mixed = mix(documents(spark, rows), {"web": 1, None: 1}).collect()
+    assert [row.source for row in mixed] == [None, "web"] * 10
+    assert len(set(mixed)) == 20 and set(mixed) <= set(rows)
+
+
 def test_no_rows_no_weights_and_wrong_weights(spark):
     assert mix(documents(spark, [])).collect() == []
     assert not schedule(corpus(spark, {"web": 1}), {"web": 0}).first().selected
