@@ -52,12 +52,16 @@ def strip_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = T
     that repeat an id count as one document and are each stripped. Rows without an id are left
     alone. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _stripped(docs, tree, keep_first).drop("row")
+    return _stripped(docs, tree, keep_first, keep_copies=False).drop("row")
 
 
 def drop_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = True) -> DataFrame:
-    """The rows with all their columns and stripped texts, less those that were all boilerplate."""
-    stripped = _stripped(docs, tree, keep_first)
+    """The rows with all their columns and stripped texts, less those that were all boilerplate.
+
+    Exact copies of the document that keeps a template keep it too, unless they are so many as to
+    be boilerplate themselves. They thus stay equal, and a later search for duplicates finds them.
+    """
+    stripped = _stripped(docs, tree, keep_first, keep_copies=keep_first)
     left = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -99,10 +103,13 @@ def generalise(lines: Sequence[str], similarity: float) -> list[str]:
     return [texts[number] for number in chosen]
 
 
-def _stripped(docs: DataFrame, tree: Tree, keep_first: bool) -> DataFrame:
+def _stripped(docs: DataFrame, tree: Tree, keep_first: bool, keep_copies: bool) -> DataFrame:
     with scratch_table(_routed_lines(docs, tree)) as lines:
         uses = _uses(lines, materialize(_templates(docs, lines, tree).drop("template")))
         doomed = lookup_join(uses, _recurring(uses, tree), ["template_id"])
+        if keep_copies:
+            spared = materialize(_copies_of_first(doomed, tree))
+            doomed = doomed.join(spared, spared.columns, "anti")
         if keep_first:
             doomed = doomed.where("doc_id != first_doc_id")
         doomed = materialize(doomed.groupBy(*_ROW).agg(F.collect_set("line_no").alias("dropped")))
@@ -258,6 +265,16 @@ def _recurring(uses: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
+def _copies_of_first(uses: DataFrame, tree: Tree) -> DataFrame:
+    """(template_id, text_hash) where a template's first document has a few exact copies."""
+    return (
+        uses.groupBy("template_id", "first_doc_id", "text_hash")
+        .agg(F.count_distinct("doc_id").alias("copies"), F.min("doc_id").alias("original"))
+        .where(f"original = first_doc_id AND copies > 1 AND copies < {tree.min_documents}")
+        .select("template_id", "text_hash")
+    )
+
+
 def _masked(raw: Column) -> Column:
     """A line's tokens between single spaces, those with a digit masked unless all have one."""
     spaced = F.trim(F.regexp_replace(raw, r"\s+", " "))
