@@ -1,11 +1,7 @@
 """Peer groups of domains with similar consent behaviour and daily rhythm."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import is_type
@@ -15,6 +11,8 @@ from assentry.workspace import materialize
 
 _EVENING = [str(hour) for hour in range(18, 24)]
 _FEATURES = ("consent_share", "accept_rate", "evening_share")
+_MAX_PASSES = 100
+_SETTLED = 1e-4
 
 
 def domain_features(raw: DataFrame, min_events: int = 20) -> DataFrame:
@@ -35,21 +33,53 @@ def domain_features(raw: DataFrame, min_events: int = 20) -> DataFrame:
     )
 
 
-def domain_segments(raw: DataFrame, segments: int = 4, starts: int = 10) -> DataFrame:
+def domain_segments(
+    raw: DataFrame, segments: int = 4, starts: int = 20, seed_domains: int = 5000
+) -> DataFrame:
     """Give each domain with enough events a ``segment``, by k-means on its features.
 
-    One run of k-means can settle on a poor grouping, so several run side by side from different
-    seeds and the tightest result is kept.
+    One run of k-means can settle on a poor grouping, so several ``starts`` are tried on at most
+    ``seed_domains`` domains, drawn by hash. The tightest is refined on all, one aggregation a pass.
     """
     domains = materialize(domain_features(raw))
-    if domains.isEmpty():
+    drawn = domains.orderBy(F.xxhash64("domain")).limit(seed_domains).select(*_FEATURES).collect()
+    if not drawn:
         return domains.withColumn("segment", F.lit(0))
-    points = domains.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    tries = (_k_means(np.array(drawn), segments, seed) for seed in range(starts))
+    _, centres = min(tries, key=lambda found: found[0])
+    for _ in range(_MAX_PASSES):
+        earlier = centres.copy()
+        for segment, *mean in domains.groupBy(_nearest(earlier)).avg(*_FEATURES).collect():
+            centres[segment] = mean
+        if np.abs(centres - earlier).max() < _SETTLED:
+            break
+    return domains.withColumn("segment", _nearest(centres))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to a domain; of equally near ones, the first."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(_FEATURES, centre))
+
+    distances = F.array(*map(distance, centres.tolist()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _k_means(points: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and the centres of one k-means++ run: fewer than ``count`` if points coincide."""
 
-    @inheritable_thread_target(raw.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.square(points[:, None] - centres).sum(axis=2)
 
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    random = np.random.default_rng(seed)
+    centres = random.choice(points, 1)
+    while len(centres) < count and (gaps := distances(centres).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+    nearest = None
+    for _ in range(_MAX_PASSES):
+        if np.array_equal(nearest, nearest := distances(centres).argmin(axis=1)):
+            break
+        for number in np.unique(nearest):
+            centres[number] = points[nearest == number].mean(axis=0)
+    return distances(centres).min(axis=1).sum(), centres

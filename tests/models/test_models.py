@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from assentry.models.automation import automated_user_scores
 from assentry.models.forecast import backtest, forecast_errors
 from assentry.models.propensity import consent_propensity
+from assentry.models.segments import domain_segments
 from assentry.plans import consent, traffic, visitors
 from assentry.plans.sql import statement
 from assentry.schemas import ASKED
@@ -88,6 +89,13 @@ def test_segments_are_close_to_the_tightest_possible(spark, data_dir):
         assert np.mean(nearest_mean(points, segments) == segments) >= 0.95
 
 
+def test_segments_seeded_on_a_few_domains_are_refined_on_all(spark, sample_dir):
+    rows = domain_segments(raw_events(spark, sample_dir), seed_domains=8).collect()
+    points, segments = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
+    assert len(rows) > 16 and set(segments) == {0, 1, 2, 3}
+    assert np.array_equal(nearest_mean(points, segments), segments)
+
+
 def test_machines_put_among_real_traffic_are_found(spark, sample_dir):
     def clock(second: int) -> str:
         return f"2024-03-01 {second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}"
