@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assentry.llm import pfair
-from assentry.llm.ranks import with_rank
+from assentry.llm.ranks import numbered_copies, with_rank
 from assentry.operators.lookup import broadcast_if_small
 from assentry.workspace import materialize
 
@@ -57,9 +57,10 @@ def schedule(
     if (end := unfilled.agg(F.min("slot")).first()[0]) is not None:
         slots = slots.where(F.col("slot") < end)
 
+    rows = numbered_copies(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
     return (
-        with_rank(rows, "number", "size", [F.xxhash64(F.lit(seed), "doc_id")])
+        with_rank(rows, "number", "size", [F.xxhash64(F.lit(seed), "doc_id"), F.col("copy")])
         .withColumn("block", F.expr(f"rank div {block_size}"))
         .join(slots, ["number", "block"], "left")
         .select(
@@ -81,10 +82,13 @@ def mix(
     scheduled = materialize(schedule(docs, weights, block_size, seed).select(key, "position"))
     repeats = broadcast_if_small(materialize(scheduled.groupBy("key").count().where("count > 1")))
     selected = scheduled.dropna(subset="position")
-    places = broadcast_if_small(_told_apart(selected, repeats, F.col("position")), selected)
-    rows = docs.select(key, F.struct("*").alias("row"))
-    rows = _told_apart(rows, repeats, F.xxhash64(F.to_json("row")))
-    return rows.join(places, ["key", "rank"]).orderBy("position").select("row.*")
+    rows, places, on = docs.select(key, F.struct("*").alias("row")), selected, ["key"]
+    if not repeats.isEmpty():
+        places = _told_apart(selected, repeats, "position", F.col("position"))
+        # JSON keeps the fields apart, and the cast keeps the microseconds that JSON drops.
+        contents = F.md5(F.concat(F.to_json("row"), F.col("row").cast("string")))
+        rows, on = _told_apart(rows, repeats, "row", contents), ["key", "rank"]
+    return rows.join(broadcast_if_small(places, selected), on).orderBy("position").select("row.*")
 
 
 def tempered_weights(blocks: Counts, exponent: float = 0.5) -> Weights:
@@ -112,11 +116,16 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [round(ratio * unit) for ratio in ratios]
 
 
-def _told_apart(rows: DataFrame, repeats: DataFrame, identity: Column) -> DataFrame:
-    """Add a ``rank`` that differs among rows of one ``key``, given the (key, count) of repeats."""
+def _told_apart(rows: DataFrame, repeats: DataFrame, value: str, identity: Column) -> DataFrame:
+    """Add a ``rank`` that differs among (key, value) rows of a key, given the repeats' counts."""
     single = rows.join(repeats, "key", "anti").withColumn("rank", F.lit(0))
-    repeated = with_rank(rows.join(repeats, "key"), "key", "count", [identity])
-    return single.unionByName(repeated.drop("count"))
+    counted = (
+        rows.join(repeats, "key")
+        .groupBy("key", "count", identity.alias("identity"))
+        .agg(F.first(value).alias(value), F.count("*").alias("copies"))
+    )
+    ranked = with_rank(numbered_copies(counted), "key", "count", [F.col("identity"), F.col("copy")])
+    return single.unionByName(ranked.select(*single.columns))
 
 
 def _source_sizes(rows: DataFrame) -> Counts:

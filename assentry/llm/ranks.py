@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assentry.workspace import full_width
+
+_COPIES_AT_ONCE = 1000
+
 
 def with_rank(rows: DataFrame, group: str, size: str, identity: Sequence[Column]) -> DataFrame:
     """Add ``rank``: 0, 1, 2, ... within each non-null ``group``, shuffled by ``identity``.
@@ -24,3 +28,22 @@ def with_rank(rows: DataFrame, group: str, size: str, identity: Sequence[Column]
     in_bucket = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(draw, *identity))
     shifted = rows.join(shifts, [group, "_bucket"])
     return shifted.withColumn("rank", F.col("_shift") + in_bucket - 1).drop("_bucket", "_shift")
+
+
+def numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, told apart by ``copy``: null, 1, 2, ...
+
+    Equal rows would share a bucket of ``with_rank``, unless ``copy`` is part of their identity.
+    A row with many copies is dealt out in batches first, so that no task makes them all.
+    """
+    copies, first = F.col("copies"), F.col("_first")
+    batches = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE)))
+    few = counted.where(copies <= _COPIES_AT_ONCE).withColumn("_first", F.lit(0))
+    many = counted.where(copies > _COPIES_AT_ONCE).withColumn("_first", batches)
+    numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE, copies) - 1)
+    return (
+        few.union(many.repartition(full_width(counted.sparkSession)))
+        .withColumn("copy", F.explode(numbers))
+        .withColumn("copy", F.nullifzero("copy"))
+        .drop("copies", "_first")
+    )

@@ -5,8 +5,10 @@ import pytest
 
 from assentry.llm import queries
 from assentry.llm.mixing import mix, schedule, tempered_weights, whole_shares
+from assentry.workspace import materialize, session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
+from tests.task_loads import shuffled_rows_per_task
 
 
 def corpus(spark, sizes: dict):
@@ -88,6 +90,16 @@ def test_rows_that_share_an_id_or_lack_one_each_take_one_place(spark, monkeypatc
     assert len(set(mixed)) == 20 and set(mixed) <= set(rows)
 
 
+def test_no_task_gets_all_copies_of_a_row_that_is_half_the_table(spark, tmp_path):
+    doc_id = "IF(id % 2 = 0, 0, id) AS doc_id"
+    docs = materialize(spark.range(20_002).selectExpr(doc_id, "'web' AS source", "'same' AS text"))
+    mixed = []
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stages = shuffled_rows_per_task(spark, tmp_path, lambda: mixed.extend(mix(docs).collect()))
+    assert Counter(mixed) == Counter(docs.collect())
+    assert max(map(max, stages)) < 10_001
+
+
 def test_no_rows_no_weights_and_wrong_weights(spark):
     assert mix(documents(spark, [])).collect() == []
     assert not schedule(corpus(spark, {"web": 1}), {"web": 0}).first().selected
