@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assentry.llm.ranks import with_rank
+from assentry.llm.ranks import numbered_copies, with_rank
 from assentry.llm.token_pieces import cut_into_pieces
 from assentry.workspace import materialize
 
+_IDENTITY = ("doc_id", "piece", "ids_crc32")
+
 
 class Slots(NamedTuple):
     """A range of the pieces of one length, put ``each`` at a time into a range of sequences."""
@@ -46,8 +48,9 @@ def pack(
         columns = np.array(rows, np.int64).reshape(-1, len(names)).T
         return F.broadcast(docs.sparkSession.createDataFrame(pa.table(dict(zip(names, columns)))))
 
-    sized = pieces.join(small_table(list(histogram.items()), ("length", "size")), "length")
-    identity = [F.col(name) for name in ("doc_id", "piece", "ids_crc32")]
+    sizes = small_table(list(histogram.items()), ("length", "size"))
+    sized = _told_apart(pieces).join(sizes, "length")
+    identity = [F.col(name) for name in (*_IDENTITY, "copy")]
     return (
         with_rank(sized, "length", "size", identity)
         .join(small_table(plan_slots(histogram, capacity), Slots._fields), "length")
@@ -99,3 +102,10 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
             plan.append(Slots(length, rank, end, taken.start, each, capacity - room))
             rank = end
     return plan
+
+
+def _told_apart(pieces: DataFrame) -> DataFrame:
+    """Add ``copy``, which differs among equal pieces. Token ids move only if there are any."""
+    if pieces.groupBy(*_IDENTITY).count().where("count > 1").isEmpty():
+        return pieces.withColumn("copy", F.lit(None).cast("long"))
+    return numbered_copies(pieces.groupBy(*pieces.columns).agg(F.count("*").alias("copies")))

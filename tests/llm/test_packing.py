@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 from assentry.llm import queries
 from assentry.llm.packing import pack, plan_slots, sequences
 from assentry.llm.token_pieces import Encoder, tokenizer_file
+from assentry.workspace import materialize, session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, stored
+from tests.task_loads import shuffled_rows_per_task
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +111,18 @@ def test_the_sample_dataset_is_packed_like_one_piece_at_a_time(spark, sample_dir
     assert_same_rows([row[:5] for row in packed], [piece[:5] for piece in expected])
     fills = gapless_fills((row.sequence_id, row.offset, row.length) for row in packed)
     assert fills == best_fit_decreasing([row.length for row in packed], 1024)
+
+
+def test_no_task_gets_all_copies_of_a_repeated_row(spark, tmp_path):
+    docs = materialize(spark.range(10_001).selectExpr("7L AS doc_id", "'one two three' AS text"))
+    pieces = []
+
+    def run() -> None:
+        pieces.extend(queries.pack_for_training(docs, with_ids=True).collect())
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stages = shuffled_rows_per_task(spark, tmp_path, run)
+    assert {(piece.length, len(piece.ids)) for piece in pieces} == {(4, 4)}
+    places = sorted(piece.sequence_id * queries.SEQUENCE_TOKENS + piece.offset for piece in pieces)
+    assert places == list(range(0, 4 * 10_001, 4))
+    assert max(map(max, stages)) < 5000
