@@ -7,8 +7,9 @@ of a text to the shard that knows it. One visit per token is enough, because
     P(w | v)   = backoff(v)   * (ratio(v w)   + P(w))
 
 where a ratio is a discounted count over the sum of its context's discounts. The shard of the pair
-``v w`` holds both ratios, and also ``backoff(v w)``, which it charges in advance for the next
-token. What depends on a single token is as large as the vocabulary and is broadcast.
+``v w`` holds both ratios, and charges ``backoff(v w)`` and ``backoff(w)`` in advance for the next
+token. What depends on a single token is broadcast for the commonest ones, the head. For the tail it
+lies in the shards whose pairs have the token, so no score depends on the size of the head.
 """
 
 import math
@@ -17,19 +18,19 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assentry.llm.arrays import mix, offsets, runs
+from assentry.llm.ngrams import Trigrams, key, sum_by_trigram
 from assentry.llm.shards import by_shard, pack, scatter, shard_of, sum_by_key, unpack
 from assentry.llm.texts import map_batches, map_texts
-from assentry.llm.vocabulary import UNKNOWN, Vocabulary, count_vocabulary
+from assentry.llm.vocabulary import Vocabulary, count_vocabulary
 from assentry.workspace import materialize, scratch_table
 
-_BITS = 21
-_LAST = (1 << _BITS) - 1
 _TOKENS_PER_SHARD = 750_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log probabilities are added as whole multiples of this, so their order does not matter.
@@ -37,30 +38,51 @@ _LOG_UNIT = 2.0**-20
 _QUESTIONS_AT_ONCE = 48
 _ANSWERS_AT_ONCE = 64
 _RECORDS = "shard long, records binary"
+_RANKS = range(1, 6)
+_TALLIES = [*(f"bigrams_of_{n}" for n in _RANKS), "context_total", "predecessors"]
 
 
 @dataclass(frozen=True)
-class TokenTables:
-    """By token: its probability, the discounts and backoff of its context, and its surcharge.
-
-    An unknown token is charged for being one of all those that the vocabulary left out.
-    """
+class Smoothing:
+    """By language: the discounts, the count that they spare for each token, and all bigrams."""
 
-    probability: np.ndarray
-    discounted: np.ndarray
-    backoff: np.ndarray
-    surcharge: np.ndarray
-    language_of: np.ndarray
     bigram_discounts: np.ndarray
+    unigram_discounts: np.ndarray
+    uniform: np.ndarray
+    bigrams: np.ndarray
+
+    def weights(self, language: np.ndarray, tallies: np.ndarray) -> np.ndarray:
+        """By token: its probability, and the summed discounts and the backoff of its context."""
+        *bigrams, context_total, predecessors = tallies
+        discounted = sum(
+            some * self.bigram_discounts[language, min(n, 3)] for n, some in zip(_RANKS, bigrams)
+        )
+        discount = self.unigram_discounts[language, np.minimum(predecessors, 3)]
+        probability = (predecessors - discount + self.uniform[language]) / self.bigrams[language]
+        backoff = np.where(context_total > 0, discounted / np.maximum(context_total, 1), 1)
+        return np.array([probability, discounted, backoff], np.float32)
+
+
+@dataclass(frozen=True)
+class TokenTables:
+    """The weights of each token of the head, and by language those of a token never seen."""
+
+    head: np.ndarray
+    unseen: np.ndarray
+    smoothing: Smoothing
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One model a language. ``shards`` has (shard, trigrams, contexts, tokens) rows."""
+    """One model a language. ``shards`` has (shard, trigrams, contexts, tokens) rows.
+
+    ``tails`` has (shard, tail) rows with the weights of the shard's tokens outside the head.
+    """
 
     vocabulary: Broadcast
     token_tables: Broadcast
     shards: DataFrame
+    tails: DataFrame
     shard_count: int
 
     def release(self) -> None:
@@ -71,26 +93,27 @@ class LanguageModel:
 
 def train(
     trusted: DataFrame,
-    max_vocabulary: int = 1_000_000,
+    head_tokens: int = 1_000_000,
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> LanguageModel:
     """Count a model for each language from all (lang, text) rows; a null language is one too.
 
-    Tokens beyond the ``max_vocabulary`` commonest are counted as one unknown token. ``store``
-    keeps the table of shards for as long as the model is needed.
+    Every token is counted as itself; ``head_tokens`` only says how many may be broadcast. ``store``
+    keeps the model's tables for as long as it is needed.
     """
     context = trusted.sparkSession.sparkContext
     texts = trusted.select(F.xxhash64("lang").alias("language"), "text")
-    known = count_vocabulary(texts, max_vocabulary)
-    if len(known) > _LAST:
-        raise ValueError(f"A vocabulary holds at most {_LAST} tokens and marks")
+    known = count_vocabulary(texts, head_tokens)
     vocabulary = context.broadcast(known)
     count = max(math.ceil(known.corpus_tokens / _TOKENS_PER_SHARD), context.defaultParallelism)
     with scratch_table(_count_trigrams(texts, vocabulary, count)) as counts:
         spectrum = counts.select(F.posexplode("spectrum")).groupBy("pos").agg(F.sum("col"))
         spectrum = np.array([total for _, total in sorted(spectrum.collect())]).reshape(-1, 4)
         shards = store(_by_last_pair(counts, vocabulary, discounts(spectrum), count))
-    return LanguageModel(vocabulary, context.broadcast(_token_tables(shards, known)), shards, count)
+    with scratch_table(_tally_tokens(shards, vocabulary)) as tallies:
+        tables = _token_tables(tallies, known)
+        tails = store(_tails(shards, tallies, tables.smoothing, count))
+    return LanguageModel(vocabulary, context.broadcast(tables), shards, tails, count)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,21 +132,19 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batch: pa.RecordBatch) -> dict:
         row, first, second, third = vocabulary.value.trigrams(batch)
-        keys, ids = _key(second, third, first), batch["doc_id"].to_numpy()
-        order = np.argsort(keys)
-        keys, row = keys[order], row[order]
-        shard = shard_of(keys >> _BITS, count)
+        trigrams, order = Trigrams.in_order(second, third, first)
+        row, shard, ids = row[order], trigrams.shards(count), batch["doc_id"].to_numpy()
         draw = (mix(ids) >> 1).astype(np.int64)
         asked = {"lane": [], "records": []}
         for lane, places in by_shard(first_lane[shard] + draw[row] % lanes[shard]):
             present = np.bincount(row[places], minlength=len(ids)) > 0
             asker = (np.cumsum(present) - 1).astype(np.uint16)[row[places]]
             asked["lane"].append(lane)
-            asked["records"].append(pack(keys[places], asker, ids[present]))
+            asked["records"].append(trigrams[places].pack(asker, ids[present]))
         return asked
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        answers = _answers(batches, token_tables.value)
+        answers = _answers(batches, vocabulary.value, token_tables.value)
         while some := list(islice(answers, _ANSWERS_AT_ONCE)):
             ids, *sums = sum_by_key(some)
             yield scatter(shard_of(ids, count), ids, *sums)
@@ -136,12 +157,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("lang").alias("language"), "text")
     questions = map_texts(texts.dropna(subset="doc_id"), ask, "lane long, records binary")
     routes = pa.table({"shard": np.repeat(np.arange(count), lanes), "lane": np.arange(lanes.sum())})
-    knowledge = model.shards.join(F.broadcast(docs.sparkSession.createDataFrame(routes)), "shard")
+    routes = F.broadcast(docs.sparkSession.createDataFrame(routes))
+    knowledge = model.shards.unionByName(model.tails, allowMissingColumns=True)
     joined = (
-        knowledge.select("lane", F.col("trigrams").alias("records"), "contexts")
+        knowledge.join(routes, "shard")
+        .select("lane", "trigrams", "contexts", "tail")
         .unionByName(questions, allowMissingColumns=True)
         .repartitionById(int(lanes.sum()), F.col("lane").cast("int"))
-        .sortWithinPartitions("lane", F.isnull("contexts"))
+        .sortWithinPartitions("lane", F.isnotnull("records"))
     )
     partial = map_batches(joined, answer, _RECORDS).repartition("shard")
     sums = map_batches(partial, total, "doc_id long, n_tokens long, log_units long")
@@ -165,14 +188,9 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.pad(np.where(usable, estimate, _FALLBACK_DISCOUNTS), ((0, 0), (1, 0)))
 
 
-def _key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """Three tokens as one number. The first two decide the shard."""
-    return (first << _BITS | second) << _BITS | third
-
-
 def _spectrum(known: Vocabulary, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """By language, how many of the positive ``counts`` are 1, 2, 3 and 4."""
-    cells = known.language_of[tokens].astype(np.int64) * 5 + np.minimum(counts, 5) - 1
+    cells = known.language(tokens).astype(np.int64) * 5 + np.minimum(counts, 5) - 1
     return np.bincount(cells, minlength=5 * len(known.languages)).reshape(-1, 5)[:, :4]
 
 
@@ -200,15 +218,19 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, count: int) -> Data
 
     def count_batch(batch: pa.RecordBatch) -> dict:
         _, first, second, third = vocabulary.value.trigrams(batch)
-        predicted = third >= len(vocabulary.value.languages)
-        keys = np.sort(_key(first, second, third)[predicted])
-        starts, counts = runs(keys)
-        return scatter(shard_of(keys[starts] >> _BITS, count), keys[starts], counts)
+        predicted = ~vocabulary.value.is_start(third)
+        trigrams, _ = Trigrams.in_order(first[predicted], second[predicted], third[predicted])
+        starts, counts = runs(trigrams.keys)
+        trigrams, counted = trigrams[starts], {"shard": [], "records": []}
+        for shard, places in by_shard(trigrams.shards(count)):
+            counted["shard"].append(shard)
+            counted["records"].append(trigrams[places].pack(counts[places]))
+        return counted
 
     def merge(rows: Iterator[tuple]) -> dict:
-        keys, counts = sum_by_key(unpack(records) for _, records in rows)
-        spectrum = _spectrum(vocabulary.value, keys & _LAST, counts)
-        return {"records": pack(keys, counts), "spectrum": spectrum.ravel()}
+        trigrams, counts = sum_by_trigram(Trigrams.unpack(records) for _, records in rows)
+        spectrum = _spectrum(vocabulary.value, trigrams.tokens(2), counts)
+        return {"records": trigrams.pack(counts), "spectrum": spectrum.ravel()}
 
     partial = map_texts(texts, count_batch, _RECORDS)
     return _per_shard(partial, count, merge, "records binary, spectrum array<long>")
@@ -221,33 +243,32 @@ def _by_last_pair(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for shard, records in _rows(batches):
-            keys, seen = unpack(records)
-            language = vocabulary.value.language_of[keys & _LAST]
-            discount = trigram_discounts[language, np.minimum(seen, 3)]
-            starts, lengths = runs(keys >> _BITS)
-            discounted = np.add.reduceat(discount, starts)
-            backoff = (discounted / np.add.reduceat(seen, starts)).astype(np.float32)
-            contexts = pack(keys[starts] >> _BITS, *_coded(backoff))
+            trigrams, seen = Trigrams.unpack(records)
+            first, second, third = map(trigrams.tokens, range(3))
+            discount = trigram_discounts[vocabulary.value.language(third), np.minimum(seen, 3)]
+            pairs, context = np.unique(key(first, second), return_inverse=True)
+            discounted = np.bincount(context, discount)
+            backoff = (discounted / np.bincount(context, seen)).astype(np.float32)
+            contexts = pack(pairs, *_coded(backoff))
             yield {"shard": [shard], "records": [contexts], "tokens": [seen.sum()]}
 
-            ratio = ((seen - discount) / np.repeat(discounted, lengths)).astype(np.float32)
-            keys = _key(keys >> _BITS & _LAST, keys & _LAST, keys >> 2 * _BITS)
-            order = np.argsort(keys)
-            keys, ratio = keys[order], ratio[order]
-            for target, places in by_shard(shard_of(keys >> _BITS, count)):
-                moved = pack(keys[places], *_coded(ratio[places]))
+            ratio = ((seen - discount) / discounted[context]).astype(np.float32)
+            trigrams, order = Trigrams.in_order(second, third, first)
+            for target, places in by_shard(trigrams.shards(count)):
+                moved = trigrams[places].pack(*_coded(ratio[order[places]]))
                 yield {"shard": [target], "records": [moved], "tokens": [None]}
 
     def merge(rows: Iterator[tuple]) -> dict:
-        keys, ratio = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        parts, merged = [[keys, ratio]], {"contexts": pack(keys, *_coded(ratio)), "tokens": 0}
+        trigrams, ratio = Trigrams.none(), np.zeros(0, np.float32)
+        parts = [(trigrams, ratio)]
+        merged = {"contexts": pack(trigrams.keys, *_coded(ratio)), "tokens": 0}
         for _, records, tokens in rows:
             if tokens is None:
                 parts.append(_decoded(records))
             else:
                 merged = {"contexts": records, "tokens": tokens}
-        keys, ratio = sum_by_key(parts)
-        return {"trigrams": pack(keys, *_coded(ratio)), **merged}
+        trigrams, ratio = sum_by_trigram(parts)
+        return {"trigrams": trigrams.pack(*_coded(ratio)), **merged}
 
     weighed = map_batches(counts.select("shard", "records"), weigh, f"{_RECORDS}, tokens long")
     return _per_shard(weighed, count, merge, "trigrams binary, contexts binary, tokens long")
@@ -259,64 +280,87 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.indices.to_numpy(), coded.dictionary.to_numpy()
 
 
-def _decoded(records: bytes) -> list[np.ndarray]:
-    keys, places, values = unpack(records)
-    return [keys, values[places]]
+def _decoded(records: bytes) -> tuple[Trigrams, np.ndarray]:
+    trigrams, places, values = Trigrams.unpack(records)
+    return trigrams, values[places]
+
+
+def _bigrams(trigrams: Trigrams) -> tuple[np.ndarray, ...]:
+    """(key, first, second, count) of a shard's pairs, which count the tokens that they follow."""
+    first, second = trigrams.tokens(0), trigrams.tokens(1)
+    pairs, at, seen = np.unique(key(first, second), return_index=True, return_counts=True)
+    return pairs, first[at], second[at], seen
 
 
-def _token_tables(shards: DataFrame, known: Vocabulary) -> TokenTables:
-    """Sum up the bigrams, whose count is the number of different tokens that they follow."""
+def _tally_tokens(shards: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """(token, language, tallies): for every token, the bigrams that it begins and that it ends."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (trigrams,) in _rows(batches):
-            pairs = unpack(trigrams)[0] >> _BITS
-            starts, seen = runs(pairs)
-            first, second = pairs[starts] >> _BITS, pairs[starts] & _LAST
-            sums = [np.bincount(first[np.minimum(seen, 5) == n], minlength=size) for n in ranks]
+            _, first, second, seen = _bigrams(Trigrams.unpack(trigrams)[0])
+            codes, tokens = pd.factorize(np.r_[first, second])
+            (first, second), size = np.split(codes, 2), len(tokens)
+            sums = [np.bincount(first[np.minimum(seen, 5) == n], minlength=size) for n in _RANKS]
             sums += [np.bincount(first, seen, size), np.bincount(second, minlength=size)]
-            tokens = np.flatnonzero(sums[-2] + sums[-1])
-            yield dict(zip(names, [tokens, *(each[tokens].astype(np.int64) for each in sums)]))
+            columns = [tokens, vocabulary.value.language(tokens), *sums]
+            yield {name: column.astype(np.int64) for name, column in zip(names, columns)}
 
-    size, ranks, languages = len(known), range(1, 6), len(known.languages)
-    names = ["token", *(f"bigrams_of_{n}" for n in ranks), "context_total", "predecessors"]
+    names = ["token", "language", *_TALLIES]
     schema = ", ".join(f"{name} long" for name in names)
     tallies = map_batches(shards.select("trigrams"), tally, schema)
-    with scratch_table(tallies.groupBy("token").sum(*names[1:]).toDF(*names)) as totals:
-        tokens, *columns = totals.toArrow().columns
-    sums = np.zeros((len(columns), size), np.int64)
+    return tallies.groupBy("token", "language").sum(*_TALLIES).toDF(*names)
+
+
+def _smoothing(tallies: DataFrame) -> Smoothing:
+    rank = F.least("predecessors", F.lit(_RANKS[-1]))
+    sums = [*(F.count_if(rank == n) for n in _RANKS), *map(F.sum, _TALLIES)]
+    totals = sorted(tallies.groupBy("language").agg(*sums).collect())
+    totals = np.array(totals, np.int64).reshape(-1, 1 + len(sums))
+    unigrams, bigrams = totals[:, 1:6], totals[:, 6:11]
+    unigram_discounts = discounts(unigrams[:, :4])
+    spared = (unigrams * unigram_discounts[:, np.minimum(_RANKS, 3)]).sum(axis=1)
+    uniform = spared / (unigrams.sum(axis=1) + 1)
+    return Smoothing(discounts(bigrams[:, :4]), unigram_discounts, uniform, totals[:, -1])
+
+
+def _token_tables(tallies: DataFrame, known: Vocabulary) -> TokenTables:
+    smoothing, languages = _smoothing(tallies), len(known.languages)
+    tokens, *columns = tallies.where("token >= 0").select("token", *_TALLIES).toArrow().columns
+    sums = np.zeros((len(columns), len(known)), np.int64)
     sums[:, tokens.to_numpy()] = [column.to_numpy() for column in columns]
-    bigrams, context_total, predecessors = sums[:5], sums[5], sums[6]
-    language = known.language_of
-
-    def per_language(values: np.ndarray) -> np.ndarray:
-        return np.bincount(language, values, languages)
-
-    bigram_discounts = discounts(np.stack([per_language(some) for some in bigrams[:4]], axis=1))
-    discounted = sum(bigrams[n - 1] * bigram_discounts[language, min(n, 3)] for n in ranks)
-    seen = np.flatnonzero(predecessors)
-    discount = discounts(_spectrum(known, seen, predecessors[seen]))
-    discount = discount[language, np.minimum(predecessors, 3)]
-    uniform = per_language(discount) / (per_language(None) - 1)
-    surcharge = np.zeros(size, np.float32)
-    surcharge[known.mark(UNKNOWN, np.arange(languages))] = np.log1p(known.left_out)
-    smoothed = predecessors - discount + uniform[language]
-    probability = smoothed / per_language(predecessors)[language]
-    backoff = np.where(context_total > 0, discounted / np.maximum(context_total, 1), 1)
-    return TokenTables(
-        probability=probability.astype(np.float32),
-        discounted=discounted.astype(np.float32),
-        backoff=backoff.astype(np.float32),
-        surcharge=surcharge,
-        language_of=language,
-        bigram_discounts=bigram_discounts,
-    )
+    unseen = smoothing.weights(np.arange(languages), np.zeros((len(columns), languages), np.int64))
+    return TokenTables(smoothing.weights(known.language_of, sums), unseen, smoothing)
+
+
+def _tails(shards: DataFrame, tallies: DataFrame, smoothing: Smoothing, count: int) -> DataFrame:
+    """(shard, tail): the weights of the hashed tokens that occur in the shard's pairs."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for shard, trigrams in _rows(batches):
+            pairs = Trigrams.unpack(trigrams)[0].spelt[:2]
+            tokens = pd.unique(pairs[pairs < 0])
+            yield {"shard": np.full(len(tokens), shard), "token": tokens}
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        if batches := list(batches):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+            for shard, places in by_shard(columns[0]):
+                places = places[np.argsort(columns[1][places])]
+                tokens, language, *sums = (column[places] for column in columns[1:])
+                yield {"shard": [shard], "tail": [pack(tokens, *smoothing.weights(language, sums))]}
+
+    wanted = map_batches(shards.select("shard", "trigrams"), hashed, "shard long, token long")
+    found = wanted.join(tallies.where("token < 0").hint("merge"), "token")
+    found = found.select("shard", "token", "language", *_TALLIES)
+    dealt = found.repartitionById(count, F.col("shard").cast("int"))
+    return map_batches(dealt, weigh, "shard long, tail binary")
 
 
 class _Lookup:
     """Values by ascending keys, with a default. It is fastest when asked in ascending order."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        self._keys, self._values = np.r_[keys, -1], np.r_[values, default].astype(np.float32)
+        self._keys, self._values = np.r_[keys, -1], np.r_[values, default].astype(values.dtype)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         starts, repeats = runs(keys)
@@ -327,45 +371,67 @@ class _Lookup:
 class _Shard:
     """What a task knows about the pairs of one shard."""
 
-    def __init__(self, tables: TokenTables, trigrams: bytes = b"", contexts: bytes = b""):
-        nothing = [np.zeros(0, np.int64), np.zeros(0, np.float32)]
-        keys, ratios = _decoded(trigrams) if trigrams else nothing
-        starts, seen = runs(keys >> _BITS)
-        pairs = keys[starts] >> _BITS
-        context = pairs >> _BITS
-        discount = tables.bigram_discounts[tables.language_of[context], np.minimum(seen, 3)]
-        self._tables = tables
-        self._trigram_ratio = _Lookup(keys, ratios, 0)
-        self._bigram_ratio = _Lookup(pairs, (seen - discount) / tables.discounted[context], 0)
-        self._backoff = _Lookup(*(_decoded(contexts) if contexts else nothing), 1)
-
-    def charge(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(
+        self,
+        known: Vocabulary,
+        tables: TokenTables,
+        trigrams: bytes = b"",
+        contexts: bytes = b"",
+        tail: bytes = b"",
+    ):
+        no_keys, no_values = np.zeros(0, np.int64), np.zeros(0, np.float32)
+        tokens, *weights = unpack(tail) if tail else [no_keys, *[no_values] * 3]
+        self._known, self._tables, self._tail = known, tables, np.array(weights)
+        self._place_in_tail = _Lookup(tokens, np.arange(len(tokens)), -1)
+        own, ratios = _decoded(trigrams) if trigrams else (Trigrams.none(), no_values)
+        self._trigram_ratio = _Lookup(own.keys, ratios, 0)
+        pairs, context, _, seen = _bigrams(own)
+        discount = tables.smoothing.bigram_discounts[known.language(context), np.minimum(seen, 3)]
+        _, discounted, _ = self._weights(context)
+        self._bigram_ratio = _Lookup(pairs, ((seen - discount) / discounted).astype(np.float32), 0)
+        pairs, places, backoffs = unpack(contexts) if contexts else (no_keys, no_keys, no_values)
+        self._backoff = _Lookup(pairs, backoffs[places], 1)
+
+    def charge(self, trigrams: Trigrams) -> tuple[np.ndarray, np.ndarray]:
         """Whether each trigram predicts a token, and its part of its text's log probability."""
-        tables, pairs = self._tables, keys >> _BITS
-        context, token = pairs >> _BITS, pairs & _LAST
-        predicts = token >= len(tables.bigram_discounts)
-        lower = tables.backoff[context] * (self._bigram_ratio[pairs] + tables.probability[token])
-        likelihood = np.where(predicts, self._trigram_ratio[keys] + lower, 1) * self._backoff[pairs]
-        return predicts, np.log(likelihood) - tables.surcharge[token]
-
-
-def _answers(batches: Iterator[pa.RecordBatch], tables: TokenTables) -> Iterator[list[np.ndarray]]:
+        context, token = trigrams.tokens(0), trigrams.tokens(1)
+        pairs, predicts = key(context, token), ~self._known.is_start(token)
+        (_, _, charged), (probability, _, backoff) = self._weights(context), self._weights(token)
+        # A context whose weights lie elsewhere has no trigram here, so its ratio is 0 anyway.
+        own = self._trigram_ratio[trigrams.keys] / charged + self._bigram_ratio[pairs] + probability
+        return predicts, np.log(np.where(predicts, own, 1) * self._backoff[pairs] * backoff)
+
+    def _weights(self, tokens: np.ndarray) -> np.ndarray:
+        weights = self._tables.head.take(tokens, axis=1, mode="clip")
+        hashed = np.flatnonzero(tokens < 0)
+        weights[:, hashed] = self._tables.unseen[:, self._known.language(tokens[hashed])]
+        places = self._place_in_tail[tokens[hashed]]
+        weights[:, hashed[places >= 0]] = self._tail[:, places[places >= 0]]
+        return weights
+
+
+def _answers(
+    batches: Iterator[pa.RecordBatch], known: Vocabulary, tables: TokenTables
+) -> Iterator[list[np.ndarray]]:
     """(ids, tokens, log units) for the rows of questions. A lane begins with its shard, if any."""
     for _, lane in groupby(_rows(batches), key=lambda row: row[0]):
-        shard = _Shard(tables)
-        for is_question, rows in groupby(lane, key=lambda row: row[2] is None):
+        parts = []
+        for is_question, rows in groupby(lane, key=lambda row: row[-1] is not None):
             if not is_question:
-                shard = _Shard(tables, *next(rows)[1:])
-            while some := [unpack(records) for _, records, _ in islice(rows, _QUESTIONS_AT_ONCE)]:
+                parts = [next(filter(None, part), b"") for part in list(zip(*rows))[1:-1]]
+                continue
+            shard = _Shard(known, tables, *parts)
+            while some := [Trigrams.unpack(row[-1]) for row in islice(rows, _QUESTIONS_AT_ONCE)]:
                 yield _answered(some, shard)
 
 
-def _answered(questions: list[list[np.ndarray]], shard: _Shard) -> list[np.ndarray]:
+def _answered(questions: list[tuple], shard: _Shard) -> list[np.ndarray]:
     """Answer several rows of questions in one pass through the shard."""
-    keys, askers, ids = zip(*questions)
+    asked, askers, ids = zip(*questions)
     firsts = offsets([len(own) for own in ids])
     asker = np.concatenate([own + first for own, first in zip(askers, firsts)])
-    order = np.argsort(keys := np.concatenate(keys), kind="stable")
-    predicts, charge = shard.charge(keys[order])
+    tokens = (np.concatenate([own.tokens(place) for own in asked]) for place in range(3))
+    trigrams, order = Trigrams.in_order(*tokens)
+    predicts, charge = shard.charge(trigrams)
     sums = [np.bincount(asker[order], each) for each in (predicts, np.rint(charge / _LOG_UNIT))]
     return [np.concatenate(ids), *(each.astype(np.int64) for each in sums)]

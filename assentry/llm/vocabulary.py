@@ -1,4 +1,4 @@
-"""The tokens that a language model knows, and texts as sequences of their numbers."""
+"""Texts as sequences of tokens: small numbers for the commonest, and hashes for all others."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,21 +13,20 @@ from assentry.llm.arrays import offsets, ranges, span_hashes
 from assentry.llm.texts import DIGIT, Texts, map_texts, spans
 from assentry.workspace import scratch_table
 
-START, END, UNKNOWN = range(3)
+START, END = range(2)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The commonest tokens of some languages. No number is shared between languages.
 
-    The numbers begin with every language's start mark, then its end mark, then its unknown token.
-    The tokens follow, commonest first. ``left_out`` counts the rarer ones of each language.
+    The numbers begin with every language's start mark, then its end mark. The tokens follow,
+    commonest first. Any other token goes by a negative number made of its hash and its language.
     """
 
     languages: np.ndarray
     tokens: np.ndarray
     language_of: np.ndarray
-    left_out: np.ndarray
     corpus_tokens: int
 
     def __len__(self) -> int:
@@ -36,6 +35,15 @@ class Vocabulary:
     def mark(self, kind: int, language: np.ndarray) -> np.ndarray:
         return kind * len(self.languages) + language
 
+    def is_start(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers >= 0) & (numbers < len(self.languages))
+
+    def language(self, numbers: np.ndarray) -> np.ndarray:
+        """The language of each token, hashed or not."""
+        language = self.language_of[np.maximum(numbers, 0)]
+        language[numbers < 0] = ~numbers[numbers < 0] % len(self.languages)
+        return language
+
     def trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """(row, first, second, third) for each token and end mark of the (language, text) rows.
 
@@ -44,16 +52,21 @@ class Vocabulary:
         tokens, counts = _tokens(batch)
         language = pd.Index(self.languages).get_indexer(batch["language"].to_numpy())
         found = self._index.get_indexer(tokens)
-        unknown = np.repeat(self.mark(UNKNOWN, language), counts)
+        rare = np.flatnonzero(found < 0)
+        found += len(self) - len(self.tokens)
+        found[rare] = self._hashed(tokens[rare], np.repeat(language, counts)[rare])
         bounds = offsets(counts + 4)
         numbers = np.repeat(self.mark(START, language), counts + 4)
-        first_token = len(self) - len(self.tokens)
-        numbers[ranges(bounds[:-1] + 3, counts)] = np.where(found < 0, unknown, first_token + found)
+        numbers[ranges(bounds[:-1] + 3, counts)] = found
         numbers[bounds[1:] - 1] = self.mark(END, language)
         rows = np.flatnonzero(language >= 0)
         at = ranges(bounds[rows], counts[rows] + 2)
         return np.repeat(rows, counts[rows] + 2), numbers[at], numbers[at + 1], numbers[at + 2]
 
+    def _hashed(self, tokens: np.ndarray, language: np.ndarray) -> np.ndarray:
+        languages = max(len(self.languages), 1)
+        return ~(tokens % (np.iinfo(np.int64).max // languages) * languages + language)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
@@ -76,17 +89,16 @@ def count_vocabulary(texts: DataFrame, max_tokens: int) -> Vocabulary:
     total = F.sum("count").alias("count")
     with scratch_table(partial.groupBy("language", "token").agg(total)) as counts:
         known = counts.where(F.col("count") > _too_rare(counts, max_tokens)).toArrow()
-        sizes = counts.groupBy("language").agg(total, F.count("*").alias("tokens")).toArrow()
+        sizes = counts.groupBy("language").agg(total).toArrow()
     known = known.sort_by([("count", "descending"), ("token", "ascending")])
     sizes = sizes.sort_by("language")
     languages = sizes["language"].to_numpy()
     language_of = np.searchsorted(languages, known["language"].to_numpy())
-    with_marks = np.r_[np.tile(np.arange(len(languages)), 3), language_of]
+    with_marks = np.r_[np.tile(np.arange(len(languages)), 2), language_of]
     return Vocabulary(
         languages=languages,
         tokens=known["token"].to_numpy(),
         language_of=with_marks.astype(np.min_scalar_type(len(languages))),
-        left_out=sizes["tokens"].to_numpy() - np.bincount(language_of, minlength=len(languages)),
         corpus_tokens=int(sizes["count"].to_numpy().sum()),
     )
 

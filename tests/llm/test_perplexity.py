@@ -73,6 +73,24 @@ def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch):
         assert found[number].perplexity == pytest.approx(textbook[lang].perplexity(text), rel=1e-5)
 
 
+@pytest.mark.parametrize("head_tokens", [0, 30])
+def test_tokens_outside_the_head_keep_their_own_counts(spark, monkeypatch, head_tokens):
+    """Hundreds of tokens are not broadcast, among them nearly all of the small language."""
+    monkeypatch.setattr("assentry.llm.kneser_ney._TOKENS_PER_SHARD", 1000)
+    trusted = {"aa": [prose(seed) for seed in range(80)], "bb": [prose(1, lang="bb")]}
+    texts = [prose(1), prose(500), prose(1, lang="bb"), prose(501, lang="bb"), "", "never heard of"]
+    scored = [(lang, text) for lang in trusted for text in texts]
+    rows = [(0, text, lang, "web") for lang, own in trusted.items() for text in own]
+    model = kneser_ney.train(documents(spark, rows), head_tokens)
+    rows = [(n, text, lang, "web") for n, (lang, text) in enumerate(scored)]
+    found = by_id(kneser_ney.score(documents(spark, rows), model))
+    textbook = {lang: TextbookModel(own) for lang, own in trusted.items()}
+    assert len(model.vocabulary.value.tokens) <= head_tokens
+    for number, (lang, text) in enumerate(scored):
+        assert found[number].n_tokens == len(trigrams(text))
+        assert found[number].perplexity == pytest.approx(textbook[lang].perplexity(text), rel=1e-5)
+
+
 def test_a_small_vocabulary_does_not_make_nonsense_likely(spark):
     model = kneser_ney.train(documents(spark, [prose(seed) for seed in range(60)]), 50)
     nonsense = " ".join(f"q{number}" for number in range(100))
