@@ -14,19 +14,22 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assentry.functions.columns import computed_once, using
 from assentry.llm.texts import on_all_cores
+from assentry.operators.graph import connected_components, least_reachable
 from assentry.operators.lookup import broadcast_if_small, lookup_join
 from assentry.operators.sequence import in_order
+from assentry.operators.tiles import compare_in_tiles
 from assentry.workspace import materialize, scratch_table, share_library
 
 NUMBER, WILDCARD = "<#>", "<*>"
 _LINES_PER_PIECE = 2000
-_TURNS = 4
 _ROW = ["doc_id", "text_hash"]
 
 
@@ -154,29 +157,81 @@ def _templates(docs: DataFrame, lines: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
-def _parsed(drafts: DataFrame, tree: Tree, turn: int = 0) -> DataFrame:
+def _parsed(outlines: DataFrame, tree: Tree) -> DataFrame:
     """The (leaf, line_id, line) rows with each line replaced by its template.
 
     A leaf's distinct lines are sorted and generalised in pieces of bounded size. If they fill
-    several, the results are sorted again from another token onwards, which brings together the
-    lines that a variable field had set apart.
+    several, the results are drafts, and each is generalised again with all that it could join.
+    In a leaf of any size, no two templates are left that agree in enough tokens to be one.
     """
-    distinct = materialize(drafts.select("leaf", "line").distinct())
-    free_tokens = _occurrences(F.col("line"), " ") + 1 - tree.leading_tokens
-    from_end = -F.ceil(free_tokens * turn / _TURNS).cast("int")
-    ending = F.call_function("substring_index", F.col("line"), F.lit(" "), from_end)
-    ranked = in_order(distinct, ["leaf"], [ending, "line"], materialize)
+    distinct = materialize(outlines.select("leaf", "line").distinct())
+    ranked = in_order(distinct, ["leaf"], ["line"], materialize)
     pieces = ranked.with_running_sum("rank", F.lit(1)).rows.selectExpr(
         "leaf", f"(rank - 1) div {_LINES_PER_PIECE} AS piece", "line"
     )
     found = materialize(_generalised(pieces, tree))
-    parsed = drafts.join(found, ["leaf", "line"]).selectExpr("leaf", "line_id", "template AS line")
     crowded = found.where("piece = 1").select("leaf").distinct()
-    if turn + 1 == _TURNS or crowded.isEmpty():
-        return parsed
-    parsed, crowded = materialize(parsed), broadcast_if_small(crowded)
-    again = _parsed(parsed.join(crowded, "leaf", "semi"), tree, turn + 1)
-    return parsed.join(crowded, "leaf", "anti").union(again)
+    if not crowded.isEmpty():
+        drafts = found.join(broadcast_if_small(crowded), "leaf", "semi")
+        drafts = drafts.selectExpr("leaf", "template AS line").distinct()
+        drafts = materialize(drafts.withColumn("node", F.xxhash64("leaf", "line")))
+        linked = drafts.join(connected_components(_links(drafts, tree)), "node")
+        settled = _generalised(linked.selectExpr("leaf", "component AS piece", "line"), tree)
+        settled = materialize(settled.selectExpr("leaf", "line AS template", "template AS final"))
+        found = found.join(settled, ["leaf", "template"], "left")
+        found = found.withColumn("template", F.coalesce("final", "template"))
+    return outlines.join(found, ["leaf", "line"]).selectExpr("leaf", "line_id", "template AS line")
+
+
+def _links(drafts: DataFrame, tree: Tree) -> DataFrame:
+    """(source, target) edges that connect any two (leaf, line, node) drafts that agree enough."""
+
+    def compare(tile: pa.Table, second_block: int) -> pa.Table:
+        pairs = _agreeing(tile["line"].chunk(0), second_block, tree.similarity)
+        least, nodes = least_reachable(len(tile), *pairs), tile["node"].to_numpy()
+        led = least != np.arange(len(tile))
+        return pa.table({"source": nodes[led], "target": nodes[least[led]]})
+
+    rarest = materialize(_rarest_fields(drafts, tree))
+    blocks = F.ceil(F.col("count") / _LINES_PER_PIECE).alias("blocks")
+    shared = materialize(rarest.groupBy("field").count().where("count > 1").select("field", blocks))
+    members = rarest.join(broadcast_if_small(shared), "field").join(drafts.drop("leaf"), "node")
+    block, schema = F.pmod("node", "blocks"), "source long, target long"
+    return compare_in_tiles(members, ["field"], block, F.col("blocks"), compare, schema)
+
+
+def _rarest_fields(drafts: DataFrame, tree: Tree) -> DataFrame:
+    """(node, field) for each draft's rarest (position, token) fields, one more than it can spare.
+
+    Two drafts that agree enough both have the rarest of their common fields among these.
+    """
+    needed = F.ceil((_occurrences(F.col("line"), " ") + 1) * tree.similarity - 1e-9).alias("needed")
+    fields = (
+        drafts.select("leaf", "node", needed, "line")
+        .select("leaf", "node", "needed", F.posexplode(F.split("line", " ")).alias("at", "token"))
+        .where(F.col("token") != WILDCARD)
+        .select("node", "needed", F.xxhash64("leaf", "at", "token").alias("field"))
+    )
+    shared = materialize(fields.groupBy("field").count().where("count > 1"))
+    ranked = fields.join(broadcast_if_small(shared), "field").groupBy("node", "needed")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "field"))).alias("own"))
+    length = F.greatest(F.size("own") - F.col("needed") + 1, F.lit(0)).cast("int")
+    return ranked.select("node", F.explode(F.slice("own.field", 1, length)).alias("field"))
+
+
+def _agreeing(lines: pa.Array, second_block: int, similarity: float) -> tuple[np.ndarray, ...]:
+    """The places of the pairs of a tile's lines that have enough tokens in common."""
+    tokens = pc.split_pattern(lines, " ").flatten().dictionary_encode()
+    codes = tokens.indices.to_numpy().reshape(len(lines), -1).T
+    is_wildcard = codes == pc.index(tokens.dictionary, WILDCARD).as_py()
+    first = np.where(is_wildcard, -1, codes)[:, : second_block or None]
+    second = np.ascontiguousarray(codes[:, second_block:])
+    common = np.zeros((first.shape[1], second.shape[1]), np.min_scalar_type(len(codes)))
+    for own, other in zip(first, second):
+        common += own[:, None] == other
+    needed = np.count_nonzero(np.arange(len(codes) + 1) / len(codes) < similarity)
+    source, target = np.nonzero(common >= needed)
+    return source, target + second_block
 
 
 def _candidates(docs: DataFrame, lines: DataFrame, tree: Tree) -> DataFrame:

@@ -60,6 +60,22 @@ def test_a_leaf_of_unlike_lines_is_never_held_whole_yet_its_templates_are_found(
     assert_same_rows(found, [(template, 5) for template in templates])
 
 
+def test_a_crowded_leaf_loses_the_same_lines_as_a_small_one(spark, monkeypatch):
+    """Common words as variable fields, spread along the line, set a template's lines far apart."""
+    generator, words = random.Random(0), [name(n) for n in range(10)]
+    lines = [["Posted", "by", *generator.choices(words, k=16)] for _ in range(600)]
+    templates = [
+        " ".join("<*>" if at in fields else token for at, token in enumerate(lines.pop()))
+        for fields in ([2, 6, 10, 14], [2, 3, 6, 10, 14], [2, 3, 6, 7, 10, 14])
+    ]
+    texts = [template.replace("<*>", word) for template in templates for word in words[::2]]
+    docs = documents(spark, texts + [" ".join(line) for line in lines])
+    for lines_per_piece in (2000, 20):
+        monkeypatch.setattr("assentry.llm.line_dedup._LINES_PER_PIECE", lines_per_piece)
+        stripped = strip_boilerplate(docs, keep_first=False).where("n_dropped > 0")
+        assert_same_rows(stripped.select("doc_id"), [(number,) for number in range(10)])
+
+
 def test_only_templates_in_enough_documents_go_and_the_rest_stays_exactly(spark):
     def lines(number: int) -> list[str]:
         own = [f"  {prose(number, 20)}\r", "", f"{number} {number}"]
