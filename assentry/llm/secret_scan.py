@@ -120,7 +120,7 @@ def scan(
 ) -> DataFrame:
     """(doc_id, spans) for each row of (doc_id, text): its secrets as (kind, start, end).
 
-    A span covers the secret itself, not the name that it is assigned to. Positions count code
+    A span covers the whole match, so an assignment's begins at its name. Positions count code
     points from 0 and the end is exclusive. Spans are ordered by start, then as in ``KINDS``. The
     model adds a ``random`` span for each token of ``min_length`` characters or more whose
     log-likelihood ratio exceeds ``min_ratio`` a character, unless the span before it covers it.
@@ -155,7 +155,7 @@ def _at_least(length: int) -> Callable[[Column], Column]:
 
 
 def _spans(kind: str, pattern: str, group: int, counts: Callable[[Column], Column]) -> Column:
-    """The spans of ``group``, which ends ``pattern``, in those matches where it ``counts``.
+    """The spans of those matches of ``pattern`` whose ``group`` ``counts``.
 
     SQL has no function for the positions of all matches. They follow from the lengths of the
     matches and of the gaps between them, which are worked out only for texts that have a secret.
@@ -165,7 +165,7 @@ def _spans(kind: str, pattern: str, group: int, counts: Callable[[Column], Colum
         return F.regexp_extract(match, pattern, group) if group else match
 
     def span(match: Column, end: Column) -> Column:
-        start = (end - F.length(secret(match))).alias("start")
+        start = (end - F.length(match)).alias("start")
         order = F.lit(KINDS.index(kind)).alias("order")
         fields = F.struct(start, order, end.alias("end"), F.lit(kind).alias("kind"))
         return F.when(counts(secret(match)), fields)

@@ -32,7 +32,7 @@ def known_spans(text: str) -> list[tuple]:
     rules = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     rules.append(("hex", "[0-9a-f]+", 0, 32))
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -76,7 +76,7 @@ def test_samples_from_the_corpus_suffice_and_known_spans_are_not_doubled(spark):
     model = train(bootstrap_samples(odd_documents(spark, corpus)))
     texts = [f"see {random_key(1)}", f"token={random_key(2)}", "sandor_venka_belris_moli", *corpus]
     found = scan(documents(spark, texts), model).where("size(spans) > 0")
-    assert_same_rows(found, [(0, [("random", 4, 36)]), (1, [("assign", 6, 38)])])
+    assert_same_rows(found, [(0, [("random", 4, 36)]), (1, [("assign", 0, 38)])])
 
 
 def test_odd_rows(spark, untrained):
@@ -85,6 +85,15 @@ def test_odd_rows(spark, untrained):
     assert_same_rows(scan(odd_documents(spark, texts), untrained), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{"f" * 32}"', f"api_key:AKIA{'A' * 12}", "password = 1234567"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = [(1, 0, 1), (1, 1, 0), (0, 0, 0)]
+    spans = ["assign:2:43,hex:11:43", "assign:0:24,access:8:24", ""]
+    expected = [(n, *counts[n], hashlib.sha256(spans[n].encode()).hexdigest()) for n in range(3)]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
+
+
 def test_no_rows(spark):
     nothing = documents(spark, [])
     assert scan(nothing, train(bootstrap_samples(nothing))).collect() == []
