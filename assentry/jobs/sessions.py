@@ -3,19 +3,19 @@
 Whoever has copied the visits can follow the log instead of copying them again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
-from assentry.functions.times import arrival_day, second_number
-from assentry.jobs.late import EVENT_KEY, latest_copies
+from assentry.functions.times import second_number
+from assentry.jobs.late import EVENT_KEY
 from assentry.operators.clean import VISITOR, clean_events, first_per_key
-from assentry.operators.deliveries import deliveries
-from assentry.operators.lookup import KeySet
+from assentry.operators.deliveries import Delivery, deliveries
+from assentry.operators.lookup import KeyFilter
 from assentry.reports.journeys import sessions_of
 from assentry.schemas import fields
 from assentry.sources.numbered import NumberedTable
-from assentry.sources.partitioned import PartitionedTable, distinct_values
+from assentry.sources.partitioned import PartitionedTable
 from assentry.workspace import scratch_table
 
 RETRACTED, ADDED = "retracted", "added"
@@ -29,20 +29,26 @@ CHANGE = StructType([*fields(IntegerType(), "batch_no"), *fields(StringType(), "
 _SESSION_KEY = (*VISITOR, "session_start")
 _EVENT = StructType(
     [
-        *fields(StringType(), *EVENT_KEY, *VISITOR, "event_type", "day"),
-        *fields(LongType(), "second"),
         *fields(IntegerType(), "batch_no"),
+        *fields(StringType(), *EVENT_KEY, *VISITOR, "event_type"),
+        *fields(LongType(), "second"),
     ]
 )
+_AMENDMENT = StructType([*_EVENT, *fields(BooleanType(), "withdrawn")])
 
 
 class SessionStore:
-    """Below ``path``: the ``sessions`` by first day, their ``log``, and the events behind them."""
+    """Below ``path``: the ``sessions`` by first day, their ``log``, and the events behind them.
+
+    The original ``events`` are written once. Each late batch adds ``amendments``: its own events,
+    and a withdrawal of each copy that they displace, which names the visitor who had that copy.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         by_day = StructType([*SESSION, *fields(StringType(), "day")])
+        self._spark, self._events_path = spark, f"{path}/events"
         self._sessions = PartitionedTable(spark, f"{path}/sessions", by_day, "day")
-        self._events = PartitionedTable(spark, f"{path}/events", _EVENT, "day")
+        self._amendments = NumberedTable(spark, f"{path}/amendments", _AMENDMENT)
         self._log = NumberedTable(spark, f"{path}/log", CHANGE)
 
     def exists(self) -> bool:
@@ -53,8 +59,9 @@ class SessionStore:
         """Store the visits of the original delivery."""
         if self.exists():
             raise FileExistsError(f"There are visits at {self._sessions.path} already")
-        self._events.overwrite(_narrow_events(raw, 0))
-        self._sessions.overwrite(_sessions(self._events.read()).withColumn("day", _first_day()))
+        events = _narrow_events(clean_events(raw, consent=False, sift=True), None)
+        events.write.parquet(self._events_path, "overwrite", compression="zstd")
+        self._sessions.overwrite(_sessions(self._originals()).withColumn("day", _first_day()))
 
     def apply_batches(self, late: DataFrame) -> DataFrame:
         """Apply, by rising ``batch_no``, the batches that are not applied yet; return the log.
@@ -62,42 +69,72 @@ class SessionStore:
         A batch's changes are logged first. Applying them is then harmless to repeat.
         """
         applied = self._sessions.applied_batches()
-        self._events.recover()
         self._sessions.recover()
         for batch in deliveries(late, "batch_no"):
             if batch.number in applied:
                 continue
-            with scratch_table(_narrow_events(batch.rows, batch.number)) as events:
-                if not self._log.has(batch.number):
-                    self._log_changes(events, batch.number)
-                self._events.upsert(events, EVENT_KEY, latest_copies)
+            if not self._log.has(batch.number):
+                self._amend(batch, applied)
+                self._log_changes(batch.number, applied)
             changes = self._log.read(batch.number).withColumn("day", _first_day())
             self._sessions.upsert(changes, _SESSION_KEY, _changed_sessions)
             self._sessions.record_applied(batch.number)
+            applied.add(batch.number)
         return self._log.read()
 
     def read(self) -> DataFrame:
         """The visits of all events so far."""
         return self._sessions.read().drop("day")
 
-    def _log_changes(self, late: DataFrame, batch_no: int) -> None:
+    def _originals(self) -> DataFrame:
+        events = self._spark.read.schema(_EVENT).parquet(self._events_path)
+        return events.select(*_EVENT.names, F.lit(False).alias("withdrawn"))
+
+    def _amendments_of(self, batches: set[int]) -> DataFrame:
+        return self._amendments.read().where(F.col("batch_no").isin(sorted(batches)))
+
+    def _amend(self, batch: Delivery, applied: set[int]) -> None:
+        """Store those events of a batch that no higher one has, and withdraw their last copies."""
+        late = _narrow_events(clean_events(batch.rows, consent=False), batch.number)
+        stored = self._originals().union(self._amendments_of(applied))
+        stored = stored.where(F.col("datehour").isin(batch.hours) & ~F.col("withdrawn"))
+        latest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("batch_no"))
+        with scratch_table(late) as events:
+            rivals = KeyFilter(events, EVENT_KEY).matching(stored).drop("withdrawn")
+            amendments = (
+                rivals.union(events)
+                .withColumn("place", F.row_number().over(latest_first))
+                .withColumn("latest", F.first("batch_no").over(latest_first))
+                .where((F.col("latest") == batch.number) & (F.col("place") <= 2))
+                .withColumn("withdrawn", F.col("place") == 2)
+            )
+            self._amendments.write(amendments, batch.number)
+
+    def _log_changes(self, batch_no: int, applied: set[int]) -> None:
         """Redo the visitors who gain an event, and those who lose one to a correction."""
-        corrected = KeySet(late, EVENT_KEY)
-        rivals = corrected.matching(self._events.read(distinct_values(late, "day")))
-        with scratch_table(rivals.union(late)) as copies:
-            visitors = KeySet(copies.dropna(subset=["user_id", "second"]), VISITOR)
-            events = corrected.others(self._events.read()).union(latest_copies(copies))
-            after = _sessions(visitors.matching(events)).withColumn("change", F.lit(ADDED))
+        touched = self._amendments.read(batch_no).dropna(subset=["user_id", "second"])
+        visitors = KeyFilter(touched, VISITOR)
+        with scratch_table(visitors.matching(self._amendments_of(applied | {batch_no}))) as late:
+            events = _amended(visitors.matching(self._originals()), late)
+            after = _sessions(events).withColumn("change", F.lit(ADDED))
             before = visitors.matching(self.read()).withColumn("change", F.lit(RETRACTED))
             one_sided = F.when(F.count("*") == 1, F.min("change")).alias("change")
             changes = before.union(after).groupBy(*SESSION.names).agg(one_sided)
             self._log.write(changes.dropna(subset="change"), batch_no)
 
 
-def _narrow_events(raw: DataFrame, batch_no: int) -> DataFrame:
+def _narrow_events(events: DataFrame, batch_no: int | None) -> DataFrame:
     """Events without a user or a real time stay, as they can displace one that has both."""
-    added = {"day": arrival_day(), "second": second_number(), "batch_no": F.lit(batch_no)}
-    return clean_events(raw, consent=False).withColumns(added).select(*_EVENT.names)
+    added = {"second": second_number(), "batch_no": F.lit(batch_no).cast("int")}
+    return events.withColumns(added).select(*_EVENT.names)
+
+
+def _amended(originals: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The events that stand. Within a batch, a new copy beats the withdrawal of the old one."""
+    changed = KeyFilter(amendments, EVENT_KEY)
+    copies = changed.matching(originals).union(amendments)
+    latest = first_per_key(copies, EVENT_KEY, [F.desc("batch_no"), F.asc("withdrawn")])
+    return changed.others(originals).union(latest.where(~F.col("withdrawn")))
 
 
 def _sessions(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assentry.functions.columns import computed_once, is_type
 from assentry.functions.times import arrival_date, second_number
 from assentry.functions.tokens import LIST_NAMES, consent_flag, parse_token
+from assentry.operators.lookup import KeyFilter
 from assentry.schemas import EVENT, RAW_EVENT
 
 # The fields that copies of an event are compared by, in order, each with its flat name.
@@ -48,6 +49,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def sifted_first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """The rows of ``first_per_key``, without sorting or shuffling those that have no rival.
+
+    Hashes of the keys are counted first. The rows are read three times, so they should be stored.
+    """
+    repeated = KeyFilter(rows, keys, repeated=True)
+    return repeated.others(rows).union(first_per_key(repeated.matching(rows), keys, order))
+
+
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One whole raw row per hour and id. A complete copy wins over any incomplete one."""
     order = [is_complete().desc(), *map(F.asc_nulls_last, CONTENT_FIELDS), F.isnull("user")]
@@ -76,24 +88,26 @@ def flat_copies(raw: DataFrame) -> DataFrame:
 
 
 def clean_events(
-    raw: DataFrame, types: Sequence[str] | None = None, *, consent: bool = True
+    raw: DataFrame, types: Sequence[str] | None = None, *, consent: bool = True, sift: bool = False
 ) -> DataFrame:
     """One row per event, with the columns of ``flat_copies``.
 
-    Choosing among copies is the one shuffle of all the data, so two arguments make it lighter.
+    Choosing among copies is the one shuffle of all the data, so three arguments make it lighter.
 
     Args:
         types: Return only events of these types. Copies of other types can still win and so
             cannot be dropped early, but they travel without their domain, user and token.
         consent: Pass false where neither ``token`` nor ``user_consent`` is needed. Tokens, the
             bulk of the data, are then not even read.
+        sift: Shuffle only the events that have copies, at the price of reading ``raw`` thrice.
     """
     rows = _flat_columns(raw) if consent else _flat_columns(raw).drop("token")
     content = [name for name in CONTENT_FIELDS.values() if consent or name != "token"]
     if types is not None:
         details = content[content.index("event_type") + 1 :]
         rows = rows.withColumns({name: F.when(is_type(*types), F.col(name)) for name in details})
-    events = first_per_key(rows, ["event_id", "datehour"], list(map(F.asc_nulls_last, content)))
+    choose = sifted_first_per_key if sift else first_per_key
+    events = choose(rows, ["event_id", "datehour"], list(map(F.asc_nulls_last, content)))
     if types is not None:
         events = events.where(is_type(*types))
     return _with_flat_consent(events) if consent else events

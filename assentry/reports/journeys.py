@@ -119,15 +119,14 @@ def sessions_of(events: DataFrame, gap_seconds: int = HALF_HOUR) -> DataFrame:
     stretch first and visits are made by chaining neighbouring stretches.
     """
     event = F.struct(*EVENT_ORDER, "user_consent")
-    stretches = (
-        events.groupBy(*VISITOR, slot("second", gap_seconds).alias("stretch"))
-        .agg(
-            F.min(event).alias("first"),
-            F.max(event).alias("last"),
-            F.count("*").alias("events"),
-            *type_counts(),
-        )
-        .withColumns({"start": F.col("first.second"), "end": F.col("last.second")})
+    # The times stand by themselves, so event ids are shuffled only where the consent is selected.
+    stretches = events.groupBy(*VISITOR, slot("second", gap_seconds).alias("stretch")).agg(
+        F.min("second").alias("start"),
+        F.max("second").alias("end"),
+        F.min(event).alias("first"),
+        F.max(event).alias("last"),
+        F.count("*").alias("events"),
+        *type_counts(),
     )
     in_order = Window.partitionBy(*VISITOR).orderBy("stretch")
     after_pause = F.col("start") - F.lag("end").over(in_order) > gap_seconds

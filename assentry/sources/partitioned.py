@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assentry.operators.lookup import KeySet
+from assentry.operators.lookup import KeyFilter
 from assentry.schemas import require_schema
 from assentry.sources.location import Location
 from assentry.workspace import cached, session_settings
@@ -139,17 +139,17 @@ class PartitionedTable:
     ) -> None:
         """Replace the stored rows that share a key with ``changes`` by ``merge`` of both together.
 
-        Only the partitions of the changes are rewritten. If the changes are few, the other rows of
-        those partitions go from scan to file without a shuffle.
+        Only the partitions of the changes are rewritten, and their other rows go from scan to file
+        without a shuffle. Some of those pass through ``merge`` too, which must keep a lone row.
         """
         self.recover()
         with cached(changes):
             partitions = distinct_values(changes, self.column)
-            stored, changed = self.read(partitions), KeySet(changes, keys)
+            stored, changed = self.read(partitions), KeyFilter(changes, keys)
             both = changed.matching(stored).unionByName(changes, allowMissingColumns=True)
             merged = self._gathered(merge(both).select(*self.schema.names))
             rows = changed.others(stored).union(merged)
-            self.rewrite(rows, partitions, gather=not changed.is_small)
+            self.rewrite(rows, partitions, gather=False)
 
     def merge_batches(self, partitions: Collection[str], batch_id: int) -> None:
         """File all that ``append_batch`` stored in ``partitions`` under one batch, in few files."""

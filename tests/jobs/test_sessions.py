@@ -1,10 +1,12 @@
 import pytest
 
 from assentry.jobs.sessions import SessionStore
+from assentry.sources.numbered import NumberedTable
 from assentry.sources.partitioned import PartitionedTable
 from tests.builders import at, data_files, raw_table
 from tests.compare import assert_same_rows
 from tests.stops import Stopped, stop_at
+from tests.task_loads import shuffled_rows_per_task
 
 
 def visit(user_id: str, start: str, end: str, views: int) -> tuple:
@@ -33,3 +35,31 @@ def test_a_late_event_bridges_two_visits_and_a_correction_parts_them(spark, tmp_
     assert_same_rows(store.apply_batches(batches), log)
     assert_same_rows(store.read(), [*apart, moved, visit("u", "02 10:00", "02 10:00", 1)])
     assert data_files(tmp_path / "sessions", "2024-03-02") == quiet_files
+
+
+def test_events_without_copies_are_neither_shuffled_nor_written_again(spark, tmp_path):
+    raw = raw_table(spark, [at("2024-03-01 10:00:00", id=str(n)) for n in range(2000)])
+    store = SessionStore(spark, str(tmp_path / "store"))
+    stages = shuffled_rows_per_task(spark, tmp_path, lambda: store.build(raw))
+    assert sum(map(sum, stages)) < 1.1 * 2000
+
+    files = set((tmp_path / "store" / "events").rglob("*.parquet"))
+    store.apply_batches(raw_table(spark, [at("2024-03-01 10:10:00", batch_no=1)], "batch_no"))
+    assert files and set((tmp_path / "store" / "events").rglob("*.parquet")) == files
+    assert_same_rows(store.read(), [visit("u", "01 10:00", "01 10:10", 2001)])
+
+
+def test_an_event_that_changes_hands_stays_with_its_highest_batch(spark, tmp_path):
+    def moved(user_id: str, batch_no: int) -> dict:
+        return at("2024-03-01 10:00:00", id="moved", user_id=user_id, batch_no=batch_no)
+
+    store = SessionStore(spark, str(tmp_path))
+    store.build(raw_table(spark, [at("2024-03-01 10:00:00", id="moved")]))
+    batches = raw_table(spark, [moved("v", 2), moved("w", 3)], "batch_no")
+    with pytest.raises(Stopped), stop_at(NumberedTable, "write", 4):
+        store.apply_batches(batches)
+    store.apply_batches(batches)
+    lowest = [at("2024-03-01 10:05:00", id=user, user_id=user, batch_no=1) for user in "uv"]
+    store.apply_batches(raw_table(spark, [*lowest, moved("x", 1)], "batch_no"))
+    others = [visit(user, "01 10:05", "01 10:05", 1) for user in "uv"]
+    assert_same_rows(store.read(), [*others, visit("w", "01 10:00", "01 10:00", 1)])
