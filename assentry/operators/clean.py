@@ -63,7 +63,7 @@ def sifted_first_per_key(
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One whole raw row per hour and id. A complete copy wins over any incomplete one."""
     order = [is_complete().desc(), *map(F.asc_nulls_last, CONTENT_FIELDS), F.isnull("user")]
-    return first_per_key(raw, ["id", "datehour"], order)
+    return sifted_first_per_key(raw, ["id", "datehour"], order)
 
 
 def with_consent(raw: DataFrame) -> DataFrame:

@@ -39,6 +39,21 @@ def test_repeating_reordering_and_running_again_change_nothing(spark, awkward_di
     assert_same_rows(deduplicate(raw.union(once).union(raw).repartition(7)), once)
 
 
+def test_only_events_with_copies_are_moved(spark):
+    single, copies = [event(id=str(n)) for n in range(500)], [event(id="again")] * 2
+    kept = deduplicate(raw_table(spark, single + copies).coalesce(1))
+    ids = [row.id for row in kept.collect()]
+    assert ids == [row["id"] for row in single] + ["again"]
+
+
+@pytest.mark.parametrize("words", [1, 16])
+def test_a_crowded_filter_of_repeated_keys_changes_no_row(spark, monkeypatch, words):
+    monkeypatch.setattr("assentry.operators.lookup._FILTER_WORDS", words)
+    winners = [event(id=str(n)) for n in range(600)]
+    losers = [event(id=str(n), type=None) for n in range(300)]
+    assert_same_rows(deduplicate(raw_table(spark, losers + winners)), winners)
+
+
 def test_only_a_null_top_level_column_drops_a_row(spark):
     dropped = [event(**{name: None}) for name in RAW_EVENT.names]
     kept = [event(id="", type="", user=NOBODY), event(id="b", token=YES), event(id="b", token=YES)]
